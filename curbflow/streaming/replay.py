@@ -56,9 +56,11 @@ class Replay:
                 query.processAllAvailable()
 
 
-def replay(job: Job, *feeds: DataFrame, **arguments) -> Run:
+def replay(job: Job, *feeds: DataFrame, checkpoint: str | None = None, **arguments) -> Run:
     """Run a job over stored feeds, one micro-batch per delivery, and then end its input."""
-    run = Run(feeds[0].sparkSession, every=NO_DELAY)
+    run = Run(feeds[0].sparkSession, checkpoint, every=NO_DELAY)
+    if run.checkpoint.names():
+        raise ValueError(f"a replay starts from the first delivery, so {run.checkpoint.path} must be empty")
     with Replay(*feeds) as history:
         query = job(*history.streams, run=run, **arguments)
         try:

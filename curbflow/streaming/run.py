@@ -89,9 +89,11 @@ class Run:
                 return
             # Spark turns adaptive execution off for stateful streams; the work on a finished batch can have it.
             with _settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
-                on_batch(batch, batch_id)
+                on_batch(batch.toDF(*stream.columns), batch_id)
 
-        return self.launch(stream.writeStream.outputMode(mode).foreachBatch(handle))
+        # Spark 4.1 cannot cache a batch that is sorted by a column which still has the name it had in the source.
+        renamed = stream.toDF(*(f"batch_{name}" for name in stream.columns))
+        return self.launch(renamed.writeStream.outputMode(mode).foreachBatch(handle))
 
     def launch(self, writer: DataStreamWriter) -> StreamingQuery:
         """Start a stream writer with this checkpoint and pace, leaving the session's settings as they were."""
