@@ -42,11 +42,6 @@ def rides_and_fares(spark: SparkSession, data_dir: str) -> DataFrame:
     return sink.read()
 
 
-def pair_once(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same pairs from the stored tables, as a backfill."""
-    return pairing.pair_once(RIDE_EVENTS.table(spark, data_dir), FARE_EVENTS.table(spark, data_dir))
-
-
 RIDES_AND_FARES_SQL = f"""{_WALK}
 SELECT r.msg_id AS ride_msg_id, f.msg_id AS fare_msg_id, w.ride_id, event_time, start_lon, start_lat, end_lon, end_lat,
        passenger_cnt, r.taxi_id, r.driver_id, f.taxi_id AS fare_taxi_id, f.driver_id AS fare_driver_id,
@@ -54,6 +49,14 @@ SELECT r.msg_id AS ride_msg_id, f.msg_id AS fare_msg_id, w.ride_id, event_time,
 {_PAIRS}"""
 
 
+def pair_once(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same pairs from the stored tables, as a backfill."""
+    return pairing.pair_once(RIDE_EVENTS.table(spark, data_dir), FARE_EVENTS.table(spark, data_dir))
+
+
+PAIR_ONCE_SQL = RIDES_AND_FARES_SQL
+
+
 def resumable_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of a pairing job that is stopped and restarted from its checkpoint, with the run behind each."""
     sink, run = FolderSink(spark), Run(spark, every=None)

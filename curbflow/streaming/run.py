@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import threading
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import timedelta
@@ -38,6 +39,8 @@ _MOUNTED_DISK_DEFAULTS = {
     ),
 }
 
+_LAUNCHING = threading.Lock()
+
 
 class Run:
     """The checkpoint and pace of one job. Starting the job again with the same checkpoint resumes it.
@@ -98,7 +101,7 @@ class Run:
     def launch(self, writer: DataStreamWriter) -> StreamingQuery:
         """Start a stream writer with this checkpoint and pace, leaving the session's settings as they were."""
         pace = {"availableNow": True} if self.every is None else {"processingTime": interval(self.every)}
-        with _settings(self.spark, self._unset_defaults()):
+        with _LAUNCHING, _settings(self.spark, self._unset_defaults()):
             return writer.trigger(**pace).option("checkpointLocation", self.checkpoint.path).start()
 
     def _unset_defaults(self) -> dict[str, str]:

@@ -1,0 +1,57 @@
+from __future__ import annotations
+
+import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
+
+from curbflow.operators.custom import reduce_in_order
+from curbflow.operators.ordered import GREATEST, LATEST, TOTAL, in_order
+from tests.comparing import assert_same_rows
+
+ROW_COUNT = 30_000
+
+
+@pytest.fixture(scope="module")
+def skewed(spark):
+    """A third of the rows share a key, another third have a null key, and half share one instant."""
+    number = F.col("id")
+    return spark.range(ROW_COUNT).select(
+        F.when(number % 3 == 0, "hot").when(number % 3 == 1, (number % 500).cast("string")).alias("key"),
+        F.timestamp_millis(F.when(number % 2 == 0, 0).otherwise(F.xxhash64(number) % 1000)).alias("time"),
+        F.xxhash64(number, F.lit(1)).alias("serial"),
+        F.when(number % 7 < 2, F.xxhash64(number, F.lit(2)) % 100_000).alias("value"),
+    )
+
+
+@pytest.mark.parametrize("keys", [["key"], []], ids=["per key", "overall"])
+def test_running_values_equal_a_plain_window(skewed, keys):
+    ordered = in_order(skewed, keys, ["time", "serial"])
+    first = ordered.running(total=TOTAL("value"), earlier=GREATEST.before("value"), previous=LATEST.before("value"))
+    chained = first.running(peak=GREATEST("total"))
+
+    so_far = Window.partitionBy(*keys).orderBy("time", "serial")
+    before = so_far.rowsBetween(Window.unboundedPreceding, -1)
+    expected = skewed.select(
+        "*", F.sum("value").over(so_far).alias("total"), F.max("value").over(before), F.last("value", True).over(before)
+    ).withColumn("peak", F.max("total").over(so_far))
+    assert_same_rows(chained.rows, expected)
+
+
+def test_no_slice_holds_much_of_a_hot_key(skewed):
+    sizes = in_order(skewed, ["key"], ["time", "serial"]).sliced.groupBy("key", "order_slice").count()
+    assert sizes.agg(F.max("count")).first()[0] < ROW_COUNT / 8
+
+
+def test_ordered_reduction_keeps_the_order_across_blocks_and_slices(spark):
+    rows = spark.range(100_000).select((F.col("id") % 100 == 0).alias("key"), (-F.col("id")).alias("serial"))
+
+    def stretch(first, last, rising):
+        return F.struct(first.alias("first"), last.alias("last"), rising.alias("rising"))
+
+    def join(earlier, later):
+        rises = (earlier["last"] < later["first"]).cast("int")
+        return stretch(earlier["first"], later["last"], earlier.rising + later.rising + rises)
+
+    single = stretch(F.col("serial"), F.col("serial"), F.lit(0))
+    reduced = reduce_in_order(rows, ["key"], ["serial"], single, join).select("key", "reduced.*")
+    assert_same_rows(reduced, [(True, -99_900, 0, 999), (False, -99_999, -1, 98_999)])
