@@ -62,10 +62,6 @@ def _by_key(key: str) -> TableAt:
     return lambda spark, path: UpsertSink(spark, [key], path)
 
 
-def _by_window(*keys: str) -> TableAt:
-    return lambda spark, path: windows.window_sink(spark, path, keys)
-
-
 _RIDES, _FARES, _PULSES, _WORDS = (RIDE_EVENTS,), (FARE_EVENTS,), (KEYED_EVENTS,), (WORD_EVENTS,)
 
 JOBS = {
@@ -79,10 +75,10 @@ JOBS = {
     "hourly-winners": JobSpec(tips.start_closed_winners, _FARES),
     "hourly-totals": JobSpec(tips.start_closed_totals, _FARES),
     "on-time-totals": JobSpec(tips.start_on_time_totals, _FARES),
-    "running-totals": JobSpec(tips.start_running_totals, _FARES, _by_window("driver_id")),
-    "revised-winners": JobSpec(tips.start_revised_winners, _FARES, _by_window()),
-    "best-driver-hours": JobSpec(tips.start_cascade, _FARES, _by_window()),
-    "city-top-drivers": JobSpec(tips.start_city_top_drivers, _RIDES + _FARES, _by_window()),
+    "running-totals": JobSpec(tips.start_running_totals, _FARES),
+    "revised-winners": JobSpec(tips.start_revised_winners, _FARES, windows.window_sink),
+    "best-driver-hours": JobSpec(tips.start_cascade, _FARES, windows.window_sink),
+    "city-top-drivers": JobSpec(tips.start_city_top_drivers, _RIDES + _FARES, windows.window_sink),
     "tips-so-far": JobSpec(shared_state.start_driver_tips_so_far, _RIDES + _FARES),
     "long-ride-alerts": JobSpec(alerts.start_long_ride_alerts, _RIDES),
     "expiring-alerts": JobSpec(alerts.start_expiring_alerts, _RIDES),
@@ -93,13 +89,13 @@ JOBS = {
     "shifts": JobSpec(sessions.start_shifts, _FARES),
     "cell-counts": JobSpec(counts.start_cell_counts, _RIDES, _by_key("start_cell")),
     "drivers-per-cell": JobSpec(counts.start_drivers_per_cell, _RIDES, _by_key("start_cell")),
-    "busy-cells": JobSpec(windows.start_busy_cells, _RIDES, _by_window()),
+    "busy-cells": JobSpec(windows.start_busy_cells, _RIDES, windows.window_sink),
     "travel-times": JobSpec(start_online_travel_times, _RIDES),
     "ride-watermarks": JobSpec(lateness.start_watermark_report, _RIDES),
     "first-pulses": JobSpec(firsts.start_first_events, _PULSES),
     "pulse-bursts": JobSpec(sessions.start_bursts, _PULSES),
     "pulses-per-key": JobSpec(windows.start_keyed_counts, _PULSES),
-    "pulses-overall": JobSpec(windows.start_global_counts, _PULSES, _by_window()),
+    "pulses-overall": JobSpec(windows.start_global_counts, _PULSES, windows.window_sink),
     "block-list": JobSpec(words.start_block_list, _WORDS),
     "control-filter": JobSpec(words.start_control_filter, (WORD_EVENTS, CONTROL_WORDS)),
     "side-output": JobSpec(words.start_side_output, _WORDS),

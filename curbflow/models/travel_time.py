@@ -1,20 +1,23 @@
-"""Predict at its START how long a ride will take, and whether it will run over the limit."""
+"""Predict at its START how long a ride will take, and whether it will run over the limit.
+
+Both models are fitted to groups of similar rides, weighted by their size. The number of groups is fixed, so
+the rides themselves are read once for fitting, however many iterations it takes.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterable
 from datetime import datetime
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbflow.functions import geo
 from curbflow.functions.clock import MINUTE, hour_of, instant_ms, millis
+from curbflow.models.linear import Features
 from curbflow.operators.rides import LONG_RIDE, cleanse, timed_city_trips, trips
-from curbflow.storage import materialize
+from curbflow.storage import cached, materialize
 
 # What is predicted while there is nothing to learn from.
 _UNTRAINED_MINUTES = 15.0
@@ -25,15 +28,17 @@ _DURATION_RIDGE = 1e-3
 _RISK_PRIOR_RIDES = 100.0
 
 _DAY_PART_HOURS = 3
-_RISK_TRAITS = {"zone": geo.ZONE_COUNT, "day_part": 24 // _DAY_PART_HOURS, "party": 8, "length_class": 7}
+_RISK_FEATURES = Features((), {"zone": geo.ZONE_COUNT, "day_part": 24 // _DAY_PART_HOURS, "party": 8, "length": 7})
 
 
 def predict_minutes(events: DataFrame, cutoff: datetime) -> DataFrame:
     """Fit to the city rides of plausible duration that began before ``cutoff``, and predict all of them.
 
     Rush hour, direction and district each stretch a ride by a factor, so the model is linear in the logarithm
-    of the minutes. That takes one pass over the rides and aims at the median, which suits absolute error.
+    of the minutes. That also aims it at the median, which suits absolute error.
     """
+    course = _course_terms()
+    features = Features(list(course), {"hour": 24, "zone": geo.ZONE_COUNT})
     rides = materialize(
         timed_city_trips(events).select(
             "ride_id",
@@ -44,45 +49,48 @@ def predict_minutes(events: DataFrame, cutoff: datetime) -> DataFrame:
             geo.zone(geo.pickup()).alias("zone"),
             hour_of("start_time").alias("hour"),
         )
-    ).withColumn("features", _duration_features())
-    training = rides.where(~F.col("held_out")).withColumn("label", F.log("actual_minutes"))
+    ).withColumns(course)
+    groups = (
+        rides.where(~F.col("held_out"))
+        .withColumn("label", F.log("actual_minutes"))
+        .groupBy(*features.categories, F.floor(4 * F.col("log_km")), F.floor(4 * F.col("bearing")))
+        .agg(F.count("*").alias("weight"), *(F.avg(name).alias(name) for name in ("label", *course)))
+    )
 
     predicted = F.lit(_UNTRAINED_MINUTES)
-    if not training.isEmpty():
-        rides = LinearRegression(solver="normal", regParam=_DURATION_RIDGE).fit(training).transform(rides)
-        predicted = F.least(F.greatest(F.exp("prediction"), F.lit(1.0)), F.lit(LONG_RIDE / MINUTE))
+    with cached(groups):
+        if groups.count():
+            learner = LinearRegression(solver="normal", weightCol="weight", regParam=_DURATION_RIDGE)
+            minutes = F.exp(features.score(learner.fit(groups.withColumn("features", features.vector()))))
+            predicted = _clipped(minutes, 1.0, LONG_RIDE / MINUTE)
     return rides.select("ride_id", "held_out", "actual_minutes", predicted.alias("predicted_minutes"))
 
 
 def predict_long_ride_risk(events: DataFrame, cutoff: datetime) -> DataFrame:
-    """Fit a logistic regression to the finished city rides that began before ``cutoff``, and score all city rides.
-
-    Every trait is a category, so the rides are counted per combination once and the iterations of the fit
-    read only those counts.
-    """
+    """Fit a logistic regression to the finished city rides that began before ``cutoff``, and score all city rides."""
+    traits = {
+        "zone": geo.zone(geo.pickup()),
+        "day_part": hour_of("start_time") / _DAY_PART_HOURS,
+        "party": F.col("passenger_cnt"),
+        "length": F.log2(1 + geo.ride_km()),
+    }
     rides = materialize(
         cleanse(trips(events, *geo.COORDINATES, "passenger_cnt")).select(
             "ride_id",
             _is_held_out(cutoff),
             (F.col("duration_ms") > millis(LONG_RIDE)).alias("is_long"),
-            geo.zone(geo.pickup()).alias("zone"),
-            F.floor(hour_of("start_time") / _DAY_PART_HOURS).alias("day_part"),
-            _capped(F.col("passenger_cnt"), "party"),
-            _capped(F.floor(F.log2(1 + geo.ride_km())), "length_class"),
+            *(_clipped(traits[name], 0, n - 1).cast("int").alias(name) for name, n in _RISK_FEATURES.categories.items()),
         )
     )
-    features = _vector(flag for trait, count in _RISK_TRAITS.items() for flag in _one_hot(trait, count))
     labeled = rides.where(~F.col("held_out") & F.isnotnull("is_long"))
-    counts = materialize(labeled.groupBy(*_RISK_TRAITS, F.col("is_long").cast("double").alias("label")).count())
-    ride_cnt, label_cnt = counts.agg(F.sum("count"), F.count_distinct("label")).first()
-
-    if label_cnt == 2:
-        learner = LogisticRegression(weightCol="count", regParam=_RISK_PRIOR_RIDES / ride_cnt)
-        rides = learner.fit(counts.withColumn("features", features)).transform(rides.withColumn("features", features))
-        risk = vector_to_array(F.col("probability"))[1]
-    else:
-        long_cnt = counts.agg(F.sum(F.col("label") * F.col("count"))).first()[0]
-        risk = F.lit(((long_cnt or 0) + _UNTRAINED_RISK) / ((ride_cnt or 0) + 1))
+    with cached(labeled.groupBy(*traits, F.col("is_long").cast("int").alias("label")).count()) as groups:
+        totals = (F.zeroifnull(F.sum(rides)) for rides in (F.col("count"), F.col("count") * F.col("label")))
+        ride_cnt, long_cnt = groups.agg(*totals).first()
+        risk = F.lit((long_cnt + _UNTRAINED_RISK) / (ride_cnt + 1))
+        if 0 < long_cnt < ride_cnt:
+            learner = LogisticRegression(weightCol="count", regParam=_RISK_PRIOR_RIDES / ride_cnt)
+            model = learner.fit(groups.withColumn("features", _RISK_FEATURES.vector()))
+            risk = 1 / (1 + F.exp(-_RISK_FEATURES.score(model)))
     return rides.select("ride_id", "held_out", "is_long", risk.alias("risk"))
 
 
@@ -90,22 +98,17 @@ def _is_held_out(cutoff: datetime) -> Column:
     return (F.unix_millis("start_time") >= instant_ms(cutoff)).alias("held_out")
 
 
-def _duration_features() -> Column:
+def _course_terms() -> dict[str, Column]:
     km = F.col("km")
     # Direction matters little for a ride so short that boarding takes up most of it.
-    waves = [wave(F.col("bearing") * turns) * km / (km + 1) for turns in (1, 2, 4) for wave in (F.sin, F.cos)]
-    length = [F.log1p(km), F.log1p(km) ** 2, F.sqrt(km)]
-    return _vector([*length, *waves, *_one_hot("hour", 24), *_one_hot("zone", geo.ZONE_COUNT)])
-
-
-def _capped(value: Column, trait: str) -> Column:
-    """The value as one of a trait's categories; null falls into the first."""
-    return F.least(F.greatest(value, F.lit(0)), F.lit(_RISK_TRAITS[trait] - 1)).alias(trait)
-
-
-def _one_hot(name: str, count: int) -> list[Column]:
-    return [(F.col(name) == category).cast("double") for category in range(count)]
+    waves = {
+        f"{wave.__name__}_{turns}": wave(F.col("bearing") * turns) * km / (km + 1)
+        for turns in (1, 2, 4)
+        for wave in (F.sin, F.cos)
+    }
+    return {"log_km": F.log1p(km), "log_km_squared": F.log1p(km) ** 2, "root_km": F.sqrt(km), **waves}
 
 
-def _vector(values: Iterable[Column]) -> Column:
-    return array_to_vector(F.array(*values))
+def _clipped(value: Column, least: float, most: float) -> Column:
+    """The value within two bounds; null becomes the lower."""
+    return F.least(F.greatest(value, F.lit(least)), F.lit(most))

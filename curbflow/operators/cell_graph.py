@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from curbflow.functions import geo
 from curbflow.operators.maps import flows
+from curbflow.operators.ordered import TOTAL, in_order
 from curbflow.operators.rides import city_starts, timed_city_trips, with_cells
 from curbflow.session import shuffle_partitions
 from curbflow.storage import cached, materialize
@@ -129,15 +130,14 @@ def _touching(cells: DataFrame) -> DataFrame:
 
 
 def _median_links(events: DataFrame) -> DataFrame:
-    """The exact lower median duration between two cells. Equal durations are counted first, which bounds a link."""
-    link = Window.partitionBy("start_cell", "end_cell")
-    counts = with_cells(timed_city_trips(events)).groupBy("start_cell", "end_cell", "duration_ms").count()
-    ranked = counts.withColumns(
-        {"ride_cnt": F.sum("count").over(link), "reached": F.sum("count").over(link.orderBy("duration_ms"))}
+    """For each pair of cells, its number of rides and their exact lower median duration."""
+    link = ["start_cell", "end_cell"]
+    rides = materialize(with_cells(timed_city_trips(events)).select(*link, "duration_ms", "ride_id"))
+    ranked = in_order(rides, link, ["duration_ms", "ride_id"]).running(
+        place=TOTAL(F.lit(1)), ride_cnt=TOTAL.overall(F.lit(1))
     )
-    half = F.col("ride_cnt") / 2
-    middle = ranked.where((F.col("reached") >= half) & (F.col("reached") - F.col("count") < half))
-    return middle.select("start_cell", "end_cell", "ride_cnt", F.col("duration_ms").alias("median_ms"))
+    middle = ranked.rows.where(F.col("place") == F.ceil(F.col("ride_cnt") / 2))
+    return middle.select(*link, "ride_cnt", F.col("duration_ms").alias("median_ms"))
 
 
 def _solve(multiply: Callable[[np.ndarray], np.ndarray], target: np.ndarray, tolerance: float) -> np.ndarray:

@@ -12,7 +12,6 @@ from datetime import timedelta
 from itertools import pairwise
 from typing import Any, TypeVar
 
-import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData
@@ -81,8 +80,8 @@ class WindowRows:
     key: Any
     start_ms: int
     end_ms: int
-    columns: dict[str, np.ndarray]
-    copies: np.ndarray
+    columns: dict[str, list]
+    copies: list[int]
 
 
 def process_windows(
@@ -101,7 +100,7 @@ def process_windows(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for keys, ends, contents in (batch.columns for batch in batches):
-            copies, *columns = (column.to_numpy(zero_copy_only=False) for column in contents.values.flatten())
+            copies, *columns = (column.to_pylist() for column in contents.values.flatten())
             made = []
             for of_key, end_ms, bounds in zip(keys.to_pylist(), ends.to_pylist(), pairwise(contents.offsets.to_pylist())):
                 within = slice(*bounds)

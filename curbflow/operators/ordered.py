@@ -7,22 +7,23 @@ As in Spark's own sort, a sample only chooses where to cut; the result does not
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from itertools import groupby
 from operator import itemgetter
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
 from curbflow.session import shuffle_partitions
 
 # Bounds all that is collected or broadcast here, whatever the size of the input.
-MAX_SLICES = 4096
+MAX_SLICES = 16_384
 
-_SLICES_PER_TASK = 2
-_SAMPLE_ROWS_PER_SLICE = 24
+_SLICES_PER_TASK = 16
+_SAMPLE_ROWS_PER_SLICE = 8
 _FOLD_WIDTH = 4096
 _SLICE = "order_slice"
 
@@ -43,13 +44,30 @@ class Accumulator:
         """The running value of the rows before each row; null for a key's first."""
         return replace(self(value), last_row=-1)
 
+    def overall(self, value: Column | str) -> Running:
+        """The value that all rows of the key come to."""
+        return replace(self(value), last_row=Window.unboundedFollowing)
+
 
 @dataclass(frozen=True)
 class Running:
+    """A value accumulated from a key's first row up to ``last_row``, which counts from the current one."""
+
     accumulator: Accumulator
     value: Column
     last_row: int
 
+    def within_slice(self, rows: WindowSpec) -> Column:
+        return self.accumulator.along(self.value).over(rows.rowsBetween(Window.unboundedPreceding, self.last_row))
+
+    def across_slices(self, of_slice: Column, slices: WindowSpec) -> Column:
+        """What the earlier slices come to, or all of them for an overall value."""
+        last_slice = self.last_row if self.last_row > 0 else -1
+        return self.accumulator.along(of_slice).over(slices.rowsBetween(Window.unboundedPreceding, last_slice))
+
+    def completed(self, across: Column, within: Column) -> Column:
+        return F.coalesce(across, within) if self.last_row > 0 else self.accumulator.join(across, within)
+
 
 TOTAL = Accumulator(
     along=F.sum,
@@ -84,18 +102,12 @@ class OrderedRows:
     def running(self, **columns: Running) -> OrderedRows:
         """Add running values. Calls can be chained, building on earlier columns, and share one shuffle."""
         in_slice = Window.partitionBy(*self._group).orderBy(*self.order)
-        values = {
-            name: spec.accumulator.along(spec.value).over(in_slice.rowsBetween(Window.unboundedPreceding, spec.last_row))
-            for name, spec in columns.items()
-        }
-        rows = self.sliced.withColumns(values)
+        rows = self.sliced.withColumns({name: spec.within_slice(in_slice) for name, spec in columns.items()})
         if self.is_cut is not None:
             carried = F.broadcast(self._carried_in(columns))
+            completed = {name: spec.completed(F.col("carried")[name], F.col(name)) for name, spec in columns.items()}
             rows = rows.join(carried, F.struct(*self._group) == F.col("carried_into"), "left")
-            totals = {
-                name: spec.accumulator.join(F.col("carried")[name], F.col(name)) for name, spec in columns.items()
-            }
-            rows = rows.withColumns(totals).drop("carried_into", "carried")
+            rows = rows.withColumns(completed).drop("carried_into", "carried")
         return replace(self, sliced=rows)
 
     def fold(self, value: Column, fold_list: Callable[[Column], Column], name: str) -> DataFrame:
@@ -116,15 +128,15 @@ class OrderedRows:
         return slices if self.is_cut is None else gathered(slices.withColumnRenamed(_SLICE, "place"), *self.keys)
 
     def _carried_in(self, columns: dict[str, Running]) -> DataFrame:
-        """One row per slice of a cut key, with what the key's earlier slices add up to."""
+        """One row per slice of a cut key, with what it needs to know of the key's other slices."""
         position = F.struct(*self.order)
         per_slice = (
             self.sliced.where(self.is_cut)
             .groupBy(*self._group)
             .agg(*(spec.accumulator.of_group(spec.value, position).alias(name) for name, spec in columns.items()))
         )
-        earlier = Window.partitionBy(*self.keys).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
-        carried = (spec.accumulator.along(F.col(name)).over(earlier).alias(name) for name, spec in columns.items())
+        slices = Window.partitionBy(*self.keys).orderBy(_SLICE)
+        carried = (spec.across_slices(F.col(name), slices).alias(name) for name, spec in columns.items())
         return per_slice.select(F.struct(*self._group).alias("carried_into"), F.struct(*carried).alias("carried"))
 
 
@@ -156,13 +168,13 @@ def _choose_cuts(positions: DataFrame) -> list[list[int]]:
     slices = min(_SLICES_PER_TASK * shuffle_partitions(positions.sparkSession), MAX_SLICES)
     share = min(1.0, slices * _SAMPLE_ROWS_PER_SLICE / max(positions.count(), 1))
     sample = sorted(position for (position,) in positions.sample(share, seed=0).collect())
-    stride = len(sample) // slices + 1
+    stride = _SAMPLE_ROWS_PER_SLICE
     return [cut for _, of_key in groupby(sample, itemgetter(0)) for cut in list(of_key)[stride::stride]]
 
 
 def _cuts_passed(position: Column, cuts: list[list[int]]) -> Column:
     """How many cuts lie at or before a position, by binary search."""
-    table = F.expr("array({})".format(", ".join("array({})".format(", ".join(f"{n}L" for n in cut)) for cut in cuts)))
+    table = F.from_json(F.lit(json.dumps(cuts)), "array<array<bigint>>")
     steps = F.lit([2**power for power in reversed(range(len(cuts).bit_length()))])
 
     def narrow(passed: Column, step: Column) -> Column:

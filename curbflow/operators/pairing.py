@@ -11,7 +11,8 @@ from curbflow.operators.rides import starts
 from curbflow.session import shuffle_partitions
 
 _PAIRING_ORDER = ("arrived_at", "is_fare", "msg_id")
-_QUEUE_FIELDS = (*_PAIRING_ORDER, "ride", "fare")
+
+BLOCK = ("ride_id", "ride_lane", "fare_lane")
 
 _LANE_ROWS = 500
 _MAX_SPREAD_RIDES = 10_000
@@ -28,25 +29,28 @@ def pairing_queue(events: DataFrame, fares: DataFrame) -> DataFrame:
 
 
 def settle(queue: DataFrame) -> DataFrame:
-    """Work through a pairing queue, marking the row that ``completes`` each pair.
+    """Work through a pairing queue, marking the row that ``completes`` each pair and any that still ``waits``.
 
     Per ride one row waits. A row of the other kind uses it up; one of its own kind replaces it. So wherever
     a kind follows itself the pairing starts afresh, and from there on every second row completes a pair.
     """
     numbered = in_order(queue, ["ride_id"], _PAIRING_ORDER).running(
         place=TOTAL(F.lit(1)),
+        last_place=TOTAL.overall(F.lit(1)),
         follows_fare=LATEST.before("is_fare"),
         latest_ride=LATEST("ride"),
         latest_fare=LATEST("fare"),
     )
     starts_afresh = F.isnull("follows_fare") | (F.col("follows_fare") == F.col("is_fare"))
     rows = numbered.running(fresh_place=GREATEST(F.when(starts_afresh, F.col("place")))).rows
+    completes = (F.col("place") - F.col("fresh_place")) % 2 == 1
     return rows.select(
         "ride_id",
         *_PAIRING_ORDER,
-        F.col("latest_ride").alias("ride"),
-        F.col("latest_fare").alias("fare"),
-        ((F.col("place") - F.col("fresh_place")) % 2 == 1).alias("completes"),
+        F.when(completes | ~F.col("is_fare"), F.col("latest_ride")).alias("ride"),
+        F.when(completes | F.col("is_fare"), F.col("latest_fare")).alias("fare"),
+        completes.alias("completes"),
+        (~completes & (F.col("place") == F.col("last_place"))).alias("waits"),
     )
 
 
@@ -63,10 +67,8 @@ def completed_pairs(settled: DataFrame) -> DataFrame:
 
 
 def still_waiting(settled: DataFrame) -> DataFrame:
-    """What remains of the queue: each ride's last row, unless it completed a pair."""
-    own_side = {"ride": F.when(~F.col("is_fare"), F.col("ride")), "fare": F.when(F.col("is_fare"), F.col("fare"))}
-    last = settled.groupBy("ride_id").agg(F.max(F.struct(*_QUEUE_FIELDS, "completes")).alias("last"))
-    return last.select("ride_id", "last.*").where(~F.col("completes")).drop("completes").withColumns(own_side)
+    """What remains of the queue."""
+    return settled.where(F.col("waits")).drop("completes", "waits")
 
 
 def pair_once(events: DataFrame, fares: DataFrame) -> DataFrame:
@@ -75,43 +77,57 @@ def pair_once(events: DataFrame, fares: DataFrame) -> DataFrame:
 
 
 def match_all(events: DataFrame, fares: DataFrame) -> DataFrame:
-    """Every combination of a START and a fare of one ride, with the ride's number of them as ``match_cnt``.
+    """Every combination of a START and a fare of one ride, with the ride's number of them as ``match_cnt``."""
+    spread = in_blocks(pairing_queue(events, fares))
+    of_starts = spread.where(~F.col("is_fare")).select(
+        *BLOCK, "crowd_matches", F.col("msg_id").alias("ride_msg_id"), "ride.event_time", "ride.passenger_cnt", "ride.driver_id"
+    )
+    of_fares = spread.where(F.col("is_fare")).select(
+        *BLOCK, F.col("msg_id").alias("fare_msg_id"), "fare.payment_type", "fare.tip", "fare.total_fare"
+    )
+    matches = of_starts.join(of_fares, list(BLOCK))
+    match_cnt = F.coalesce("crowd_matches", F.count("*").over(Window.partitionBy(*BLOCK)))
+    details = matches.drop("ride_msg_id", "fare_msg_id", "ride_lane", "fare_lane", "crowd_matches").columns
+    return matches.select("ride_msg_id", "fare_msg_id", *details, match_cnt.alias("match_cnt"))
+
 
-    The most repeated rides are spread over a grid of tasks, STARTs across and fares down. They are found by
-    exact counts, because a ride too small to stand out in a sample can still have billions of combinations.
+def in_blocks(queue: DataFrame) -> DataFrame:
+    """Prepare a queue for joining its STARTs to its fares on ``BLOCK``, where each combination meets exactly once.
+
+    An ordinary ride is one block. The most repeated rides are spread over a grid of blocks, STARTs across and
+    fares down, so that their rows come in several ``copies``; ``crowd_matches`` is their number of combinations.
+    They are found by exact counts, for a ride too small to stand out in a sample can have billions of them.
     """
-    of_starts = starts(events).select(
-        "ride_id", F.col("msg_id").alias("ride_msg_id"), "event_time", "passenger_cnt", "driver_id"
-    )
-    of_fares = fares.select("ride_id", F.col("msg_id").alias("fare_msg_id"), "payment_type", "tip", "total_fare")
-    crowded = F.broadcast(_most_repeated(of_starts.unionByName(of_fares, allowMissingColumns=True)))
-    most_lanes = shuffle_partitions(events.sparkSession)
-
-    def lanes(side: str) -> Column:
-        return F.least(F.coalesce(F.ceil(F.col(f"{side}_cnt") / _LANE_ROWS), F.lit(1)), F.lit(most_lanes))
-
-    def spread(rows: DataFrame, own: str, other: str) -> DataFrame:
-        return (
-            rows.join(crowded, "ride_id", "left")
-            .withColumn(f"{own}_lane", F.pmod(F.xxhash64(f"{own}_msg_id"), lanes(own)))
-            .withColumn(f"{other}_lane", F.explode(F.sequence(F.lit(0), lanes(other) - 1)))
+    most_lanes = shuffle_partitions(queue.sparkSession)
+
+    def lanes(count: str) -> Column:
+        return F.least(F.greatest(F.ceil(F.col(count) / _LANE_ROWS), F.lit(1)), F.lit(most_lanes))
+
+    def by_kind(of_start: Column, of_fare: Column) -> Column:
+        return F.when(F.col("is_fare"), of_fare).otherwise(of_start)
+
+    own_lane = F.pmod(F.xxhash64("msg_id"), by_kind(lanes("start_cnt"), lanes("fare_cnt")))
+    return (
+        queue.join(F.broadcast(_most_repeated(queue)), "ride_id", "left")
+        .withColumn("copies", by_kind(lanes("fare_cnt"), lanes("start_cnt")))
+        .withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))
+        .select(
+            *queue.columns,
+            "copies",
+            by_kind(own_lane, F.col("copy")).alias("ride_lane"),
+            by_kind(F.col("copy"), own_lane).alias("fare_lane"),
+            (F.col("start_cnt") * F.col("fare_cnt")).alias("crowd_matches"),
         )
-
-    block = ["ride_id", "ride_lane", "fare_lane"]
-    matches = spread(of_starts, "ride", "fare").join(spread(of_fares, "fare", "ride").drop("ride_cnt", "fare_cnt"), block)
-    match_cnt = F.coalesce(F.col("ride_cnt") * F.col("fare_cnt"), F.count("*").over(Window.partitionBy(*block)))
-    return matches.select(
-        "ride_msg_id",
-        "fare_msg_id",
-        *of_starts.drop("ride_msg_id").columns,
-        *of_fares.drop("ride_id", "fare_msg_id").columns,
-        match_cnt.alias("match_cnt"),
     )
 
 
-def _most_repeated(messages: DataFrame) -> DataFrame:
-    counts = messages.groupBy("ride_id").agg(
-        F.count("ride_msg_id").alias("ride_cnt"), F.count("fare_msg_id").alias("fare_cnt")
+def _most_repeated(queue: DataFrame) -> DataFrame:
+    """A bounded number of rides with their counts. Any further ones are joined whole, just less evenly."""
+    starts_of, fares_of = F.col("start_cnt"), F.col("fare_cnt")
+    counts = queue.groupBy("ride_id").agg(
+        F.count_if(~F.col("is_fare")).alias("start_cnt"), F.count_if("is_fare").alias("fare_cnt")
     )
-    crowded = counts.where((F.greatest("ride_cnt", "fare_cnt") > _LANE_ROWS) & (F.least("ride_cnt", "fare_cnt") > 0))
-    return crowded.orderBy((F.col("ride_cnt") * F.col("fare_cnt")).desc(), "ride_id").limit(_MAX_SPREAD_RIDES)
+    crowded = counts.where(F.greatest(starts_of, fares_of) > _LANE_ROWS)
+    worst = crowded.orderBy(((starts_of + 1.0) * (fares_of + 1.0)).desc()).limit(_MAX_SPREAD_RIDES)
+    # Both sides of the join must see the very same list, so it is computed once.
+    return queue.sparkSession.createDataFrame(worst.toArrow())

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from bisect import bisect_left, bisect_right
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
@@ -86,20 +88,19 @@ def tip_spread(fares: DataFrame) -> DataFrame:
 
 
 def _spread_of(window: custom.WindowRows) -> tuple:
-    is_known = ~np.isnan(window.columns["tip"])
-    tips, copies = window.columns["tip"][is_known], window.copies[is_known]
+    tips = [(tip, copies) for tip, copies in zip(window.columns["tip"], window.copies) if tip is not None]
     median = deviation = None
-    if len(tips):
-        median = _median(tips, copies)
-        deviation = _median(np.abs(tips - median), copies)
-    return window.end_ms, window.key, int(window.copies.sum()), median, deviation
+    if tips:
+        median = _median(tips)
+        deviation = _median([(abs(tip - median), copies) for tip, copies in tips])
+    return window.end_ms, window.key, sum(window.copies), median, deviation
 
 
-def _median(values: np.ndarray, copies: np.ndarray) -> float:
-    order = values.argsort()
-    reached = copies[order].cumsum()
-    lower, upper = values[order[reached.searchsorted([(reached[-1] + 1) // 2, reached[-1] // 2 + 1])]]
-    return float(lower + upper) / 2
+def _median(counted: list[tuple[float, int]]) -> float:
+    values, copies = zip(*sorted(counted))
+    reached = list(accumulate(copies))
+    half = reached[-1] / 2
+    return (values[bisect_left(reached, half)] + values[bisect_right(reached, half)]) / 2
 
 
 class _Landmark(NamedTuple):

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from curbflow.functions.clock import HOUR
 from curbflow.operators import recipes
 from curbflow.operators.rides import trips
 from curbflow.plans import sql_parts as sql
@@ -72,7 +73,8 @@ FROM fare_events GROUP BY ALL"""
 def custom_timer_silent_taxis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each time that a taxi sent nothing for over an hour, by custom logic with state and timers."""
     sink = FolderSink(spark)
-    run_to_end(start_silent_taxis, RIDE_EVENTS.stream(spark, data_dir), sink=sink)
+    # Nobody waits for reports on stored events, so they are condensed in the longest steps possible.
+    run_to_end(start_silent_taxis, RIDE_EVENTS.stream(spark, data_dir), sink=sink, step=HOUR)
     return sink.read()
 
 

@@ -9,6 +9,8 @@ from curbflow.operators.combine import stack_labeled
 from curbflow.plans import sql_parts as sql
 from curbflow.sources.feeds import FARE_EVENTS, RIDE_EVENTS
 from curbflow.sources.sinks import FolderSink
+from curbflow.sources.versioned import VersionedTable
+from curbflow.storage import scratch_path
 from curbflow.streaming import tips as jobs
 from curbflow.streaming.replay import replay
 from curbflow.streaming.run import run_to_end
@@ -75,9 +77,9 @@ FROM {sql.delivered("fare_events", "start_time")} WHERE epoch_ms(start_time) <=
 
 def hourly_tips_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of hourly totals after every delivery, late fares included, has been folded into it."""
-    sink = window_sink(spark, by=["driver_id"])
-    replay(jobs.start_running_totals, FARE_EVENTS.table(spark, data_dir), sink=sink)
-    return sink.read()
+    path = scratch_path(spark, "hourly-tips")
+    replay(jobs.start_running_totals, FARE_EVENTS.table(spark, data_dir), path=path)
+    return VersionedTable(spark, path).read()
 
 
 HOURLY_TIPS_INCREMENTAL_SQL = f"""

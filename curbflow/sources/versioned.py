@@ -114,7 +114,7 @@ class VersionedTable:
         if self._day is None:
             rows.write.parquet(self._folder / name)
             return {_UNDATED: name}
-        rows.withColumn(_DAY, self._day).hint("rebalance", _DAY).write.partitionBy(_DAY).parquet(self._folder / name)
+        rows.withColumn(_DAY, self._day).write.partitionBy(_DAY).parquet(self._folder / name)
         written = {child.removeprefix(f"{_DAY}="): f"{name}/{child}" for child in self._folder.names(name)}
         self._written_here += written.values()
         return written

@@ -4,17 +4,18 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from curbflow.functions.clock import MINUTE, interval
-from curbflow.operators.arrival import delivery_date
-from curbflow.operators.pairing import completed_pairs, pairing_queue, settle, still_waiting
-from curbflow.operators.rides import starts
+from curbflow.functions.clock import MINUTE, millis
+from curbflow.operators.arrival import ARRIVAL, delivery_date
+from curbflow.operators.combine import stack_labeled
+from curbflow.operators.pairing import BLOCK, completed_pairs, in_blocks, pairing_queue, settle, still_waiting
 from curbflow.sources.sinks import Sink
 from curbflow.sources.versioned import VersionedTable
 from curbflow.storage import cached
+from curbflow.streaming.lateness import has_reached, watermark_ms
 from curbflow.streaming.run import Run
 
 
@@ -65,32 +66,68 @@ def start_bounded_matching(
 
     A row is released once both feeds have moved past its bound, and goes to the second sink if it never
     matched. ``landing_delay`` is how far out of arrival order the rows of one feed may land.
+
+    Spark's stream join would pass every row through its state store and give a much repeated ride to one task.
+    Here a micro-batch is one ordinary join, and only the rows that can still match are saved.
     """
+    recent = run.table("recent_rows")
+    apart_ms = F.abs(F.unix_millis("start.arrived_at") - F.unix_millis("paid.arrived_at"))
 
-    def side(rows: DataFrame, name: str, field: str) -> DataFrame:
-        named = rows.select(*(F.col(column).alias(f"{name}_{column}") for column in ("arrived_at", "msg_id")), "ride_id", field)
-        return run.with_end(named, f"{name}_arrived_at").withWatermark(f"{name}_arrived_at", interval(landing_delay))
-
-    of_starts = side(starts(events), "ride", "event_time")
-    of_fares = side(fares, "fare", "total_fare").withColumnRenamed("ride_id", "fare_ride_id")
-    reach = F.expr(f"INTERVAL {interval(bound)}")
-    in_time = F.col("fare_arrived_at").between(F.col("ride_arrived_at") - reach, F.col("ride_arrived_at") + reach)
-    outcome = F.when(F.isnull("fare_msg_id"), "no_fare").when(F.isnull("ride_msg_id"), "no_start").otherwise("matched")
-    joined = of_starts.join(of_fares, (F.col("ride_id") == F.col("fare_ride_id")) & in_time, "full").select(
-        F.coalesce("ride_id", "fare_ride_id").alias("ride_id"),
-        outcome.alias("outcome"),
-        "ride_msg_id",
-        "fare_msg_id",
-        "event_time",
-        "total_fare",
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch):
+            queue = stack_labeled("is_new", {True: batch, False: recent.read(like=batch)})
+            released_ms = watermark_ms(_slower_feed_ms(queue), bound + landing_delay)
+            is_released = has_reached(released_ms, F.unix_millis("arrived_at"))
+            with cached(_outer_join(queue.where(F.isnotnull("ride_id")), apart_ms <= millis(bound))) as joined:
+                is_new_match = F.col("is_match") & (F.col("start.is_new") | F.col("paid.is_new"))
+                sink(_outcomes(joined.where(is_new_match).select("start.ride_id", "start.ride", "paid.fare")), batch_id)
+                with cached(_unsettled(joined, queue.columns, is_released)) as unsettled:
+                    unmatched_sink(_outcomes(unsettled.where(is_released & ~F.col("has_matched"))), batch_id)
+                    recent.replace(unsettled.where(~is_released).select(*batch.columns), batch_id)
+
+    narrow = events.select("ride_id", "is_start", *ARRIVAL, "event_time"), fares.select("ride_id", *ARRIVAL, "total_fare")
+    stream = pairing_queue(*narrow).withColumn("has_matched", F.lit(False))
+    return run.start(run.with_end(stream, "arrived_at"), on_batch, state=recent)
+
+
+def _slower_feed_ms(queue: DataFrame) -> int | None:
+    """The newest arrival of the feed that is behind, or the end of the input. Each feed's newest row is still held."""
+    is_fare = F.col("is_fare")
+    newest = (F.max(F.when(kind, F.unix_millis("arrived_at"))) for kind in (is_fare.isNull(), ~is_fare, is_fare))
+    end_ms, *feeds_ms = queue.agg(*newest).first()
+    return end_ms or (None if None in feeds_ms else min(feeds_ms))
+
+
+def _outer_join(queue: DataFrame, condition: Column) -> DataFrame:
+    """The queue's rows side by side as the structs ``start`` and ``paid``."""
+    spread = in_blocks(queue)
+    row = F.struct(*spread.columns)
+    of_starts = spread.where(~F.col("is_fare")).select(row.alias("start"))
+    of_fares = spread.where(F.col("is_fare")).select(row.alias("paid"))
+    joined = of_starts.join(of_fares, [*(F.col("start")[key] == F.col("paid")[key] for key in BLOCK), condition], "full")
+    return joined.withColumn("is_match", F.isnotnull("start") & F.isnotnull("paid"))
+
+
+def _unsettled(joined: DataFrame, columns: list[str], is_released: Column) -> DataFrame:
+    """Once each, the rows that stay or may be unmatched. A row has no match only if none of its copies has."""
+    sides = joined.select("is_match", F.inline(F.array("start", "paid"))).where(F.isnotnull("ride_id"))
+    return (
+        sides.where(~F.col("is_match") | ~is_released)
+        .groupBy(*columns, "copies")
+        .agg(F.count_if(~F.col("is_match")).alias("lone_copies"))
+        .withColumn("has_matched", F.col("has_matched") | (F.col("lone_copies") < F.col("copies")))
     )
 
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch.where(F.isnotnull("ride_id"))) as rows:
-            sink(rows.where(F.col("outcome") == "matched"), batch_id)
-            unmatched_sink(rows.where(F.col("outcome") != "matched"), batch_id)
 
-    return run.start(joined, on_batch)
+def _outcomes(rows: DataFrame) -> DataFrame:
+    return rows.select(
+        "ride_id",
+        F.when(F.isnull("fare"), "no_fare").when(F.isnull("ride"), "no_start").otherwise("matched").alias("outcome"),
+        F.col("ride.msg_id").alias("ride_msg_id"),
+        F.col("fare.msg_id").alias("fare_msg_id"),
+        "ride.event_time",
+        "fare.total_fare",
+    )
 
 
 def _waiting_table(run: Run) -> VersionedTable:

@@ -17,11 +17,12 @@ from curbflow.operators.rides import ride_parts
 from curbflow.operators.tips import DRIVER_WINDOW
 from curbflow.sources.feeds import FARE_FIELDS
 from curbflow.sources.sinks import Sink
+from curbflow.sources.versioned import VersionedTable
 from curbflow.storage import cached
 from curbflow.streaming.firsts import first_arrivals
 from curbflow.streaming.lateness import has_reached, watermark_ms
 from curbflow.streaming.run import Run, advance_clock
-from curbflow.streaming.windows import OpenWindows, closing_windows
+from curbflow.streaming.windows import OpenWindows, closing_windows, window_day
 
 _TIP_FIELDS = ("driver_id", "start_time", "tip")
 
@@ -78,13 +79,31 @@ def start_on_time_totals(
     return run.start(run.with_end(fares.select("msg_id", *FARE_FIELDS), "start_time"), on_batch, state=open_totals)
 
 
-def start_running_totals(fares: DataFrame, *, sink: Sink, run: Run, length: timedelta = HOUR) -> StreamingQuery:
-    """Upsert each driver's total per window as fares arrive, however late, noting the deliveries behind it."""
-    totals = tips.tip_totals(
-        fares, length, F.count("*").alias("fare_cnt"), F.collect_set(delivery_date()).alias("deliveries")
-    )
-    described = totals.withColumns({"delivery_cnt": F.size("deliveries"), "last_delivery": F.array_max("deliveries")})
-    return run.start(described.drop("deliveries"), sink, mode="update")
+def start_running_totals(fares: DataFrame, *, path: str, run: Run, length: timedelta = HOUR) -> StreamingQuery:
+    """Keep a table of each driver's total per window, adding fares however late and noting their deliveries.
+
+    The table is the job's only state, and a micro-batch rewrites only the days for which it has fares.
+    """
+    table = VersionedTable(run.spark, path, window_day())
+    sums = [F.sum(name).alias(name) for name in ("tip_sum", "fare_cnt")]
+
+    def added(stored: DataFrame, changes: DataFrame) -> DataFrame:
+        # A delivery that lands over several micro-batches is counted by the first of them only.
+        return (
+            stored.unionByName(changes)
+            .repartition(*DRIVER_WINDOW)
+            .groupBy(*DRIVER_WINDOW, "last_delivery")
+            .agg(*sums, F.max("delivery_cnt").alias("delivery_cnt"))
+            .groupBy(*DRIVER_WINDOW)
+            .agg(*sums, F.sum("delivery_cnt").cast("int").alias("delivery_cnt"), F.max("last_delivery").alias("last_delivery"))
+        )
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        delivered = batch.groupBy(tips.fare_window(length), "driver_id", delivery_date().alias("last_delivery"))
+        changes = delivered.agg(tips.tip_sum(), F.count("*").alias("fare_cnt"), F.lit(1).alias("delivery_cnt"))
+        table.merge(changes, batch_id, added)
+
+    return run.start(fares.select("arrived_at", *_TIP_FIELDS), on_batch, state=table)
 
 
 def revised_winners(length: timedelta = HOUR) -> OpenWindows:

@@ -90,9 +90,9 @@ class OpenWindows:
         return sink.read()
 
 
-def window_sink(spark: SparkSession, path: str | None = None, by: Sequence[str] = ()) -> UpsertSink:
-    """A table whose rows are replaced by window, or by window and the further keys ``by``."""
-    return UpsertSink(spark, ["window_end_ms", *by], path, window_day())
+def window_sink(spark: SparkSession, path: str | None = None) -> UpsertSink:
+    """A table whose rows are replaced window by window."""
+    return UpsertSink(spark, ["window_end_ms"], path, window_day())
 
 
 def start_keyed_counts(

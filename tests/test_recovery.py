@@ -46,7 +46,7 @@ CASES = {
     "active-driver-counts": Case(rides.RIDE_COUNT_EXPIRING_SQL),
     "hourly-winners": Case(tips.HOURLY_MAX_TIPS_SQL),
     "on-time-totals": Case(tips.PSEUDO_WINDOW_SQL, None, "late_sink"),
-    "running-totals": Case(tips.HOURLY_TIPS_INCREMENTAL_SQL),
+    "running-totals": Case(tips.HOURLY_TIPS_INCREMENTAL_SQL, read_table),
     "city-top-drivers": Case(tips.CITY_HOURLY_TOP_DRIVERS_SQL),
     "busy-cells": Case(geography.BUSY_CELLS_SLIDING_SQL),
     "long-ride-alerts": Case(alerts.LONG_RIDE_ALERTS_SQL),
