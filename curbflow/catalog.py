@@ -28,6 +28,7 @@ from curbflow.streaming import (
     archive,
     cleansing,
     counts,
+    custom,
     depot,
     firsts,
     keyed_process,
@@ -80,6 +81,8 @@ JOBS = {
     "best-driver-hours": JobSpec(tips.start_cascade, _FARES, windows.window_sink),
     "city-top-drivers": JobSpec(tips.start_city_top_drivers, _RIDES + _FARES, windows.window_sink),
     "tips-so-far": JobSpec(shared_state.start_driver_tips_so_far, _RIDES + _FARES),
+    "tip-spreads": JobSpec(custom.start_tip_spreads, _FARES),
+    "cash-streaks": JobSpec(custom.start_cash_streaks, _FARES, _by_key("driver_id")),
     "long-ride-alerts": JobSpec(alerts.start_long_ride_alerts, _RIDES),
     "expiring-alerts": JobSpec(alerts.start_expiring_alerts, _RIDES),
     "missing-events": JobSpec(alerts.start_missing_event_notices, _RIDES),
@@ -94,6 +97,7 @@ JOBS = {
     "ride-watermarks": JobSpec(lateness.start_watermark_report, _RIDES),
     "first-pulses": JobSpec(firsts.start_first_events, _PULSES),
     "pulse-bursts": JobSpec(sessions.start_bursts, _PULSES),
+    "timed-out-bursts": JobSpec(sessions.start_timed_out_bursts, _PULSES),
     "pulses-per-key": JobSpec(windows.start_keyed_counts, _PULSES),
     "pulses-overall": JobSpec(windows.start_global_counts, _PULSES, windows.window_sink),
     "block-list": JobSpec(words.start_block_list, _WORDS),

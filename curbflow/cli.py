@@ -101,7 +101,8 @@ def _add_job(parser: argparse.ArgumentParser, spec: JobSpec) -> None:
             purpose = "the folder to write to" if name == "path" else "the file or landing folder to read"
             parser.add_argument(option, metavar="PATH", required=True, help=purpose)
         else:
-            parser.add_argument(option, default=parameter.default, help="default: %(default)s", **_typed(parameter.default))
+            default = parameter.default
+            parser.add_argument(option, default=default, help="default: %(default)s", **_typed(default))
 
     pace = parser.add_mutually_exclusive_group()
     pace.add_argument("--every", type=duration, default=CHECKPOINT_INTERVAL, help="keep running at this pace (10s)")
@@ -144,7 +145,8 @@ def _run_job(spark: SparkSession, spec: JobSpec, arguments: argparse.Namespace)
         replay(spec.start, *tables, checkpoint=arguments.checkpoint, **options)
         return
     streams = [
-        feed.follow(spark, path, arguments.source_format) if feed else landed_lines(spark, path) for feed, path in sources
+        feed.follow(spark, path, arguments.source_format) if feed else landed_lines(spark, path)
+        for feed, path in sources
     ]
     run = Run(spark, arguments.checkpoint, None if arguments.once or arguments.final else arguments.every)
     if arguments.final:

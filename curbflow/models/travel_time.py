@@ -79,7 +79,10 @@ def predict_long_ride_risk(events: DataFrame, cutoff: datetime) -> DataFrame:
             "ride_id",
             _is_held_out(cutoff),
             (F.col("duration_ms") > millis(LONG_RIDE)).alias("is_long"),
-            *(_clipped(traits[name], 0, n - 1).cast("int").alias(name) for name, n in _RISK_FEATURES.categories.items()),
+            *(
+                _clipped(traits[name], 0, count - 1).cast("int").alias(name)
+                for name, count in _RISK_FEATURES.categories.items()
+            ),
         )
     )
     labeled = rides.where(~F.col("held_out") & F.isnotnull("is_long"))

@@ -9,7 +9,8 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
-from itertools import pairwise
+from functools import partial
+from itertools import pairwise, starmap
 from typing import Any, TypeVar
 
 import pandas as pd
@@ -21,10 +22,11 @@ from pyspark.sql.types import ArrayType, StructType
 
 from curbflow.functions.clock import millis, window_end_ms
 from curbflow.operators.ordered import in_order
-from curbflow.session import send_code_with_tasks
+from curbflow.session import ship_library
 
 Prepared = TypeVar("Prepared")
 RowFunction = Callable[[Column], Column]
+Combiner = Callable[[Column, Column], Column]
 
 
 def filter_and_key(rows: DataFrame, keep: RowFunction, key: RowFunction, key_name: str) -> GroupedData:
@@ -50,27 +52,24 @@ def map_with_setup(
         for batch in batches:
             yield mapping(prepared, batch)
 
-    send_code_with_tasks()
+    ship_library(rows.sparkSession)
     return rows.mapInPandas(run, schema)
 
 
-def reduce_in_order(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    value: Column,
-    combine: Callable[[Column, Column], Column],
-) -> DataFrame:
-    """Reduce each key's values, in order, to one ``reduced`` value with ``combine(earlier, later)``.
+def pairwise_fold(combine: Combiner) -> Callable[[Column], Column]:
+    """Turn ``combine(earlier, later)`` into a function that reduces a whole array.
 
     The combiner must be associative, because stretches of a busy key are reduced side by side, but need not
     be commutative. It must be made of built-in functions and keep the value's type.
     """
+    return lambda values: F.reduce(F.slice(values, 2, F.size(values)), values[0], combine)
 
-    def fold_list(values: Column) -> Column:
-        return F.reduce(F.slice(values, 2, F.size(values)), values[0], combine)
 
-    return in_order(rows, keys, order).fold(value, fold_list, "reduced")
+def reduce_in_order(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: Column, combine: Combiner
+) -> DataFrame:
+    """Reduce each key's values, in order, to one ``reduced`` value. See ``pairwise_fold`` for the combiner."""
+    return in_order(rows, keys, order).fold(value, pairwise_fold(combine), "reduced")
 
 
 @dataclass(frozen=True)
@@ -84,32 +83,43 @@ class WindowRows:
     copies: list[int]
 
 
-def process_windows(
-    rows: DataFrame, key: str, time: str, length: timedelta, function: Callable[[WindowRows], tuple], schema: str
-) -> DataFrame:
-    """Make one row of ``schema`` from each key and window with ``function``, which sees all other columns.
+@dataclass(frozen=True)
+class WindowFunction:
+    """A Python ``function`` that makes one row of ``schema`` from the ``fields`` of a key's tumbling window.
 
     A function that wants a whole window must get it in one task. So equal rows are counted before the shuffle:
-    a window is only as large as its distinct values, however busy its key. Select just the columns it needs.
+    a window is only as large as its distinct values, however busy its key. Name just the fields it needs.
     Thousands of windows cross to Python in each Arrow batch, where ``applyInPandas`` would send them singly.
     """
-    fields = rows.drop(key, time).columns
-    result = to_arrow_schema(StructType.fromDDL(schema))
-    distinct = rows.groupBy(key, window_end_ms(time, length).alias("end_ms"), *fields).agg(F.count("*").alias("copies"))
-    windows = distinct.groupBy(key, "end_ms").agg(F.collect_list(F.struct("copies", *fields)))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for keys, ends, contents in (batch.columns for batch in batches):
-            copies, *columns = (column.to_pylist() for column in contents.values.flatten())
-            made = []
-            for of_key, end_ms, bounds in zip(keys.to_pylist(), ends.to_pylist(), pairwise(contents.offsets.to_pylist())):
-                within = slice(*bounds)
-                values = {name: column[within] for name, column in zip(fields, columns)}
-                made.append(function(WindowRows(of_key, end_ms - millis(length), end_ms, values, copies[within])))
-            yield pa.RecordBatch.from_struct_array(pa.array(made, pa.struct(result)))
-
-    send_code_with_tasks()
-    return windows.mapInArrow(run, schema)
+
+    key: str
+    time: str
+    length: timedelta
+    fields: Sequence[str]
+    function: Callable[[WindowRows], tuple]
+    schema: str
+
+    def apply(self, rows: DataFrame) -> DataFrame:
+        window_end = window_end_ms(self.time, self.length).alias("window_end_ms")
+        return self.apply_to_counted(rows.groupBy(self.key, window_end, *self.fields).agg(F.count("*").alias("copies")))
+
+    def apply_to_counted(self, counted: DataFrame) -> DataFrame:
+        """The same, given the distinct rows of whole windows with their ``window_end_ms`` and ``copies``."""
+        windows = counted.groupBy(self.key, "window_end_ms").agg(F.collect_list(F.struct("copies", *self.fields)))
+        ship_library(counted.sparkSession)
+        return windows.mapInArrow(partial(self._run, to_arrow_schema(StructType.fromDDL(self.schema))), self.schema)
+
+    def _run(self, schema: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            made = [self.function(window) for window in self._windows(*batch.columns)]
+            yield pa.RecordBatch.from_struct_array(pa.array(made, pa.struct(schema)))
+
+    def _windows(self, keys: pa.Array, ends: pa.Array, contents: pa.ListArray) -> Iterator[WindowRows]:
+        copies, *columns = (column.to_pylist() for column in contents.values.flatten())
+        extents = starmap(slice, pairwise(contents.offsets.to_pylist()))
+        for key, end_ms, extent in zip(keys.to_pylist(), ends.to_pylist(), extents):
+            values = {name: column[extent] for name, column in zip(self.fields, columns)}
+            yield WindowRows(key, end_ms - millis(self.length), end_ms, values, copies[extent])
 
 
 def _whole(rows: DataFrame) -> Column:

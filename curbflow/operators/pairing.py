@@ -56,7 +56,7 @@ def settle(queue: DataFrame) -> DataFrame:
 
 def completed_pairs(settled: DataFrame) -> DataFrame:
     """One flat row per pair. A fare column gets the prefix ``fare_`` where the ride has one of the same name."""
-    ride, fare = ([name for name in settled.schema[side].dataType.names if name != "msg_id"] for side in ("ride", "fare"))
+    ride, fare = (settled.select(f"{side}.*").drop("msg_id").columns for side in ("ride", "fare"))
     return settled.where(F.col("completes")).select(
         F.col("ride.msg_id").alias("ride_msg_id"),
         F.col("fare.msg_id").alias("fare_msg_id"),
@@ -80,7 +80,10 @@ def match_all(events: DataFrame, fares: DataFrame) -> DataFrame:
     """Every combination of a START and a fare of one ride, with the ride's number of them as ``match_cnt``."""
     spread = in_blocks(pairing_queue(events, fares))
     of_starts = spread.where(~F.col("is_fare")).select(
-        *BLOCK, "crowd_matches", F.col("msg_id").alias("ride_msg_id"), "ride.event_time", "ride.passenger_cnt", "ride.driver_id"
+        *BLOCK,
+        "crowd_matches",
+        F.col("msg_id").alias("ride_msg_id"),
+        *(f"ride.{name}" for name in ("event_time", "passenger_cnt", "driver_id")),
     )
     of_fares = spread.where(F.col("is_fare")).select(
         *BLOCK, F.col("msg_id").alias("fare_msg_id"), "fare.payment_type", "fare.tip", "fare.total_fare"

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from bisect import bisect_left, bisect_right
 from itertools import accumulate
 from typing import NamedTuple
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from curbflow.functions import geo
 from curbflow.functions.clock import HOUR, floor_ms, millis
-from curbflow.functions.numbers import as_double, finite_or_null
+from curbflow.functions.numbers import as_double
 from curbflow.operators import custom
 from curbflow.operators.arrival import ARRIVAL
 from curbflow.operators.proximity import nearest
@@ -56,21 +57,18 @@ def hour_slices(rides: DataFrame) -> DataFrame:
 
 def cash_streaks(fares: DataFrame) -> DataFrame:
     """Each driver's longest run of cash fares in arrival order, and the runs at either end."""
-    cash = F.col("payment_type").eqNullSafe("CASH").cast("long")
-    single = _streaks(F.lit(1).cast("long"), cash, cash, cash)
-    return custom.reduce_in_order(fares, ["driver_id"], ARRIVAL, single, _join_streaks).select("driver_id", "reduced.*")
+    reduced = custom.reduce_in_order(fares, ["driver_id"], ARRIVAL, streaks_of_fare(), join_streaks)
+    return reduced.select("driver_id", "reduced.*")
 
 
-def _streaks(fares: Column, longest: Column, leading: Column, trailing: Column) -> Column:
-    return F.struct(
-        fares.alias("fare_cnt"),
-        longest.alias("longest_run"),
-        leading.alias("leading_run"),
-        trailing.alias("trailing_run"),
-    )
+def streaks_of_fare() -> Column:
+    """The runs of cash fares in a stretch of just one fare."""
+    cash = F.col("payment_type").eqNullSafe("CASH").cast("long")
+    return _streaks(F.lit(1).cast("long"), cash, cash, cash)
 
 
-def _join_streaks(earlier: Column, later: Column) -> Column:
+def join_streaks(earlier: Column, later: Column) -> Column:
+    """The runs in two neighboring stretches taken together."""
     across = earlier.trailing_run + later.leading_run
     return _streaks(
         earlier.fare_cnt + later.fare_cnt,
@@ -80,15 +78,18 @@ def _join_streaks(earlier: Column, later: Column) -> Column:
     )
 
 
-def tip_spread(fares: DataFrame) -> DataFrame:
-    """Each driver's hourly median tip, and the median distance of the tips from it."""
-    tips = fares.select("driver_id", "start_time", finite_or_null("tip").alias("tip"))
-    schema = "window_end_ms bigint, driver_id bigint, fare_cnt bigint, median_tip double, median_deviation double"
-    return custom.process_windows(tips, "driver_id", "start_time", HOUR, _spread_of, schema)
+def _streaks(fares: Column, longest: Column, leading: Column, trailing: Column) -> Column:
+    return F.struct(
+        fares.alias("fare_cnt"),
+        longest.alias("longest_run"),
+        leading.alias("leading_run"),
+        trailing.alias("trailing_run"),
+    )
 
 
-def _spread_of(window: custom.WindowRows) -> tuple:
-    tips = [(tip, copies) for tip, copies in zip(window.columns["tip"], window.copies) if tip is not None]
+def _tip_spread(window: custom.WindowRows) -> tuple:
+    counted = zip(window.columns["tip"], window.copies)
+    tips = [(tip, copies) for tip, copies in counted if tip is not None and math.isfinite(tip)]
     median = deviation = None
     if tips:
         median = _median(tips)
@@ -103,6 +104,17 @@ def _median(counted: list[tuple[float, int]]) -> float:
     return (values[bisect_left(reached, half)] + values[bisect_right(reached, half)]) / 2
 
 
+# Each driver's hourly median tip, and the median distance of the tips from it.
+TIP_SPREAD = custom.WindowFunction(
+    key="driver_id",
+    time="start_time",
+    length=HOUR,
+    fields=["tip"],
+    function=_tip_spread,
+    schema="window_end_ms bigint, driver_id bigint, fare_cnt bigint, median_tip double, median_deviation double",
+)
+
+
 class _Landmark(NamedTuple):
     landmark_id: int
     lon: float

@@ -17,10 +17,11 @@ from curbflow.functions.clock import MILLISECOND, floor_ms, millis
 from curbflow.operators.ordered import GREATEST, in_order
 
 
-def as_spans(events: DataFrame, keys: Sequence[str], time: str, **totals: Column) -> DataFrame:
+def as_spans(events: DataFrame, keys: Sequence[str], time: str, count: str, **totals: Column) -> DataFrame:
+    """Each event as a span that adds 1 to the total named ``count``, and its share to any other ``totals``."""
     time_ms = F.unix_millis(time)
-    shares = (share.alias(name) for name, share in totals.items())
-    return events.select(*keys, time_ms.alias("first_ms"), time_ms.alias("last_ms"), *shares)
+    columns = {"first_ms": time_ms, "last_ms": time_ms, count: F.lit(1).cast("long"), **totals}
+    return events.select(*keys, *(value.alias(name) for name, value in columns.items()))
 
 
 def condense(spans: DataFrame, keys: Sequence[str], gap: timedelta) -> DataFrame:

@@ -11,7 +11,7 @@ from curbflow.operators.rides import trips
 # 2**14 HyperLogLog registers: at most 16 KB, with a standard error of 0.8%.
 _REGISTER_BITS = 14
 # A quantile's rank is off by at most one part in this many.
-_QUANTILE_ACCURACY = 10_000
+_QUANTILE_ACCURACY = 2_000
 _PERCENTILES = (50, 90, 99)
 
 

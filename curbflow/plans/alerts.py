@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from curbflow.operators.arrival import ARRIVAL
 from curbflow.operators.rides import long_rides
 from curbflow.plans import sql_parts as sql
 from curbflow.sources.feeds import RIDE_EVENTS
@@ -16,7 +17,7 @@ from curbflow.streaming.run import run_to_end
 def long_ride_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts that the ride stream raises on rides of over two hours, by their END or by the timer."""
     sink = FolderSink(spark)
-    replay(start_long_ride_alerts, RIDE_EVENTS.table(spark, data_dir), sink=sink)
+    replay(start_long_ride_alerts, _timings(spark, data_dir), sink=sink)
     return sink.read()
 
 
@@ -26,7 +27,7 @@ SELECT ride_id, start_ms + 7200000 AS deadline_ms,
             WHEN {sql.day("arrived_at")} < end_day AND seen_ms - 60001 >= deadline_ms THEN 'timer'
             WHEN end_ms > deadline_ms THEN 'end' END AS cause
 FROM {sql.TRIPS}
-LEFT JOIN (SELECT DISTINCT {sql.day("arrived_at")} AS end_day, seen_ms FROM {sql.delivered("ride_events", "event_time")})
+LEFT JOIN (SELECT DISTINCT delivery AS end_day, seen_ms FROM {sql.delivered("ride_events", "event_time")})
 ON end_day = {sql.day("end_arrived_at")}
 WHERE cause IS NOT NULL"""
 
@@ -34,7 +35,7 @@ WHERE cause IS NOT NULL"""
 def long_ride_alerts_expiring(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts of a job that forgets each ride six hours after its newest event."""
     sink = FolderSink(spark)
-    replay(start_expiring_alerts, RIDE_EVENTS.table(spark, data_dir), sink=sink)
+    replay(start_expiring_alerts, _timings(spark, data_dir), sink=sink)
     return sink.read()
 
 
@@ -66,3 +67,8 @@ WHERE NOT EXISTS (
     SELECT 1 FROM ride_events other
     WHERE other.ride_id = seen.ride_id AND other.is_start <> seen.is_start
       AND epoch_ms(other.arrived_at) <= epoch_ms(seen.arrived_at) + 21600000)"""
+
+
+def _timings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A replay copies its input, so it is given only the columns that alerts depend on."""
+    return RIDE_EVENTS.table(spark, data_dir).select(*ARRIVAL, "ride_id", "is_start", "event_time")

@@ -9,12 +9,22 @@ from curbflow.operators import recipes
 from curbflow.operators.rides import trips
 from curbflow.plans import sql_parts as sql
 from curbflow.sources.feeds import FARE_EVENTS, LANDMARKS, RIDE_EVENTS
-from curbflow.sources.sinks import FolderSink
+from curbflow.sources.sinks import FolderSink, UpsertSink
+from curbflow.streaming.custom import start_cash_streaks, start_tip_spreads
 from curbflow.streaming.keyed_process import start_silent_taxis
+from curbflow.streaming.replay import replay
 from curbflow.streaming.run import run_to_end
 from curbflow.streaming.shared_state import start_driver_tips_so_far
 
 
+def _tip_spread_sql(fares: str) -> str:
+    return f"""
+SELECT {sql.window_end("start_time")} AS window_end_ms, driver_id, count(*) AS fare_cnt,
+       median(tip::DOUBLE) FILTER (isfinite(tip)) AS median_tip,
+       mad(tip::DOUBLE) FILTER (isfinite(tip)) AS median_deviation
+FROM {fares} GROUP BY ALL"""
+
+
 def custom_map_geohash(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pickups per geohash, by a custom filter and key function."""
     return recipes.pickups_by_geohash(RIDE_EVENTS.table(spark, data_dir))
@@ -59,15 +69,32 @@ SELECT driver_id, sum(fares)::BIGINT AS fare_cnt, max(run) AS longest_run,
 FROM runs GROUP BY driver_id"""
 
 
+def live_cash_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same runs from the same combiner, kept up to date on the fare stream."""
+    sink = UpsertSink(spark, ["driver_id"])
+    run_to_end(start_cash_streaks, FARE_EVENTS.stream(spark, data_dir), sink=sink)
+    return sink.read()
+
+
+LIVE_CASH_STREAKS_SQL = CUSTOM_REDUCE_CASH_STREAK_SQL
+
+
 def custom_window_tip_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each driver's hourly median tip and its spread, by a custom function over whole windows."""
-    return recipes.tip_spread(FARE_EVENTS.table(spark, data_dir))
+    return recipes.TIP_SPREAD.apply(FARE_EVENTS.table(spark, data_dir))
 
 
-CUSTOM_WINDOW_TIP_SPREAD_SQL = f"""
-SELECT {sql.window_end("start_time")} AS window_end_ms, driver_id, count(*) AS fare_cnt,
-       median(tip::DOUBLE) FILTER (isfinite(tip)) AS median_tip, mad(tip::DOUBLE) FILTER (isfinite(tip)) AS median_deviation
-FROM fare_events GROUP BY ALL"""
+CUSTOM_WINDOW_TIP_SPREAD_SQL = _tip_spread_sql("fare_events")
+
+
+def closed_hour_tip_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same function on the fare stream, applied to each hour as it closes."""
+    sink = FolderSink(spark)
+    replay(start_tip_spreads, FARE_EVENTS.table(spark, data_dir), sink=sink)
+    return sink.read()
+
+
+CLOSED_HOUR_TIP_SPREAD_SQL = _tip_spread_sql(sql.FARES_OF_OPEN_HOURS)
 
 
 def custom_timer_silent_taxis(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,7 +35,9 @@ def _parsed_sql(table: str, columns: str, kinds: str) -> str:
     """Each line with its status and typed fields. A kind that ends in a question mark may be empty."""
     fields = [(f"f[{n}]", *field) for n, field in enumerate(zip(columns.split(", "), kinds.split()), start=1)]
     values = ", ".join(f"{_FIELD_SQL[kind].replace('@', text)} AS {name}" for text, name, kind in fields)
-    is_bad = " OR ".join(f"{name} IS NULL" + (f" AND {text} <> ''" if "?" in kind else "") for text, name, kind in fields)
+    is_bad = " OR ".join(
+        f"{name} IS NULL AND {text} <> ''" if "?" in kind else f"{name} IS NULL" for text, name, kind in fields
+    )
     return f"""(
     SELECT line_id, CASE WHEN len(f) IS DISTINCT FROM {len(fields)} THEN 'field_count'
                          WHEN {is_bad} THEN 'bad_value' ELSE 'ok' END AS status,
@@ -45,7 +47,8 @@ def _parsed_sql(table: str, columns: str, kinds: str) -> str:
 
 def _last_line_sql(parsed: str, condition: str = "true") -> str:
     return f"""(
-    SELECT * FROM {parsed} WHERE status = 'ok' AND {condition} QUALIFY line_id = max(line_id) OVER (PARTITION BY ride_id))"""
+    SELECT * FROM {parsed} WHERE status = 'ok' AND {condition}
+    QUALIFY line_id = max(line_id) OVER (PARTITION BY ride_id))"""
 
 
 _RIDE_LINES = _parsed_sql("ride_lines", sql.RIDE_COLUMNS, "id flag time number? number? number? number? count? id id")
@@ -127,7 +130,7 @@ def archive_ride_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     ]
     for query in queries:
         query.awaitTermination()
-    totals = {file_format: describe_archive(read_archive(spark, path, file_format)) for file_format, path in paths.items()}
+    totals = {name: describe_archive(read_archive(spark, path, name)) for name, path in paths.items()}
     return stack_labeled("file_format", totals)
 
 

@@ -58,7 +58,8 @@ def rides_in_progress(spark: SparkSession, data_dir: str) -> DataFrame:
 
 RIDES_IN_PROGRESS_SQL = f"""
 SELECT minute_ms, count(*) AS ride_cnt, sum(greatest(coalesce(passenger_cnt, 0), 0))::BIGINT AS passenger_sum
-FROM (SELECT *, unnest(range({sql.floor_to("start_ms", 60_000)}, coalesce(end_ms, start_ms + 7200000), 60000)) AS minute_ms
+FROM (SELECT *, coalesce(end_ms, start_ms + 7200000) AS until_ms,
+             unnest(range({sql.floor_to("start_ms", 60_000)}, until_ms, 60000)) AS minute_ms
       FROM {sql.TRIPS})
 WHERE minute_ms >= start_ms GROUP BY ALL"""
 
@@ -69,7 +70,8 @@ def nearest_free_taxis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 NEAREST_FREE_TAXIS_SQL = f"""
-WITH hours AS (SELECT DISTINCT taxi_id, -{sql.floor_to("-epoch_ms(event_time)", 3_600_000)} AS hour_ms FROM ride_events),
+WITH hours AS (
+    SELECT DISTINCT taxi_id, -{sql.floor_to("-epoch_ms(event_time)", 3_600_000)} AS hour_ms FROM ride_events),
 instants AS (
     SELECT *, epoch_ms(event_time) AS ms FROM ride_events
     QUALIFY row_number() OVER (PARTITION BY taxi_id, event_time ORDER BY is_start, msg_id DESC) = 1),

@@ -45,7 +45,8 @@ def enrich_grid_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 ENRICH_GRID_CELLS_SQL = f"""
-SELECT msg_id, {sql.RIDE_COLUMNS}, {sql.cell("start_")} AS start_cell, {sql.cell("end_")} AS end_cell FROM ride_events"""
+SELECT msg_id, {sql.RIDE_COLUMNS}, {sql.cell("start_")} AS start_cell, {sql.cell("end_")} AS end_cell
+FROM ride_events"""
 
 
 def cleanse_and_enrich(spark: SparkSession, data_dir: str) -> DataFrame:

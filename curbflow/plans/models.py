@@ -61,7 +61,8 @@ WITH rides AS (
     FROM {sql.CITY_TRIPS}),
 lines AS (
     SELECT asked.sector, asked.scored_on, count(*) AS examples, count(DISTINCT distance_km) AS distances,
-           regr_slope(duration_ms / 60000, distance_km) AS slope, regr_intercept(duration_ms / 60000, distance_km) AS base
+           regr_slope(duration_ms / 60000, distance_km) AS slope,
+           regr_intercept(duration_ms / 60000, distance_km) AS base
     FROM (SELECT DISTINCT sector, scored_on FROM rides) asked
     JOIN rides ON rides.sector = asked.sector AND learned_on < asked.scored_on AND duration_ms BETWEEN 60000 AND 7200000
     GROUP BY ALL)

@@ -12,12 +12,18 @@ from curbflow.storage import materialize, scratch_path
 from curbflow.streaming.firsts import start_first_events
 from curbflow.streaming.replay import replay
 from curbflow.streaming.run import run_to_end
-from curbflow.streaming.sessions import read_bursts, start_bursts
+from curbflow.streaming.sessions import read_bursts, start_bursts, start_timed_out_bursts
 from curbflow.streaming.windows import start_global_counts, start_keyed_counts, window_sink
 
 _KEYED = "(SELECT * FROM keyed_events WHERE event_key IS NOT NULL)"
 
 
+def _bursts_sql(events: str) -> str:
+    return f"""
+SELECT event_key, min(ms) AS first_ms, max(ms) + 100 AS timeout_ms, count(*) AS event_cnt
+FROM {sql.numbered_sessions(events, "event_key", "ts", 100)} GROUP BY event_key, session"""
+
+
 def dedup_first(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first event of each key to arrive on the stream."""
     sink = FolderSink(spark)
@@ -37,9 +43,19 @@ def count_with_timeout(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_bursts(spark, path)
 
 
-COUNT_WITH_TIMEOUT_SQL = f"""
-SELECT event_key, min(ms) AS first_ms, max(ms) + 100 AS timeout_ms, count(*) AS event_cnt
-FROM {sql.numbered_sessions(_KEYED, "event_key", "ts", 100)} GROUP BY event_key, session"""
+COUNT_WITH_TIMEOUT_SQL = _bursts_sql(_KEYED)
+
+
+def timed_out_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bursts as a live job writes them when they time out, dropping events over 20 seconds out of order."""
+    sink = FolderSink(spark)
+    replay(start_timed_out_bursts, KEYED_EVENTS.table(spark, data_dir), sink=sink)
+    return sink.read()
+
+
+TIMED_OUT_BURSTS_SQL = _bursts_sql(
+    f"{sql.delivered(_KEYED, 'ts')} WHERE seen_ms IS NULL OR epoch_ms(ts) >= seen_ms - 20000"
+)
 
 
 def tumbling_keyed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -69,7 +69,8 @@ SELECT counts.*, (f.start_time <> s.event_time) IS TRUE AS time_differs,
        (e.event_time < s.event_time) IS TRUE AS ends_before_start
 FROM counts LEFT JOIN {sql.FIRST_STARTS} s USING (ride_id) LEFT JOIN {sql.FIRST_ENDS} e USING (ride_id)
 LEFT JOIN {sql.FIRST_FARES} f USING (ride_id)
-WHERE [start_cnt, end_cnt, fare_cnt] <> [1, 1, 1] OR time_differs OR driver_differs OR taxi_differs OR ends_before_start"""
+WHERE [start_cnt, end_cnt, fare_cnt] <> [1, 1, 1]
+   OR time_differs OR driver_differs OR taxi_differs OR ends_before_start"""
 
 
 def watermark_delay_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from curbflow.functions.geo import COORDINATES
 from curbflow.operators import rides, sketches
 from curbflow.plans import sql_parts as sql
 from curbflow.sources.feeds import FARE_EVENTS, RIDE_EVENTS
@@ -117,7 +118,8 @@ def event_time_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 EVENT_TIME_COLUMNS_SQL = f"""
 SELECT 'ride' AS feed, msg_id, ride_id, epoch_ms(event_time) AS event_ms,
-       {sql.window_end("event_time")} - 1 AS window_last_ms, CASE WHEN is_start THEN event_ms + 7200000 END AS deadline_ms
+       {sql.window_end("event_time")} - 1 AS window_last_ms,
+       CASE WHEN is_start THEN event_ms + 7200000 END AS deadline_ms
 FROM ride_events
 UNION ALL
 SELECT 'fare', msg_id, ride_id, epoch_ms(start_time), {sql.window_end("start_time")} - 1, NULL FROM fare_events"""
@@ -126,7 +128,8 @@ SELECT 'fare', msg_id, ride_id, epoch_ms(start_time), {sql.window_end("start_tim
 def trip_table_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of one current row per ride, after each day's delivery has been merged into it."""
     path = scratch_path(spark, "trips")
-    replay(start_trip_table, RIDE_EVENTS.table(spark, data_dir), FARE_EVENTS.table(spark, data_dir), path=path)
+    events = RIDE_EVENTS.table(spark, data_dir).drop(*COORDINATES)
+    replay(start_trip_table, events, FARE_EVENTS.table(spark, data_dir), path=path)
     return read_trips(spark, path)
 
 

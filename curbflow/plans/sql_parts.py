@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-RIDE_COLUMNS = "ride_id, is_start, event_time, start_lon, start_lat, end_lon, end_lat, passenger_cnt, taxi_id, driver_id"
+RIDE_COLUMNS = (
+    "ride_id, is_start, event_time, start_lon, start_lat, end_lon, end_lat, passenger_cnt, taxi_id, driver_id"
+)
 FARE_COLUMNS = "ride_id, taxi_id, driver_id, start_time, payment_type, tip, tolls, total_fare"
 
 
@@ -53,7 +55,8 @@ def delivered(rows: str, time: str) -> str:
     return f"""(
     SELECT * FROM (SELECT *, {day("arrived_at")} AS delivery FROM {rows}) JOIN (
         SELECT {day("arrived_at")} AS delivery,
-               max(epoch_ms(max({time}))) OVER (ORDER BY delivery ROWS UNBOUNDED PRECEDING EXCLUDE CURRENT ROW) AS seen_ms
+               max(epoch_ms(max({time})))
+                   OVER (ORDER BY delivery ROWS UNBOUNDED PRECEDING EXCLUDE CURRENT ROW) AS seen_ms
         FROM {rows} GROUP BY delivery) USING (delivery))"""
 
 
@@ -99,4 +102,5 @@ CITY_TRIPS = f"(SELECT *, {cell('start_')} AS start_cell, {cell('end_')} AS end_
 TIMED_CITY_TRIPS = f"(SELECT * FROM {CITY_TRIPS} WHERE duration_ms BETWEEN 60000 AND 7200000)"
 
 FARES_OF_OPEN_HOURS = f"""(
-    SELECT * FROM {delivered("fare_events", "start_time")} WHERE seen_ms IS NULL OR seen_ms < {window_end("start_time")})"""
+    SELECT * FROM {delivered("fare_events", "start_time")}
+    WHERE seen_ms IS NULL OR seen_ms < {window_end("start_time")})"""

@@ -61,7 +61,8 @@ def pseudo_window(spark: SparkSession, data_dir: str) -> DataFrame:
 
 PSEUDO_WINDOW_SQL = f"""
 SELECT {sql.window_end("start_time")} - 1 AS window_last_ms, driver_id, sum({sql.amount("tip")}) AS tip_sum
-FROM {sql.delivered("fare_events", "start_time")} WHERE seen_ms IS NULL OR epoch_ms(start_time) >= seen_ms GROUP BY ALL"""
+FROM {sql.delivered("fare_events", "start_time")}
+WHERE seen_ms IS NULL OR epoch_ms(start_time) >= seen_ms GROUP BY ALL"""
 
 
 def late_fares(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,9 +92,8 @@ FROM fare_events GROUP BY ALL"""
 
 def batch_stream_parity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each hour's best-tipped driver from one job definition, run once as a batch and once as a stream."""
-    job = jobs.revised_winners()
-    inputs = {"batch": FARE_EVENTS.table(spark, data_dir), "stream": FARE_EVENTS.stream(spark, data_dir)}
-    return stack_labeled("run_mode", {mode: job.result(fares) for mode, fares in inputs.items()})
+    path = FARE_EVENTS.path_in(data_dir)
+    return stack_labeled("run_mode", {mode: jobs.final_winners(spark, path, mode) for mode in ("batch", "stream")})
 
 
 BATCH_STREAM_PARITY_SQL = f"SELECT unnest(['batch', 'stream']) AS run_mode, * FROM {sql.hourly_winners('fare_events')}"
@@ -140,7 +140,8 @@ def city_hourly_top_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 CITY_HOURLY_TOP_DRIVERS_SQL = f"""
-SELECT window_end_ms, (row_number() OVER (PARTITION BY window_end_ms ORDER BY tip_sum DESC, driver_id))::INTEGER AS rank_no,
+SELECT window_end_ms,
+       (row_number() OVER (PARTITION BY window_end_ms ORDER BY tip_sum DESC, driver_id))::INTEGER AS rank_no,
        driver_id, ride_cnt, tip_sum
 FROM (SELECT {sql.window_end("start_time")} AS window_end_ms, driver_id, count(*) AS ride_cnt,
              sum({sql.amount("tip")}) AS tip_sum

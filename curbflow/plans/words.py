@@ -77,7 +77,8 @@ def control_stream_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 CONTROL_STREAM_FILTER_SQL = """
 SELECT msg_id, taxi_id, word FROM word_events w
-WHERE word IS NOT NULL AND NOT EXISTS (SELECT 1 FROM control_words c WHERE c.word = w.word AND c.arrived_at <= w.arrived_at)"""
+WHERE word IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM control_words c WHERE c.word = w.word AND c.arrived_at <= w.arrived_at)"""
 
 
 def side_output_split(spark: SparkSession, data_dir: str) -> DataFrame:

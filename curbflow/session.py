@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import io
+import os
+import threading
+import zipfile
 from collections.abc import Mapping
+from pathlib import Path
 
-from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
-import curbflow
+from curbflow.storage import Folder, scratch_path
 
 _SETTINGS = {
     "spark.ui.enabled": "false",
@@ -19,6 +23,9 @@ _SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_SHIPPING = threading.Lock()
+_shipped_to: set[str] = set()
+
 
 def build_session(local_cores: int | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session on ``local_cores`` cores of this machine, or else on the master it was submitted to."""
@@ -30,9 +37,29 @@ def build_session(local_cores: int | None = None, settings: Mapping[str, str] |
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many tasks share the work after a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    before_coalescing = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(before_coalescing or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Send this package to the executors, once, so that tasks can run its Python without having it installed."""
+    package = Path(__file__).parent
+    context = spark.sparkContext
+    with _SHIPPING:
+        if context.applicationId in _shipped_to:
+            return
+        if package.is_dir():
+            folder = Folder(spark, scratch_path(spark, "library"))
+            context.addPyFile(folder.create("curbflow-tasks.zip", _zipped(package)))
+        # The helper process that sets up a stateful processor runs on this machine, and ignores shipped files.
+        search_path = (context.environment.get("PYTHONPATH"), str(package.parent))
+        context.environment["PYTHONPATH"] = os.pathsep.join(filter(None, search_path))
+        _shipped_to.add(context.applicationId)
 
 
-def send_code_with_tasks() -> None:
-    """Have tasks carry the library code that they run, so that executors need not have it installed."""
-    cloudpickle.register_pickle_by_value(curbflow)
+def _zipped(package: Path) -> bytes:
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w") as archive:
+        for source in package.rglob("*.py"):
+            archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
+    return content.getvalue()

@@ -51,6 +51,9 @@ FORMAT_OPTIONS = {
     },
 }
 
+# By default a stream passes over files that were last changed a week before the newest, as copied files may be.
+LANDING_OPTIONS = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -70,16 +73,18 @@ class Feed:
 
     def follow(self, spark: SparkSession, path: str | os.PathLike[str], file_format: str = "parquet") -> DataFrame:
         """A stream of the rows in a file, or of all files that are in or later land in a folder."""
-        reader = spark.readStream.schema(self.schema).options(recursiveFileLookup=True, **self._options(file_format))
+        reader = spark.readStream.schema(self.schema).options(**LANDING_OPTIONS, **self._options(file_format))
         return reader.load(stream_location(spark, path), file_format)
 
+    def path_in(self, data_dir: str) -> str:
+        """Where this feed's table is in a folder that holds one per feed."""
+        return f"{data_dir}/{self.name}.parquet"
+
     def table(self, spark: SparkSession, data_dir: str) -> DataFrame:
-        """This feed's table in a folder that holds one ``<name>.parquet`` per feed."""
-        return self.read(spark, f"{data_dir}/{self.name}.parquet")
+        return self.read(spark, self.path_in(data_dir))
 
     def stream(self, spark: SparkSession, data_dir: str) -> DataFrame:
-        """The same table as a stream."""
-        return self.follow(spark, f"{data_dir}/{self.name}.parquet")
+        return self.follow(spark, self.path_in(data_dir))
 
     def _options(self, file_format: str) -> dict[str, str]:
         # Quoted text may span lines. Allowing for that stops Spark from splitting files, so other feeds don't.

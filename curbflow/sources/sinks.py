@@ -29,6 +29,11 @@ def discard(rows: DataFrame, batch_id: int) -> None:
     drain(rows)
 
 
+def through(transform: Callable[[DataFrame], DataFrame], sink: Sink) -> Sink:
+    """A sink that transforms each batch on its way to another."""
+    return lambda rows, batch_id: sink(transform(rows), batch_id)
+
+
 def console(title: str = "", max_rows: int = 20) -> Sink:
     """A sink that prints each batch's size and first rows."""
 
@@ -53,8 +58,7 @@ class FolderSink:
         self._options = {} if file_format == "text" else format_options(file_format)
 
     def __call__(self, rows: DataFrame, batch_id: int) -> None:
-        if self._folder.has(f"batch={batch_id + 1}"):
-            raise ValueError(f"{self._folder.path} holds later batches; resume from the checkpoint that wrote them")
+        self._folder.claim()
         if self._folder.has(f"batch={batch_id}"):
             drain(rows)
             return

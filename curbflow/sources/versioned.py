@@ -44,8 +44,8 @@ class VersionedTable:
 
     A write puts its rows in new folders and then publishes a small file that lists the folders now in force,
     so readers see the old table or the new one. Writes are numbered, usually by micro-batch, and repeating
-    the last one changes nothing. With a ``day`` expression, only the days that a write names are rewritten.
-    A table has one writer at a time.
+    one changes nothing. With a ``day`` expression, only the days that a write names are rewritten.
+    A table has a single writer.
     """
 
     def __init__(self, spark: SparkSession, path: str | os.PathLike[str], day: Column | None = None) -> None:
@@ -56,14 +56,12 @@ class VersionedTable:
 
     def latest(self) -> Version:
         names = self._folder.names("versions")
-        return Version(**json.loads(self._folder.read_text(f"versions/{names[-1]}"))) if names else Version()
+        return Version(**json.loads(self._folder.read(f"versions/{names[-1]}"))) if names else Version()
 
     def holds(self, version: int) -> bool:
         """Whether this write has been made already."""
-        number = self.latest().number
-        if version < number:
-            raise ValueError(f"{self._folder.path} is at version {number}; resume from the checkpoint that wrote it")
-        return version == number
+        self._folder.claim()
+        return version <= self.latest().number
 
     def read(self, days: Days = None, *, like: DataFrame | None = None) -> DataFrame:
         """The rows of some days or of all. Before the first write the table is empty and shaped ``like``."""
@@ -98,7 +96,7 @@ class VersionedTable:
         for day, name in self._write(rows, f"data/{version}-{uuid.uuid4().hex}").items():
             folders[day] = [*folders.get(day, []), name]
         current = Version(version, rows.schema.json(), folders, clock_ms)
-        self._folder.create_text(current.file, json.dumps(asdict(current)))
+        self._folder.create(current.file, json.dumps(asdict(current)).encode())
         self._written_here.append(current.file)
         self._tidy(previous, current)
 

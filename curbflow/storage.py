@@ -58,6 +58,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str | os.PathLike[str]) -> None:
         self.path = str(path).rstrip("/")
+        self._context = spark.sparkContext
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._at("").getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
@@ -96,19 +97,32 @@ class Folder:
     def remove(self, name: str) -> None:
         self._files.delete(self._at(name), True)
 
-    def read_text(self, name: str) -> str:
+    def claim(self) -> None:
+        """Reserve the folder for the streaming query that is running on this thread, if there is one.
+
+        A job with a fresh checkpoint counts its batches from 0 again. They would pass for repeats and be lost.
+        """
+        query_id = self._context.getLocalProperty("sql.streaming.queryId")
+        if query_id is None or self.has(f"_writer/{query_id}"):
+            return
+        if self.names("_writer"):
+            raise ValueError(f"{self.path} is another job's output; resume from its checkpoint or write elsewhere")
+        self.make(f"_writer/{query_id}")
+
+    def read(self, name: str) -> bytes:
         stream = self._files.open(self._at(name))
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
-    def create_text(self, name: str, text: str) -> None:
-        """Create a new file that appears with its whole text or not at all."""
+    def create(self, name: str, content: bytes) -> str:
+        """Create a new file that appears whole or not at all, and return its full address."""
         draft = f"{name.rpartition('/')[0]}/_{uuid.uuid4().hex}"
         stream = self._files.create(self._at(draft), False)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
         finally:
             stream.close()
         self.move(draft, name)
+        return self._files.makeQualified(self._at(name)).toString()

@@ -66,7 +66,8 @@ def start_expiring_alerts(
         watermark = watermark_ms(newest_ms, delay)
         has_alerted = F.col("flag")
         judged = rides.withColumn("cause", F.when(~has_alerted, _cause(limit, watermark)))
-        alerts = judged.where(F.isnotnull("cause")).select(F.col("start.msg_id").alias("start_msg_id"), "ride_id", "cause")
+        start_msg_id = F.col("start.msg_id").alias("start_msg_id")
+        alerts = judged.where(F.isnotnull("cause")).select(start_msg_id, "ride_id", "cause")
         expiry_ms = F.unix_millis(F.greatest("start.event_time", "end.event_time")) + millis(retention)
         kept = judged.where(~has_reached(watermark, expiry_ms))
         return alerts, kept.withColumn("flag", has_alerted | F.isnotnull("cause"))

@@ -15,7 +15,7 @@ from curbflow.functions.clock import date_of
 from curbflow.operators.combine import stack, stack_labeled, with_keys, without_keys
 from curbflow.operators.ordered import TOTAL, in_order
 from curbflow.operators.rides import cleanse, duration_ms, last_parts, with_cells
-from curbflow.sources.feeds import stream_location
+from curbflow.sources.feeds import LANDING_OPTIONS, stream_location
 from curbflow.sources.lines import FARE_FORMAT, RIDE_FORMAT, LineFormat
 from curbflow.sources.sinks import Sink
 from curbflow.sources.versioned import VersionedTable
@@ -28,7 +28,7 @@ _LINE_IDS_PER_BATCH = 2**40
 
 def landed_lines(spark: SparkSession, path: str) -> DataFrame:
     """A stream of the lines of the text files that are in or later land in a folder."""
-    files = spark.readStream.text(stream_location(spark, path), recursiveFileLookup=True)
+    files = spark.readStream.options(**LANDING_OPTIONS).text(stream_location(spark, path))
     return files.select(
         F.col("_metadata.file_modification_time").alias("landed_at"),
         F.xxhash64("_metadata.file_path").alias("file_key"),

@@ -25,7 +25,7 @@ from pyspark.sql.types import StructType
 from curbflow.functions.clock import HOUR, MINUTE, NO_DELAY, interval, millis
 from curbflow.operators.arrival import message
 from curbflow.operators.combine import stack_labeled
-from curbflow.session import send_code_with_tasks
+from curbflow.session import ship_library
 from curbflow.sources.sinks import Sink
 from curbflow.streaming.run import Run
 
@@ -71,7 +71,7 @@ def process_keyed(
     rows = stack_labeled("input_no", {number: stream for number, (stream, _) in enumerate(inputs)})
     output_names = StructType.fromDDL(output_schema).names
     processor = _InTimeOrder([handler for _, handler in inputs], on_timer, state_schema, output_names, millis(lag))
-    send_code_with_tasks()
+    ship_library(rows.sparkSession)
     return rows.groupBy(key).transformWithState(processor, output_schema, "append", "eventTime" if on_timer else "none")
 
 
@@ -144,7 +144,11 @@ def start_silent_taxis(
     condensed = (
         timed.withWatermark("arrived_at", interval(landing_delay))
         .groupBy("taxi_id", F.window("arrived_at", interval(step)))
-        .agg(F.min("arrived_at").alias("first"), F.max(message("is_start")).alias("last"), F.count("*").alias("messages"))
+        .agg(
+            F.min("arrived_at").alias("first"),
+            F.max(message("is_start")).alias("last"),
+            F.count("*").alias("messages"),
+        )
         .select(
             "taxi_id",
             F.unix_millis("first").alias("time_ms"),

@@ -85,8 +85,9 @@ def start_bounded_matching(
                     unmatched_sink(_outcomes(unsettled.where(is_released & ~F.col("has_matched"))), batch_id)
                     recent.replace(unsettled.where(~is_released).select(*batch.columns), batch_id)
 
-    narrow = events.select("ride_id", "is_start", *ARRIVAL, "event_time"), fares.select("ride_id", *ARRIVAL, "total_fare")
-    stream = pairing_queue(*narrow).withColumn("has_matched", F.lit(False))
+    events = events.select("ride_id", "is_start", *ARRIVAL, "event_time")
+    fares = fares.select("ride_id", *ARRIVAL, "total_fare")
+    stream = pairing_queue(events, fares).withColumn("has_matched", F.lit(False))
     return run.start(run.with_end(stream, "arrived_at"), on_batch, state=recent)
 
 
@@ -104,7 +105,8 @@ def _outer_join(queue: DataFrame, condition: Column) -> DataFrame:
     row = F.struct(*spread.columns)
     of_starts = spread.where(~F.col("is_fare")).select(row.alias("start"))
     of_fares = spread.where(F.col("is_fare")).select(row.alias("paid"))
-    joined = of_starts.join(of_fares, [*(F.col("start")[key] == F.col("paid")[key] for key in BLOCK), condition], "full")
+    same_block = [F.col("start")[key] == F.col("paid")[key] for key in BLOCK]
+    joined = of_starts.join(of_fares, [*same_block, condition], "full")
     return joined.withColumn("is_match", F.isnotnull("start") & F.isnotnull("paid"))
 
 

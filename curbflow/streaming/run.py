@@ -39,6 +39,9 @@ _MOUNTED_DISK_DEFAULTS = {
     ),
 }
 
+# Windows close in a batch without data, which Spark runs after the watermark has moved.
+_REQUIRED = {"spark.sql.streaming.noDataMicroBatches.enabled": "true"}
+
 _LAUNCHING = threading.Lock()
 
 
@@ -75,7 +78,7 @@ class Run:
     def end_input(self) -> None:
         """Declare that no more input will ever land, so that the job closes all it holds open."""
         if not self.checkpoint.has("end/signal"):
-            self.checkpoint.create_text("end/signal", "end of input\n")
+            self.checkpoint.create("end/signal", b"end of input\n")
 
     def start(
         self, stream: DataFrame, on_batch: Sink, *, mode: str = "append", state: VersionedTable | None = None
@@ -101,7 +104,7 @@ class Run:
     def launch(self, writer: DataStreamWriter) -> StreamingQuery:
         """Start a stream writer with this checkpoint and pace, leaving the session's settings as they were."""
         pace = {"availableNow": True} if self.every is None else {"processingTime": interval(self.every)}
-        with _LAUNCHING, _settings(self.spark, self._unset_defaults()):
+        with _LAUNCHING, _settings(self.spark, self._unset_defaults() | _REQUIRED):
             return writer.trigger(**pace).option("checkpointLocation", self.checkpoint.path).start()
 
     def _unset_defaults(self) -> dict[str, str]:

@@ -16,7 +16,9 @@ from curbflow.sources.sinks import Sink
 from curbflow.sources.versioned import VersionedTable
 from curbflow.storage import cached
 from curbflow.streaming.firsts import first_messages
+from curbflow.streaming.lateness import has_reached, watermark_ms
 from curbflow.streaming.run import Run, advance_clock
+from curbflow.streaming.windows import PULSE_DISORDER
 
 BURST_TIMEOUT = timedelta(milliseconds=100)
 
@@ -31,14 +33,39 @@ def start_bursts(
     timeout: timedelta = BURST_TIMEOUT,
 ) -> StreamingQuery:
     """Keep a table of each key's bursts of events; a burst ends after ``timeout`` without one."""
-    spans = as_spans(events.where(F.isnotnull(key)), [key], time, event_cnt=F.lit(1).cast("long"))
+    spans = as_spans(events.where(F.isnotnull(key)), [key], time, "event_cnt")
     return _keep_sessions(spans, [key], timeout, path, run)
 
 
 def read_bursts(spark: SparkSession, path: str, timeout: timedelta = BURST_TIMEOUT) -> DataFrame:
     """The bursts in such a table, each with the time at which it timed out."""
-    bursts = VersionedTable(spark, path).read()
-    return bursts.withColumn("last_ms", F.col("last_ms") + millis(timeout)).withColumnRenamed("last_ms", "timeout_ms")
+    return _with_timeout(VersionedTable(spark, path).read(), timeout)
+
+
+def start_timed_out_bursts(
+    events: DataFrame,
+    *,
+    sink: Sink,
+    run: Run,
+    key: str = "event_key",
+    time: str = "ts",
+    timeout: timedelta = BURST_TIMEOUT,
+    delay: timedelta = PULSE_DISORDER,
+) -> StreamingQuery:
+    """Write each burst once, when the watermark reaches its timeout, and forget it. Late events are dropped."""
+    running = run.table("running_bursts")
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        on_time = batch.where(~has_reached(watermark_ms(running.latest().clock_ms, delay), F.col("first_ms")))
+        with cached(condense(on_time.unionByName(running.read(like=batch)), [key], timeout)) as spans:
+            newest_ms = advance_clock(running, spans, "last_ms")
+            is_over = has_reached(watermark_ms(newest_ms, delay), F.col("last_ms") + millis(timeout))
+            with cached(sessions(spans.where(F.isnotnull(key)), [key], timeout)) as bursts:
+                sink(_with_timeout(bursts.where(is_over), timeout), batch_id)
+                running.replace(bursts.where(~is_over), batch_id, clock_ms=newest_ms)
+
+    keyed = run.with_end(events.where(F.isnotnull(key)), time)
+    return run.start(as_spans(keyed, [key], time, "event_cnt"), on_batch, state=running)
 
 
 def start_shifts(fares: DataFrame, *, path: str, run: Run, max_break: timedelta = timedelta(hours=4)) -> StreamingQuery:
@@ -47,7 +74,7 @@ def start_shifts(fares: DataFrame, *, path: str, run: Run, max_break: timedelta
         first_messages(fares, "ride_id", "driver_id", "start_time", "tip", "total_fare"),
         ["driver_id"],
         "start_time",
-        ride_cnt=F.lit(1).cast("long"),
+        "ride_cnt",
         tip_sum=amount("tip"),
         fare_sum=amount("total_fare"),
     )
@@ -70,7 +97,11 @@ def start_active_counts(events: DataFrame, *, sink: Sink, run: Run, expiry: time
                 sink(counts, batch_id)
                 active.replace(counts, batch_id, clock_ms=now_ms)
 
-    return run.start(as_spans(events, keys, "arrived_at", event_cnt=F.lit(1).cast("long")), on_batch, state=active)
+    return run.start(as_spans(events, keys, "arrived_at", "event_cnt"), on_batch, state=active)
+
+
+def _with_timeout(bursts: DataFrame, timeout: timedelta) -> DataFrame:
+    return bursts.withColumn("last_ms", F.col("last_ms") + millis(timeout)).withColumnRenamed("last_ms", "timeout_ms")
 
 
 def _keep_sessions(spans: DataFrame, keys: Sequence[str], gap: timedelta, path: str, run: Run) -> StreamingQuery:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from datetime import timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -15,8 +15,8 @@ from curbflow.operators import tips
 from curbflow.operators.arrival import delivery_date
 from curbflow.operators.rides import ride_parts
 from curbflow.operators.tips import DRIVER_WINDOW
-from curbflow.sources.feeds import FARE_FIELDS
-from curbflow.sources.sinks import Sink
+from curbflow.sources.feeds import FARE_EVENTS, FARE_FIELDS
+from curbflow.sources.sinks import Sink, through
 from curbflow.sources.versioned import VersionedTable
 from curbflow.storage import cached
 from curbflow.streaming.firsts import first_arrivals
@@ -43,11 +43,7 @@ def start_closed_winners(
 
     All totals of a window close in the same micro-batch, so choosing among them needs no further state.
     """
-
-    def choose(totals: DataFrame, batch_id: int) -> None:
-        sink(tips.winners(totals), batch_id)
-
-    return start_closed_totals(fares, sink=choose, run=run, length=length, delay=delay)
+    return start_closed_totals(fares, sink=through(tips.winners, sink), run=run, length=length, delay=delay)
 
 
 def start_on_time_totals(
@@ -95,7 +91,11 @@ def start_running_totals(fares: DataFrame, *, path: str, run: Run, length: timed
             .groupBy(*DRIVER_WINDOW, "last_delivery")
             .agg(*sums, F.max("delivery_cnt").alias("delivery_cnt"))
             .groupBy(*DRIVER_WINDOW)
-            .agg(*sums, F.sum("delivery_cnt").cast("int").alias("delivery_cnt"), F.max("last_delivery").alias("last_delivery"))
+            .agg(
+                *sums,
+                F.sum("delivery_cnt").cast("int").alias("delivery_cnt"),
+                F.max("last_delivery").alias("last_delivery"),
+            )
         )
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
@@ -106,14 +106,21 @@ def start_running_totals(fares: DataFrame, *, path: str, run: Run, length: timed
     return run.start(fares.select("arrived_at", *_TIP_FIELDS), on_batch, state=table)
 
 
-def revised_winners(length: timedelta = HOUR) -> OpenWindows:
-    """Each window's best-tipped driver, counting every fare however late. Runs as a backfill or as a stream."""
-    return OpenWindows(partial(tips.tip_totals, length=length), DRIVER_WINDOW, tips.winners)
-
-
 def start_revised_winners(fares: DataFrame, *, sink: Sink, run: Run, length: timedelta = HOUR) -> StreamingQuery:
     """Upsert each window's best-tipped driver, revising it when late fares arrive."""
-    return revised_winners(length).start(fares.select(*_TIP_FIELDS), sink=sink, run=run)
+    return _winners_job(length).start(fares.select(*_TIP_FIELDS), sink=sink, run=run)
+
+
+def final_winners(spark: SparkSession, fares_path: str, mode: str, length: timedelta = HOUR) -> DataFrame:
+    """What that job comes to over stored fares, run in the ``mode`` "batch" as a backfill or as a "stream"."""
+    readers = {"batch": FARE_EVENTS.read, "stream": FARE_EVENTS.follow}
+    if mode not in readers:
+        raise ValueError(f"the mode must be batch or stream, not {mode!r}")
+    return _winners_job(length).result(readers[mode](spark, fares_path).select(*_TIP_FIELDS))
+
+
+def _winners_job(length: timedelta) -> OpenWindows:
+    return OpenWindows(partial(tips.tip_totals, length=length), DRIVER_WINDOW, tips.winners)
 
 
 def start_cascade(

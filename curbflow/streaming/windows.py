@@ -145,7 +145,8 @@ def start_busy_cells(
 
     def per_cell(batch: DataFrame) -> DataFrame:
         window_end = F.unix_millis(F.window("event_time", interval(length), interval(slide)).end)
-        return batch.withColumn("window_end_ms", window_end).groupBy(*group, "cell").agg(F.count("*").alias("event_cnt"))
+        windowed = batch.withColumn("window_end_ms", window_end)
+        return windowed.groupBy(*group, "cell").agg(F.count("*").alias("event_cnt"))
 
     def busiest(counts: DataFrame) -> DataFrame:
         ranked = top_per_group(counts, group, [F.desc("event_cnt"), "cell"], count)

@@ -9,12 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from curbflow.operators.arrival import ARRIVAL
-from curbflow.operators.ordered import in_order
 from curbflow.operators.words import not_listed
 from curbflow.sources.sinks import Sink
-from curbflow.sources.versioned import replacing
 from curbflow.storage import cached
+from curbflow.streaming.custom import start_rolling_fold
 from curbflow.streaming.run import Run
 
 # A frequent-items sketch with m slots miscounts by at most this many m-ths of the stream.
@@ -65,20 +63,8 @@ def start_side_output(
 
 def start_joined_texts(words: DataFrame, *, sink: Sink, run: Run) -> StreamingQuery:
     """Append each sender's words to its text so far, in arrival order, and upsert the texts that grew."""
-    texts = run.table("joined_texts")
-
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            single = _text(F.col("word"), F.lit(1).cast("long"), F.col("msg_id"))
-            added = in_order(batch, ["taxi_id"], ARRIVAL).fold(single, _join_texts, "text")
-            stored = texts.read(like=added)
-            both = added.join(stored.withColumnRenamed("text", "earlier"), "taxi_id", "left")
-            whole = _join_texts(F.array_compact(F.array("earlier", "text")))
-            with cached(both.select("taxi_id", whole.alias("text"))) as grown:
-                sink(grown.select("taxi_id", "text.*"), batch_id)
-                texts.replace(replacing("taxi_id")(stored, grown), batch_id)
-
-    return run.start(words.where(F.isnotnull("word")), on_batch, state=texts)
+    single = _text(F.col("word"), F.lit(1).cast("long"), F.col("msg_id"))
+    return start_rolling_fold(words.where(F.isnotnull("word")), "taxi_id", single, _join_texts, sink=sink, run=run)
 
 
 def start_frequent_words(

@@ -35,7 +35,8 @@ def write_awkward_tables(folder: Path, seed: int = 1) -> None:
     pulses = _numbered(chance, _pulses(chance))
     control = _numbered(chance, [{"arrived_at": _moment(chance), "word": word} for word in chance.choices(TEXTS, k=12)])
     words = [
-        {"arrived_at": _moment(chance), "taxi_id": chance.choice(IDS), "word": word} for word in (*TEXTS * 8, "x," * 9000)
+        {"arrived_at": _moment(chance), "taxi_id": chance.choice(IDS), "word": word}
+        for word in (*TEXTS * 8, "x," * 9000)
     ]
     tables = [
         (feeds.RIDE_EVENTS, _numbered(chance, events)),
@@ -108,7 +109,8 @@ def _ride_fields(chance: random.Random) -> list[str]:
 
 
 def _fare_fields(chance: random.Random) -> list[str]:
-    return [str(chance.randrange(280, 340)), "4", "9", _instant(chance), "CASH", f"{chance.randrange(9)}.35", "0.0", "20"]
+    ride_id = str(chance.randrange(280, 340))
+    return [ride_id, "4", "9", _instant(chance), "CASH", f"{chance.randrange(9)}.35", "0.0", "20"]
 
 
 def _instant(chance: random.Random) -> str:
@@ -119,7 +121,7 @@ def _lines(chance: random.Random, make_fields) -> list[dict]:
     # The damage to these lines is made up for the tests.
     replacements = (
         *("", " 1", "+1", "-007", "1.", ".5", "1E3", "1e3", "1.5E-60", "1E39", "NaN", "nan", "Infinity", "1f", "1\n"),
-        *("32768", "9223372036854775807", "9223372036854775808", "start", "2025-02-30T00:00:00Z", "2025-05-07T24:00:00Z"),
+        *("32768", str(2**63 - 1), str(2**63), "start", "2025-02-30T00:00:00Z", "2025-05-07T24:00:00Z"),
         *("2024-02-29T23:59:59.999Z", "2025-05-07T08:07:60Z", "2025-05-07T08:07:07", "2025-05-07T08:07:07.5Z", "a,b"),
     )
     texts = [None, "", *(",".join(make_fields(chance)) for _ in range(200))]
@@ -129,7 +131,8 @@ def _lines(chance: random.Random, make_fields) -> list[dict]:
             fields[index] = replacement
             texts.append(",".join(fields))
     chance.shuffle(texts)
-    return [{"line_id": n - 9, "file_name": f"depot-{n % 3}.txt", "line": text} for n, text in enumerate(texts + texts[:9])]
+    texts += texts[:9]
+    return [{"line_id": n - 9, "file_name": f"depot-{n % 3}.txt", "line": text} for n, text in enumerate(texts)]
 
 
 def _landmarks(chance: random.Random) -> list[dict]:

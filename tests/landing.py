@@ -52,7 +52,7 @@ class LiveJob:
         for feed in feeds:
             (self._folder / feed.name).mkdir(exist_ok=True)
         streams = (feed.follow(self.run.spark, self._folder / feed.name) for feed in feeds)
-        self.query = job(*streams, run=self.run, **arguments if "path" in arguments else {"sink": self.sink} | arguments)
+        self.query = job(*streams, sink=self.sink, run=self.run, **arguments)
 
     def send(self, feed: Feed, *rows: dict) -> list[tuple]:
         """Deliver one micro-batch, and return what the job wrote because of it."""

@@ -74,7 +74,7 @@ def test_timers_fire_between_rows_and_by_the_watermark(live):
         key.clear_state()
 
     def job(pulses, *, sink, run):
-        timed = pulses.withWatermark("ts", "0 seconds").select("event_key", "msg_id", F.unix_millis("ts").alias("time_ms"))
+        timed = pulses.withWatermark("ts", "0 seconds").withColumn("time_ms", F.unix_millis("ts")).drop("ts")
         counts = process_keyed(
             [(timed, on_pulse)],
             "event_key",
@@ -103,7 +103,8 @@ def test_two_inputs_share_a_keys_state(live):
     def job(events, fares, *, sink, run):
         events, fares = (rows.withColumn("time_ms", F.unix_millis("arrived_at")) for rows in (events, fares))
         inputs = [(events, on_event), (fares, on_fare)]
-        return run.start(process_keyed(inputs, "ride_id", state_schema="tip float", output_schema="id long, tip float"), sink)
+        labeled = process_keyed(inputs, "ride_id", state_schema="tip float", output_schema="id long, tip float")
+        return run.start(labeled, sink)
 
     live.start(job, RIDE_EVENTS, FARE_EVENTS)
     assert live.send(FARE_EVENTS, fare(1, tip=1.0), fare(1, tip=2.0)) == []
@@ -114,4 +115,5 @@ def test_a_message_in_a_step_that_is_still_open_prevents_a_silence_report(live):
     live.start(start_silent_taxis, RIDE_EVENTS)
     assert live.send(RIDE_EVENTS, start(1, arrived_at=at(5)), start(2, arrived_at=at(64))) == []
     assert live.send(RIDE_EVENTS, start(3, arrived_at=at(70), taxi_id=9)) == []
-    assert [row[1:] for row in live.send(RIDE_EVENTS, start(4, arrived_at=at(143), taxi_id=8))] == [(0, at(124), True, 2)]
+    reports = live.send(RIDE_EVENTS, start(4, arrived_at=at(143), taxi_id=8))
+    assert [row[1:] for row in reports] == [(0, at(124), True, 2)]

@@ -22,7 +22,8 @@ def data_dir(request, data_root, awkward_dir) -> str:
 def assert_last_column_is_close(estimated, exact) -> None:
     estimates, truths = ({row[:-1]: row[-1] for row in as_tuples(rows)} for rows in (estimated, exact))
     assert estimates.keys() == truths.keys()
-    assert all(estimates[key] >= 1 and abs(estimates[key] - truth) <= max(2, truth / 20) for key, truth in truths.items())
+    for key, truth in truths.items():
+        assert estimates[key] >= 1 and abs(estimates[key] - truth) <= max(2, truth / 20)
 
 
 def test_drivers_per_cell(spark, data_dir):
@@ -54,7 +55,8 @@ def test_duration_quantiles(spark, data_dir):
 
 
 def test_frequent_words(spark, data_dir):
-    counts = dict(as_tuples(run_sql("SELECT word, count(*) FROM word_events WHERE word NOT NULL GROUP BY ALL", data_dir)))
+    exact = "SELECT word, count(*) FROM word_events WHERE word IS NOT NULL GROUP BY ALL"
+    counts = dict(as_tuples(run_sql(exact, data_dir)))
     total = sum(counts.values())
     reported = as_tuples(frequent_words(spark, data_dir))
     assert {word for word, count in counts.items() if count >= 0.005 * total} <= {row[0] for row in reported}

@@ -33,7 +33,8 @@ def test_a_known_place_has_its_known_cell(spark):
 
 def test_every_center_lies_in_its_own_cell(spark):
     as_stored = geo.Point(*(degrees.cast("float").cast("double") for degrees in geo.cell_center(F.col("id"))))
-    assert spark.range(geo.CITY_CELL_COUNT).where(geo.grid_cell(as_stored) == F.col("id")).count() == geo.CITY_CELL_COUNT
+    at_home = spark.range(geo.CITY_CELL_COUNT).where(geo.grid_cell(as_stored) == F.col("id"))
+    assert at_home.count() == geo.CITY_CELL_COUNT
 
 
 def test_headings_of_the_four_compass_points(spark):
@@ -60,7 +61,8 @@ def test_paths_of_every_possible_shape_equal_a_stepwise_walk(spark):
         checksums += moving * (columns + geo.GRID_COLUMNS * rows) ** 2
 
     routes = spark.range(geo.CITY_CELL_COUNT).select(F.lit(0).alias("start_cell"), F.col("id").alias("end_cell"))
-    paths = crossed_cells(routes).groupBy("end_cell").agg(F.count("*"), F.sum(F.col("cell").cast("long") * F.col("cell")))
+    cell = F.col("cell").cast("long")
+    paths = crossed_cells(routes).groupBy("end_cell").agg(F.count("*"), F.sum(cell * cell))
     assert_same_rows(paths, zip(range(geo.CITY_CELL_COUNT), lengths.tolist(), checksums.tolist()))
 
 

@@ -35,7 +35,8 @@ def shortest(value: float) -> str:
 
 def printed(row: dict, fields: dict[str, str]) -> str:
     def instant(ms: int) -> str:
-        return (EPOCH + timedelta(milliseconds=ms)).isoformat(timespec="milliseconds" if ms % 1000 else "seconds")[:-6] + "Z"
+        time = EPOCH + timedelta(milliseconds=ms)
+        return time.isoformat(timespec="milliseconds" if ms % 1000 else "seconds").replace("+00:00", "Z")
 
     writers = {"float": shortest, "timestamp": instant, "boolean": lambda flag: "START" if flag else "END"}
     return ",".join("" if row[name] is None else writers.get(kind, str)(row[name]) for name, kind in fields.items())

@@ -100,12 +100,14 @@ def test_tariff_is_the_plain_least_squares_fit(spark, request, data):
 
 def test_least_squares_copes_with_constant_and_collinear_inputs(spark):
     x = F.col("id") / 7
-    rows = spark.range(50).select(x.alias("x"), (3 * x).alias("triple"), F.lit(0.1).alias("flat"), (2 * x + 1).alias("y"))
+    rows = spark.range(50).withColumns({"x": x, "triple": 3 * x, "flat": F.lit(0.1), "y": 2 * x + 1})
     assert_same_rows(rows.select(least_squares(rows, ["x", "triple", "flat"], "y")), rows.select("y"))
 
 
 @pytest.mark.parametrize(
-    ("predict", "rides"), [(predict_minutes, sql.TIMED_CITY_TRIPS), (predict_long_ride_risk, sql.CITY_TRIPS)], ids=["time", "risk"]
+    ("predict", "rides"),
+    [(predict_minutes, sql.TIMED_CITY_TRIPS), (predict_long_ride_risk, sql.CITY_TRIPS)],
+    ids=["time", "risk"],
 )
 @pytest.mark.parametrize("year", [1900, 2100], ids=["untrained", "trained"])
 def test_every_awkward_ride_gets_a_prediction(spark, awkward_dir, predict, rides, year):

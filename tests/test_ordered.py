@@ -27,13 +27,13 @@ def skewed(spark):
 def test_running_values_equal_a_plain_window(skewed, keys):
     ordered = in_order(skewed, keys, ["time", "serial"])
     first = ordered.running(total=TOTAL("value"), earlier=GREATEST.before("value"), previous=LATEST.before("value"))
-    chained = first.running(peak=GREATEST("total"))
+    chained = first.running(peak=GREATEST("total"), size=TOTAL.overall(F.lit(1)))
 
     so_far = Window.partitionBy(*keys).orderBy("time", "serial")
     before = so_far.rowsBetween(Window.unboundedPreceding, -1)
     expected = skewed.select(
         "*", F.sum("value").over(so_far).alias("total"), F.max("value").over(before), F.last("value", True).over(before)
-    ).withColumn("peak", F.max("total").over(so_far))
+    ).select("*", F.max("total").over(so_far), F.count("*").over(Window.partitionBy(*keys)))
     assert_same_rows(chained.rows, expected)
 
 

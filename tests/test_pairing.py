@@ -10,7 +10,7 @@ from curbflow.sources.feeds import FARE_EVENTS, RIDE_EVENTS
 from curbflow.streaming.pairing import start_bounded_matching, start_pairing, waiting_rows
 from tests.comparing import assert_same_rows
 from tests.landing import Recorder
-from tests.rows import at, end, fare, start, table_of
+from tests.rows import MINUTE_MS, at, end, fare, start, table_of
 
 
 def ids(*messages: dict) -> tuple[int, ...]:
@@ -74,3 +74,16 @@ def test_bounded_matching_gives_up_once_both_feeds_have_moved_on(live):
     assert [row[:2] for row in unmatched.take()] == [(2, "no_fare")]
     assert live.end_input() == []
     assert [row[:2] for row in unmatched.take()] == [(2, "no_start"), (3, "no_fare")]
+
+
+def test_bounded_matching_of_a_spread_ride_reports_each_row_rightly(live):
+    rides = [start(1, arrived_at=at(10 * n)) for n in range(1200)]
+    fares = [fare(1, arrived_at=at(7 * n)) for n in range(1200)]
+    expected = [ids(r, f) for r in rides for f in fares if abs(r["arrived_at"] - f["arrived_at"]) <= 2 * MINUTE_MS]
+    in_a_match = {msg_id for pair in expected for msg_id in pair}
+
+    unmatched = Recorder()
+    live.start(start_bounded_matching, RIDE_EVENTS, FARE_EVENTS, unmatched_sink=unmatched, bound=timedelta(minutes=2))
+    matched = live.send(RIDE_EVENTS, *rides) + live.send(FARE_EVENTS, *fares) + live.end_input()
+    assert_same_rows([row[2:4] for row in matched], expected)
+    assert sorted(row[2] or row[3] for row in unmatched.take()) == sorted(set(ids(*rides, *fares)) - in_a_match)

@@ -53,10 +53,12 @@ CASES = {
     "missing-events": Case(alerts.MISSING_RIDE_EVENTS_SQL),
     "silent-taxis": Case(custom.CUSTOM_TIMER_SILENT_TAXIS_SQL),
     "tips-so-far": Case(custom.CUSTOM_TWO_STREAM_DRIVER_TIPS_SQL),
+    "cash-streaks": Case(custom.LIVE_CASH_STREAKS_SQL),
     "shifts": Case(fleet.DRIVER_SHIFTS_SQL, read_table),
     "travel-times": Case(models.TRAVEL_TIME_ONLINE_SQL),
     "first-pulses": Case(pulses.DEDUP_FIRST_SQL),
     "pulse-bursts": Case(pulses.COUNT_WITH_TIMEOUT_SQL, read_bursts),
+    "timed-out-bursts": Case(pulses.TIMED_OUT_BURSTS_SQL),
     "pulses-overall": Case(pulses.TUMBLING_GLOBAL_SQL),
     "control-filter": Case(words.CONTROL_STREAM_FILTER_SQL),
     "joined-texts": Case(words.ROLLING_REDUCE_SQL),
@@ -118,7 +120,8 @@ def run_with_failures(spark: SparkSession, name: str, data_dir: str, folder: Pat
 def recoveries(request, spark, awkward_dir, tmp_path_factory):
     names = [item.callspec.params["name"] for item in request.session.items if "recoveries" in item.fixturenames]
     pool = ThreadPoolExecutor(4)
-    yield {name: pool.submit(run_with_failures, spark, name, awkward_dir, tmp_path_factory.mktemp(name)) for name in names}
+    folders = {name: tmp_path_factory.mktemp(name) for name in names}
+    yield {name: pool.submit(run_with_failures, spark, name, awkward_dir, folders[name]) for name in names}
     pool.shutdown(cancel_futures=True)
 
 

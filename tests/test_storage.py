@@ -7,9 +7,11 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from curbflow.sources.feeds import FORMAT_OPTIONS, WORD_EVENTS
-from curbflow.sources.sinks import FolderSink
+from curbflow.sources.sinks import FolderSink, SnapshotSink
 from curbflow.sources.versioned import VersionedTable, adding, replacing
 from curbflow.storage import shared_root
+from curbflow.streaming.run import run_to_end
+from curbflow.streaming.words import start_block_list
 from tests.comparing import assert_same_rows
 
 
@@ -54,9 +56,17 @@ def test_every_format_keeps_texts_exactly(spark, awkward_dir, tmp_path, file_for
     assert_same_rows(WORD_EVENTS.read(spark, tmp_path, file_format), words)
 
 
+@pytest.mark.parametrize("kind", [FolderSink, SnapshotSink])
+def test_a_job_with_a_fresh_checkpoint_cannot_take_over_an_output(spark, awkward_dir, tmp_path, kind):
+    run_to_end(start_block_list, WORD_EVENTS.stream(spark, awkward_dir), sink=kind(spark, tmp_path))
+    with pytest.raises(PySparkException, match="another job's output"):
+        run_to_end(start_block_list, WORD_EVENTS.stream(spark, awkward_dir), sink=kind(spark, tmp_path))
+
+
 def test_a_cluster_must_name_its_shared_folder():
     def session(settings: dict):
-        return SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+        context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+        return SimpleNamespace(conf=settings, sparkContext=context)
 
     assert shared_root(session({"spark.checkpoint.dir": "/shared/jobs"})) == "/shared/jobs"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

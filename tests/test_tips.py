@@ -7,8 +7,8 @@ import pytest
 from curbflow.sources.feeds import FARE_EVENTS
 from curbflow.streaming import tips
 from tests.comparing import assert_same_rows
-from tests.landing import Recorder
-from tests.rows import at, fare, table_of
+from tests.landing import Recorder, land
+from tests.rows import at, fare
 
 
 def tipped(driver_id: int, minute: float, tip: float) -> dict:
@@ -25,9 +25,9 @@ def tipped(driver_id: int, minute: float, tip: float) -> dict:
     ],
     ids=["labeled by its end", "summed per hour", "largest of the drivers", "tie on the hour"],
 )
-def test_hourly_winner(spark, paid, expected):
-    fares = table_of(spark, FARE_EVENTS, (tipped(*row) for row in paid))
-    assert_same_rows(tips.revised_winners().result(fares), expected)
+def test_hourly_winner(spark, tmp_path, paid, expected):
+    land(tmp_path, FARE_EVENTS, (tipped(*row) for row in paid))
+    assert_same_rows(tips.final_winners(spark, str(tmp_path / FARE_EVENTS.name), "batch"), expected)
 
 
 def test_an_hour_is_published_once_when_it_closes(live):
