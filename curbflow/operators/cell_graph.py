@@ -1,119 +1,117 @@
-"""Graph questions about the city grid.
+"""Graph questions about the city grid, answered by passing values along the links between cells.
 
-The links between cells grow with the rides, up to ten billion, and stay on the executors. What changes from
-pass to pass is one number per cell. The grid has 100,250 cells at any scale, so that is under a megabyte, and
-it is handled like a model's coefficients: sent out, combined by Spark, and brought back. No lineage builds up.
+The links grow with the rides, up to ten billion. They are partitioned once, by the cell they lead to, and never
+move again. What a pass sends along them is one row per cell. The grid has 100,250 cells at any scale, so that
+is broadcast and a pass needs no shuffle. Every few passes the cells are written out, which cuts the lineage.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbflow.functions import geo
+from curbflow.operators.combine import stack_labeled
 from curbflow.operators.maps import flows
 from curbflow.operators.ordered import TOTAL, in_order
 from curbflow.operators.rides import city_starts, timed_city_trips, with_cells
 from curbflow.session import shuffle_partitions
 from curbflow.storage import cached, materialize
 
-Spread = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, ...]]
+_PASSES_PER_WRITE = 6
 
 
 def hotspot_regions(events: DataFrame, min_pickups: int = 2, one_ride_in: int = 10_000) -> DataFrame:
     """Join touching busy cells into regions. A busy cell has ``min_pickups`` and ``one_ride_in`` so many of all."""
     pickups = F.col("pickup_cnt")
-    counts = city_starts(events).groupBy(F.col("start_cell").alias("cell")).agg(F.count("*").alias("pickup_cnt"))
-    counts = materialize(counts)
+    by_cell = city_starts(events).groupBy(F.col("start_cell").alias("cell"))
+    counts = materialize(by_cell.agg(F.count("*").alias("pickup_cnt")))
     busy = counts.where((pickups >= min_pickups) & (pickups * one_ride_in >= counts.agg(F.sum(pickups)).scalar()))
 
-    (cells,) = _arrays(busy.select("cell"))
-    region = np.arange(geo.CITY_CELL_COUNT, dtype=np.int32)
-    with _spreading(_touching(busy), F.min("value")) as lowest_neighbor:
+    region = Window.partitionBy("region_id")
+    cells = busy.withColumn("region_id", F.col("cell"))
+    with _passing_along(_touching(busy)) as send:
         while True:
-            # Each region joins the lowest one it touches, and chains of such joins are followed to their end.
-            reached, lowest = lowest_neighbor(cells, region[cells])
-            if np.array_equal(lowest, region[reached]):
+            cells = materialize(send(cells, lowest=F.min("region_id")))
+            if cells.where(F.col("lowest") < F.col("region_id")).isEmpty():
                 break
-            np.minimum.at(region, region[reached], lowest)
-            while not np.array_equal(region, region[region]):
-                region = region[region]
-
-    whole = Window.partitionBy("region_id")
-    labeled = busy.join(F.broadcast(_cell_table(events.sparkSession, cells, region_id=region[cells])), "cell")
-    return labeled.withColumns(
-        {"region_cell_cnt": F.count("*").over(whole), "region_pickup_cnt": F.sum(pickups).over(whole)}
-    )
+            # A region takes the lowest label that it touches, and then that cell's label, which halves any chain.
+            joined = cells.select("cell", "pickup_cnt", F.min("lowest").over(region).alias("leader"))
+            leaders = joined.select(F.col("cell").alias("leader"), F.col("leader").alias("region_id"))
+            cells = joined.join(F.broadcast(leaders), "leader").drop("leader")
+
+    sizes = {"region_cell_cnt": F.count("*").over(region), "region_pickup_cnt": F.sum(pickups).over(region)}
+    return cells.drop("lowest").withColumns(sizes)
 
 
-def flow_rank(events: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
+def flow_rank(events: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
     """PageRank over the ride flows: where a taxi that mostly follows observed rides spends its time.
 
+    Every cell starts with one unit, which is passed on ever weaker; a cell's score is all that it ever holds.
     A taxi in a cell without rides moves to any cell, just like one that stops following rides. That only
-    scales the scores, so they are found without it and scaled to add up to 1 at the end.
+    scales the scores, so it is left out and they are scaled to add up to 1 at the end.
     """
     links = materialize(flows(events))
     stops = links.select(F.col("start_cell").alias("cell"), "ride_cnt").union(links.select("end_cell", F.lit(0)))
-    cells, departures = _arrays(stops.groupBy("cell").agg(F.sum("ride_cnt")))
-
-    with _spreading(links, F.sum(F.col("value") * F.col("ride_cnt"))) as arriving:
+    cells = stops.groupBy("cell").agg(F.sum("ride_cnt").alias("out_cnt"))
+    waves = [f"wave_{number}" for number in range(_PASSES_PER_WRITE + 1)]
+    cells, unsent = cells.withColumns({"score": F.lit(0.0), waves[0]: F.lit(1.0)}), 1.0
 
-        def less_inflow(scores: np.ndarray) -> np.ndarray:
-            reached, inflow = arriving(cells, scores / np.maximum(departures, 1))
-            return scores - damping * np.bincount(reached, inflow, geo.CITY_CELL_COUNT)[cells]
-
-        scores = _solve(less_inflow, np.ones(len(cells)), tolerance) if len(cells) else np.empty(0)
-    return _cell_table(events.sparkSession, cells, out_cnt=departures, flow_score=scores / scores.sum())
+    share = damping * F.try_divide("ride_cnt", "out_cnt")
+    with _passing_along(links) as send:
+        while unsent > tolerance:
+            for earlier, wave in zip(waves, waves[1:]):
+                cells = send(cells, **{wave: F.zeroifnull(F.sum(F.col(earlier) * share))})
+            cells, unsent = _absorb(materialize(cells), waves)
+    return cells.select("cell", "out_cnt", (F.col("score") / cells.agg(F.sum("score")).scalar()).alias("flow_score"))
 
 
 def travel_times(events: DataFrame) -> DataFrame:
     """The fastest chain of observed rides from the busiest pickup cell to every cell that one reaches."""
     links = materialize(_median_links(events))
-    busiest = links.groupBy("start_cell").agg(F.sum("ride_cnt").alias("pickup_cnt"))
-    (origin,) = _arrays(busiest.orderBy(F.desc("pickup_cnt"), "start_cell").limit(1).select("start_cell"))
+    pickups = links.groupBy(F.col("start_cell").alias("cell")).agg(F.sum("ride_cnt").alias("pickup_cnt"))
+    origin = materialize(pickups.orderBy(F.desc("pickup_cnt"), "cell").limit(1).select("cell"))
 
     # One number ranks chains by time and then by links, of which a fastest chain has fewer than there are cells.
-    per_ms, unreached = geo.CITY_CELL_COUNT, np.iinfo(np.int64).max
-    cost = np.full(geo.CITY_CELL_COUNT, unreached)
-    cost[origin] = 0
-    improved = origin
-    with _spreading(links, F.min(F.col("value") + F.col("median_ms") * per_ms + 1)) as cheapest_offer:
-        while len(improved):
-            reached, offers = cheapest_offer(improved, cost[improved])
-            is_better = offers < cost[reached]
-            improved = reached[is_better]
-            cost[improved] = offers[is_better]
-
-    cells = np.flatnonzero(cost < unreached)
-    travel_ms, link_cnt = np.divmod(cost[cells], per_ms)
-    return _cell_table(
-        events.sparkSession,
-        cells,
-        origin_cell=np.repeat(origin, len(cells)),
-        travel_ms=travel_ms,
-        link_cnt=link_cnt.astype(np.int32),
+    cost, offer, per_ms = F.col("cost"), F.col("offer"), F.lit(geo.CITY_CELL_COUNT)
+    cells = origin.withColumns({"cost": F.lit(0).cast("long"), "improved": F.lit(True)})
+    with _passing_along(links) as send:
+        while not cells.where(F.col("improved")).isEmpty():
+            for _ in range(_PASSES_PER_WRITE):
+                offered = send(cells.drop("improved"), offer=F.min(cost + F.col("median_ms") * per_ms + 1))
+                improved = cost.isNull() | (offer < cost)
+                cells = offered.select("cell", F.least(cost, offer).alias("cost"), improved.alias("improved"))
+            cells = materialize(cells)
+    return cells.select(
+        "cell",
+        origin.scalar().alias("origin_cell"),
+        F.call_function("div", cost, per_ms).alias("travel_ms"),
+        (cost % per_ms).cast("int").alias("link_cnt"),
     )
 
 
 @contextmanager
-def _spreading(links: DataFrame, combined: Column) -> Iterator[Spread]:
-    """A function that sends a ``value`` from some cells along their links and returns what each cell receives.
+def _passing_along(links: DataFrame) -> Iterator[Callable[..., DataFrame]]:
+    """A function ``send(cells, name=aggregate)`` that makes one pass.
 
-    The links are partitioned once, by the cell they lead to, so a pass needs no shuffle.
+    Each cell that is reached gets the aggregate over its incoming links and the cells they come from. It keeps
+    its other columns, which travel on an extra link to itself, where the columns of real links are null.
     """
-    spark = links.sparkSession
-    with cached(links.repartition(shuffle_partitions(spark), "end_cell")) as placed:
+    ends = links.select(F.explode(F.array("start_cell", "end_cell")).alias("start_cell")).distinct()
+    every = stack_labeled("stays", {False: links, True: ends.withColumn("end_cell", F.col("start_cell"))})
+    with cached(every.repartition(shuffle_partitions(links.sparkSession), "end_cell")) as placed:
 
-        def spread(cells: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, ...]:
-            senders = F.broadcast(_cell_table(spark, cells, value=values))
-            return _arrays(placed.join(senders, F.col("start_cell") == F.col("cell")).groupBy("end_cell").agg(combined))
+        def send(cells: DataFrame, **received: Column) -> DataFrame:
+            kept = {name: F.max(F.when(F.col("stays"), F.col(name))) for name in cells.drop("cell").columns}
+            arriving = placed.join(F.broadcast(cells), F.col("start_cell") == F.col("cell")).groupBy("end_cell")
+            columns = (value.alias(name) for name, value in (kept | received).items())
+            return arriving.agg(*columns).withColumnRenamed("end_cell", "cell")
 
-        yield spread
+        yield send
 
 
 def _touching(cells: DataFrame) -> DataFrame:
@@ -140,29 +138,24 @@ def _median_links(events: DataFrame) -> DataFrame:
     return middle.select(*link, "ride_cnt", F.col("duration_ms").alias("median_ms"))
 
 
-def _solve(multiply: Callable[[np.ndarray], np.ndarray], target: np.ndarray, tolerance: float) -> np.ndarray:
-    """Solve ``multiply(x) == target`` by GMRES (Saad and Schultz, 1986), in far fewer passes than plain iteration."""
-    size = np.linalg.norm(target)
-    basis = [target / size]
-    projected = np.zeros((1, 0))
-    while True:
-        image = multiply(basis[-1])
-        projected = np.pad(projected, (0, 1))
-        for index, direction in enumerate(basis):
-            projected[index, -1] = direction @ image
-            image = image - projected[index, -1] * direction
-        projected[-1, -1] = np.linalg.norm(image)
-
-        wanted = np.eye(len(projected))[0] * size
-        weights = np.linalg.lstsq(projected, wanted, rcond=None)[0]
-        if np.linalg.norm(projected @ weights - wanted) <= tolerance * size or len(basis) == len(target):
-            return weights @ np.array(basis)
-        basis.append(image / projected[-1, -1])
+def _absorb(cells: DataFrame, waves: Sequence[str]) -> tuple[DataFrame, float]:
+    """Add successive waves to the scores. Returns the cells with a new first wave, and that wave's mean size.
 
-
-def _arrays(per_cell: DataFrame) -> tuple[np.ndarray, ...]:
-    return tuple(column.to_numpy() for column in per_cell.toArrow().columns)
-
-
-def _cell_table(spark: SparkSession, cells: np.ndarray, **columns: np.ndarray) -> DataFrame:
-    return spark.createDataFrame(pa.table({"cell": cells.astype(np.int32), **columns}))
+    Stopping after any of the waves leaves the next still to be sent, and so does every weighted mean of those
+    choices. The mean that leaves least (reduced rank extrapolation) saves most of the passes. It is taken only
+    if it beats stopping after the last wave, which is sure to converge.
+    """
+    (products,) = cells.agg(F.array(*(F.zeroifnull(F.sum(F.col(a) * F.col(b))) for a in waves for b in waves))).first()
+    plain = np.eye(len(waves))[-1]
+    detours = (np.eye(len(waves)) - plain)[:-1]
+    overlaps = detours @ np.reshape(products, (len(waves), -1))
+    extrapolated = plain + np.linalg.lstsq(overlaps @ detours.T, -overlaps @ plain, rcond=None)[0] @ detours
+
+    def mixed(weights: np.ndarray) -> Column:
+        return sum(F.col(wave) * float(weight) for wave, weight in zip(waves, weights))
+
+    choices = (plain, extrapolated)
+    unsent = cells.agg(*(F.zeroifnull(F.avg(F.abs(mixed(weights)))) for weights in choices)).first()
+    weights = choices[np.argmin(unsent)]
+    score = F.col("score") + mixed(1 - weights.cumsum())
+    return cells.select("cell", "out_cnt", score.alias("score"), mixed(weights).alias(waves[0])), min(unsent)

@@ -2,7 +2,7 @@
 
 A plain window sends all rows of a key to one task. Here a key with more than its share is cut into slices of
 consecutive rows. Each slice is worked on by itself, starting from what the slices before it add up to.
-As in Spark's own sort, a sample only chooses where to cut; the result does not depend on it.
+There are only so many slices however large the input is, so what they add up to can be broadcast.
 """
 
 from __future__ import annotations
@@ -17,13 +17,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
-from curbflow.session import shuffle_partitions
+from curbflow.operators.skew import SAMPLE_ROWS_PER_PORTION, sample_of
 
-# Bounds all that is collected or broadcast here, whatever the size of the input.
-MAX_SLICES = 16_384
-
-_SLICES_PER_TASK = 16
-_SAMPLE_ROWS_PER_SLICE = 8
 _FOLD_WIDTH = 4096
 _SLICE = "order_slice"
 
@@ -135,7 +130,8 @@ class OrderedRows:
             .groupBy(*self._group)
             .agg(*(spec.accumulator.of_group(spec.value, position).alias(name) for name, spec in columns.items()))
         )
-        slices = Window.partitionBy(*self.keys).orderBy(_SLICE)
+        # The second term is always true. Without keys, Spark would warn of a single partition for these few rows.
+        slices = Window.partitionBy(*self.keys, F.col(_SLICE) >= 0).orderBy(_SLICE)
         carried = (spec.across_slices(F.col(name), slices).alias(name) for name, spec in columns.items())
         return per_slice.select(F.struct(*self._group).alias("carried_into"), F.struct(*carried).alias("carried"))
 
@@ -151,7 +147,7 @@ def in_order(
     """
     key_hash = F.xxhash64(*keys) if keys else F.lit(0).cast("long")
     position = F.array(key_hash, *(_as_long(rows, name) for name in order))
-    cuts = _choose_cuts((rows if cut_by is None else cut_by).select(position))
+    cuts = _choose_cuts(sample_of(rows if cut_by is None else cut_by, position))
     if not cuts:
         return OrderedRows(rows, tuple(keys), tuple(order), None)
     is_cut = key_hash.isin(sorted({cut[0] for cut in cuts}))
@@ -163,13 +159,10 @@ def _as_long(rows: DataFrame, name: str) -> Column:
     return F.unix_micros(name) if isinstance(rows.schema[name].dataType, TimestampType) else F.col(name).cast("long")
 
 
-def _choose_cuts(positions: DataFrame) -> list[list[int]]:
+def _choose_cuts(sample: list[list[int]]) -> list[list[int]]:
     """Sorted positions that split each oversized key into slices of about equal size."""
-    slices = min(_SLICES_PER_TASK * shuffle_partitions(positions.sparkSession), MAX_SLICES)
-    share = min(1.0, slices * _SAMPLE_ROWS_PER_SLICE / max(positions.count(), 1))
-    sample = sorted(position for (position,) in positions.sample(share, seed=0).collect())
-    stride = _SAMPLE_ROWS_PER_SLICE
-    return [cut for _, of_key in groupby(sample, itemgetter(0)) for cut in list(of_key)[stride::stride]]
+    stride = SAMPLE_ROWS_PER_PORTION
+    return [cut for _, of_key in groupby(sorted(sample), itemgetter(0)) for cut in list(of_key)[stride::stride]]
 
 
 def _cuts_passed(position: Column, cuts: list[list[int]]) -> Column:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from curbflow.functions import geo
 from curbflow.functions.numbers import is_finite
 from curbflow.operators.ranking import top_per_group
+from curbflow.operators.skew import join_lookup
 from curbflow.storage import materialize
 
 # A tile of level n is 2**n degrees wide. The finest spans some meters, the coarsest all 32-bit floats.
@@ -45,7 +46,7 @@ def candidates(places: DataFrame, centers: DataFrame, reach_km: Column, by: Sequ
     covers = sized.withColumn("tile_x", covered(center.lon, "lon_reach"))
     covers = covers.withColumn("tile_y", covered(center.lat, "lat_reach")).drop("lon_reach", "lat_reach")
     levels = [level for (level,) in sized.select("level").distinct().collect()]
-    return _in_tiles(places, geo.point(), levels).join(covers, [*by, *_TILE]).drop(*_TILE)
+    return join_lookup(_in_tiles(places, geo.point(), levels), covers, [*by, *_TILE]).drop(*_TILE)
 
 
 def nearest(

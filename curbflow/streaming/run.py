@@ -42,6 +42,13 @@ _MOUNTED_DISK_DEFAULTS = {
 # Windows close in a batch without data, which Spark runs after the watermark has moved.
 _REQUIRED = {"spark.sql.streaming.noDataMicroBatches.enabled": "true"}
 
+# Spark turns adaptive execution off for stateful streams. The work on a finished batch can have it, cached steps
+# included, so that a small batch makes few tasks and files.
+_BATCH_SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+}
+
 _LAUNCHING = threading.Lock()
 
 
@@ -93,8 +100,7 @@ class Run:
             if state is not None and state.holds(batch_id):
                 drain(batch)
                 return
-            # Spark turns adaptive execution off for stateful streams; the work on a finished batch can have it.
-            with _settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
+            with _settings(batch.sparkSession, _BATCH_SETTINGS):
                 on_batch(batch.toDF(*stream.columns), batch_id)
 
         # Spark 4.1 cannot cache a batch that is sorted by a column which still has the name it had in the source.

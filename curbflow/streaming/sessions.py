@@ -107,15 +107,25 @@ def _with_timeout(bursts: DataFrame, timeout: timedelta) -> DataFrame:
 def _keep_sessions(spans: DataFrame, keys: Sequence[str], gap: timedelta, path: str, run: Run) -> StreamingQuery:
     """Merge each micro-batch into a table of sessions, kept by the day on which they end.
 
-    No session is ever final, for a late event may extend it or join two. Days whose sessions all ended
-    before the batch's earliest event could reach them are left alone.
+    No session is ever final, for a late event may extend it or join two. Only the days with a session that the
+    batch can reach are rewritten.
     """
     table = VersionedTable(run.spark, path, utc_date(F.col("last_ms")))
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         with cached(condense(batch, keys, gap)) as arrived:
-            reach_ms = arrived.agg(F.min("first_ms") - millis(gap)).first()[0]
-            days = table.days_of(table.read(like=arrived).where(F.col("last_ms") >= F.lit(reach_ms)))
+            days = table.days_of(_in_reach(table.read(like=arrived), arrived, gap))
             table.replace(sessions(arrived.unionByName(table.read(days, like=arrived)), keys, gap), batch_id, days)
 
     return run.start(spans, on_batch, mode="update", state=table)
+
+
+def _in_reach(stored: DataFrame, arrived: DataFrame, gap: timedelta) -> DataFrame:
+    """The stored sessions, of any key, within a gap of the stretch that the new spans cover on some day."""
+    by_day = arrived.groupBy(utc_date(F.col("first_ms"))).agg(
+        (F.min("first_ms") - millis(gap)).alias("from_ms"), (F.max("last_ms") + millis(gap)).alias("to_ms")
+    )
+    stretches = by_day.agg(F.collect_list(F.struct("from_ms", "to_ms"))).scalar()
+    return stored.withColumn("stretches", stretches).where(
+        F.exists("stretches", lambda day: (day.from_ms <= F.col("last_ms")) & (F.col("first_ms") <= day.to_ms))
+    )

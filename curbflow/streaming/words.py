@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from curbflow.operators.skew import join_lookup
 from curbflow.operators.words import not_listed
 from curbflow.sources.sinks import Sink
 from curbflow.storage import cached
@@ -27,8 +28,7 @@ def start_block_list(words: DataFrame, *, sink: Sink, run: Run, blocked: Sequenc
 def start_control_filter(words: DataFrame, control: DataFrame, *, sink: Sink, run: Run) -> StreamingQuery:
     """Write the messages that arrive before the control stream first names their word.
 
-    The blocked words are a table in the checkpoint. Messages are joined to it as stored, so Spark can
-    broadcast it while it is small and split the rows of a frequent word once it is not.
+    The blocked words, with the time from which each is blocked, are a table in the checkpoint.
     """
     blocked = run.table("blocked_words")
 
@@ -39,7 +39,7 @@ def start_control_filter(words: DataFrame, control: DataFrame, *, sink: Sink, ru
                 known = orders.unionByName(blocked.read(like=orders))
                 blocked.replace(known.groupBy("word").agg(F.min("blocked_at").alias("blocked_at")), batch_id)
             messages = batch.where(F.isnull("blocked_at")).drop("blocked_at")
-            checked = messages.join(blocked.read(like=orders), "word", "left")
+            checked = join_lookup(messages, blocked.read(like=orders), ["word"], "left")
             passing = checked.where(F.isnull("blocked_at") | (F.col("arrived_at") < F.col("blocked_at")))
             sink(passing.select("msg_id", "taxi_id", "word"), batch_id)
 

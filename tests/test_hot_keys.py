@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from curbflow.operators.custom import reduce_in_order
 from curbflow.operators.ordered import GREATEST, LATEST, TOTAL, in_order
+from curbflow.operators.skew import join_lookup
 from tests.comparing import assert_same_rows
 
 ROW_COUNT = 30_000
@@ -55,3 +56,10 @@ def test_ordered_reduction_keeps_the_order_across_blocks_and_slices(spark):
     single = stretch(F.col("serial"), F.col("serial"), F.lit(0))
     reduced = reduce_in_order(rows, ["key"], ["serial"], single, join).select("key", "reduced.*")
     assert_same_rows(reduced, [(True, -99_900, 0, 999), (False, -99_999, -1, 98_999)])
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+@pytest.mark.parametrize("max_broadcast_bytes", [0, 10_000], ids=["in lanes", "broadcast"])
+def test_a_lookup_join_equals_a_plain_join(spark, skewed, how, max_broadcast_bytes):
+    lookup = spark.createDataFrame([("hot", 1), ("hot", 2), ("7", 3), (None, 4)], "key string, entry int")
+    assert_same_rows(join_lookup(skewed, lookup, ["key"], how, max_broadcast_bytes), skewed.join(lookup, "key", how))
