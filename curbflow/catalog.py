@@ -33,6 +33,7 @@ from curbflow.streaming import (
     firsts,
     keyed_process,
     lateness,
+    matching,
     pairing,
     sessions,
     shared_state,
@@ -71,7 +72,7 @@ JOBS = {
     "drop-resends": JobSpec(firsts.start_resend_filter, _RIDES),
     "archive": JobSpec(archive.start_archive, _RIDES),
     "pair": JobSpec(pairing.start_pairing, _RIDES + _FARES),
-    "match-bounded": JobSpec(pairing.start_bounded_matching, _RIDES + _FARES),
+    "match-bounded": JobSpec(matching.start_bounded_matching, _RIDES + _FARES),
     "trip-table": JobSpec(trips.start_trip_table, _RIDES + _FARES),
     "hourly-winners": JobSpec(tips.start_closed_winners, _FARES),
     "hourly-totals": JobSpec(tips.start_closed_totals, _FARES),

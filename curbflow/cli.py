@@ -5,11 +5,15 @@ from __future__ import annotations
 import argparse
 import inspect
 import re
+import signal
+import threading
 from collections.abc import Callable, Sequence
 from datetime import timedelta
 from typing import Any
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from curbflow.catalog import JOBS, JobSpec, queries
 from curbflow.functions.clock import DAY, HOUR, MILLISECOND, MINUTE, SECOND
@@ -27,8 +31,12 @@ _UNITS = {"ms": MILLISECOND, "s": SECOND, "m": MINUTE, "h": HOUR, "d": DAY}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    arguments = _parser().parse_args(argv)
-    arguments.action(build_session(arguments.cores), arguments)
+    parser = _parser()
+    arguments = parser.parse_args(argv)
+    try:
+        arguments.action(build_session(arguments.cores), arguments)
+    except (AnalysisException, FileNotFoundError, ValueError) as problem:
+        parser.exit(1, f"curbflow: {problem}\n")
 
 
 def duration(text: str) -> timedelta:
@@ -72,7 +80,7 @@ def _waiting(spark: SparkSession, checkpoint: str) -> DataFrame:
 
 
 def _described(function: Callable) -> dict[str, str]:
-    text = inspect.getdoc(function)
+    text = inspect.getdoc(function).replace("``", "")
     return {"help": text.splitlines()[0], "description": text}
 
 
@@ -101,8 +109,7 @@ def _add_job(parser: argparse.ArgumentParser, spec: JobSpec) -> None:
             purpose = "the folder to write to" if name == "path" else "the file or landing folder to read"
             parser.add_argument(option, metavar="PATH", required=True, help=purpose)
         else:
-            default = parameter.default
-            parser.add_argument(option, default=default, help="default: %(default)s", **_typed(default))
+            parser.add_argument(option, default=parameter.default, **_option_like(parameter.default))
 
     pace = parser.add_mutually_exclusive_group()
     pace.add_argument("--every", type=duration, default=CHECKPOINT_INTERVAL, help="keep running at this pace (10s)")
@@ -118,12 +125,19 @@ def _add_job(parser: argparse.ArgumentParser, spec: JobSpec) -> None:
     parser.set_defaults(action=lambda spark, arguments: _run_job(spark, spec, arguments), replay=False)
 
 
-def _typed(default: Any) -> dict[str, Any]:
-    if isinstance(default, bool):
-        return {"action": "store_true"}
-    if isinstance(default, tuple):
-        return {"nargs": "*"}
-    return {"type": {timedelta: duration, Box: box}.get(type(default), type(default))}
+def _option_like(default: Any) -> dict[str, Any]:
+    """How to read and describe an option, judging by its default."""
+    match default:
+        case bool():
+            return {"action": "store_true"}
+        case tuple():
+            return {"nargs": "*"}
+        case timedelta():
+            name, unit = next((name, unit) for name, unit in reversed(_UNITS.items()) if not default % unit)
+            return {"type": duration, "help": f"a length like 20s or 2h; default: {default // unit}{name}"}
+        case Box(west, east, south, north):
+            return {"type": box, "help": f"default: --box={west},{east},{south},{north}"}
+    return {"type": type(default), "help": f"default: {default}"}
 
 
 def _parameters(spec: JobSpec) -> dict[str, inspect.Parameter]:
@@ -139,6 +153,9 @@ def _run_job(spark: SparkSession, spec: JobSpec, arguments: argparse.Namespace)
     given = [(name, getattr(arguments, name)) for name in _parameters(spec)]
     sources = [(feed, path) for feed, (_, path) in zip(spec.feeds, given)]
     options = {name: sink_at(name, value) if name.endswith("sink") else value for name, value in given[len(sources) :]}
+    for feed, path in sources:
+        if feed:
+            feed.check(spark, path, arguments.source_format)
 
     if arguments.replay:
         tables = (feed.read(spark, path, arguments.source_format) for feed, path in sources)
@@ -151,4 +168,17 @@ def _run_job(spark: SparkSession, spec: JobSpec, arguments: argparse.Namespace)
     run = Run(spark, arguments.checkpoint, None if arguments.once or arguments.final else arguments.every)
     if arguments.final:
         run.end_input()
-    spec.start(*streams, run=run, **options).awaitTermination()
+    _wait_for(spec.start(*streams, run=run, **options))
+
+
+def _wait_for(query: StreamingQuery) -> None:
+    """Wait until the job ends, or stop it on Ctrl-C or a termination signal. Its checkpoint stays."""
+    stop = threading.Event()
+    handlers = {number: signal.signal(number, lambda *_: stop.set()) for number in (signal.SIGINT, signal.SIGTERM)}
+    try:
+        while not query.awaitTermination(1):
+            if stop.is_set():
+                query.stop()
+    finally:
+        for number, handler in handlers.items():
+            signal.signal(number, handler)

@@ -20,6 +20,7 @@ from pyspark.sql.types import TimestampType
 from curbflow.operators.skew import SAMPLE_ROWS_PER_PORTION, sample_of
 
 _FOLD_WIDTH = 4096
+_POSITION = "order_position"
 _SLICE = "order_slice"
 
 
@@ -151,8 +152,7 @@ def in_order(
     if not cuts:
         return OrderedRows(rows, tuple(keys), tuple(order), None)
     is_cut = key_hash.isin(sorted({cut[0] for cut in cuts}))
-    sliced = rows.withColumn(_SLICE, F.when(is_cut, _cuts_passed(position, cuts)).otherwise(0))
-    return OrderedRows(sliced, tuple(keys), tuple(order), is_cut)
+    return OrderedRows(_with_slices(rows, F.when(is_cut, position), cuts), tuple(keys), tuple(order), is_cut)
 
 
 def _as_long(rows: DataFrame, name: str) -> Column:
@@ -165,12 +165,15 @@ def _choose_cuts(sample: list[list[int]]) -> list[list[int]]:
     return [cut for _, of_key in groupby(sorted(sample), itemgetter(0)) for cut in list(of_key)[stride::stride]]
 
 
-def _cuts_passed(position: Column, cuts: list[list[int]]) -> Column:
-    """How many cuts lie at or before a position, by binary search."""
-    table = F.from_json(F.lit(json.dumps(cuts)), "array<array<bigint>>")
-    steps = F.lit([2**power for power in reversed(range(len(cuts).bit_length()))])
+def _with_slices(rows: DataFrame, position: Column, cuts: list[list[int]]) -> DataFrame:
+    """Number each row by the cuts at or before its position, or 0 without one.
 
-    def narrow(passed: Column, step: Column) -> Column:
-        return F.when(F.get(table, passed + step - 1) <= position, passed + step).otherwise(passed)
-
-    return F.aggregate(steps, F.lit(0), narrow)
+    This is a binary search with one projection for each bit of the number, so it runs as generated code.
+    """
+    bits = F.col(_SLICE)
+    searched = rows.withColumns({_POSITION: position, _SLICE: F.lit(0)})
+    for power in reversed(range(len(cuts).bit_length())):
+        pivots = F.from_json(F.lit(json.dumps(cuts[2**power - 1 :: 2 ** (power + 1)])), "array<array<bigint>>")
+        next_bit = F.when(F.get(pivots, bits) <= F.col(_POSITION), 1).otherwise(0)
+        searched = searched.withColumn(_SLICE, 2 * bits + next_bit)
+    return searched.drop(_POSITION)

@@ -37,18 +37,15 @@ def settle(queue: DataFrame) -> DataFrame:
     numbered = in_order(queue, ["ride_id"], _PAIRING_ORDER).running(
         place=TOTAL(F.lit(1)),
         last_place=TOTAL.overall(F.lit(1)),
-        follows_fare=LATEST.before("is_fare"),
-        latest_ride=LATEST("ride"),
-        latest_fare=LATEST("fare"),
+        previous=LATEST.before(F.struct("is_fare", "ride", "fare")),
     )
-    starts_afresh = F.isnull("follows_fare") | (F.col("follows_fare") == F.col("is_fare"))
+    starts_afresh = F.isnull("previous") | (F.col("previous.is_fare") == F.col("is_fare"))
     rows = numbered.running(fresh_place=GREATEST(F.when(starts_afresh, F.col("place")))).rows
     completes = (F.col("place") - F.col("fresh_place")) % 2 == 1
     return rows.select(
         "ride_id",
         *_PAIRING_ORDER,
-        F.when(completes | ~F.col("is_fare"), F.col("latest_ride")).alias("ride"),
-        F.when(completes | F.col("is_fare"), F.col("latest_fare")).alias("fare"),
+        *(F.coalesce(side, F.when(completes, F.col("previous")[side])).alias(side) for side in ("ride", "fare")),
         completes.alias("completes"),
         (~completes & (F.col("place") == F.col("last_place"))).alias("waits"),
     )

@@ -15,7 +15,11 @@ MAX_PORTIONS = 16_384
 SAMPLE_ROWS_PER_PORTION = 8
 MAX_BROADCAST_BYTES = 32 * 2**20
 
+# Portions reach tasks by hash, so it takes many per task to even out. Beyond a few, tiny ones are not worth it.
 _PORTIONS_PER_TASK = 16
+_FEW_PORTIONS = 128
+_WORTHWHILE_ROWS = 50_000
+
 _BYTES_PER_FIELD = 16
 
 
@@ -24,8 +28,10 @@ def sample_of(rows: DataFrame, value: Column) -> list:
 
     As in Spark's own sort, it only guides how rows are spread over tasks. No result depends on it.
     """
-    portions = min(_PORTIONS_PER_TASK * shuffle_partitions(rows.sparkSession), MAX_PORTIONS)
-    share = min(1.0, portions * SAMPLE_ROWS_PER_PORTION / max(rows.count(), 1))
+    row_count = max(rows.count(), 1)
+    worthwhile = max(row_count // _WORTHWHILE_ROWS, _FEW_PORTIONS)
+    portions = min(worthwhile, _PORTIONS_PER_TASK * shuffle_partitions(rows.sparkSession), MAX_PORTIONS)
+    share = min(1.0, portions * SAMPLE_ROWS_PER_PORTION / row_count)
     return [sampled for (sampled,) in rows.select(value).sample(share, seed=0).collect()]
 
 

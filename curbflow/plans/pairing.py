@@ -12,7 +12,8 @@ from curbflow.operators import pairing
 from curbflow.plans import sql_parts as sql
 from curbflow.sources.feeds import FARE_EVENTS, RIDE_EVENTS
 from curbflow.sources.sinks import FolderSink, discard
-from curbflow.streaming.pairing import start_bounded_matching, start_pairing, waiting_rows
+from curbflow.streaming.matching import start_bounded_matching
+from curbflow.streaming.pairing import start_pairing, waiting_rows
 from curbflow.streaming.replay import Replay
 from curbflow.streaming.run import Run, run_to_end
 

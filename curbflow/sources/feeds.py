@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import re
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -76,6 +77,14 @@ class Feed:
         reader = spark.readStream.schema(self.schema).options(**LANDING_OPTIONS, **self._options(file_format))
         return reader.load(stream_location(spark, path), file_format)
 
+    def check(self, spark: SparkSession, path: str | os.PathLike[str], file_format: str = "parquet") -> None:
+        """Refuse Parquet or ORC files of some other feed, whose missing columns Spark would read as nulls."""
+        if file_format not in ("parquet", "orc"):
+            return
+        files = spark.read.schema(self.schema).load(str(path), file_format, recursiveFileLookup=True).inputFiles()
+        if files and (missing := self.fields.keys() - spark.read.load(unquote(files[0]), file_format).columns):
+            raise ValueError(f"{path} does not hold {self.name}: it lacks {', '.join(sorted(missing))}")
+
     def path_in(self, data_dir: str) -> str:
         """Where this feed's table is in a folder that holds one per feed."""
         return f"{data_dir}/{self.name}.parquet"

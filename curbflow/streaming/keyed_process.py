@@ -138,6 +138,7 @@ def start_silent_taxis(
 
     No such silence fits into one ``step``, so a taxi's messages of a step are first condensed into one row.
     That bounds the work for any taxi, however chatty, and delays a report by at most a step.
+    A message that lands more than ``landing_delay`` out of arrival order may come too late to count.
     """
     step = min(step, silence)
     timed = run.with_end(events.select("taxi_id", "arrived_at", "msg_id", "is_start"), "arrived_at")

@@ -24,12 +24,14 @@ CHECKPOINT_INTERVAL = timedelta(seconds=10)
 # A time some 100,000 years ahead, later than any window or deadline.
 END_OF_TIME_MS = 3 * 10**15
 
-# State lives on disk rather than on the heap, and a checkpoint uploads only what changed.
+# State lives on disk rather than on the heap, a checkpoint uploads only what changed, and writes skip the extra
+# lookup that Spark needs to report the number of state rows. A session's own choice of any of these wins.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 # On a mounted disk, Hadoop's default way of renaming starts several processes for every checkpoint file.

@@ -11,13 +11,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from curbflow.functions import geo
 from curbflow.functions.clock import HOUR, NO_DELAY, ceil_ms
+from curbflow.functions.numbers import amount
 from curbflow.operators import tips
 from curbflow.operators.arrival import delivery_date
 from curbflow.operators.rides import ride_parts
 from curbflow.operators.tips import DRIVER_WINDOW
 from curbflow.sources.feeds import FARE_EVENTS, FARE_FIELDS
 from curbflow.sources.sinks import Sink, through
-from curbflow.sources.versioned import VersionedTable
+from curbflow.sources.versioned import VersionedTable, adding
 from curbflow.storage import cached
 from curbflow.streaming.firsts import first_arrivals
 from curbflow.streaming.lateness import has_reached, watermark_ms
@@ -56,19 +57,18 @@ def start_on_time_totals(
     """
     open_totals = run.table("open_totals")
     time_ms = F.unix_millis("start_time")
+    contribution = (tips.fare_window(length) - 1).alias("window_last_ms"), "driver_id", amount("tip").alias("tip_sum")
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
             met = watermark_ms(open_totals.latest().clock_ms)
-            late_sink(batch.where(has_reached(met, time_ms)).withColumn("watermark_ms", met), batch_id)
+            is_late = has_reached(met, time_ms)
+            late_sink(batch.where(is_late).withColumn("watermark_ms", met), batch_id)
 
-            on_time = batch.where(F.isnotnull("msg_id") & ~has_reached(met, time_ms)).select(
-                (tips.fare_window(length) - 1).alias("window_last_ms"), "driver_id", F.col("tip").cast("double")
-            )
-            held = open_totals.read(like=on_time).withColumnRenamed("tip_sum", "tip")
             newest_ms = advance_clock(open_totals, batch, time_ms)
             is_closed = has_reached(watermark_ms(newest_ms), F.col("window_last_ms"))
-            with cached(held.unionByName(on_time).groupBy("window_last_ms", "driver_id").agg(tips.tip_sum())) as totals:
+            on_time = batch.where(F.isnotnull("msg_id") & ~is_late).select(*contribution)
+            with cached(adding("window_last_ms", "driver_id")(on_time, open_totals.read(like=on_time))) as totals:
                 sink(totals.where(is_closed), batch_id)
                 open_totals.replace(totals.where(~is_closed), batch_id, clock_ms=newest_ms)
 

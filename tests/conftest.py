@@ -11,12 +11,20 @@ from curbflow.session import build_session
 from tests.awkward_data import write_awkward_tables
 from tests.landing import LiveJob
 
+# Tests spend their time compiling and starting tasks rather than computing.
+FOR_MANY_SMALL_QUERIES = {
+    "spark.driver.memory": "6g",
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+    "spark.sql.shuffle.partitions": "4",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     """A session in a time zone that is off by a fraction of an hour, which no result may depend on."""
-    settings = {"spark.driver.memory": "6g", "spark.sql.session.timeZone": "Asia/Kathmandu"}
-    session = build_session(8, settings)
+    session = build_session(8, FOR_MANY_SMALL_QUERIES | {"spark.sql.session.timeZone": "Asia/Kathmandu"})
     session.sparkContext.setLogLevel("OFF")
     if session.conf.get("spark.checkpoint.dir", None) is None:
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("shared")))

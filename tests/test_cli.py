@@ -63,6 +63,13 @@ def test_a_query_writes_its_result(curbflow, spark, awkward_dir, tmp_path):
     assert spark.read.json(str(tmp_path / "report")).count() == 10
 
 
+def test_files_of_another_feed_are_refused(curbflow, tmp_path, capsys):
+    land(tmp_path, FARE_EVENTS, [fare()])
+    with pytest.raises(SystemExit):
+        curbflow("job", "cleanse", "--events", tmp_path / "fare_events", "--once")
+    assert "does not hold ride_events" in capsys.readouterr().err
+
+
 def test_a_badly_written_duration_is_refused(curbflow, capsys):
     with pytest.raises(SystemExit):
         curbflow("job", "long-ride-alerts", "--events", "anywhere", "--limit", "two hours")

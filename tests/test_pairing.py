@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from curbflow.operators.pairing import match_all, pair_once
 from curbflow.sources.feeds import FARE_EVENTS, RIDE_EVENTS
-from curbflow.streaming.pairing import start_bounded_matching, start_pairing, waiting_rows
+from curbflow.streaming.matching import start_bounded_matching
+from curbflow.streaming.pairing import start_pairing, waiting_rows
 from tests.comparing import assert_same_rows
 from tests.landing import Recorder
 from tests.rows import MINUTE_MS, at, end, fare, start, table_of
