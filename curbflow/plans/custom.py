@@ -70,7 +70,7 @@ FROM runs GROUP BY driver_id"""
 
 
 def live_cash_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same runs from the same combiner, kept up to date on the fare stream."""
+    """Each driver's longest run of cash fares, kept up to date on the fare stream by a custom combiner."""
     sink = UpsertSink(spark, ["driver_id"])
     run_to_end(start_cash_streaks, FARE_EVENTS.stream(spark, data_dir), sink=sink)
     return sink.read()
@@ -88,7 +88,7 @@ CUSTOM_WINDOW_TIP_SPREAD_SQL = _tip_spread_sql("fare_events")
 
 
 def closed_hour_tip_spread(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same function on the fare stream, applied to each hour as it closes."""
+    """Each driver's median tip and its spread, by a custom function applied as each hour of the stream closes."""
     sink = FolderSink(spark)
     replay(start_tip_spreads, FARE_EVENTS.table(spark, data_dir), sink=sink)
     return sink.read()

@@ -51,7 +51,7 @@ SELECT r.msg_id AS ride_msg_id, f.msg_id AS fare_msg_id, w.ride_id, event_time,
 
 
 def pair_once(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same pairs from the stored tables, as a backfill."""
+    """Each START with its fare, paired once from the stored tables as a backfill."""
     return pairing.pair_once(RIDE_EVENTS.table(spark, data_dir), FARE_EVENTS.table(spark, data_dir))
 
 

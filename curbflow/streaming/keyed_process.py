@@ -85,44 +85,50 @@ class _InTimeOrder(StatefulProcessor):
         self._on_timer = on_timer
         self._state_schema = state_schema
         self._output_names = output_names
-        self._wake_after_ms = lag_ms + 1
+        self._lag_ms = lag_ms
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self._handle = handle
         self._saved = handle.getValueState("context", f"state struct<{self._state_schema}>, timers array<bigint>")
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
-        def work(context: KeyContext) -> Iterator[tuple]:
-            for row in sorted(rows, key=itemgetter("time_ms", "input_no", "msg_id")):
-                yield from self._fire_before(context, row.time_ms)
-                yield from self._handlers[row.input_no](context, row) or ()
-
-        return self._with_context(key, work)
+        context = self._load(key) if self._saved.exists() else KeyContext(key[0], None, set())
+        registered = min(context.timers, default=None)
+        output = []
+        for row in sorted(rows, key=itemgetter("time_ms", "input_no", "msg_id")):
+            output += self._fire_before(context, row.time_ms)
+            output += self._handlers[row.input_no](context, row) or ()
+        self._save(context, registered)
+        return self._as_rows(output)
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[Row]:
-        complete_before_ms = timerValues.getCurrentWatermarkInMs() - self._wake_after_ms + 1
-        return self._with_context(key, lambda context: self._fire_before(context, complete_before_ms))
+        context = self._load(key)
+        output = list(self._fire_before(context, timerValues.getCurrentWatermarkInMs() - self._lag_ms))
+        self._save(context, registered=None)
+        return self._as_rows(output)
 
     def _fire_before(self, context: KeyContext, time_ms: int) -> Iterator[tuple]:
         while (due_ms := min(context.timers, default=time_ms)) < time_ms:
             context.cancel_timer(due_ms)
             yield from self._on_timer(context, due_ms) or ()
 
-    def _with_context(self, key: tuple, work: Callable[[KeyContext], Iterator[tuple]]) -> Iterator[Row]:
-        state, timers = self._saved.get() or (None, [])
-        context = KeyContext(key[0], None if state is None else tuple(state), set(timers))
-        output = [Row(**dict(zip(self._output_names, values))) for values in work(context)]
-
-        was_next, is_next = min(timers, default=None), min(context.timers, default=None)
-        if was_next not in (None, is_next):
-            self._handle.deleteTimer(was_next + self._wake_after_ms)
-        if is_next not in (None, was_next):
-            self._handle.registerTimer(is_next + self._wake_after_ms)
-        if context.state is None and is_next is None:
+    def _load(self, key: tuple) -> KeyContext:
+        state, timers = self._saved.get()
+        return KeyContext(key[0], None if state is None else tuple(state), set(timers))
+
+    def _save(self, context: KeyContext, registered: int | None) -> None:
+        earliest = min(context.timers, default=None)
+        if registered not in (None, earliest):
+            self._handle.deleteTimer(registered + self._lag_ms + 1)
+        if earliest not in (None, registered):
+            self._handle.registerTimer(earliest + self._lag_ms + 1)
+        if context.state is None and earliest is None:
             self._saved.clear()
         else:
             self._saved.update((context.state, sorted(context.timers)))
-        return iter(output)
+
+    def _as_rows(self, output: list[tuple]) -> Iterator[Row]:
+        return (Row(**dict(zip(self._output_names, values))) for values in output)
 
 
 def start_silent_taxis(

@@ -112,7 +112,7 @@ def start_revised_winners(fares: DataFrame, *, sink: Sink, run: Run, length: tim
 
 
 def final_winners(spark: SparkSession, fares_path: str, mode: str, length: timedelta = HOUR) -> DataFrame:
-    """What that job comes to over stored fares, run in the ``mode`` "batch" as a backfill or as a "stream"."""
+    """Each window's best-tipped driver over all stored fares, computed in the ``mode`` "batch" or "stream"."""
     readers = {"batch": FARE_EVENTS.read, "stream": FARE_EVENTS.follow}
     if mode not in readers:
         raise ValueError(f"the mode must be batch or stream, not {mode!r}")

@@ -1,4 +1,4 @@
-"""Jobs give the same result when they are restarted for every delivery and made to repeat their last batch."""
+"""Jobs give the same result when they are restarted for every delivery, repeat batches and lose their caches."""
 
 from __future__ import annotations
 
@@ -88,6 +88,16 @@ def failing_after_write(sink: Sink) -> Sink:
     return write_and_fail
 
 
+def losing_cached_rows(sink: Sink) -> Sink:
+    """Drop all cached blocks in the middle of a batch, as the loss of the executors would."""
+
+    def lose_and_write(rows: DataFrame, batch_id: int) -> None:
+        rows.sparkSession.catalog.clearCache()
+        sink(rows, batch_id)
+
+    return lose_and_write
+
+
 def run_with_failures(spark: SparkSession, name: str, data_dir: str, folder: Path) -> None:
     spec, case, output = JOBS[name], CASES[name], str(folder / "output")
     run = Run(spark, folder / "checkpoint", every=None)
@@ -111,7 +121,7 @@ def run_with_failures(spark: SparkSession, name: str, data_dir: str, folder: Pat
         if day == 2:
             lose_last_commit(folder / "checkpoint")
             run.end_input()
-        resume()
+        resume(losing_cached_rows)
     resume()
     assert_matches_sql(case.read_path(spark, output) if case.read_path else open_sink().read(), case.sql, data_dir)
 
