@@ -10,6 +10,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -42,11 +43,14 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` on the executors within the block. Their lineage stays, so lost blocks are recomputed."""
+    """Keep ``rows`` on the executors within the block. Their lineage stays, so what is lost is recomputed.
+
+    They go to disk, because a large micro-batch would take the heap that joins and file writers need.
+    """
     if rows.is_cached:
         yield rows
         return
-    rows.persist()
+    rows.persist(StorageLevel.DISK_ONLY)
     try:
         yield rows
     finally:
