@@ -5,13 +5,14 @@ from __future__ import annotations
 import io
 import os
 import threading
+import uuid
 import zipfile
 from collections.abc import Mapping
 from pathlib import Path
 
 from pyspark.sql import SparkSession
 
-from curbflow.storage import Folder, scratch_path
+from curbflow.storage import Folder, shared_root
 
 _SETTINGS = {
     "spark.ui.enabled": "false",
@@ -22,6 +23,7 @@ _SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+_ONE_MACHINE = {"spark.driver.memory": "4g", "spark.driver.extraJavaOptions": "-XX:+UseParallelGC"}
 
 _SHIPPING = threading.Lock()
 _shipped_to: set[str] = set()
@@ -31,7 +33,8 @@ def build_session(local_cores: int | None = None, settings: Mapping[str, str] |
     """Return a session on ``local_cores`` cores of this machine, or else on the master it was submitted to."""
     builder = SparkSession.builder.appName("curbflow").config(map=_SETTINGS)
     if local_cores:
-        builder = builder.master(f"local[{local_cores}]").config("spark.sql.shuffle.partitions", local_cores)
+        builder = builder.master(f"local[{local_cores}]").config(map=_ONE_MACHINE)
+        builder = builder.config("spark.sql.shuffle.partitions", local_cores)
     return builder.config(map=dict(settings or {})).getOrCreate()
 
 
@@ -49,8 +52,8 @@ def ship_library(spark: SparkSession) -> None:
         if context.applicationId in _shipped_to:
             return
         if package.is_dir():
-            folder = Folder(spark, scratch_path(spark, "library"))
-            context.addPyFile(folder.create("curbflow-tasks.zip", _zipped(package)))
+            shared = Folder(spark, shared_root(spark))
+            context.addPyFile(shared.create(f"curbflow-{uuid.uuid4().hex}.zip", _zipped(package)))
         # The helper process that sets up a stateful processor runs on this machine, and ignores shipped files.
         search_path = (context.environment.get("PYTHONPATH"), str(package.parent))
         context.environment["PYTHONPATH"] = os.pathsep.join(filter(None, search_path))

@@ -5,8 +5,8 @@ from __future__ import annotations
 import os
 import re
 from dataclasses import dataclass
-from urllib.parse import unquote
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from curbflow.storage import Folder
@@ -81,8 +81,14 @@ class Feed:
         """Refuse Parquet or ORC files of some other feed, whose missing columns Spark would read as nulls."""
         if file_format not in ("parquet", "orc"):
             return
-        files = spark.read.schema(self.schema).load(str(path), file_format, recursiveFileLookup=True).inputFiles()
-        if files and (missing := self.fields.keys() - spark.read.load(unquote(files[0]), file_format).columns):
+        try:
+            found = spark.read.load(str(path), file_format, recursiveFileLookup=True).columns
+        except AnalysisException as problem:
+            nothing_has_landed = problem.getCondition() == "UNABLE_TO_INFER_SCHEMA"
+            if nothing_has_landed:
+                return
+            raise
+        if missing := self.fields.keys() - found:
             raise ValueError(f"{path} does not hold {self.name}: it lacks {', '.join(sorted(missing))}")
 
     def path_in(self, data_dir: str) -> str:

@@ -38,9 +38,9 @@ def start_long_ride_alerts(
     """
 
     def decide(rides: DataFrame, newest_ms: int | None) -> tuple[DataFrame, DataFrame]:
-        judged = rides.where(F.col("flag")).withColumn("cause", _cause(limit, watermark_ms(newest_ms, delay)))
-        alerts = judged.where(F.isnotnull("cause")).select("ride_id", _deadline_ms(limit).alias("deadline_ms"), "cause")
-        return alerts, judged.where(F.isnull("cause") & _is_incomplete())
+        timed = rides.where(F.col("flag")).withColumn("cause", _cause(limit, watermark_ms(newest_ms, delay)))
+        alerts = timed.where(F.isnotnull("cause")).select("ride_id", _deadline_ms(limit).alias("deadline_ms"), "cause")
+        return alerts, timed.where(F.isnull("cause") & _is_incomplete())
 
     parts = _flag_new_rides(_timed_parts(events, "event_time"), events)
     return _watch_rides(parts, decide, sink, run)
@@ -65,11 +65,11 @@ def start_expiring_alerts(
     def decide(rides: DataFrame, newest_ms: int | None) -> tuple[DataFrame, DataFrame]:
         watermark = watermark_ms(newest_ms, delay)
         has_alerted = F.col("flag")
-        judged = rides.withColumn("cause", F.when(~has_alerted, _cause(limit, watermark)))
+        timed = rides.withColumn("cause", F.when(~has_alerted, _cause(limit, watermark)))
         start_msg_id = F.col("start.msg_id").alias("start_msg_id")
-        alerts = judged.where(F.isnotnull("cause")).select(start_msg_id, "ride_id", "cause")
+        alerts = timed.where(F.isnotnull("cause")).select(start_msg_id, "ride_id", "cause")
         expiry_ms = F.unix_millis(F.greatest("start.event_time", "end.event_time")) + millis(retention)
-        kept = judged.where(~has_reached(watermark, expiry_ms))
+        kept = timed.where(~has_reached(watermark, expiry_ms))
         return alerts, kept.withColumn("flag", has_alerted | F.isnotnull("cause"))
 
     return _watch_rides(_timed_parts(events, "event_time"), decide, sink, run)

@@ -1,4 +1,4 @@
-"""Jobs that judge each ride event by itself, without state or shuffle."""
+"""Jobs that handle each ride event by itself, without state or shuffle."""
 
 from __future__ import annotations
 

@@ -16,9 +16,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from curbflow.functions import geo
 from curbflow.functions.clock import interval, utc_date, window_end_ms
-from curbflow.operators.combine import with_keys
 from curbflow.operators.ranking import top_per_group
 from curbflow.operators.rides import cleanse
+from curbflow.operators.skew import join_lookup
 from curbflow.sources.sinks import Sink, UpsertSink
 from curbflow.sources.versioned import adding
 from curbflow.storage import cached
@@ -72,12 +72,14 @@ class OpenWindows:
 
         The windows that changed are summarized anew and sent to the sink, which should replace rows by window.
         """
-        totals = run.table("totals", window_day(self.keys[0]))
+        window = self.keys[0]
+        totals = run.table("totals", window_day(window))
 
         def on_batch(batch: DataFrame, batch_id: int) -> None:
             with cached(self.total(batch)) as changes:
                 days = totals.merge(changes, batch_id, adding(*self.keys))
-                sink(self.summarize(with_keys(totals.read(days), changes, self.keys[:1])), batch_id)
+                of_changed_windows = join_lookup(totals.read(days), changes.select(window).distinct(), [window])
+                sink(self.summarize(of_changed_windows), batch_id)
 
         return run.start(stream, on_batch, mode="update")
 

@@ -63,7 +63,8 @@ def test_a_query_writes_its_result(curbflow, spark, awkward_dir, tmp_path):
     assert spark.read.json(str(tmp_path / "report")).count() == 10
 
 
-def test_files_of_another_feed_are_refused(curbflow, tmp_path, capsys):
+def test_an_empty_folder_is_fine_but_files_of_another_feed_are_refused(curbflow, tmp_path, capsys):
+    curbflow("job", "cleanse", "--events", tmp_path, "--once")
     land(tmp_path, FARE_EVENTS, [fare()])
     with pytest.raises(SystemExit):
         curbflow("job", "cleanse", "--events", tmp_path / "fare_events", "--once")

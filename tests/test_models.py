@@ -25,6 +25,11 @@ def week(data_root) -> str:
     return str(data_root / "sf0.1")
 
 
+@pytest.fixture(scope="module")
+def quiet_week(data_root) -> str:
+    return str(data_root / "sf0.01")
+
+
 def as_frame(rows: DataFrame) -> pd.DataFrame:
     return rows.toArrow().to_pandas()
 
@@ -55,7 +60,9 @@ def test_risk_ranks_long_rides_higher_and_is_calibrated(spark, week):
     assert 0.5 <= held_out.risk.mean() / is_long.mean() <= 2
 
 
-def test_forecast_beats_each_zones_flat_average(spark, week):
+@pytest.mark.parametrize("data", ["week", "quiet_week"])
+def test_forecast_beats_each_zones_flat_average(spark, request, data):
+    week = request.getfixturevalue(data)
     counts = f"""
         SELECT ({sql.grid_x("start_")}::INTEGER // 50 + 5 * ({sql.grid_y("start_")}::INTEGER // 50)) AS zone_id,
                {sql.window_end("event_time")} AS window_end_ms, count(*) AS pickups
