@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from curbflow.functions.clock import MINUTE, millis
+from curbflow.functions.clock import MILLISECOND, MINUTE, floor_ms, millis
 from curbflow.operators.arrival import ARRIVAL
 from curbflow.operators.combine import stack_labeled
 from curbflow.operators.pairing import BLOCK, in_blocks, pairing_queue
@@ -66,16 +66,27 @@ def _slower_feed_ms(queue: DataFrame) -> int | None:
 
 def _outer_join(queue: DataFrame, bound: timedelta) -> DataFrame:
     """The queue's rows side by side as the structs ``start`` and ``paid``."""
-    spread = in_blocks(queue)
+    spread = _in_time_slots(in_blocks(queue), bound)
     row = F.struct(*spread.columns)
     of_starts = spread.where(~F.col("is_fare")).select(row.alias("start"))
     of_fares = spread.where(F.col("is_fare")).select(row.alias("paid"))
-    same_block = [F.col("start")[key] == F.col("paid")[key] for key in BLOCK]
+    same_block = [F.col("start")[key] == F.col("paid")[key] for key in (*BLOCK, "slot")]
     apart_ms = F.abs(F.unix_millis("start.arrived_at") - F.unix_millis("paid.arrived_at"))
     joined = of_starts.join(of_fares, [*same_block, apart_ms <= millis(bound)], "full")
     return joined.withColumn("is_match", F.isnotnull("start") & F.isnotnull("paid"))
 
 
+def _in_time_slots(spread: DataFrame, bound: timedelta) -> DataFrame:
+    """Split much repeated rides by time as well, so that rows far apart are never compared.
+
+    A START lies in one ``slot``, and a fare is copied into the one or two that its bound reaches.
+    """
+    arrived_ms, reach_ms = F.unix_millis("arrived_at"), F.when(F.col("is_fare"), millis(bound)).otherwise(0)
+    reached = (floor_ms(edge_ms, 2 * bound + MILLISECOND) for edge_ms in (arrived_ms - reach_ms, arrived_ms + reach_ms))
+    slots = F.when(F.isnull("crowd_matches"), F.array(F.lit(0))).otherwise(F.array_distinct(F.array(*reached)))
+    return spread.withColumn("copies", F.col("copies") * F.size(slots)).withColumn("slot", F.explode(slots))
+
+
 def _new_matches(joined: DataFrame) -> DataFrame:
     """The matches with a row from this micro-batch; those between two held rows were written before."""
     is_new = F.col("start.is_new") | F.col("paid.is_new")

@@ -51,6 +51,20 @@ def test_one_setup_serves_all_batches_of_a_task(spark):
     assert_same_rows(mapped.groupBy("id").count(), [(1, 20_000), (2, 20_000), (3, 10_000)])
 
 
+def test_row_level_logic_runs_on_a_stream_too(live):
+    def per_passenger(event):
+        return F.array_repeat(F.struct(event.ride_id), event.passenger_cnt.cast("int"))
+
+    def job(events, *, sink, run):
+        seats = custom.flat_map(events, per_passenger, "id bigint")
+        shifted = custom.map_with_setup(seats, lambda: 10, lambda offset, batch: batch + offset, "id bigint")
+        counts = custom.filter_and_key(shifted, lambda row: row.id > 11, lambda row: row.id, "id").count()
+        return run.start(counts, sink, mode="update")
+
+    live.start(job, RIDE_EVENTS)
+    assert live.send(RIDE_EVENTS, start(1), start(2, passenger_cnt=3), start(3, passenger_cnt=0)) == [(12, 3)]
+
+
 def test_too_many_landmarks_for_a_task_are_searched_by_a_join(spark, awkward_dir):
     events, landmarks = RIDE_EVENTS.table(spark, awkward_dir), LANDMARKS.table(spark, awkward_dir)
     labeled = recipes.nearest_landmarks(events, landmarks, max_per_task=3)
