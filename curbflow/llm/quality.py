@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,8 +20,14 @@ from curbflow.llm.tables import scratch_tables
 COMMON_WORDS = 24
 MAX_LANGUAGES = 256
 
-# Small and caseless letters with white space, capitals, sentence punctuation and digits. The rest is a last class.
-_CHARACTER_CLASSES = (r"[a-z\s\p{Ll}\p{Lo}\p{Lm}\p{M}]+", r"[\p{Lu}\p{Lt}]+", r"""[.,;:?'"()\p{Pd}\p{Pi}\p{Pf}]+""", r"\p{N}+")
+# The character classes are spaces, then these, then all other characters.
+_CLASS_PATTERNS = {
+    "small or caseless letters": r"[a-z\p{Ll}\p{Lo}\p{Lm}\p{M}]+",
+    "capitals": r"[\p{Lu}\p{Lt}]+",
+    "punctuation and line ends": r"""[.,;:?'"()\s\p{Pd}\p{Pi}\p{Pf}]+""",
+    "digits": r"\p{N}+",
+}
+_CLASS_COUNT = len(_CLASS_PATTERNS) + 2
 _SYMBOLS = "#*$%&|<>"
 _REPEAT_WINDOW = 8
 # Each document has this many votes, shared by its words, so that a few long ones cannot shape a reference.
@@ -46,11 +53,11 @@ class Rules:
 
     min_words: int = 20
     max_repeat_percent: int = 30
-    max_char_distance: float = 0.2
-    char_noise: float = 4.0
+    max_char_distance: float = 0.15
+    char_noise: float = 16.0
     min_judged_chars: int = 80
-    max_word_distance: float = 0.3
-    word_noise: float = 6.0
+    max_word_distance: float = 0.2
+    word_noise: float = 7.0
     min_judged_words: int = 50
 
 
@@ -64,8 +71,8 @@ def learn_references(
     """
     texts = docs.select(F.col("lang").cast("string"), text_or_empty().alias("text"))
     texts = texts.where(F.isnotnull("lang") & F.col("text").rlike(r"\S"))
-    shares = texts.select("lang", _class_shares(F.col("text")).alias("shares")).select("lang", F.inline(F.array("shares")))
-    medians = F.array(*(F.median(F.round(name, 3)) for name in shares.columns[1:]))
+    shares = texts.select("lang", F.explode_outer(F.array(_class_shares(F.col("text")))).alias("shares"))
+    medians = F.array(*(F.median(F.round(F.col("shares")[n], 3)) for n in range(_CLASS_COUNT)))
     languages = shares.groupBy("lang").agg(medians.alias("classes"), F.count("*").alias("documents"))
     languages = languages.where(F.col("documents") >= min_documents).orderBy(F.desc("documents"), "lang")
     languages = languages.limit(max_languages).collect()
@@ -141,19 +148,20 @@ def _most_voted(votes: DataFrame, count: int) -> list[str]:
 
 
 def _class_shares(text: Column) -> Column:
-    """Each class is stripped in turn, the most frequent first, so only one pattern has to read the whole text."""
+    """Each class is stripped in turn, the most frequent first, so only one pattern has much text to read."""
+    letters, *others = _CLASS_PATTERNS.values()
 
-    def strip_rest(rest: Column) -> Column:
-        lengths = [F.length(text), F.length(rest)]
-        for pattern in _CHARACTER_CLASSES[1:]:
-            rest = F.regexp_replace(rest, pattern, "")
-            lengths.append(F.length(rest))
-        return F.array(*lengths, F.lit(0))
+    def lengths(unspaced: Column, rest: Column) -> Column:
+        stripped = accumulate(others, lambda left, pattern: F.regexp_replace(left, pattern, ""), initial=rest)
+        return F.array(*map(F.length, (text, unspaced, *stripped)), F.lit(0))
 
     def shares(left: Column) -> Column:
-        return F.struct(*((left[n] - left[n + 1]) / left[0] for n in range(len(_CHARACTER_CLASSES) + 1)))
+        return F.array(*((left[n] - left[n + 1]) / left[0] for n in range(_CLASS_COUNT)))
 
-    return let(let(F.regexp_replace(text, _CHARACTER_CLASSES[0], ""), strip_rest), shares)
+    def strip(unspaced: Column) -> Column:
+        return let(F.regexp_replace(unspaced, letters, ""), lambda rest: lengths(unspaced, rest))
+
+    return let(let(F.replace(text, F.lit(" ")), strip), shares)
 
 
 def _normalized(shares: list[float]) -> list[float]:
@@ -164,8 +172,7 @@ def _char_distance(text: Column, references: Sequence[Reference]) -> Column:
     known = constant([reference.classes for reference in references], "array<array<double>>")
 
     def nearest(shares: Column) -> Column:
-        listed = F.array(*(shares[f"col{n + 1}"] for n in range(len(_CHARACTER_CLASSES) + 1)))
-        return F.array_min(F.transform(known, lambda reference: jensen_shannon_distance(listed, reference)))
+        return F.array_min(F.transform(known, lambda reference: jensen_shannon_distance(shares, reference)))
 
     return let(_class_shares(text), nearest)
 
@@ -173,8 +180,9 @@ def _char_distance(text: Column, references: Sequence[Reference]) -> Column:
 def _word_distance(words: Column, references: Sequence[Reference]) -> Column:
     """The bins are the common words that the document has, and one for all words that are not common."""
     vocabulary = sorted({word for reference in references for word in reference.words})
-    rows = [[1 - sum(known.words.values()), *(known.words.get(word, 0.0) for word in vocabulary)] for known in references]
-    known, bin_names = constant(rows, "array<array<double>>"), constant(vocabulary, "array<string>")
+    usual = [[reference.words.get(word, 0.0) for word in vocabulary] for reference in references]
+    known = constant([[1 - sum(shares), *shares] for shares in usual], "array<array<double>>")
+    bin_names = constant(vocabulary, "array<string>")
 
     def histogram(common: Column) -> Column:
         def entry(word: Column) -> Column:
@@ -202,24 +210,21 @@ def _duplicate_lines(text: Column) -> Column:
 def _repeated_words(words: Column) -> Column:
     """Sorting puts equal windows side by side. It is skipped if hashes already show that all windows differ."""
     count = F.size(words) - _REPEAT_WINDOW + 1
-    starts = F.sequence(F.lit(1), count)
-
-    def window_hashes(hashes: Column) -> Column:
-        return F.transform(starts, lambda start: F.xxhash64(F.slice(hashes, start, _REPEAT_WINDOW)))
+    windows = F.arrays_zip(*(F.slice(words, first + 1, count) for first in range(_REPEAT_WINDOW)))
 
-    def window(start: Column) -> Column:
-        return F.struct(F.array_join(F.slice(words, start, _REPEAT_WINDOW), " ").alias("words"), start.alias("start"))
+    def keyed(window: Column, start: Column) -> Column:
+        return F.struct(F.struct(F.xxhash64(window), window).alias("window"), start.alias("start"))
 
-    def repeated_starts(windows: Column) -> Column:
+    def repeated_starts(in_order: Column) -> Column:
         def has_twin(own: Column, at: Column) -> Column:
-            return own["words"].isin(F.get(windows, at - 1)["words"], F.get(windows, at + 1)["words"])
+            return own["window"].isin(F.get(in_order, at - 1)["window"], F.get(in_order, at + 1)["window"])
 
-        return F.sort_array(F.filter(windows, has_twin)["start"])
+        return F.sort_array(F.filter(in_order, has_twin)["start"])
 
     def covered(found: Column) -> Column:
         steps = F.transform(found, lambda start, at: F.least(F.get(found, at + 1) - start, F.lit(_REPEAT_WINDOW)))
         return F.aggregate(steps, F.lit(0), lambda a, b: a + b)
 
-    all_differ = F.size(F.array_distinct(let(F.transform(words, lambda w: F.xxhash64(w)), window_hashes))) == count
-    exact = let(let(F.sort_array(F.transform(starts, window)), repeated_starts), covered)
+    all_differ = F.size(F.array_distinct(F.transform(windows, lambda window: F.xxhash64(window)))) == count
+    exact = let(let(F.sort_array(F.transform(windows, keyed)), repeated_starts), covered)
     return F.when(count < 2, 0).when(all_differ, 0).otherwise(exact)
