@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import operator
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
@@ -96,8 +97,7 @@ def _spans(docs: DataFrame, policy: Policy, keep: Store) -> DataFrame:
     suspect = reduce(operator.or_, (F.exists(_values(text, p), _validity(kind)) for kind, p in patterns.items()))
     if not policy.protected:
         suspect = text.rlike(_IN_EVERY_BASE_MATCH) & suspect
-    holders = keyed_texts(docs).where(suspect).groupBy(*KEY, "text").agg(F.count("*").alias("copies"))
-    holders = keep(holders)
+    holders = keep(keyed_texts(docs).where(suspect).groupBy(*KEY, "text").agg(F.count("*").alias("copies")))
     mentions = keep(_mentions(holders, policy))
 
     hidden = _disclosing_terms(docs, mentions, policy, keep)
@@ -139,12 +139,12 @@ def _mentions(holders: DataFrame, policy: Policy) -> DataFrame:
     matches = matches.withColumn("context", F.array_union(F.slice(F.reverse("terms"), 1, reach), after))
     valid = F.coalesce(*(F.when(kind == name, _validity(name)(value)) for name in patterns))
     entity = F.when(kind.isin("card", "phone"), _digits(value)).otherwise(F.lower(value))
-    return matches.where(valid).select(*KEY, "copies", "kind", "start", "end", "value", entity.alias("entity"), "context")
+    return matches.where(valid).withColumn("entity", entity).drop("pos", "gap", "terms")
 
 
-def _validity(kind: str):
+def _validity(kind: str) -> Callable[[Column], Column]:
     tests = {
-        "ip": lambda value: F.forall(F.split(value, r"\."), lambda part: (part.try_cast("int") <= 255).eqNullSafe(True)),
+        "ip": lambda value: F.forall(F.split(value, r"\."), lambda part: part.cast("double") <= 255),
         "card": lambda value: let(_digits(value), _is_card_number),
         "phone": lambda value: F.length(_digits(value)).between(9, 15),
     }
@@ -179,7 +179,9 @@ def _disclosing_terms(docs: DataFrame, mentions: DataFrame, policy: Policy, keep
     entities = mentions.select(*KEY, "copies", "entity").distinct()
     entities = entities.groupBy("entity").agg(F.sum("copies").alias("with_entity"))
     near = mentions.select(*KEY, "copies", "entity", F.explode("context").alias("term")).distinct()
-    pairs = near.groupBy("entity", "term").agg(F.sum("copies").alias("together"), F.count_distinct("variant").alias("texts"))
+    pairs = near.groupBy("entity", "term").agg(
+        F.sum("copies").alias("together"), F.count_distinct("variant").alias("texts")
+    )
     counted = pairs.where(F.col("texts") >= policy.min_texts).select("*", stem).join(terms, "term")
     counted = counted.join(keep(entities), "entity").join(keep(stems), "stem")
 
@@ -197,12 +199,12 @@ def _gather(spans: DataFrame, item: Column, name: str) -> DataFrame:
 
 
 def _rewrite(text: Column, edits: Column) -> Column:
-    """Slices of an array of characters take constant time to find, which those of a UTF-8 string do not."""
+    """A character of an array takes constant time to find, which one of a UTF-8 string does not."""
 
     def apply(characters: Column) -> Column:
         def between(start: Column, end: Column) -> Column:
-            length = F.greatest(end - start, F.lit(0))
-            return F.array_join(F.slice(characters, (start + 1).cast("int"), length.cast("int")), "")
+            picked = F.transform(F.sequence(start, end - 1), lambda at: characters[at])
+            return F.when(start < end, F.array_join(picked, "")).otherwise("")
 
         parts = F.transform(edits, lambda edit: F.concat(between(edit["covered"], edit["start"]), edit["label"]))
         return F.concat(F.array_join(parts, ""), between(F.element_at(edits, -1)["end"], F.size(characters)))
