@@ -13,6 +13,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from enum import Enum, auto
+from operator import attrgetter
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -73,6 +74,7 @@ _NOTICE_WORDS = ("©", "all rights reserved", "use cookies", "uses cookies", "pr
 
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _FULL_LENGTH = 400
+_MIN_ARTICLE_SHARE = 0.2
 _MAX_TREE_DISTANCE = 8
 _CAPACITY_UNITS = 100
 
@@ -110,8 +112,7 @@ def _features(elements: list[Element], blocks: list[Block]) -> Iterator[Features
         sum(size for element, size in block.parts if not element.in_link and regions[element] != _Region.BOILERPLATE)
         for block in blocks
     ]
-    densest = _densest(elements, blocks, prose)
-    has_article = any(size and regions[block.container] is _Region.ARTICLE for block, size in zip(blocks, prose))
+    densest, article = _densest(elements, blocks, prose), _article(elements, blocks, prose, regions)
     for block in blocks:
         region, tag, total = regions[block.container], block.container.tag, sum(size for _, size in block.parts)
         notice = block.text.lower() if total < _FULL_LENGTH else ""
@@ -125,8 +126,8 @@ def _features(elements: list[Element], blocks: list[Block]) -> Iterator[Features
             has_notice_words=any(words in notice for words in _NOTICE_WORDS),
             in_densest_element=block.container in densest,
             in_named_content=region is _Region.NAMED_CONTENT,
-            in_article=region is _Region.ARTICLE,
-            beside_article=has_article and region is not _Region.ARTICLE,
+            in_article=block.container in article,
+            beside_article=bool(article) and block.container not in article,
             in_boilerplate=sum(size for part, size in block.parts if regions[part] is _Region.BOILERPLATE) / total,
         )
 
@@ -160,19 +161,41 @@ def _wrappers(elements: list[Element], blocks: list[Block]) -> set[Element]:
         for tag, found in around.items():
             if element.tag == tag or element in found:
                 found.update((element, element.parent))
-    titled = {element for element in around["h1"] if 2 * sizes[element] > sizes[elements[0]] and element.tag != "header"}
+    titled = {outer for outer in around["h1"] if 2 * sizes[outer] > sizes[elements[0]] and outer.tag != "header"}
     return around["main"] | titled | {element for element in elements if element.tag in ("html", "body")}
 
 
 def _densest(elements: list[Element], blocks: list[Block], prose: list[int]) -> set[Element]:
-    """The element whose children and grandchildren hold the most prose, and all elements within it."""
+    """The element whose children and grandchildren hold the most prose, with its like siblings and all within."""
     scores = Counter({elements[0]: 0})
     for block, size in zip(blocks, prose):
         parent = block.container.parent or block.container
         scores[block.container] += 0 if block.container.tag in _PROSE_TAGS else 3 * size
         scores[parent] += 2 * size
         scores[parent.parent or parent] += size
-    inside = {max(scores, key=scores.get)}
+    best = max(scores, key=scores.get)
+    kind = attrgetter("parent", "tag", "names")
+    has_like = best.names or best.tag == "section"
+    return _with_descendants(elements, {one for one in elements if kind(one) == kind(best)} if has_like else {best})
+
+
+def _article(
+    elements: list[Element], blocks: list[Block], prose: list[int], regions: dict[Element, _Region]
+) -> set[Element]:
+    """The elements of the marked article with the title or else the most prose. Mere teasers do not count."""
+    outermost: dict[Element, Element] = {}
+    for element in elements:
+        if regions[element] is _Region.ARTICLE:
+            outermost[element] = outermost.get(element.parent, element)
+    total, claims = sum(prose), Counter()
+    for block, size in zip(blocks, prose):
+        if size and block.container in outermost:
+            claims[outermost[block.container]] += total if block.container.tag == "h1" else size
+    best = {article for article, claim in claims.most_common(1) if claim >= _MIN_ARTICLE_SHARE * total}
+    return _with_descendants(elements, best)
+
+
+def _with_descendants(elements: list[Element], inside: set[Element]) -> set[Element]:
     for element in elements:
         if element.parent in inside:
             inside.add(element)
