@@ -140,4 +140,8 @@ def _count_below(bounds: Sequence[int], value: Column) -> Column:
     """How many of the sorted ``bounds`` are less than ``value``, by binary search."""
     table = constant(list(bounds), "array<long>")
     steps = F.lit([2**power for power in reversed(range(len(bounds).bit_length()))])
-    return F.aggregate(steps, F.lit(0), lambda n, step: F.when(F.get(table, n + step - 1) < value, n + step).otherwise(n))
+
+    def advance(count: Column, step: Column) -> Column:
+        return F.when(F.get(table, count + step - 1) < value, count + step).otherwise(count)
+
+    return F.aggregate(steps, F.lit(0), advance)

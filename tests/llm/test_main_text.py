@@ -30,7 +30,8 @@ LAYOUTS = {
     + f"<p hidden>{OTHER}</p><footer>Filed under things</footer></article>",
     "misleading wrappers": f"<body class=has-sidebar><form><div class=with-ads>{BODY}</div><nav>{LINKS}</nav></form>",
     "sections": f"{LINKS}<div><section>{BODY.replace('<h2>', '</section><section><h2>')}</section></div>",
-    "teasers": f"<div class=content>{BODY}</div><div>" + "<article><h3><a href=/x>More</a></h3><p>Read on.</article>" * 3,
+    "teasers": f"<div class=content>{BODY}</div><div>"
+    + "<article><h3><a href=/x>More</a></h3><p>Read on.</article>" * 3,
 }
 
 

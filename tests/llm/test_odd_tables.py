@@ -5,15 +5,16 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from curbflow.llm import jaccard, language, main_text, packing, privacy, quality, sentence_pieces, sharding, substring_dedup
+from curbflow.llm import jaccard, language, main_text, packing, privacy, quality, sentence_pieces, sharding
 from curbflow.llm.queries import PIECE_MODEL, token_pieces
+from curbflow.llm.substring_dedup import find_repeats
 from curbflow.llm.word_cache import tokenizer_file
 from tests.comparing import assert_same_rows
 from tests.concurrently import started_cases
 from tests.llm.texts import ODD_ROWS, odd_documents
 
 OPERATORS = {
-    "repeats": (substring_dedup.find_repeats, "removed kept"),
+    "repeats": (find_repeats, "removed kept"),
     "packing": (lambda docs: packing.pack(docs.withColumn("length", F.lit(9))).drop("length"), "sequence_id offset"),
     "groups": (jaccard.near_duplicate_groups, "n_shingles component_id"),
     "pieces": (lambda docs: sentence_pieces.encode(docs, tokenizer_file(PIECE_MODEL)), "ids"),

@@ -25,7 +25,8 @@ def test_the_distance_is_that_of_the_definition(spark):
 
 
 def test_counts_equal_brute_force(spark):
-    chance, parts = random.Random(0), ["a ", "a ", "a a ", "b ", "\n", "\r", "\x0b", "\x1c", "\xa0", "😀", "<#>", "\n \n"]
+    chance = random.Random(0)
+    parts = ["a ", "a ", "a a ", "b ", "\n", "\r", "\x0b", "\x1c", "\xa0", "😀", "<#>", "\n \n"]
     texts = ["".join(chance.choices(parts, k=chance.randrange(120))) for _ in range(400)]
     distinct = [f"w{n}" for n in range(100)]
     texts += [None, "a " * 8, "a " * 9, " ".join(distinct[:85] + distinct[:15]), prose(1, 50_000) + " " + prose(1, 900)]
@@ -34,7 +35,7 @@ def test_counts_equal_brute_force(spark):
     assert_same_rows(judged.select("doc_id", *COUNTS, "kept"), expected)
 
 
-def test_texts_unlike_every_language_go_and_mislabelled_ones_stay(spark, capsys):
+def test_texts_unlike_every_language_go_and_mislabelled_ones_stay(spark):
     clean = [(prose(seed, 20 + 7 * seed, language), language) for language in SYLLABLES for seed in range(60)]
     clean += [(prose(99, 300, "bb"), None), (prose(98, 300, "cc"), "aa")]
     # This junk is made up for the test: shouting, symbols, and a text without its common words.
@@ -44,5 +45,5 @@ def test_texts_unlike_every_language_go_and_mislabelled_ones_stay(spark, capsys)
 
     references = learn_references(docs)
     assert sorted(reference.language for reference in references) == sorted(SYLLABLES)
-    judged = judge_quality(docs, references)
-    assert_same_rows(judged.groupBy("doc_id", "base_failed", "kept").count(), [(0, False, True, 182), (1, False, False, 3)])
+    verdicts = judge_quality(docs, references).groupBy("doc_id", "base_failed", "kept").count()
+    assert_same_rows(verdicts, [(0, False, True, 182), (1, False, False, 3)])

@@ -91,7 +91,8 @@ def check_nearest_neighbours(rows, folder):
 def check_quality_rules(rows, folder):
     texts, labels = column_by_id(folder), column_by_id(folder, "labels", "quality")
     assert sorted(row[:7] for row in rows) == sorted((n, *brute_force.quality_counts(own)) for n, own in texts.items())
-    assert np.mean([row.kept == labels[row.doc_id] for row in rows if row.doc_id in labels and row.n_words >= 20]) > 0.95
+    judged = [row for row in rows if row.doc_id in labels and row.n_words >= 20]
+    assert np.mean([row.kept == labels[row.doc_id] for row in judged]) > 0.95
 
 
 def check_language_id(rows, folder):
