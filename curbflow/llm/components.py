@@ -9,12 +9,13 @@ from curbflow.llm.tables import Store, store
 
 
 def connected_components(links: DataFrame, keep: Store = store) -> DataFrame:
-    """Turn links ``(node, root)`` with ``root < node`` into one link from each node to its component's smallest.
+    """Turn links between a ``node`` and a ``root`` into one link from each node to its component's smallest.
 
     The smallest node itself gets no row. Nodes may be of any ordered type. The number of passes is logarithmic,
     and a node with many links is only aggregated or joined, never gathered.
     """
-    links = keep(links.distinct())
+    falling = links.select(F.greatest("node", "root").alias("node"), F.least("node", "root").alias("root"))
+    links = keep(falling.where(F.col("node") != F.col("root")).distinct())
     while not _are_stars(links):
         links = keep(_small_star(_large_star(links)))
     return links
