@@ -3,4 +3,6 @@
 Unless it says otherwise, an operator takes a DataFrame with ``doc_id`` and ``text`` and returns one row for each
 input row, with its result columns added. Other columns pass through; one that has the name of a result column is
 replaced. A null text counts as empty, and an empty table gives an empty result.
+
+Operators that look at the whole corpus read their input more than once, so give them stored tables.
 """

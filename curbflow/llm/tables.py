@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
@@ -18,18 +19,16 @@ from curbflow.storage import Folder, scratch_path
 Store = Callable[[DataFrame], DataFrame]
 
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_SWITCHING = threading.Lock()
+_settings_before: dict[SparkSession, list[str]] = {}
 
 
 def store(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Write ``rows`` to the shared folder, where they outlive any executor, and free the shuffles that made them."""
     spark = rows.sparkSession
     path = path or scratch_path(spark, "table")
-    before = spark.conf.get(_FREE_SHUFFLE_FILES)
-    spark.conf.set(_FREE_SHUFFLE_FILES, "true")
-    try:
+    with _freeing_shuffle_files(spark):
         rows.write.parquet(path)
-    finally:
-        spark.conf.set(_FREE_SHUFFLE_FILES, before)
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -64,3 +63,16 @@ def with_total_before(
     earlier = Window.partitionBy(range_no).orderBy(*order, row_no).rowsBetween(Window.unboundedPreceding, -1)
     total = constant(bases, "array<long>")[F.col(range_no)] + F.zeroifnull(F.sum(amount).over(earlier))
     return ranged.withColumn(name, total).drop(range_no, row_no)
+
+
+@contextmanager
+def _freeing_shuffle_files(spark: SparkSession) -> Iterator[None]:
+    """Switch the setting on. Of several threads, the last to finish restores what the first one found."""
+    with _SWITCHING:
+        _settings_before.setdefault(spark, []).append(spark.conf.get(_FREE_SHUFFLE_FILES))
+        spark.conf.set(_FREE_SHUFFLE_FILES, "true")
+    try:
+        yield
+    finally:
+        with _SWITCHING:
+            spark.conf.set(_FREE_SHUFFLE_FILES, _settings_before[spark].pop())
