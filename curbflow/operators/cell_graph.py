@@ -20,7 +20,7 @@ from curbflow.operators.maps import flows
 from curbflow.operators.ordered import TOTAL, in_order
 from curbflow.operators.rides import city_starts, timed_city_trips, with_cells
 from curbflow.session import shuffle_partitions
-from curbflow.storage import cached, materialize
+from curbflow.storage import Passes, cached, materialize
 
 _PASSES_PER_WRITE = 6
 
@@ -33,10 +33,10 @@ def hotspot_regions(events: DataFrame, min_pickups: int = 2, one_ride_in: int =
     busy = counts.where((pickups >= min_pickups) & (pickups * one_ride_in >= counts.agg(F.sum(pickups)).scalar()))
 
     region = Window.partitionBy("region_id")
-    cells = busy.withColumn("region_id", F.col("cell"))
+    cells, passes = busy.withColumn("region_id", F.col("cell")), Passes(events.sparkSession)
     with _passing_along(_touching(busy)) as send:
         while True:
-            cells = materialize(send(cells, lowest=F.min("region_id")))
+            cells = passes.materialize(send(cells, lowest=F.min("region_id")))
             if cells.where(F.col("lowest") < F.col("region_id")).isEmpty():
                 break
             # A region takes the lowest label that it touches, and then that cell's label, which halves any chain.
@@ -61,12 +61,12 @@ def flow_rank(events: DataFrame, damping: float = 0.85, tolerance: float = 1e-9)
     waves = [f"wave_{number}" for number in range(_PASSES_PER_WRITE + 1)]
     cells, unsent = cells.withColumns({"score": F.lit(0.0), waves[0]: F.lit(1.0)}), 1.0
 
-    share = damping * F.try_divide("ride_cnt", "out_cnt")
+    share, passes = damping * F.try_divide("ride_cnt", "out_cnt"), Passes(events.sparkSession)
     with _passing_along(links) as send:
         while unsent > tolerance:
             for earlier, wave in zip(waves, waves[1:]):
                 cells = send(cells, **{wave: F.zeroifnull(F.sum(F.col(earlier) * share))})
-            cells, unsent = _absorb(materialize(cells), waves)
+            cells, unsent = _absorb(passes.materialize(cells), waves)
     return cells.select("cell", "out_cnt", (F.col("score") / cells.agg(F.sum("score")).scalar()).alias("flow_score"))
 
 
@@ -79,13 +79,14 @@ def travel_times(events: DataFrame) -> DataFrame:
     # One number ranks chains by time and then by links, of which a fastest chain has fewer than there are cells.
     cost, offer, per_ms = F.col("cost"), F.col("offer"), F.lit(geo.CITY_CELL_COUNT)
     cells = origin.withColumns({"cost": F.lit(0).cast("long"), "improved": F.lit(True)})
+    passes = Passes(events.sparkSession)
     with _passing_along(links) as send:
         while not cells.where(F.col("improved")).isEmpty():
             for _ in range(_PASSES_PER_WRITE):
                 offered = send(cells.drop("improved"), offer=F.min(cost + F.col("median_ms") * per_ms + 1))
                 improved = cost.isNull() | (offer < cost)
                 cells = offered.select("cell", F.least(cost, offer).alias("cost"), improved.alias("improved"))
-            cells = materialize(cells)
+            cells = passes.materialize(cells)
     return cells.select(
         "cell",
         origin.scalar().alias("origin_cell"),

@@ -41,6 +41,21 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+class Passes:
+    """Materializes the passes of a loop. Each is built from the one before, which is removed once it is written."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._folder = Folder(spark, scratch_path(spark, "passes"))
+        self._written = 0
+
+    def materialize(self, rows: DataFrame) -> DataFrame:
+        self._written += 1
+        path = self._folder / str(self._written)
+        rows.write.parquet(path)
+        self._folder.remove(str(self._written - 1))
+        return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors within the block. Their lineage stays, so what is lost is recomputed.
@@ -76,6 +91,11 @@ class Folder:
     def scheme(self) -> str:
         return self._files.getUri().getScheme()
 
+    @property
+    def address(self) -> str:
+        """The path with its scheme and host."""
+        return self._files.makeQualified(self._at("")).toUri().toString()
+
     def has(self, name: str) -> bool:
         return self._files.exists(self._at(name))
 
@@ -89,6 +109,10 @@ class Folder:
         names = (status.getPath().getName() for status in self._files.listStatus(self._at(subfolder)))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def size(self, name: str) -> int:
+        """The bytes of a file, or of all files under a subfolder."""
+        return self._files.getContentSummary(self._at(name)).getLength()
+
     def make(self, subfolder: str) -> str:
         self._files.mkdirs(self._at(subfolder))
         return self / subfolder
