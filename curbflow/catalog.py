@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from curbflow import plans
+from curbflow.functions import printing
 from curbflow.models.online import start_online_travel_times
 from curbflow.sources.feeds import (
     CONTROL_WORDS,
@@ -22,17 +23,20 @@ from curbflow.sources.feeds import (
     WORD_EVENTS,
     Feed,
 )
-from curbflow.sources.sinks import Sink, SnapshotSink, UpsertSink
+from curbflow.sources.sinks import Line, Sink, SnapshotSink, UpsertSink
 from curbflow.streaming import (
     alerts,
     archive,
     cleansing,
+    co_process,
     counts,
     custom,
     depot,
     firsts,
+    history,
     keyed_process,
     lateness,
+    ledger,
     matching,
     pairing,
     sessions,
@@ -53,11 +57,13 @@ class JobSpec:
     """A job with the feeds of its inputs, None standing for plain text files.
 
     A job that revises its output names the kind of ``table`` that takes it; the others append.
+    ``line`` is how a row of its main output is printed, if not as a list of its values.
     """
 
     start: Job
     feeds: tuple[Feed | None, ...]
     table: TableAt | None = None
+    line: Line | None = None
 
 
 def _by_key(key: str) -> TableAt:
@@ -67,14 +73,15 @@ def _by_key(key: str) -> TableAt:
 _RIDES, _FARES, _PULSES, _WORDS = (RIDE_EVENTS,), (FARE_EVENTS,), (KEYED_EVENTS,), (WORD_EVENTS,)
 
 JOBS = {
-    "cleanse": JobSpec(cleansing.start_cleansing, _RIDES),
-    "enrich": JobSpec(cleansing.start_enrichment, _RIDES),
+    "cleanse": JobSpec(cleansing.start_cleansing, _RIDES, line=printing.ride_line),
+    "enrich": JobSpec(cleansing.start_enrichment, _RIDES, line=printing.enriched_ride_line),
     "drop-resends": JobSpec(firsts.start_resend_filter, _RIDES),
     "archive": JobSpec(archive.start_archive, _RIDES),
-    "pair": JobSpec(pairing.start_pairing, _RIDES + _FARES),
+    "pair": JobSpec(pairing.start_pairing, _RIDES + _FARES, line=printing.completed_pair_line),
     "match-bounded": JobSpec(matching.start_bounded_matching, _RIDES + _FARES),
     "trip-table": JobSpec(trips.start_trip_table, _RIDES + _FARES),
-    "hourly-winners": JobSpec(tips.start_closed_winners, _FARES),
+    "hourly-winners": JobSpec(tips.start_closed_winners, _FARES, line=printing.winner_line),
+    "accounted-winners": JobSpec(tips.start_accounted_winners, _FARES, line=printing.winner_line),
     "hourly-totals": JobSpec(tips.start_closed_totals, _FARES),
     "on-time-totals": JobSpec(tips.start_on_time_totals, _FARES),
     "running-totals": JobSpec(tips.start_running_totals, _FARES),
@@ -82,13 +89,17 @@ JOBS = {
     "best-driver-hours": JobSpec(tips.start_cascade, _FARES, windows.window_sink),
     "city-top-drivers": JobSpec(tips.start_city_top_drivers, _RIDES + _FARES, windows.window_sink),
     "tips-so-far": JobSpec(shared_state.start_driver_tips_so_far, _RIDES + _FARES),
+    "unpaid-rides": JobSpec(co_process.start_unpaid_rides, _RIDES + _FARES),
+    "tip-ledger": JobSpec(ledger.start_tip_ledger, _FARES),
     "tip-spreads": JobSpec(custom.start_tip_spreads, _FARES),
     "cash-streaks": JobSpec(custom.start_cash_streaks, _FARES, _by_key("driver_id")),
-    "long-ride-alerts": JobSpec(alerts.start_long_ride_alerts, _RIDES),
+    "long-ride-alerts": JobSpec(alerts.start_long_ride_alerts, _RIDES, line=printing.ride_id_line),
     "expiring-alerts": JobSpec(alerts.start_expiring_alerts, _RIDES),
     "missing-events": JobSpec(alerts.start_missing_event_notices, _RIDES),
     "silent-taxis": JobSpec(keyed_process.start_silent_taxis, _RIDES),
     "driver-counts": JobSpec(counts.start_driver_counts, _RIDES, _by_key("driver_id")),
+    "driver-count-log": JobSpec(counts.start_count_log, _RIDES, line=printing.driver_count_line),
+    "driver-history": JobSpec(history.start_driver_history, _RIDES),
     "active-driver-counts": JobSpec(sessions.start_active_counts, _RIDES, SnapshotSink),
     "shifts": JobSpec(sessions.start_shifts, _FARES),
     "cell-counts": JobSpec(counts.start_cell_counts, _RIDES, _by_key("start_cell")),
@@ -107,6 +118,7 @@ JOBS = {
     "joined-texts": JobSpec(words.start_joined_texts, _WORDS, _by_key("taxi_id")),
     "frequent-words": JobSpec(words.start_frequent_words, _WORDS, SnapshotSink),
     "number-lines": JobSpec(depot.start_line_intake, (None,)),
+    "trace-lines": JobSpec(depot.start_line_tracing, (None, None)),
     "load-rides": JobSpec(depot.start_ride_load, (RIDE_LINES,)),
     "load-fares": JobSpec(depot.start_fare_load, (FARE_LINES,)),
     "depot-trips": JobSpec(depot.start_depot_trips, (RIDE_LINES, FARE_LINES)),

@@ -8,7 +8,7 @@ import re
 import signal
 import threading
 from collections.abc import Callable, Sequence
-from datetime import timedelta
+from datetime import datetime, timedelta, timezone
 from typing import Any
 
 from pyspark.errors import AnalysisException
@@ -19,12 +19,12 @@ from curbflow.catalog import JOBS, JobSpec, queries
 from curbflow.functions.clock import DAY, HOUR, MILLISECOND, MINUTE, SECOND
 from curbflow.functions.geo import Box
 from curbflow.session import build_session
-from curbflow.sources.feeds import FORMAT_OPTIONS
-from curbflow.sources.sinks import FolderSink, Sink, console
-from curbflow.sources.versioned import VersionedTable
+from curbflow.sources.feeds import FORMAT_OPTIONS, Pace
+from curbflow.sources.sinks import FolderSink, Sink, as_lines, console
+from curbflow.sources.versioned import VersionedTable, read_table
 from curbflow.streaming.depot import landed_lines
 from curbflow.streaming.pairing import waiting_rows
-from curbflow.streaming.replay import replay
+from curbflow.streaming.replay import drain_backlog, replay
 from curbflow.streaming.run import CHECKPOINT_INTERVAL, Run
 
 _UNITS = {"ms": MILLISECOND, "s": SECOND, "m": MINUTE, "h": HOUR, "d": DAY}
@@ -46,6 +46,12 @@ def duration(text: str) -> timedelta:
     return int(written[1]) * _UNITS[written[2]]
 
 
+def instant(text: str) -> datetime:
+    """A time written like ``2025-05-07T08:00:00Z``. Without a zone it is UTC."""
+    time = datetime.fromisoformat(text)
+    return time if time.tzinfo else time.replace(tzinfo=timezone.utc)
+
+
 def box(text: str) -> Box:
     """A box written as ``west,east,south,north``."""
     return Box(*map(float, text.split(",")))
@@ -64,14 +70,33 @@ def _parser() -> argparse.ArgumentParser:
     for name, query in queries().items():
         _add_report(named.add_parser(name, **_described(query)), query, "the folder of <feed>.parquet tables")
 
-    _add_report(commands.add_parser("table", **_described(_table)), _table, "the table's folder")
+    _add_report(commands.add_parser("table", **_described(read_table)), read_table, "the table's folder")
     _add_report(commands.add_parser("waiting", **_described(_waiting)), _waiting, "the pairing job's checkpoint")
+
+    declare = commands.add_parser("up-to-date", **_described(_declare_up_to_date))
+    declare.add_argument("checkpoint", help="the job's checkpoint")
+    declare.add_argument("input", help="the input's option without its dashes, such as control")
+    declare.add_argument("time", type=instant, help="a time like 2025-05-07T08:00:00Z")
+    declare.set_defaults(action=_declare_up_to_date)
+
+    outdated = commands.add_parser("outdated", **_described(_list_outdated))
+    outdated.add_argument("folder", help="the table's folder")
+    outdated.set_defaults(action=_list_outdated)
     return parser
 
 
-def _table(spark: SparkSession, path: str) -> DataFrame:
-    """Read a table that a job keeps up to date."""
-    return VersionedTable(spark, path).read()
+def _declare_up_to_date(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Tell a job that an idle input has nothing more that arrived before a time."""
+    run = Run(spark, arguments.checkpoint)
+    if not run.checkpoint.has("declarations"):
+        raise FileNotFoundError(f"no job that waits for its inputs has its checkpoint at {arguments.checkpoint}")
+    run.declare_up_to_date(arguments.input, arguments.time)
+
+
+def _list_outdated(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """List what earlier runs left in a table's folder and is safe to delete."""
+    for path in VersionedTable(spark, arguments.folder).outdated():
+        print(path)
 
 
 def _waiting(spark: SparkSession, checkpoint: str) -> DataFrame:
@@ -117,12 +142,16 @@ def _add_job(parser: argparse.ArgumentParser, spec: JobSpec) -> None:
     pace.add_argument("--final", action="store_true", help="like --once, and close all that is open: no more will land")
     if all(spec.feeds):
         pace.add_argument("--replay", action="store_true", help="feed stored input day by day, as it first arrived")
+    if all(spec.feeds) and len(spec.feeds) == 1:
+        pace.add_argument("--backlog", type=int, metavar="ROWS", help="feed stored input in order, so many at a time")
+    portion = parser.add_mutually_exclusive_group()
+    portion.add_argument("--batch-bytes", type=int, help="read about so many bytes of each input in a micro-batch")
+    portion.add_argument("--batch-files", type=int, help="read so many files of each input in a micro-batch")
     parser.add_argument("--checkpoint", metavar="PATH", help="the folder to save progress in and resume from")
     parser.add_argument("--source-format", choices=FORMAT_OPTIONS, default="parquet")
     if spec.table is None:
         parser.add_argument("--sink-format", choices=[*FORMAT_OPTIONS, "text"], default="parquet")
-    parser.add_argument("--rows", type=int, default=20, help="how many rows of each batch to print")
-    parser.set_defaults(action=lambda spark, arguments: _run_job(spark, spec, arguments), replay=False)
+    parser.set_defaults(action=lambda spark, arguments: _run_job(spark, spec, arguments), replay=False, backlog=None)
 
 
 def _option_like(default: Any) -> dict[str, Any]:
@@ -146,9 +175,13 @@ def _parameters(spec: JobSpec) -> dict[str, inspect.Parameter]:
 
 def _run_job(spark: SparkSession, spec: JobSpec, arguments: argparse.Namespace) -> None:
     def sink_at(name: str, path: str | None) -> Sink:
+        line = spec.line if name == "sink" else None
         if path is None:
-            return console(name, arguments.rows)
-        return spec.table(spark, path) if spec.table else FolderSink(spark, path, arguments.sink_format)
+            return as_lines(console("" if name == "sink" else f"{name.removesuffix('_sink')}> "), line)
+        if spec.table:
+            return spec.table(spark, path)
+        folder = FolderSink(spark, path, arguments.sink_format)
+        return as_lines(folder, line) if arguments.sink_format == "text" else folder
 
     given = [(name, getattr(arguments, name)) for name in _parameters(spec)]
     sources = [(feed, path) for feed, (_, path) in zip(spec.feeds, given)]
@@ -157,28 +190,38 @@ def _run_job(spark: SparkSession, spec: JobSpec, arguments: argparse.Namespace)
         if feed:
             feed.check(spark, path, arguments.source_format)
 
+    tables = (feed.read(spark, path, arguments.source_format) for feed, path in sources)
     if arguments.replay:
-        tables = (feed.read(spark, path, arguments.source_format) for feed, path in sources)
         replay(spec.start, *tables, checkpoint=arguments.checkpoint, **options)
         return
+    if arguments.backlog is not None:
+        drain_backlog(spec.start, *tables, batch_rows=arguments.backlog, checkpoint=arguments.checkpoint, **options)
+        return
+    pace = Pace(arguments.batch_bytes, arguments.batch_files)
     streams = [
-        feed.follow(spark, path, arguments.source_format) if feed else landed_lines(spark, path)
+        feed.follow(spark, path, arguments.source_format, pace) if feed else landed_lines(spark, path, pace)
         for feed, path in sources
     ]
     run = Run(spark, arguments.checkpoint, None if arguments.once or arguments.final else arguments.every)
+
+    def work() -> None:
+        _wait_for(spec.start(*streams, run=run, **options))
+
     if arguments.final:
-        run.end_input()
-    _wait_for(spec.start(*streams, run=run, **options))
+        run.end_input(work)
+    else:
+        work()
 
 
 def _wait_for(query: StreamingQuery) -> None:
-    """Wait until the job ends, or stop it on Ctrl-C or a termination signal. Its checkpoint stays."""
+    """Wait until the job ends. On Ctrl-C or a termination signal, stop it and exit; its checkpoint stays."""
     stop = threading.Event()
     handlers = {number: signal.signal(number, lambda *_: stop.set()) for number in (signal.SIGINT, signal.SIGTERM)}
     try:
         while not query.awaitTermination(1):
             if stop.is_set():
                 query.stop()
+                raise SystemExit(0)
     finally:
         for number, handler in handlers.items():
             signal.signal(number, handler)

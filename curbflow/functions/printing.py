@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,10 +15,10 @@ from curbflow.functions.numbers import as_double, is_finite
 _FLOAT_DIGITS = 9
 
 
-def ride_line() -> Column:
+def ride_line(is_start: Column | None = None) -> Column:
     return _line(
         F.col("ride_id"),
-        F.when(F.col("is_start"), "START").otherwise("END"),
+        F.when(F.col("is_start") if is_start is None else is_start, "START").otherwise("END"),
         iso_instant("event_time"),
         *(float_text(F.col(name)) for name in COORDINATES),
         F.col("passenger_cnt"),
@@ -27,11 +27,11 @@ def ride_line() -> Column:
     )
 
 
-def fare_line() -> Column:
+def fare_line(crew_prefix: str = "") -> Column:
     return _line(
         F.col("ride_id"),
-        F.col("taxi_id"),
-        F.col("driver_id"),
+        F.col(f"{crew_prefix}taxi_id"),
+        F.col(f"{crew_prefix}driver_id"),
         iso_instant("start_time"),
         F.col("payment_type"),
         *(float_text(F.col(name)) for name in ("tip", "tolls", "total_fare")),
@@ -42,6 +42,29 @@ def pair_line(ride: Column, fare: Column) -> Column:
     return F.concat(F.lit("<"), ride, F.lit(" / "), fare, F.lit(">"))
 
 
+def completed_pair_line() -> Column:
+    """The line of a flat row of the pairing job."""
+    return pair_line(ride_line(is_start=F.lit(True)), fare_line(crew_prefix="fare_"))
+
+
+def winner_line() -> Column:
+    return tuple_line([("window_end_ms", "bigint"), ("driver_id", "bigint"), ("tip_sum", "float")])
+
+
+def ride_id_line() -> Column:
+    return _field(F.col("ride_id"))
+
+
+def driver_count_line() -> Column:
+    return tuple_line([("driver_id", "bigint"), ("event_cnt", "bigint")])
+
+
+def tuple_line(columns: Sequence[tuple[str, str]]) -> Column:
+    """Columns, given with the types to print them as, in parentheses."""
+    writers = {"float": lambda value: float_text(value.cast("float")), "timestamp": iso_instant}
+    return F.concat(F.lit("("), _line(*(writers.get(kind, _field)(F.col(name)) for name, kind in columns)), F.lit(")"))
+
+
 def enriched_ride_line() -> Column:
     return F.concat(
         ride_line(), F.lit(",startCell="), _field(F.col("start_cell")), F.lit(", endCell="), _field(F.col("end_cell"))

@@ -36,7 +36,7 @@ def start_online_travel_times(events: DataFrame, *, sink: Sink, run: Run, min_ex
     course = F.struct(geo.sector(geo.pickup(), geo.dropoff()).alias("sector"), geo.ride_km().alias("distance_km"))
     city_course = F.when(geo.stays_within(), course).alias("course")
     parts = ride_parts(events, start=["event_time", city_course], end=["event_time"])
-    city_rides = first_arrivals(parts, "ride_id").where(F.isnotnull("start.course"))
+    city_rides = first_arrivals(parts, "ride_id", run).where(F.isnotnull("start.course"))
     stream = city_rides.select("ride_id", "start.course.*", "start_is_new", duration_ms())
     return run.start(stream, on_batch, mode="update", state=model)
 

@@ -30,5 +30,5 @@ def without_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> Dat
 
 
 def _by_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    listed = others.select(F.struct(*keys).alias("listed_key")).distinct()
-    return rows.join(listed, F.struct(*keys) == F.col("listed_key"), how)
+    listed = others.select(*(F.col(key).alias(f"listed_{key}") for key in keys)).distinct()
+    return rows.join(listed, [F.col(key).eqNullSafe(F.col(f"listed_{key}")) for key in keys], how)

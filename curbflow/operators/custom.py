@@ -10,11 +10,14 @@ from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 from functools import partial
-from itertools import pairwise, starmap
+from itertools import batched, groupby, pairwise
+from operator import itemgetter
 from typing import Any, TypeVar
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -28,6 +31,8 @@ Prepared = TypeVar("Prepared")
 RowFunction = Callable[[Column], Column]
 Combiner = Callable[[Column, Column], Column]
 
+_WINDOWS_AT_ONCE = 10_000
+
 
 def filter_and_key(rows: DataFrame, keep: RowFunction, key: RowFunction, key_name: str) -> GroupedData:
     """Group the rows that ``keep(row)`` accepts by ``key(row)``; both get the row as a struct."""
@@ -79,8 +84,8 @@ class WindowRows:
     key: Any
     start_ms: int
     end_ms: int
-    columns: dict[str, list]
-    copies: list[int]
+    columns: pa.RecordBatch
+    copies: np.ndarray
 
 
 @dataclass(frozen=True)
@@ -89,7 +94,7 @@ class WindowFunction:
 
     A function that wants a whole window must get it in one task. So equal rows are counted before the shuffle:
     a window is only as large as its distinct values, however busy its key. Name just the fields it needs.
-    Thousands of windows cross to Python in each Arrow batch, where ``applyInPandas`` would send them singly.
+    Rows reach Python sorted, in Arrow batches of thousands of windows, and a window is a slice of those.
     """
 
     key: str
@@ -105,21 +110,29 @@ class WindowFunction:
 
     def apply_to_counted(self, counted: DataFrame) -> DataFrame:
         """The same, given the distinct rows of whole windows with their ``window_end_ms`` and ``copies``."""
-        windows = counted.groupBy(self.key, "window_end_ms").agg(F.collect_list(F.struct("copies", *self.fields)))
+        window = self.key, "window_end_ms"
+        ordered = counted.select(*window, "copies", *self.fields).repartition(*window).sortWithinPartitions(*window)
         ship_library(counted.sparkSession)
-        return windows.mapInArrow(partial(self._run, to_arrow_schema(StructType.fromDDL(self.schema))), self.schema)
+        return ordered.mapInArrow(partial(self._run, to_arrow_schema(StructType.fromDDL(self.schema))), self.schema)
 
     def _run(self, schema: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            made = [self.function(window) for window in self._windows(*batch.columns)]
+        for made in batched(map(self.function, self._windows(batches)), _WINDOWS_AT_ONCE):
             yield pa.RecordBatch.from_struct_array(pa.array(made, pa.struct(schema)))
 
-    def _windows(self, keys: pa.Array, ends: pa.Array, contents: pa.ListArray) -> Iterator[WindowRows]:
-        copies, *columns = (column.to_pylist() for column in contents.values.flatten())
-        extents = starmap(slice, pairwise(contents.offsets.to_pylist()))
-        for key, end_ms, extent in zip(keys.to_pylist(), ends.to_pylist(), extents):
-            values = {name: column[extent] for name, column in zip(self.fields, columns)}
-            yield WindowRows(key, end_ms - millis(self.length), end_ms, values, copies[extent])
+    def _windows(self, batches: Iterator[pa.RecordBatch]) -> Iterator[WindowRows]:
+        pieces = (piece for batch in batches if len(batch) for piece in self._pieces(batch))
+        for (key, end_ms), of_window in groupby(pieces, itemgetter(0, 1)):
+            first, *more = (rows for _, _, rows in of_window)
+            rows = pa.concat_batches([first, *more]) if more else first
+            yield WindowRows(key, end_ms - millis(self.length), end_ms, rows, rows["copies"].to_numpy())
+
+    def _pieces(self, batch: pa.RecordBatch) -> Iterator[tuple[Any, int, pa.RecordBatch]]:
+        """The key, end and rows of each window that has rows in the batch."""
+        keys, ends = batch[self.key], batch["window_end_ms"]
+        key_numbers = pc.dictionary_encode(keys, null_encoding="encode").indices.to_numpy()
+        firsts = np.flatnonzero(np.append(True, (np.diff(key_numbers) != 0) | (np.diff(ends.to_numpy()) != 0)))
+        slices = (batch[begin:end] for begin, end in pairwise([*firsts, len(batch)]))
+        return zip(keys.take(firsts).to_pylist(), ends.take(firsts).to_pylist(), slices)
 
 
 def _whole(rows: DataFrame) -> Column:

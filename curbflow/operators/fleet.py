@@ -33,6 +33,31 @@ def overlaps(events: DataFrame) -> DataFrame:
     return counted.where(F.col("overlap_cnt") > 0)
 
 
+def driver_periods(rides: DataFrame) -> DataFrame:
+    """Each taxi's runs of consecutive rides with one driver, each valid until the next begins. Cache the rides."""
+    order = ["event_time", "ride_id"]
+    ordered = in_order(rides.select("taxi_id", "driver_id", *order), ["taxi_id"], order).running(
+        place=TOTAL(F.lit(1)), last_place=TOTAL.overall(F.lit(1)), driver_before=LATEST.before("driver_id")
+    )
+    opens = ~F.col("driver_id").eqNullSafe(F.col("driver_before"))
+    opener = F.when(opens, F.struct("ride_id", "driver_id", "place", "event_time"))
+    marked = ordered.running(current=LATEST(opener), earlier=LATEST.before(opener)).rows
+
+    def period(first: Column, end_place: Column, valid_to: Column) -> Column:
+        return F.struct(
+            first.ride_id.alias("first_ride_id"),
+            first.driver_id.alias("driver_id"),
+            (end_place - first.place).alias("ride_cnt"),
+            first.event_time.alias("valid_from"),
+            valid_to.cast("timestamp").alias("valid_to"),
+        )
+
+    place = F.col("place")
+    closed = F.when(opens & F.isnotnull("earlier"), period(F.col("earlier"), place, F.col("event_time")))
+    still_open = F.when(place == F.col("last_place"), period(F.col("current"), place + 1, F.lit(None)))
+    return marked.select("taxi_id", F.inline(F.array_compact(F.array(closed, still_open))))
+
+
 def empty_legs(events: DataFrame) -> DataFrame:
     """The time and the distance within the city from each taxi's drop-off to its next pickup."""
     rides = materialize(trips(events, "taxi_id", *geo.COORDINATES).drop("duration_ms"))

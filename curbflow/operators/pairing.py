@@ -8,23 +8,25 @@ from pyspark.sql import functions as F
 from curbflow.operators.arrival import ARRIVAL
 from curbflow.operators.ordered import GREATEST, LATEST, TOTAL, in_order
 from curbflow.operators.rides import starts
+from curbflow.operators.skew import join_lookup
 from curbflow.session import shuffle_partitions
+from curbflow.storage import materialize
 
 BLOCK = ("ride_id", "ride_lane", "fare_lane")
 
 _PAIRING_ORDER = ("arrived_at", "is_fare", "msg_id")
 _LANE_ROWS = 500
-_MAX_SPREAD_RIDES = 10_000
 
 
 def pairing_queue(events: DataFrame, fares: DataFrame) -> DataFrame:
     """STARTs and fares as one sequence, with their columns in a ``ride`` or a ``fare`` struct."""
+    return queued(starts(events), "ride").unionByName(queued(fares, "fare"), allowMissingColumns=True)
 
-    def queued(rows: DataFrame, side: str) -> DataFrame:
-        body = F.struct(*rows.drop("ride_id", "arrived_at", "is_start").columns)
-        return rows.select("ride_id", *ARRIVAL, F.lit(side == "fare").alias("is_fare"), body.alias(side))
 
-    return queued(starts(events), "ride").unionByName(queued(fares, "fare"), allowMissingColumns=True)
+def queued(rows: DataFrame, side: str) -> DataFrame:
+    """One ``side`` of a pairing queue."""
+    body = F.struct(*rows.drop("ride_id", "arrived_at", "is_start").columns)
+    return rows.select("ride_id", *ARRIVAL, F.lit(side == "fare").alias("is_fare"), body.alias(side))
 
 
 def settle(queue: DataFrame) -> DataFrame:
@@ -74,7 +76,8 @@ def pair_once(events: DataFrame, fares: DataFrame) -> DataFrame:
 
 def match_all(events: DataFrame, fares: DataFrame) -> DataFrame:
     """Every combination of a START and a fare of one ride, with the ride's number of them as ``match_cnt``."""
-    spread = in_blocks(pairing_queue(events, fares))
+    queue = pairing_queue(events, fares)
+    spread = in_blocks(queue, materialize(crowded_rides(queue)))
     of_starts = spread.where(~F.col("is_fare")).select(
         *BLOCK,
         "crowd_matches",
@@ -90,12 +93,22 @@ def match_all(events: DataFrame, fares: DataFrame) -> DataFrame:
     return matches.select("ride_msg_id", "fare_msg_id", *details, match_cnt.alias("match_cnt"))
 
 
-def in_blocks(queue: DataFrame) -> DataFrame:
+def crowded_rides(queue: DataFrame) -> DataFrame:
+    """All rides with more STARTs or fares than one lane takes, with their counts.
+
+    They are found by exact counts, for a ride too small to stand out in a sample can have billions of combinations.
+    """
+    counts = queue.groupBy("ride_id").agg(
+        F.count_if(~F.col("is_fare")).alias("start_cnt"), F.count_if("is_fare").alias("fare_cnt")
+    )
+    return counts.where(F.greatest("start_cnt", "fare_cnt") > _LANE_ROWS)
+
+
+def in_blocks(queue: DataFrame, crowded: DataFrame) -> DataFrame:
     """Prepare a queue for joining its STARTs to its fares on ``BLOCK``, where each combination meets exactly once.
 
-    An ordinary ride is one block. The most repeated rides are spread over a grid of blocks, STARTs across and
-    fares down, so that their rows come in several ``copies``; ``crowd_matches`` is their number of combinations.
-    They are found by exact counts, for a ride too small to stand out in a sample can have billions of them.
+    An ordinary ride is one block. Every ``crowded`` one is spread over a grid of blocks, STARTs across and fares
+    down, so that its rows come in several ``copies``; ``crowd_matches`` is its number of combinations.
     """
     most_lanes = shuffle_partitions(queue.sparkSession)
 
@@ -107,7 +120,7 @@ def in_blocks(queue: DataFrame) -> DataFrame:
 
     own_lane = F.pmod(F.xxhash64("msg_id"), by_kind(lanes("start_cnt"), lanes("fare_cnt")))
     return (
-        queue.join(F.broadcast(_most_repeated(queue)), "ride_id", "left")
+        join_lookup(queue, crowded, ["ride_id"], "left")
         .withColumn("copies", by_kind(lanes("fare_cnt"), lanes("start_cnt")))
         .withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))
         .select(
@@ -118,15 +131,3 @@ def in_blocks(queue: DataFrame) -> DataFrame:
             (F.col("start_cnt") * F.col("fare_cnt")).alias("crowd_matches"),
         )
     )
-
-
-def _most_repeated(queue: DataFrame) -> DataFrame:
-    """A bounded number of rides with their counts. Any further ones are joined whole, just less evenly."""
-    starts_of, fares_of = F.col("start_cnt"), F.col("fare_cnt")
-    counts = queue.groupBy("ride_id").agg(
-        F.count_if(~F.col("is_fare")).alias("start_cnt"), F.count_if("is_fare").alias("fare_cnt")
-    )
-    crowded = counts.where(F.greatest(starts_of, fares_of) > _LANE_ROWS)
-    worst = crowded.orderBy(((starts_of + 1.0) * (fares_of + 1.0)).desc()).limit(_MAX_SPREAD_RIDES)
-    # Both sides of the join must see the very same list, so it is computed once.
-    return queue.sparkSession.createDataFrame(worst.toArrow())

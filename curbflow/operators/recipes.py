@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-import math
-from bisect import bisect_left, bisect_right
-from itertools import accumulate
-from typing import NamedTuple
+from functools import partial
 
 import numpy as np
 import pandas as pd
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,8 +17,7 @@ from curbflow.operators import custom
 from curbflow.operators.arrival import ARRIVAL
 from curbflow.operators.proximity import nearest
 from curbflow.operators.rides import starts
-
-MAX_LANDMARKS_PER_TASK = 2_000
+from curbflow.storage import Folder, scratch_path
 
 
 def pickups_by_geohash(events: DataFrame, length: int = 6) -> DataFrame:
@@ -88,20 +85,21 @@ def _streaks(fares: Column, longest: Column, leading: Column, trailing: Column)
 
 
 def _tip_spread(window: custom.WindowRows) -> tuple:
-    counted = zip(window.columns["tip"], window.copies)
-    tips = [(tip, copies) for tip, copies in counted if tip is not None and math.isfinite(tip)]
+    tips = window.columns["tip"].to_numpy(zero_copy_only=False).astype(float)
+    known = np.isfinite(tips)
+    tips, copies = tips[known], window.copies[known]
     median = deviation = None
-    if tips:
-        median = _median(tips)
-        deviation = _median([(abs(tip - median), copies) for tip, copies in tips])
-    return window.end_ms, window.key, sum(window.copies), median, deviation
+    if len(tips):
+        median = _median(tips, copies)
+        deviation = _median(np.abs(tips - median), copies)
+    return window.end_ms, window.key, window.copies.sum(), median, deviation
 
 
-def _median(counted: list[tuple[float, int]]) -> float:
-    values, copies = zip(*sorted(counted))
-    reached = list(accumulate(copies))
-    half = reached[-1] / 2
-    return (values[bisect_left(reached, half)] + values[bisect_right(reached, half)]) / 2
+def _median(values: np.ndarray, copies: np.ndarray) -> float:
+    order = values.argsort()
+    reached = copies[order].cumsum()
+    lower, upper = (values[order[reached.searchsorted(reached[-1] / 2, side)]] for side in ("left", "right"))
+    return (lower + upper) / 2
 
 
 # Each driver's hourly median tip, and the median distance of the tips from it.
@@ -115,36 +113,55 @@ TIP_SPREAD = custom.WindowFunction(
 )
 
 
-class _Landmark(NamedTuple):
-    landmark_id: int
-    lon: float
-    lat: float
-
-
-def nearest_landmarks(events: DataFrame, landmarks: DataFrame, max_per_task: int = MAX_LANDMARKS_PER_TASK) -> DataFrame:
-    """Label each START with the landmark nearest to its pickup.
+def nearest_landmarks(events: DataFrame, landmarks: DataFrame) -> DataFrame:
+    """Label each START with the landmark nearest to its pickup, without shuffling the events.
 
-    Up to ``max_per_task`` landmarks are set up in every task, so that the events are not shuffled. More than
-    that are searched with a join.
+    Every task's setup loads all usable landmarks from the shared folder. If they are too many to try for each
+    pickup, use ``nearest_landmarks_by_join``.
     """
-    pickups = starts(events).select("msg_id", "ride_id", *geo.pickup().named("center_"))
-    usable = landmarks.select("landmark_id", *geo.point().named()).where(geo.point().is_known())
-    listed = [tuple(landmark) for landmark in usable.take(max_per_task + 1)]
-    if len(listed) > max_per_task:
-        return _nearest_by_join(pickups, usable)
+    shared = Folder(events.sparkSession, scratch_path(events.sparkSession, "landmarks"))
+    _usable(landmarks).write.parquet(shared.path)
     return custom.map_with_setup(
-        pickups,
-        setup=lambda: sorted(_Landmark(*landmark) for landmark in listed),
+        _pickups(events),
+        setup=partial(_load_landmarks, shared.address),
         mapping=_label_pickups,
         schema="msg_id bigint, ride_id bigint, landmark_id bigint, distance_km double",
     )
 
 
-def _label_pickups(landmarks: list[_Landmark], pickups: pd.DataFrame) -> pd.DataFrame:
+def nearest_landmarks_by_join(events: DataFrame, landmarks: DataFrame) -> DataFrame:
+    """The same result from a join on map tiles, for which neither side has to be small."""
+    pickups, pickup = _pickups(events), geo.point("center_")
+    is_known = F.coalesce(pickup.is_known(), F.lit(False))
+    found = nearest(
+        _usable(landmarks),
+        pickups.where(is_known),
+        place_id="landmark_id",
+        center_id="msg_id",
+        distance_km=geo.distance_km(geo.point(), pickup),
+    )
+    unlabeled = pickups.where(~is_known).select("msg_id", "ride_id")
+    labeled = found.select("msg_id", "ride_id", "landmark_id", "distance_km")
+    return labeled.unionByName(unlabeled, allowMissingColumns=True)
+
+
+def _pickups(events: DataFrame) -> DataFrame:
+    return starts(events).select("msg_id", "ride_id", *geo.pickup().named("center_"))
+
+
+def _usable(landmarks: DataFrame) -> DataFrame:
+    return landmarks.select("landmark_id", *geo.point().named()).where(geo.point().is_known())
+
+
+def _load_landmarks(address: str) -> pd.DataFrame:
+    return pq.read_table(address).sort_by("landmark_id").to_pandas()
+
+
+def _label_pickups(landmarks: pd.DataFrame, pickups: pd.DataFrame) -> pd.DataFrame:
     lon, lat = (np.where(np.isfinite(pickups[name]), pickups[name], np.nan) for name in ("center_lon", "center_lat"))
     degree_ratio = np.cos(np.radians(lat))
     best_id, best_km = np.zeros(len(pickups), np.int64), np.full(len(pickups), np.inf)
-    for landmark in landmarks:
+    for landmark in landmarks.itertuples():
         km = geo.KM_PER_DEGREE * np.sqrt((lat - landmark.lat) ** 2 + ((lon - landmark.lon) * degree_ratio) ** 2)
         is_nearer = km < best_km
         np.copyto(best_id, landmark.landmark_id, where=is_nearer)
@@ -153,18 +170,3 @@ def _label_pickups(landmarks: list[_Landmark], pickups: pd.DataFrame) -> pd.Data
     return pickups[["msg_id", "ride_id"]].assign(
         landmark_id=pd.arrays.IntegerArray(best_id, has_none), distance_km=pd.arrays.FloatingArray(best_km, has_none)
     )
-
-
-def _nearest_by_join(pickups: DataFrame, landmarks: DataFrame) -> DataFrame:
-    pickup = geo.point("center_")
-    is_known = F.coalesce(pickup.is_known(), F.lit(False))
-    found = nearest(
-        landmarks,
-        pickups.where(is_known),
-        place_id="landmark_id",
-        center_id="msg_id",
-        distance_km=geo.distance_km(geo.point(), pickup),
-    )
-    unlabeled = pickups.where(~is_known).select("msg_id", "ride_id")
-    labeled = found.select("msg_id", "ride_id", "landmark_id", "distance_km")
-    return labeled.unionByName(unlabeled, allowMissingColumns=True)

@@ -29,6 +29,10 @@ def starts(events: DataFrame) -> DataFrame:
     return events.where(F.col("is_start"))
 
 
+def ends(events: DataFrame) -> DataFrame:
+    return events.where(~F.col("is_start"))
+
+
 def with_cells(events: DataFrame) -> DataFrame:
     """Add the grid cells of the pickup and the drop-off."""
     return events.withColumns({"start_cell": geo.grid_cell(geo.pickup()), "end_cell": geo.grid_cell(geo.dropoff())})

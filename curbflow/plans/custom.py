@@ -10,6 +10,7 @@ from curbflow.operators.rides import trips
 from curbflow.plans import sql_parts as sql
 from curbflow.sources.feeds import FARE_EVENTS, LANDMARKS, RIDE_EVENTS
 from curbflow.sources.sinks import FolderSink, UpsertSink
+from curbflow.streaming.co_process import start_unpaid_rides
 from curbflow.streaming.custom import start_cash_streaks, start_tip_spreads
 from curbflow.streaming.keyed_process import start_silent_taxis
 from curbflow.streaming.replay import replay
@@ -99,9 +100,9 @@ CLOSED_HOUR_TIP_SPREAD_SQL = _tip_spread_sql(sql.FARES_OF_OPEN_HOURS)
 
 def custom_timer_silent_taxis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each time that a taxi sent nothing for over an hour, by custom logic with state and timers."""
-    sink = FolderSink(spark)
+    events, sink = RIDE_EVENTS.stream(spark, data_dir), FolderSink(spark)
     # Nobody waits for reports on stored events, so they are condensed in the longest steps possible.
-    run_to_end(start_silent_taxis, RIDE_EVENTS.stream(spark, data_dir), sink=sink, step=HOUR)
+    run_to_end(start_silent_taxis, events, sink=sink, late_sink=FolderSink(spark), step=HOUR)
     return sink.read()
 
 
@@ -127,3 +128,29 @@ WITH known AS (
 SELECT msg_id, s.driver_id, coalesce(fares, 0)::BIGINT AS fare_cnt, coalesce(tips, 0) AS tip_sum, last_fare_msg_id
 FROM (SELECT * FROM ride_events WHERE is_start) s
 ASOF LEFT JOIN known k ON s.driver_id = k.driver_id AND s.arrived_at > k.arrived_at"""
+
+
+def custom_two_stream_unpaid_rides(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each START or fare met its partner before the taxi moved on, by handlers that read and clear state."""
+    sink = FolderSink(spark)
+    run_to_end(start_unpaid_rides, RIDE_EVENTS.stream(spark, data_dir), FARE_EVENTS.stream(spark, data_dir), sink=sink)
+    return sink.read()
+
+
+# In a chain of messages of one ride whose kinds alternate, every second one clears the state.
+CUSTOM_TWO_STREAM_UNPAID_RIDES_SQL = """
+WITH messages AS (
+    SELECT taxi_id, ride_id, epoch_ms(arrived_at) AS ms, 'ride' AS side, msg_id FROM ride_events WHERE is_start
+    UNION ALL SELECT taxi_id, ride_id, epoch_ms(arrived_at), 'fare', msg_id FROM fare_events),
+steps AS (
+    SELECT *, row_number() OVER turn AS step, lag(messages) OVER turn AS held,
+           coalesce(lag(ride_id) OVER turn = ride_id AND lag(side) OVER turn <> side, false) AS alternates
+    FROM messages WINDOW turn AS (PARTITION BY taxi_id ORDER BY ms, side DESC, msg_id)),
+chains AS (
+    SELECT *, (step - max(step) FILTER (NOT alternates) OVER (PARTITION BY taxi_id ORDER BY step)) % 2 = 1 AS clears
+    FROM steps)
+SELECT held.side AS held_side, held.msg_id AS held_msg_id, taxi_id, held.ride_id AS ride_id,
+       CASE WHEN clears THEN 'paid' WHEN held.side = 'ride' THEN 'unpaid' ELSE 'stray_fare' END AS outcome,
+       msg_id AS next_msg_id, ms - held.ms AS wait_ms
+FROM chains
+QUALIFY NOT lag(clears) OVER (PARTITION BY taxi_id ORDER BY step) AND (clears OR held.ride_id <> chains.ride_id)"""

@@ -5,19 +5,26 @@ from __future__ import annotations
 from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from curbflow.functions import printing
 from curbflow.operators.combine import stack_labeled
 from curbflow.operators.revenue import fares_before, settled_fares
 from curbflow.plans import sql_parts as sql
 from curbflow.sources.backfill import merge_fare_lines
 from curbflow.sources.feeds import FARE_EVENTS, FARE_LINES, RIDE_EVENTS, RIDE_LINES
 from curbflow.sources.lines import FARE_FORMAT, RIDE_FORMAT, printed_lines, write_lines
-from curbflow.sources.sinks import FolderSink
-from curbflow.sources.versioned import VersionedTable
+from curbflow.sources.sinks import FolderSink, as_lines
+from curbflow.sources.versioned import VersionedTable, read_table
 from curbflow.storage import scratch_path
+from curbflow.streaming.alerts import start_long_ride_alerts
 from curbflow.streaming.archive import describe_archive, read_archive, start_archive
+from curbflow.streaming.cleansing import start_cleansing
 from curbflow.streaming.depot import start_depot_trips, start_fare_load
+from curbflow.streaming.pairing import start_pairing
+from curbflow.streaming.replay import replay
 from curbflow.streaming.run import Run, run_to_end
+from curbflow.streaming.tips import start_closed_winners
 
 _FIELD_SQL = {
     "id": "CASE WHEN regexp_full_match(@, '-?[0-9]+') THEN TRY_CAST(@ AS BIGINT) END",
@@ -106,7 +113,7 @@ def depot_files_to_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     path = scratch_path(spark, "depot-trips")
     ride_lines, fare_lines = RIDE_LINES.stream(spark, data_dir), FARE_LINES.stream(spark, data_dir)
     run_to_end(start_depot_trips, ride_lines, fare_lines, path=path, quarantine_sink=FolderSink(spark))
-    return VersionedTable(spark, path).read()
+    return read_table(spark, path)
 
 
 DEPOT_FILES_TO_TRIPS_SQL = f"""
@@ -147,3 +154,17 @@ def export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = printed_lines(RIDE_EVENTS.table(spark, data_dir), FARE_EVENTS.table(spark, data_dir))
     write_lines(lines, scratch_path(spark, "lines"))
     return lines
+
+
+def printed_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often the cleansing, pairing, hourly winner and long ride jobs each write each line to their text files."""
+    names = "ride_cleansing", "rides_and_fares", "hourly_max_tips", "long_ride_alerts"
+    folders = {name: FolderSink(spark, file_format="text") for name in names}
+    rides, pairs, winners, alerts = folders.values()
+    events, fares = RIDE_EVENTS.stream(spark, data_dir), FARE_EVENTS.stream(spark, data_dir)
+    run_to_end(start_cleansing, events, sink=as_lines(rides, printing.ride_line))
+    run_to_end(start_pairing, events, fares, sink=as_lines(pairs, printing.completed_pair_line))
+    replay(start_closed_winners, FARE_EVENTS.table(spark, data_dir), sink=as_lines(winners, printing.winner_line))
+    replay(start_long_ride_alerts, RIDE_EVENTS.table(spark, data_dir), sink=as_lines(alerts, printing.ride_id_line))
+    lines = stack_labeled("job", {name: folder.read().toDF("line") for name, folder in folders.items()})
+    return lines.groupBy("job", "line").agg(F.count("*").alias("line_cnt"))

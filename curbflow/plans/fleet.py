@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from curbflow.operators import fleet
+from curbflow.operators import fleet, sharing
 from curbflow.plans import sql_parts as sql
 from curbflow.sources.feeds import FARE_EVENTS, LANDMARKS, RIDE_EVENTS
-from curbflow.sources.versioned import VersionedTable
+from curbflow.sources.versioned import read_table
 from curbflow.storage import scratch_path
+from curbflow.streaming.history import start_driver_history
+from curbflow.streaming.replay import replay
 from curbflow.streaming.run import run_to_end
 from curbflow.streaming.sessions import start_shifts
 
@@ -17,7 +19,7 @@ def driver_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each driver's shifts from the fare stream, cut at breaks of over four hours, with rides and earnings."""
     path = scratch_path(spark, "shifts")
     run_to_end(start_shifts, FARE_EVENTS.stream(spark, data_dir), path=path)
-    return VersionedTable(spark, path).read()
+    return read_table(spark, path)
 
 
 DRIVER_SHIFTS_SQL = f"""
@@ -84,3 +86,34 @@ SELECT hour_ms, landmark_id,
 FROM (SELECT hour_ms, landmark_id, taxi_id, {sql.km("", "end_")} AS distance_km
       FROM free JOIN landmarks ON isfinite(lon) AND isfinite(lat))
 QUALIFY rank_no <= 3"""
+
+
+def taxi_driver_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who drove each taxi from when to when, from a history that every delivery of STARTs has mended."""
+    path = scratch_path(spark, "history")
+    replay(start_driver_history, RIDE_EVENTS.table(spark, data_dir), path=path)
+    return read_table(spark, path)
+
+
+TAXI_DRIVER_HISTORY_SQL = f"""
+SELECT taxi_id, ride_id AS first_ride_id, driver_id, lead(place, 1, rides + 1) OVER by_place - place AS ride_cnt,
+       event_time AS valid_from, lead(event_time) OVER by_place AS valid_to
+FROM (
+    SELECT *, row_number() OVER by_time AS place, count(*) OVER (PARTITION BY taxi_id) AS rides FROM {sql.LAST_STARTS}
+    WINDOW by_time AS (PARTITION BY taxi_id ORDER BY event_time, ride_id)
+    QUALIFY driver_id IS DISTINCT FROM lag(driver_id) OVER by_time)
+WINDOW by_place AS (PARTITION BY taxi_id ORDER BY place)"""
+
+
+def shareable_rides(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each ride, the best other ride within five minutes, 250 m of its pickup and 500 m of its drop-off."""
+    return sharing.shareable_rides(RIDE_EVENTS.table(spark, data_dir))
+
+
+SHAREABLE_RIDES_SQL = f"""
+WITH rides AS (SELECT *, epoch_ms(event_time) AS ms FROM {sql.FIRST_STARTS} WHERE {sql.IN_CITY})
+SELECT own.ride_id, other.ride_id AS partner_ride_id, {sql.km("other.start_", "own.start_")} AS pickup_km,
+       {sql.km("other.end_", "own.end_")} AS dropoff_km, other.ms - own.ms AS gap_ms
+FROM rides own JOIN rides other ON other.ms BETWEEN own.ms - 300000 AND own.ms + 300000
+WHERE other.ride_id <> own.ride_id AND pickup_km <= 0.25 AND dropoff_km <= 0.5
+QUALIFY row_number() OVER (PARTITION BY own.ride_id ORDER BY pickup_km + dropoff_km, other.ride_id) = 1"""

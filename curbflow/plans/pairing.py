@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbflow.functions.clock import instant_ms
@@ -58,16 +58,25 @@ def pair_once(spark: SparkSession, data_dir: str) -> DataFrame:
 PAIR_ONCE_SQL = RIDES_AND_FARES_SQL
 
 
+def receiving_run() -> Column:
+    """Whether a message reaches the first or the second run of a job that is restarted at ``RESTART_AT``."""
+    return F.when(F.unix_millis("arrived_at") < instant_ms(RESTART_AT), 1).otherwise(2)
+
+
 def resumable_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of a pairing job that is stopped and restarted from its checkpoint, with the run behind each."""
     sink, run = FolderSink(spark), Run(spark, every=None)
     feeds = RIDE_EVENTS.table(spark, data_dir), FARE_EVENTS.table(spark, data_dir)
-    receiving_run = F.when(F.unix_millis("arrived_at") < instant_ms(RESTART_AT), 1).otherwise(2)
-    with Replay(*feeds, delivery=receiving_run) as history:
-        for run_no in (1, 2):
-            history.land(str(run_no))
+    with Replay(*feeds, delivery=receiving_run()) as history:
+
+        def work(run_no: int) -> None:
             stamped = (stream.withColumn("run_no", F.lit(run_no)) for stream in history.streams)
             start_pairing(*stamped, sink=sink, run=run).awaitTermination()
+
+        history.land("1")
+        work(1)
+        history.land("2")
+        run.end_input(lambda: work(2))
     return sink.read().select(
         "ride_msg_id",
         "fare_msg_id",

@@ -2,19 +2,24 @@
 
 from __future__ import annotations
 
+from operator import methodcaller
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from curbflow.functions.geo import COORDINATES
+from curbflow.functions.printing import driver_count_line
 from curbflow.operators import rides, sketches
 from curbflow.plans import sql_parts as sql
+from curbflow.plans.pairing import receiving_run
 from curbflow.sources.feeds import FARE_EVENTS, RIDE_EVENTS
-from curbflow.sources.sinks import FolderSink, SnapshotSink, UpsertSink
+from curbflow.sources.sinks import FolderSink, SnapshotSink, UpsertSink, through
 from curbflow.storage import scratch_path
 from curbflow.streaming.cleansing import start_cleansing
-from curbflow.streaming.counts import start_driver_counts
+from curbflow.streaming.counts import start_count_log, start_driver_counts
 from curbflow.streaming.firsts import start_resend_filter
-from curbflow.streaming.replay import replay
-from curbflow.streaming.run import run_to_end
+from curbflow.streaming.replay import Replay, replay
+from curbflow.streaming.run import Run, run_to_end
 from curbflow.streaming.sessions import start_active_counts
 from curbflow.streaming.trips import read_trips, start_trip_table
 
@@ -59,6 +64,24 @@ def ride_count(spark: SparkSession, data_dir: str) -> DataFrame:
 RIDE_COUNT_SQL = "SELECT driver_id, count(*) AS event_cnt FROM ride_events GROUP BY ALL"
 
 
+def ride_count_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every event's running count for its driver, from a job that is stopped and restarted, with the run behind it."""
+    log, run = FolderSink(spark), Run(spark, every=None)
+    with Replay(RIDE_EVENTS.table(spark, data_dir), delivery=receiving_run()) as history:
+        for run_no in (1, 2):
+            history.land(str(run_no))
+            stamp = methodcaller("withColumns", {"run_no": F.lit(run_no), "line": driver_count_line()})
+            start_count_log(*history.streams, sink=through(stamp, log), run=run).awaitTermination()
+    return log.read()
+
+
+RIDE_COUNT_LOG_SQL = f"""
+SELECT msg_id, driver_id, row_number() OVER (PARTITION BY driver_id ORDER BY arrived_at, msg_id) AS event_cnt,
+       CASE WHEN {sql.day("arrived_at")} < DATE '2025-05-08' THEN 1 ELSE 2 END AS run_no,
+       concat('(', driver_id, ',', event_cnt, ')') AS line
+FROM ride_events"""
+
+
 def ride_count_expiring(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live event counts of the drivers heard from in the last twelve hours."""
     sink = SnapshotSink(spark)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 
 from curbflow.operators import tips
@@ -9,10 +11,11 @@ from curbflow.operators.combine import stack_labeled
 from curbflow.plans import sql_parts as sql
 from curbflow.sources.feeds import FARE_EVENTS, RIDE_EVENTS
 from curbflow.sources.sinks import FolderSink
-from curbflow.sources.versioned import VersionedTable
+from curbflow.sources.versioned import read_table
 from curbflow.storage import scratch_path
 from curbflow.streaming import tips as jobs
-from curbflow.streaming.replay import replay
+from curbflow.streaming.ledger import start_tip_ledger
+from curbflow.streaming.replay import drain_backlog, replay
 from curbflow.streaming.run import run_to_end
 from curbflow.streaming.windows import window_sink
 
@@ -80,7 +83,7 @@ def hourly_tips_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of hourly totals after every delivery, late fares included, has been folded into it."""
     path = scratch_path(spark, "hourly-tips")
     replay(jobs.start_running_totals, FARE_EVENTS.table(spark, data_dir), path=path)
-    return VersionedTable(spark, path).read()
+    return read_table(spark, path)
 
 
 HOURLY_TIPS_INCREMENTAL_SQL = f"""
@@ -166,3 +169,60 @@ def _split_by_lateness(spark: SparkSession, data_dir: str) -> tuple[FolderSink,
     totals, late = FolderSink(spark), FolderSink(spark)
     replay(jobs.start_on_time_totals, FARE_EVENTS.table(spark, data_dir), sink=totals, late_sink=late)
     return totals, late
+
+
+def backlog_drain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each batch did when the stored fares were worked off in twelve, closing hours and naming their winners."""
+    fares, record = FARE_EVENTS.table(spark, data_dir), FolderSink(spark)
+    rows = max(math.ceil(fares.count() / 12), 1)
+    drain_backlog(jobs.start_accounted_winners, fares, batch_rows=rows, sink=FolderSink(spark), record_sink=record)
+    return record.read()
+
+
+BACKLOG_DRAIN_SQL = f"""
+WITH fares AS (
+    SELECT *, {sql.window_end("start_time")} AS end_ms,
+           (row_number() OVER (ORDER BY arrived_at, msg_id) - 1) // ((count(*) OVER () + 11) // 12) + 1 AS batch_no
+    FROM fare_events),
+batches AS (
+    SELECT *, lag(clock_ms, 1, -9e18::BIGINT) OVER (ORDER BY batch_no) AS before_ms FROM (
+        SELECT batch_no, false AS is_end, max(epoch_ms(max(start_time))) OVER (ORDER BY batch_no) AS clock_ms
+        FROM fares GROUP BY batch_no
+        UNION ALL SELECT coalesce(max(batch_no), 0) + 1, true, 9e18::BIGINT FROM fares)),
+judged AS (SELECT *, end_ms <= before_ms AS is_dropped FROM fares JOIN batches USING (batch_no)),
+hours AS (
+    SELECT end_ms, max(tips) AS best, min(first_batch) AS first_batch FROM (
+        SELECT end_ms, sum({sql.amount("tip")}) AS tips, min(batch_no) AS first_batch
+        FROM judged WHERE NOT is_dropped GROUP BY end_ms, driver_id) GROUP BY end_ms)
+SELECT batch_no::INTEGER AS batch_no, is_end,
+       (SELECT count(*) FROM judged WHERE batch_no = b.batch_no) AS row_cnt,
+       (SELECT count(*) FROM judged WHERE batch_no = b.batch_no AND is_dropped) AS dropped_cnt,
+       count(*) FILTER (end_ms <= clock_ms) AS published_cnt,
+       coalesce(sum(best) FILTER (end_ms <= clock_ms), 0) AS published_tip_sum,
+       count(*) FILTER (end_ms > clock_ms) AS open_hour_cnt
+FROM batches b LEFT JOIN hours ON end_ms > before_ms AND first_batch <= batch_no GROUP BY b.batch_no, is_end"""
+
+
+def tip_payout_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each delivery's bookings and reversals of the tips owed per driver and day, with the balance after them."""
+    sink = FolderSink(spark)
+    replay(start_tip_ledger, FARE_EVENTS.table(spark, data_dir), sink=sink)
+    return sink.read()
+
+
+TIP_PAYOUT_LEDGER_SQL = f"""
+WITH claims AS (
+    SELECT *, lag(claim) OVER (PARTITION BY ride_id ORDER BY delivery_date) AS earlier FROM (
+        SELECT ride_id, {sql.day("arrived_at")} AS delivery_date,
+               last({{'driver': driver_id, 'day': {sql.day("start_time")}, 'tip': {sql.amount("tip")} + 0.0}}
+                    ORDER BY arrived_at, msg_id) AS claim
+        FROM fare_events GROUP BY ALL)
+    QUALIFY claim IS DISTINCT FROM earlier),
+entries AS (
+    SELECT delivery_date, claim, 1 AS sign FROM claims
+    UNION ALL SELECT delivery_date, earlier, -1 FROM claims WHERE earlier IS NOT NULL)
+SELECT *, sum(tip_change) OVER (PARTITION BY driver_id, service_date ORDER BY delivery_date) AS tip_balance FROM (
+    SELECT delivery_date, claim.driver AS driver_id, claim.day AS service_date,
+           count(*) FILTER (sign > 0) AS booked_cnt, count(*) FILTER (sign < 0) AS reversed_cnt,
+           sum(sign * claim.tip) AS tip_change
+    FROM entries GROUP BY ALL)"""

@@ -53,7 +53,20 @@ FORMAT_OPTIONS = {
 }
 
 # By default a stream passes over files that were last changed a week before the newest, as copied files may be.
-LANDING_OPTIONS = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
+_LANDING_OPTIONS = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
+
+
+@dataclass(frozen=True)
+class Pace:
+    """At most how many bytes or files a micro-batch reads, oldest first. The rest waits for later batches."""
+
+    max_bytes: int | None = None
+    max_files: int | None = None
+
+    @property
+    def options(self) -> dict[str, str]:
+        limits = {"maxBytesPerTrigger": self.max_bytes, "maxFilesPerTrigger": self.max_files}
+        return _LANDING_OPTIONS | {name: str(limit) for name, limit in limits.items() if limit is not None}
 
 
 @dataclass(frozen=True)
@@ -72,9 +85,11 @@ class Feed:
         reader = spark.read.schema(self.schema).options(**self._options(file_format))
         return reader.load(str(path), file_format).select(*self.fields)
 
-    def follow(self, spark: SparkSession, path: str | os.PathLike[str], file_format: str = "parquet") -> DataFrame:
+    def follow(
+        self, spark: SparkSession, path: str | os.PathLike[str], file_format: str = "parquet", pace: Pace = Pace()
+    ) -> DataFrame:
         """A stream of the rows in a file, or of all files that are in or later land in a folder."""
-        reader = spark.readStream.schema(self.schema).options(**LANDING_OPTIONS, **self._options(file_format))
+        reader = spark.readStream.schema(self.schema).options(**pace.options, **self._options(file_format))
         return reader.load(stream_location(spark, path), file_format)
 
     def check(self, spark: SparkSession, path: str | os.PathLike[str], file_format: str = "parquet") -> None:

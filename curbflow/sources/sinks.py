@@ -6,17 +6,21 @@ last batch again under the same id; the sinks here then write nothing twice.
 
 from __future__ import annotations
 
+import json
 import os
-import uuid
+import sys
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from curbflow.functions.printing import tuple_line
 from curbflow.sources.feeds import format_options
-from curbflow.sources.versioned import VersionedTable, replacing
-from curbflow.storage import Folder, cached, scratch_path
+from curbflow.sources.versioned import KeyedTable, VersionedTable
+from curbflow.storage import Folder, scratch_path
 
 Sink = Callable[[DataFrame, int], None]
+Line = Callable[[], Column]
 
 
 def drain(rows: DataFrame) -> None:
@@ -34,20 +38,27 @@ def through(transform: Callable[[DataFrame], DataFrame], sink: Sink) -> Sink:
     return lambda rows, batch_id: sink(transform(rows), batch_id)
 
 
-def console(title: str = "", max_rows: int = 20) -> Sink:
-    """A sink that prints each batch's size and first rows."""
+def as_lines(sink: Sink, line: Line | None = None) -> Sink:
+    """A sink that turns each row into its printed ``line``, by default its values like ``(7,CASH,2.5)``."""
+    return through(lambda rows: rows.select((line() if line else tuple_line(rows.dtypes)).alias("line")), sink)
 
-    def show(rows: DataFrame, batch_id: int) -> None:
-        with cached(rows):
-            if count := rows.count():
-                print(f"{title} batch {batch_id}: {count} rows".lstrip())
-                rows.show(max_rows, truncate=False)
+
+def console(prefix: str = "") -> Sink:
+    """A sink that prints every row of ``as_lines``. It fetches one partition of bounded size at a time."""
+
+    def show(lines: DataFrame, batch_id: int) -> None:
+        sys.stdout.writelines(f"{prefix}{line}\n" for (line,) in lines.hint("rebalance").toLocalIterator())
+        sys.stdout.flush()
 
     return show
 
 
 class FolderSink:
-    """Appends each batch as a subfolder ``batch=N``, by default of a new folder in shared storage."""
+    """Appends each batch as a subfolder ``batch=N``, by default of a new folder in shared storage.
+
+    A batch is written in place and counts once its marker is in ``_done``. The marker names any files that an
+    interrupted attempt left in the subfolder, and ``read`` skips them.
+    """
 
     def __init__(
         self, spark: SparkSession, path: str | os.PathLike[str] | None = None, file_format: str = "parquet"
@@ -55,46 +66,39 @@ class FolderSink:
         self._spark = spark
         self._folder = Folder(spark, path or scratch_path(spark, "sink"))
         self._format = file_format
-        self._options = {} if file_format == "text" else format_options(file_format)
+        self._options = {"lineSep": "\n"} if file_format == "text" else format_options(file_format)
 
     def __call__(self, rows: DataFrame, batch_id: int) -> None:
         self._folder.claim()
-        if self._folder.has(f"batch={batch_id}"):
+        name, marker = f"batch={batch_id}", f"_done/{batch_id}"
+        if self._folder.has(marker) or self._folder.has(f"{marker}-retried"):
             drain(rows)
             return
-        draft = f"_drafts/{uuid.uuid4().hex}"
-        rows.write.options(**self._options).save(self._folder / draft, self._format)
-        self._folder.move(draft, f"batch={batch_id}")
-
-    def batches(self) -> DataFrame:
-        """Everything written so far, with the number of the ``batch`` that wrote it."""
-        return self._spark.read.options(**self._options).load(self._folder.path, self._format)
+        abandoned = self._folder.names(name)
+        rows.write.options(**self._options).save(self._folder / name, self._format, "append")
+        self._folder.create(f"{marker}-retried" if abandoned else marker, json.dumps(abandoned).encode())
 
     def read(self) -> DataFrame:
-        return self.batches().drop("batch")
+        """The rows of all finished batches."""
+        markers = self._folder.names("_done")
+        last_batch = max((int(name.removesuffix("-retried")) for name in markers), default=-1)
+        retried = (json.loads(self._folder.read(f"_done/{name}")) for name in markers if name.endswith("-retried"))
+        is_abandoned = F.col("_metadata.file_name").isin([name for names in retried for name in names])
+        written = self._spark.read.options(**self._options).load(self._folder.path, self._format)
+        return written.where((F.col("batch") <= last_batch) & ~is_abandoned).drop("batch")
 
 
 class UpsertSink:
-    """Keeps a table in which each batch's rows replace the stored rows with the same keys.
+    """Keeps a table in which each batch's rows replace the stored rows with the same keys. Only they are written."""
 
-    ``day`` splits a table that grows with time, so that old days are left alone; it must follow from the keys.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        keys: Sequence[str],
-        path: str | os.PathLike[str] | None = None,
-        day: Column | None = None,
-    ) -> None:
-        self._table = VersionedTable(spark, path or scratch_path(spark, "sink"), day)
-        self._keys = keys
+    def __init__(self, spark: SparkSession, keys: Sequence[str], path: str | os.PathLike[str] | None = None) -> None:
+        self._table = KeyedTable(spark, path or scratch_path(spark, "sink"), keys)
 
     def __call__(self, rows: DataFrame, batch_id: int) -> None:
         if self._table.holds(batch_id):
             drain(rows)
         else:
-            self._table.merge(rows, batch_id, replacing(*self._keys))
+            self._table.append(rows, batch_id)
 
     def read(self) -> DataFrame:
         return self._table.read()

@@ -1,141 +1,199 @@
-"""A Parquet table that jobs can rewrite in part, safely and repeatably."""
+"""Parquet tables that a job can update in every micro-batch, safely and repeatably."""
 
 from __future__ import annotations
 
 import json
 import os
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field
+from typing import Any, Literal, NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegralType, StructType
 
-from curbflow.operators.combine import with_keys, without_keys
-from curbflow.storage import Folder, cached
+from curbflow.operators.combine import stack_labeled, with_keys
+from curbflow.storage import Folder
 
-Days = Sequence[str] | None
-Combine = Callable[[DataFrame, DataFrame], DataFrame]
+Rule = Literal["latest", "greatest", "sum"]
 
-_DAY = "table_day"
-_UNDATED = "undated"
+_VERSION = "table_version"
+_IS_REMOVED = "table_is_removed"
+# A part is folded together with the later ones once they are this many times its size.
+_FOLD_RATIO = 7
+
+
+class Part(NamedTuple):
+    """The folder of one write, its bytes, and what the writer noted with it."""
+
+    folder: str
+    size: int
+    notes: dict[str, Any]
 
 
 @dataclass(frozen=True)
 class Version:
-    """What a table held after one write: its folders by day, and the writing job's clock at that point."""
+    """What a table held after one write, oldest part first."""
 
     number: int = -1
     schema: str | None = None
-    folders: dict[str, list[str]] = field(default_factory=dict)
-    clock_ms: int | None = None
+    parts: list[Part] = field(default_factory=list)
 
     @property
     def file(self) -> str:
         return f"versions/{self.number:012d}.json"
 
-    def folders_of(self, days: Days = None) -> list[str]:
-        return [name for day in (self.folders if days is None else days) for name in self.folders.get(day, [])]
+    @property
+    def notes(self) -> dict[str, Any]:
+        return self.parts[-1].notes if self.parts else {}
+
+    @property
+    def clock_ms(self) -> int | None:
+        return self.notes.get("clock_ms")
 
 
 class VersionedTable:
-    """Spark's partition overwrite, made safe against a stop halfway and against a repeated write.
+    """Spark's overwrite and append, made safe against a stop halfway and against a repeated write.
 
-    A write puts its rows in new folders and then publishes a small file that lists the folders now in force,
+    A write puts its rows in a new folder and then publishes a small file that lists the folders now in force,
     so readers see the old table or the new one. Writes are numbered, usually by micro-batch, and repeating
-    one changes nothing. With a ``day`` expression, only the days that a write names are rewritten.
-    A table has a single writer.
+    one changes nothing. A table has a single writer.
     """
 
-    def __init__(self, spark: SparkSession, path: str | os.PathLike[str], day: Column | None = None) -> None:
+    def __init__(self, spark: SparkSession, path: str | os.PathLike[str]) -> None:
         self._spark = spark
         self._folder = Folder(spark, path)
-        self._day = None if day is None else F.coalesce(day.cast("string"), F.lit(_UNDATED))
-        self._written_here: list[str] = []
+        self._written_here: set[str] = set()
 
     def latest(self) -> Version:
-        names = self._folder.names("versions")
-        return Version(**json.loads(self._folder.read(f"versions/{names[-1]}"))) if names else Version()
+        return self._recent(1)[-1]
 
     def holds(self, version: int) -> bool:
         """Whether this write has been made already."""
         self._folder.claim()
         return version <= self.latest().number
 
-    def read(self, days: Days = None, *, like: DataFrame | None = None) -> DataFrame:
-        """The rows of some days or of all. Before the first write the table is empty and shaped ``like``."""
+    def read(self, parts: Sequence[Part] | None = None, *, like: DataFrame | None = None) -> DataFrame:
+        """The rows of some parts or of all. Before the first write the table is empty and shaped ``like``."""
         latest = self.latest()
         if latest.schema is None and like is None:
             raise FileNotFoundError(f"no table has been written at {self._folder.path}")
         schema = like.schema if latest.schema is None else StructType.fromJson(json.loads(latest.schema))
-        paths = [self._folder / name for name in latest.folders_of(days)]
+        paths = [self._folder / part.folder for part in (latest.parts if parts is None else parts)]
         if not paths:
             nulls = (F.lit(None).cast(column.dataType).alias(column.name) for column in schema)
             return self._spark.range(0).select(*nulls).limit(0)
         return self._spark.read.schema(schema).parquet(*paths)
 
-    def days_of(self, rows: DataFrame) -> Days:
-        """The days under which these rows belong."""
-        if self._day is None:
-            return None
-        return [day for (day,) in rows.select(self._day).distinct().collect()]
-
-    def days_holding(self, rows: DataFrame, keys: Sequence[str]) -> Days:
-        """The days under which rows with the same keys are stored. Only the key and day columns are scanned."""
-        if self._day is None or len(self.latest().folders) < 2:
-            return None
-        return self.days_of(with_keys(self.read(), rows, keys))
-
-    def replace(self, rows: DataFrame, version: int, days: Days = None, *, clock_ms: int | None = None) -> None:
-        """Take out the rows of ``days``, by default all, and put ``rows`` in."""
+    def replace(self, rows: DataFrame, version: int, keep: Sequence[Part] = (), **notes: Any) -> None:
+        """Put ``rows`` in the place of everything but the parts to ``keep``."""
         if self.holds(version):
             return
-        previous = self.latest()
-        folders = {day: names for day, names in previous.folders.items() if days is not None and day not in days}
-        for day, name in self._write(rows, f"data/{version}-{uuid.uuid4().hex}").items():
-            folders[day] = [*folders.get(day, []), name]
-        current = Version(version, rows.schema.json(), folders, clock_ms)
+        previous, name = self.latest(), f"data/{version}-{uuid.uuid4().hex}"
+        self._written_here.add(name)
+        rows.write.parquet(self._folder / name)
+        current = Version(version, rows.schema.json(), [*keep, Part(name, self._folder.size(name), notes)])
         self._folder.create(current.file, json.dumps(asdict(current)).encode())
-        self._written_here.append(current.file)
-        self._tidy(previous, current)
-
-    def merge(self, changes: DataFrame, version: int, combine: Combine) -> Days:
-        """Rewrite the days of ``changes`` as ``combine(stored rows, changes)``, and return those days."""
-        with cached(changes):
-            days = self.days_of(changes)
-            self.replace(combine(self.read(days, like=changes), changes), version, days)
-        return days
-
-    def _write(self, rows: DataFrame, name: str) -> dict[str, str]:
-        self._written_here.append(name)
-        if self._day is None:
-            rows.write.parquet(self._folder / name)
-            return {_UNDATED: name}
-        rows.withColumn(_DAY, self._day).write.partitionBy(_DAY).parquet(self._folder / name)
-        written = {child.removeprefix(f"{_DAY}="): f"{name}/{child}" for child in self._folder.names(name)}
-        self._written_here += written.values()
-        return written
-
-    def _tidy(self, *kept: Version) -> None:
-        """Remove what this very object wrote and has since replaced, sparing the versions that readers may be on."""
-        in_use = {name for version in kept for name in (version.file, *version.folders_of())}
-        in_use |= {name.rpartition("/")[0] for name in in_use}
-        for name in set(self._written_here) - in_use:
-            self._folder.remove(name)
-        self._written_here = [name for name in self._written_here if name in in_use]
-
-
-def replacing(*keys: str) -> Combine:
-    """A way to merge: changed rows take the place of the stored rows with their keys."""
-    return lambda stored, changes: without_keys(stored, changes, keys).unionByName(changes)
-
-
-def adding(*keys: str) -> Combine:
-    """A way to merge: all other columns are added to those of the stored row with the same keys."""
-
-    def combine(stored: DataFrame, changes: DataFrame) -> DataFrame:
-        totals = [F.sum(name).alias(name) for name in changes.columns if name not in keys]
-        return stored.unionByName(changes).groupBy(*keys).agg(*totals)
-
-    return combine
+        self._written_here.add(current.file)
+        for outdated in self._written_here - _in_use(previous, current):
+            self._folder.remove(outdated)
+            self._written_here.remove(outdated)
+
+    def outdated(self) -> list[str]:
+        """What earlier runs wrote and the last two versions do not need. A writer removes only its own files."""
+        recent = self._recent(2)
+        names = [f"{kind}/{name}" for kind in ("data", "versions") for name in self._folder.names(kind)]
+        older = (name for name in names if int(name.split("/")[1].replace(".", "-").split("-")[0]) < recent[-1].number)
+        return [self._folder / name for name in older if name not in _in_use(*recent)]
+
+    def _recent(self, count: int) -> list[Version]:
+        stored = (json.loads(self._folder.read(f"versions/{name}")) for name in self._folder.names("versions")[-count:])
+        return [Version(**one | {"parts": [Part(*part) for part in one["parts"]]}) for one in stored] or [Version()]
+
+
+class KeyedTable:
+    """A table to which a batch appends only its changes, so that a write costs what the batch does.
+
+    Changes to the same ``keys`` are resolved on reading, by a ``rule``: the rows of the ``latest`` write count, or
+    each other column takes its ``greatest`` value or its ``sum``. Small parts are folded together now and then,
+    which keeps both the number of parts and the rewrites of a row logarithmic.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str | os.PathLike[str], keys: Sequence[str], rule: Rule = "latest"
+    ) -> None:
+        self._stored = VersionedTable(spark, path)
+        self._keys = list(keys)
+        self._rule = rule
+
+    def latest(self) -> Version:
+        return self._stored.latest()
+
+    def holds(self, version: int) -> bool:
+        return self._stored.holds(version)
+
+    def changes(self, like: DataFrame | None = None) -> DataFrame:
+        """All stored changes, unresolved."""
+        return self._stored.read(like=None if like is None else self._as_changes(like, None, 0))
+
+    def read(self, *, like: DataFrame | None = None) -> DataFrame:
+        return self._current(self.changes(like))
+
+    def matching(
+        self, rows: DataFrame, keys: Sequence[str], *, like: DataFrame | None = None, within: Column | None = None
+    ) -> DataFrame:
+        """The current rows that agree with one of ``rows`` in some of the table's ``keys``.
+
+        Files and pages outside ``within`` are skipped, by default those outside the range of a leading integer key.
+        That condition must hold for a key's later changes if it holds for an earlier one.
+        """
+        changes, first = self.changes(like), F.col(keys[0])
+        if within is None and self.latest().parts and isinstance(rows.schema[keys[0]].dataType, IntegralType):
+            within = first.between(*rows.agg(F.min(first), F.max(first)).first()) | first.isNull()
+        return self._current(with_keys(changes if within is None else changes.where(within), rows, keys))
+
+    def append(self, rows: DataFrame, version: int, *, removed: DataFrame | None = None, **notes: Any) -> None:
+        """Take out the keys of ``removed``, which needs the rule ``latest``, and then merge ``rows`` in.
+
+        Under the other rules, ``rows`` must hold each key once.
+        """
+        parts = self.latest().parts
+        sizes = [part.size for part in parts]
+        kept = next((n for n, size in enumerate(sizes) if _FOLD_RATIO * size <= sum(sizes[n + 1 :])), len(parts))
+        changes = self._as_changes(rows, removed, version)
+        if kept < len(parts):
+            changes = self._fold(changes.unionByName(self._stored.read(parts[kept:])))
+        if not kept and self._rule == "latest":
+            changes = changes.where(~F.col(_IS_REMOVED))
+        in_order = changes.sortWithinPartitions(self._keys[0])
+        self._stored.replace(in_order, version, parts[:kept], keys=self._keys, rule=self._rule, **notes)
+
+    def _as_changes(self, rows: DataFrame, removed: DataFrame | None, version: int) -> DataFrame:
+        if self._rule != "latest":
+            return rows
+        kinds = {False: rows} if removed is None else {False: rows, True: removed}
+        return stack_labeled(_IS_REMOVED, kinds).withColumn(_VERSION, F.lit(version).cast("long"))
+
+    def _fold(self, changes: DataFrame) -> DataFrame:
+        if self._rule == "latest":
+            is_latest = F.col(_VERSION) == F.max(_VERSION).over(Window.partitionBy(*self._keys))
+            return changes.withColumn(_VERSION, F.when(is_latest, F.col(_VERSION))).where(F.isnotnull(_VERSION))
+        combine = F.max if self._rule == "greatest" else F.sum
+        values = (combine(name).alias(name) for name in changes.columns if name not in self._keys)
+        return changes.groupBy(*self._keys).agg(*values).select(*changes.columns)
+
+    def _current(self, changes: DataFrame) -> DataFrame:
+        folded = self._fold(changes) if len(self.latest().parts) > 1 else changes
+        return folded.where(~F.col(_IS_REMOVED)).drop(_VERSION, _IS_REMOVED) if self._rule == "latest" else folded
+
+
+def read_table(spark: SparkSession, path: str | os.PathLike[str]) -> DataFrame:
+    """Read a table that a job keeps up to date."""
+    table = VersionedTable(spark, path)
+    notes = table.latest().notes
+    return KeyedTable(spark, path, notes["keys"], notes["rule"]).read() if "keys" in notes else table.read()
+
+
+def _in_use(*versions: Version) -> set[str]:
+    return {name for version in versions for name in (version.file, *(part.folder for part in version.parts))}

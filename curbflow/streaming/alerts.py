@@ -1,8 +1,8 @@
 """Jobs that wait for a ride's second event and speak up when time runs out.
 
 They must handle events behind the watermark, which Spark's joins and timers drop, for as many keys as there
-are rides. So the open rides are a table in the checkpoint. A micro-batch is one aggregation of that table with
-the new events, and a timer is a comparison with the clock; no ride ever passes through Python.
+are rides. So the open rides are a table in the checkpoint. A micro-batch is one aggregation of the new events with
+the rides that they touch or whose time is up, and it writes only those. No ride ever passes through Python.
 """
 
 from __future__ import annotations
@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from curbflow.functions.clock import millis
+from curbflow.functions.clock import NO_DELAY, millis
+from curbflow.operators.combine import stack_labeled
 from curbflow.operators.rides import LONG_RIDE, ride_parts
 from curbflow.sources.sinks import Sink
 from curbflow.storage import cached
@@ -26,7 +27,7 @@ from curbflow.streaming.run import Run, advance_clock
 RIDE_DISORDER = timedelta(seconds=60)
 RIDE_RETENTION = timedelta(hours=6)
 
-Decide = Callable[[DataFrame, int | None], tuple[DataFrame, DataFrame]]
+Decide = Callable[[DataFrame, Column], tuple[DataFrame, DataFrame]]
 
 
 def start_long_ride_alerts(
@@ -37,13 +38,13 @@ def start_long_ride_alerts(
     A ride's events are cleared once it is paired or alerted. Only its id remains, to silence later repeats.
     """
 
-    def decide(rides: DataFrame, newest_ms: int | None) -> tuple[DataFrame, DataFrame]:
-        timed = rides.where(F.col("flag")).withColumn("cause", _cause(limit, watermark_ms(newest_ms, delay)))
+    def decide(rides: DataFrame, watermark: Column) -> tuple[DataFrame, DataFrame]:
+        timed = rides.where(F.col("flag")).withColumn("cause", _cause(limit, watermark))
         alerts = timed.where(F.isnotnull("cause")).select("ride_id", _deadline_ms(limit).alias("deadline_ms"), "cause")
-        return alerts, timed.where(F.isnull("cause") & _is_incomplete())
+        return alerts, timed.where(F.isnull("cause") & _is_incomplete()).withColumn("timer_ms", _deadline_ms(limit))
 
-    parts = _flag_new_rides(_timed_parts(events, "event_time"), events)
-    return _watch_rides(parts, decide, sink, run)
+    parts = _flag_new_rides(_timed_parts(events, "event_time"), events, run)
+    return _watch_rides(parts, decide, delay, sink, run)
 
 
 def start_expiring_alerts(
@@ -62,17 +63,17 @@ def start_expiring_alerts(
     if retention < limit:
         raise ValueError(f"a retention of {retention} would forget rides before their limit of {limit}")
 
-    def decide(rides: DataFrame, newest_ms: int | None) -> tuple[DataFrame, DataFrame]:
-        watermark = watermark_ms(newest_ms, delay)
+    def decide(rides: DataFrame, watermark: Column) -> tuple[DataFrame, DataFrame]:
         has_alerted = F.col("flag")
         timed = rides.withColumn("cause", F.when(~has_alerted, _cause(limit, watermark)))
         start_msg_id = F.col("start.msg_id").alias("start_msg_id")
         alerts = timed.where(F.isnotnull("cause")).select(start_msg_id, "ride_id", "cause")
         expiry_ms = F.unix_millis(F.greatest("start.event_time", "end.event_time")) + millis(retention)
-        kept = timed.where(~has_reached(watermark, expiry_ms))
-        return alerts, kept.withColumn("flag", has_alerted | F.isnotnull("cause"))
+        kept = timed.where(~has_reached(watermark, expiry_ms)).withColumn("flag", has_alerted | F.isnotnull("cause"))
+        timer_ms = F.least(F.when(~has_alerted & F.isnull("end"), _deadline_ms(limit)), expiry_ms)
+        return alerts, kept.withColumn("timer_ms", timer_ms)
 
-    return _watch_rides(_timed_parts(events, "event_time"), decide, sink, run)
+    return _watch_rides(_timed_parts(events, "event_time"), decide, delay, sink, run)
 
 
 def start_missing_event_notices(
@@ -80,11 +81,11 @@ def start_missing_event_notices(
 ) -> StreamingQuery:
     """Write one notice for each ride whose START or END has not arrived within ``wait`` of its first event."""
 
-    def decide(rides: DataFrame, newest_ms: int | None) -> tuple[DataFrame, DataFrame]:
+    def decide(rides: DataFrame, watermark: Column) -> tuple[DataFrame, DataFrame]:
         seen = F.least("start", "end")
         due_ms = F.unix_millis(seen.arrived_at) + millis(wait)
         came_too_late = F.unix_millis(F.greatest("start", "end").arrived_at) > due_ms
-        is_missing = F.when(_is_incomplete(), has_reached(watermark_ms(newest_ms), due_ms)).otherwise(came_too_late)
+        is_missing = F.when(_is_incomplete(), has_reached(watermark, due_ms)).otherwise(came_too_late)
         undecided = rides.where(F.col("flag"))
         notices = undecided.where(is_missing).select(
             "ride_id",
@@ -93,48 +94,53 @@ def start_missing_event_notices(
             seen.taxi_id.alias("taxi_id"),
             due_ms.alias("due_ms"),
         )
-        return notices, undecided.where(_is_incomplete() & ~is_missing)
+        return notices, undecided.where(_is_incomplete() & ~is_missing).withColumn("timer_ms", due_ms)
 
-    parts = _flag_new_rides(_timed_parts(events, "arrived_at", "taxi_id"), events)
-    return _watch_rides(parts, decide, sink, run)
+    parts = _flag_new_rides(_timed_parts(events, "arrived_at", "taxi_id"), events, run)
+    return _watch_rides(parts, decide, NO_DELAY, sink, run)
 
 
-def _watch_rides(parts: DataFrame, decide: Decide, sink: Sink, run: Run) -> StreamingQuery:
+def _watch_rides(parts: DataFrame, decide: Decide, delay: timedelta, sink: Sink, run: Run) -> StreamingQuery:
     """Merge each micro-batch into the open rides, and let ``decide`` name what to write and what to keep open.
 
-    It gets the newest time so far and one row per ride: the first ``start``, the first ``end``, and a ``flag``
-    of its own that stays set for as long as the ride is kept.
+    It gets the watermark and one row per ride: the first ``start``, the first ``end``, and a ``flag`` of its own
+    that stays set for as long as the ride is kept. A kept ride is presented again when it gets another event or
+    the watermark reaches its ``timer_ms``.
     """
-    open_rides = run.table("open_rides")
+    open_rides = run.keyed_table("open_rides", ["ride_id"])
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        merged = (
-            batch.unionByName(open_rides.read(like=batch))
-            .groupBy("ride_id")
-            .agg(
-                F.min("start").alias("start"),
-                F.min("end").alias("end"),
-                F.max("time").alias("time"),
-                F.bool_or("flag").alias("flag"),
-            )
-        )
-        with cached(merged):
-            newest_ms = advance_clock(open_rides, merged, F.unix_millis("time"))
-            due, kept = decide(merged.where(F.isnotnull("ride_id")), newest_ms)
-            sink(due, batch_id)
-            open_rides.replace(kept.select(*merged.columns), batch_id, clock_ms=newest_ms)
+        with cached(batch):
+            before_ms = open_rides.latest().clock_ms
+            newest_ms = advance_clock(open_rides, batch, F.unix_millis("time"))
+            watermark, timer_ms = watermark_ms(newest_ms, delay), F.col("timer_ms")
+            arrived = batch.where(F.isnotnull("ride_id")).drop("time")
+            shape = arrived.withColumn("timer_ms", F.lit(None).cast("long"))
+            timers = open_rides.changes(shape).where(timer_ms.between(watermark_ms(before_ms, delay), watermark))
+            wanted = arrived.select("ride_id").union(timers.select("ride_id"))
+            found = open_rides.matching(wanted, ["ride_id"], like=shape)
+            with cached(_merged(stack_labeled("was_open", {False: arrived, True: found}))) as merged:
+                due, kept = decide(merged, watermark)
+                sink(due, batch_id)
+                closed = merged.where(F.col("was_open")).select("ride_id")
+                open_rides.append(kept.select(*shape.columns), batch_id, removed=closed, clock_ms=newest_ms)
 
     return run.start(run.with_end(parts, "time"), on_batch, mode="update", state=open_rides)
 
 
+def _merged(parts: DataFrame) -> DataFrame:
+    firsts = (F.min(name).alias(name) for name in ("start", "end"))
+    return parts.groupBy("ride_id").agg(*firsts, *(F.bool_or(name).alias(name) for name in ("flag", "was_open")))
+
+
 def _timed_parts(events: DataFrame, clock: str, field: str = "event_time") -> DataFrame:
     parts = ride_parts(events, start=[field], end=[field])
     return parts.withColumns({"time": F.coalesce("start", "end")[clock], "flag": F.lit(False)})
 
 
-def _flag_new_rides(parts: DataFrame, events: DataFrame) -> DataFrame:
+def _flag_new_rides(parts: DataFrame, events: DataFrame, run: Run) -> DataFrame:
     """Flag each ride when it is first seen. One without the flag has therefore been decided and cleared before."""
-    new_rides = new_keys(events, ["ride_id"]).withColumn("flag", F.lit(True))
+    new_rides = new_keys(events, ["ride_id"], run).withColumn("flag", F.lit(True))
     return parts.unionByName(new_rides, allowMissingColumns=True)
 
 

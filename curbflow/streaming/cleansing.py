@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from curbflow.functions.geo import CITY, Box
-from curbflow.functions.printing import enriched_ride_line
 from curbflow.operators.rides import cleanse, with_cells
 from curbflow.sources.feeds import RIDE_FIELDS
 from curbflow.sources.sinks import Sink
@@ -18,7 +17,6 @@ def start_cleansing(events: DataFrame, *, sink: Sink, run: Run, box: Box = CITY)
     return run.start(cleanse(events, box).select("msg_id", *RIDE_FIELDS), sink)
 
 
-def start_enrichment(events: DataFrame, *, sink: Sink, run: Run, as_text: bool = False) -> StreamingQuery:
-    """Write the city events with their pickup and drop-off cells, as columns or as printed lines."""
-    enriched = with_cells(cleanse(events).select("msg_id", *RIDE_FIELDS))
-    return run.start(enriched.select(enriched_ride_line().alias("line")) if as_text else enriched, sink)
+def start_enrichment(events: DataFrame, *, sink: Sink, run: Run) -> StreamingQuery:
+    """Write the city events with their pickup and drop-off cells."""
+    return run.start(with_cells(cleanse(events).select("msg_id", *RIDE_FIELDS)), sink)

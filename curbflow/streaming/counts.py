@@ -1,4 +1,4 @@
-"""Live counts per driver and per pickup cell. Each micro-batch sends the changed rows to an upsert sink."""
+"""Live counts per driver and per pickup cell. All but the log send their changed rows to an upsert sink."""
 
 from __future__ import annotations
 
@@ -6,9 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from curbflow.operators.arrival import ARRIVAL
+from curbflow.operators.ordered import TOTAL, in_order
 from curbflow.operators.rides import cleanse, starts, with_cells
 from curbflow.operators.sketches import distinct_sketch
+from curbflow.operators.skew import join_lookup
 from curbflow.sources.sinks import Sink
+from curbflow.storage import cached
 from curbflow.streaming.run import Run
 
 
@@ -17,6 +21,22 @@ def start_driver_counts(events: DataFrame, *, sink: Sink, run: Run) -> Streaming
     return run.start(events.groupBy("driver_id").agg(F.count("*").alias("event_cnt")), sink, mode="update")
 
 
+def start_count_log(events: DataFrame, *, sink: Sink, run: Run) -> StreamingQuery:
+    """Append a row for every event with its driver's count of events so far, in arrival order."""
+    counts = run.keyed_table("counts", ["driver_id"], "sum")
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch), cached(batch.groupBy("driver_id").count()) as added:
+            with cached(counts.matching(added, ["driver_id"], like=added)) as before:
+                numbered = in_order(batch, ["driver_id"], ARRIVAL).running(place=TOTAL(F.lit(1))).rows
+                counted = join_lookup(numbered, before, ["driver_id"], "left")
+                event_cnt = (F.zeroifnull("count") + F.col("place")).alias("event_cnt")
+                sink(counted.select("msg_id", "driver_id", event_cnt), batch_id)
+            counts.append(added, batch_id)
+
+    return run.start(events.select("driver_id", *ARRIVAL), on_batch, state=counts)
+
+
 def start_cell_counts(events: DataFrame, *, sink: Sink, run: Run) -> StreamingQuery:
     """Count the events, and among them the STARTs, of the city rides from each pickup cell."""
     by_cell = with_cells(cleanse(events)).groupBy("start_cell")

@@ -15,10 +15,9 @@ from curbflow.operators.arrival import ARRIVAL
 from curbflow.operators.custom import WindowFunction, pairwise_fold
 from curbflow.operators.ordered import in_order
 from curbflow.sources.sinks import Sink, through
-from curbflow.sources.versioned import replacing
 from curbflow.storage import cached
 from curbflow.streaming.run import Run
-from curbflow.streaming.windows import closing_windows
+from curbflow.streaming.windows import LATE_AT_ONCE, closing_windows
 
 
 def start_rolling_fold(
@@ -28,17 +27,17 @@ def start_rolling_fold(
 
     ``fold_list`` turns an array of neighboring values into one; ``pairwise_fold`` makes it from a combiner.
     """
-    folded = run.table("folded")
+    folded = run.keyed_table("folded", [key])
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
             added = in_order(batch, [key], ARRIVAL).fold(F.col("value"), fold_list, "value")
-            stored = folded.read(like=added)
+            stored = folded.matching(batch, [key], like=added)
             both = added.join(stored.toDF("stored_key", "earlier"), F.col(key).eqNullSafe(F.col("stored_key")), "left")
             whole = fold_list(F.array_compact(F.array("earlier", "value")))
             with cached(both.select(key, whole.alias("value"))) as changed:
                 sink(changed.select(key, "value.*"), batch_id)
-                folded.replace(replacing(key)(stored, changed), batch_id)
+                folded.append(changed, batch_id)
 
     return run.start(stream.select(key, *ARRIVAL, value.alias("value")), on_batch, state=folded)
 
@@ -50,7 +49,7 @@ def start_window_function(
     rows = run.with_end(stream.select(function.key, function.time, *function.fields), function.time)
     copies = F.count("*").alias("copies")
     counted = closing_windows(rows, function.time, function.length, delay, [function.key, *function.fields], copies)
-    return run.start(counted, through(function.apply_to_counted, sink))
+    return run.start(counted, through(function.apply_to_counted, sink), settings=LATE_AT_ONCE)
 
 
 def start_cash_streaks(fares: DataFrame, *, sink: Sink, run: Run) -> StreamingQuery:

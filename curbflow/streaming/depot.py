@@ -12,13 +12,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from curbflow.functions import geo
 from curbflow.functions.clock import date_of
-from curbflow.operators.combine import stack, stack_labeled, with_keys, without_keys
+from curbflow.operators.combine import stack, stack_labeled
 from curbflow.operators.ordered import TOTAL, in_order
 from curbflow.operators.rides import cleanse, duration_ms, last_parts, with_cells
-from curbflow.sources.feeds import LANDING_OPTIONS, stream_location
+from curbflow.sources.feeds import Pace, stream_location
 from curbflow.sources.lines import FARE_FORMAT, RIDE_FORMAT, LineFormat
 from curbflow.sources.sinks import Sink
-from curbflow.sources.versioned import VersionedTable
+from curbflow.sources.versioned import KeyedTable
 from curbflow.storage import cached
 from curbflow.streaming.run import Run
 
@@ -26,14 +26,14 @@ from curbflow.streaming.run import Run
 _LINE_IDS_PER_BATCH = 2**40
 
 
-def landed_lines(spark: SparkSession, path: str) -> DataFrame:
+def landed_lines(spark: SparkSession, path: str, pace: Pace = Pace()) -> DataFrame:
     """A stream of the lines of the text files that are in or later land in a folder."""
-    files = spark.readStream.options(**LANDING_OPTIONS).text(stream_location(spark, path))
+    files = spark.readStream.options(**pace.options).text(stream_location(spark, path))
     return files.select(
         F.col("_metadata.file_modification_time").alias("landed_at"),
         F.xxhash64("_metadata.file_path").alias("file_key"),
         "_metadata.file_block_start",
-        "_metadata.file_name",
+        F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name"),
         F.col("value").alias("line"),
     )
 
@@ -42,8 +42,7 @@ def start_line_intake(lines: DataFrame, *, sink: Sink, run: Run) -> StreamingQue
     """Number the lines of landed text files in the order in which they landed."""
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        # One task reads a block of a file from top to bottom, also when it is retried.
-        with cached(batch.withColumn("read_no", F.monotonically_increasing_id())) as read:
+        with cached(_with_read_no(batch)) as read:
             ordered = in_order(read, [], ["landed_at", "file_key", "file_block_start", "read_no"])
             line_id = F.col("place") + batch_id * _LINE_IDS_PER_BATCH
             numbered = ordered.running(place=TOTAL(F.lit(1))).rows
@@ -52,6 +51,20 @@ def start_line_intake(lines: DataFrame, *, sink: Sink, run: Run) -> StreamingQue
     return run.start(lines, on_batch)
 
 
+def start_line_tracing(ride_lines: DataFrame, fare_lines: DataFrame, *, sink: Sink, run: Run) -> StreamingQuery:
+    """Append every line of the landed text files with its feed, its file and its ``line_no`` there, from 1.
+
+    A large file is read and numbered by many tasks. Its lines always land in one micro-batch.
+    """
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        with cached(_with_read_no(batch)) as read:
+            ordered = in_order(read, ["feed", "file_key"], ["file_block_start", "read_no"])
+            sink(ordered.running(line_no=TOTAL(F.lit(1))).rows.select("feed", "file_name", "line_no", "line"), batch_id)
+
+    return run.start(stack_labeled("feed", {"ride": ride_lines, "fare": fare_lines}), on_batch)
+
+
 def start_ride_load(lines: DataFrame, *, sink: Sink, quarantine_sink: Sink, run: Run) -> StreamingQuery:
     """Append valid ride lines to a typed table and all others to a quarantine."""
     return _start_load(lines, RIDE_FORMAT, sink, quarantine_sink, run)
@@ -70,9 +83,8 @@ def start_depot_trips(
     A ride's last valid START, END and fare line count; the END may be absent. Since a later line can move a
     trip to another date or out of the city, the last lines of all rides stay in the checkpoint.
     """
-    known = run.table("last_lines", date_of(F.coalesce("start.event_time", "fare.start_time", "end.event_time")))
-    trips = VersionedTable(run.spark, path, F.col("trip_date"))
     key = ["ride_id"]
+    known, trips = run.keyed_table("last_lines", key, "greatest"), KeyedTable(run.spark, path, key)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         rides, fares = (batch.where(F.col("feed") == feed).drop("feed") for feed in ("ride", "fare"))
@@ -80,17 +92,20 @@ def start_depot_trips(
             rejected = {"ride": RIDE_FORMAT.rejected(rides), "fare": FARE_FORMAT.rejected(fares)}
             quarantine_sink(stack_labeled("feed", rejected), batch_id)
 
-            parts = _line_parts(RIDE_FORMAT.accepted(rides), FARE_FORMAT.accepted(fares))
-            known_days, trip_days = known.days_holding(parts, key), trips.days_holding(parts, key)
-            with cached(last_parts(parts.unionByName(known.read(known_days, like=parts)))) as merged:
-                revised = _as_trips(with_keys(merged, parts, key))
-                others = without_keys(trips.read(trip_days, like=revised), parts, key)
-                trips.replace(revised.unionByName(others), batch_id, trip_days)
-                known.replace(merged, batch_id, known_days)
+            with cached(last_parts(_line_parts(RIDE_FORMAT.accepted(rides), FARE_FORMAT.accepted(fares)))) as parts:
+                with cached(known.matching(parts, key, like=parts)) as earlier:
+                    revised = _as_trips(last_parts(parts.unionByName(earlier)))
+                    trips.append(revised, batch_id, removed=earlier.select(*key))
+                known.append(parts, batch_id)
 
     return run.start(stack_labeled("feed", {"ride": ride_lines, "fare": fare_lines}), on_batch, state=known)
 
 
+def _with_read_no(lines: DataFrame) -> DataFrame:
+    """One task reads a block of a file from top to bottom, also when it is retried."""
+    return lines.withColumn("read_no", F.monotonically_increasing_id())
+
+
 def _start_load(lines: DataFrame, line_format: LineFormat, sink: Sink, quarantine: Sink, run: Run) -> StreamingQuery:
     def on_batch(parsed: DataFrame, batch_id: int) -> None:
         with cached(parsed):

@@ -2,8 +2,7 @@
 
 ``dropDuplicates`` keeps an arbitrary row of a batch and sends every copy of a key to one task. These operators
 are aggregations instead: they pick the first by arrival and shrink copies before the shuffle. They note the
-time of the micro-batch that brought each first row, which Spark keeps the same when it repeats a batch.
-Run them in update mode.
+marker of the micro-batch that brought each first row, which only ever rises. Run them in update mode.
 """
 
 from __future__ import annotations
@@ -20,22 +19,25 @@ from curbflow.operators.arrival import message
 from curbflow.sources.feeds import RIDE_FIELDS
 from curbflow.sources.sinks import Sink
 from curbflow.streaming.run import Run
-from curbflow.streaming.windows import WATERMARK_TIME, with_watermark
+from curbflow.streaming.windows import LATE_AT_ONCE, WATERMARK_TIME, with_watermark
 
 
-def new_keys(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+def new_keys(stream: DataFrame, keys: Sequence[str], run: Run) -> DataFrame:
     """Each distinct key once, in the micro-batch that first brings it. A watermark on a key column evicts old keys."""
-    now = F.current_timestamp()
-    seen = stream.withColumn("batch", now).groupBy(*keys).agg(F.min("batch").alias("first_batch"))
-    return seen.where(F.col("first_batch") == now).drop("first_batch")
+    now = run.batch_marker()
+    # Grouping turns -0.0 into 0.0, so fractions are carried beside the key as they came.
+    copies = {name: f"original_{name}" for name, kind in stream.select(*keys).dtypes if kind in ("float", "double")}
+    marked = stream.withColumns({"batch": now} | {copy: F.col(name) for name, copy in copies.items()})
+    seen = marked.groupBy(*keys).agg(*(F.min(name).alias(name) for name in ("batch", *copies.values())))
+    return seen.where(F.col("batch") == now).select(*(F.col(copies.get(name, name)).alias(name) for name in keys))
 
 
-def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
+def first_arrivals(stream: DataFrame, key: str, run: Run) -> DataFrame:
     """Remember each key's first message of every kind; the other columns are ``message`` structs, one per kind.
 
     A key gives a row whenever it gains a kind: all its first messages so far, and ``<kind>_is_new`` for each.
     """
-    now = F.current_timestamp()
+    now = run.batch_marker()
     kinds = stream.drop(key).columns
     earliest = (F.min(F.when(F.isnotnull(kind), F.struct("batch", kind))).alias(kind) for kind in kinds)
     firsts = stream.withColumn("batch", now).groupBy(key).agg(*earliest)
@@ -44,15 +46,15 @@ def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
     return gained.select(key, *(f"{kind}.{kind}" for kind in kinds), *is_new)
 
 
-def first_messages(stream: DataFrame, key: str, *fields: str) -> DataFrame:
+def first_messages(stream: DataFrame, key: str, *fields: str, run: Run) -> DataFrame:
     """The fields of each key's first message, once, in the micro-batch that brings it."""
-    return first_arrivals(stream.select(key, message(*fields).alias("first")), key).select(key, "first.*")
+    return first_arrivals(stream.select(key, message(*fields).alias("first")), key, run).select(key, "first.*")
 
 
 def start_first_events(events: DataFrame, *, sink: Sink, run: Run, key: str = "event_key") -> StreamingQuery:
     """Let only each key's first event through, remembering keys for good. Events without a key are dropped."""
     fields = events.drop(key, "arrived_at", "msg_id").columns
-    firsts = first_messages(events.where(F.isnotnull(key)), key, *fields)
+    firsts = first_messages(events.where(F.isnotnull(key)), key, *fields, run=run)
     return run.start(firsts.drop("arrived_at"), sink, mode="update")
 
 
@@ -62,5 +64,5 @@ def start_resend_filter(events: DataFrame, *, sink: Sink, run: Run, memory: time
     An event older than that can no longer be checked and is dropped. A correction differs from its original
     in some field, and stays.
     """
-    distinct = new_keys(with_watermark(events, "event_time", memory), [WATERMARK_TIME, *RIDE_FIELDS])
-    return run.start(distinct.drop(WATERMARK_TIME), sink, mode="update")
+    distinct = new_keys(with_watermark(events, "event_time", memory), [WATERMARK_TIME, *RIDE_FIELDS], run)
+    return run.start(distinct.drop(WATERMARK_TIME), sink, mode="update", settings=LATE_AT_ONCE)

@@ -5,7 +5,8 @@ rows unsorted and fires timers only after a micro-batch. Here rows and timers co
 result does not depend on how the stream is cut into batches.
 
 Such logic is sequential per key, and a key's rows of one micro-batch are sorted in its task. Condense the rows
-of busy keys beforehand, as ``start_silent_taxis`` does, or use ``curbflow.streaming.shared_state``.
+of busy keys beforehand, as ``start_silent_taxis`` does, or, without timers, use
+``curbflow.streaming.co_process``, which streams them.
 """
 
 from __future__ import annotations
@@ -22,11 +23,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
 from pyspark.sql.types import StructType
 
-from curbflow.functions.clock import HOUR, MINUTE, NO_DELAY, interval, millis
+from curbflow.functions.clock import HOUR, MINUTE, NO_DELAY, interval, millis, window_end_ms
 from curbflow.operators.arrival import message
-from curbflow.operators.combine import stack_labeled
+from curbflow.operators.combine import stack, stack_labeled
 from curbflow.session import ship_library
 from curbflow.sources.sinks import Sink
+from curbflow.storage import cached
 from curbflow.streaming.run import Run
 
 
@@ -94,18 +96,15 @@ class _InTimeOrder(StatefulProcessor):
     def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
         context = self._load(key) if self._saved.exists() else KeyContext(key[0], None, set())
         registered = min(context.timers, default=None)
-        output = []
         for row in sorted(rows, key=itemgetter("time_ms", "input_no", "msg_id")):
-            output += self._fire_before(context, row.time_ms)
-            output += self._handlers[row.input_no](context, row) or ()
+            yield from self._as_rows(self._fire_before(context, row.time_ms))
+            yield from self._as_rows(self._handlers[row.input_no](context, row) or ())
         self._save(context, registered)
-        return self._as_rows(output)
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[Row]:
         context = self._load(key)
-        output = list(self._fire_before(context, timerValues.getCurrentWatermarkInMs() - self._lag_ms))
+        yield from self._as_rows(self._fire_before(context, timerValues.getCurrentWatermarkInMs() - self._lag_ms))
         self._save(context, registered=None)
-        return self._as_rows(output)
 
     def _fire_before(self, context: KeyContext, time_ms: int) -> Iterator[tuple]:
         while (due_ms := min(context.timers, default=time_ms)) < time_ms:
@@ -127,7 +126,7 @@ class _InTimeOrder(StatefulProcessor):
         else:
             self._saved.update((context.state, sorted(context.timers)))
 
-    def _as_rows(self, output: list[tuple]) -> Iterator[Row]:
+    def _as_rows(self, output: Iterable[tuple]) -> Iterator[Row]:
         return (Row(**dict(zip(self._output_names, values))) for values in output)
 
 
@@ -135,6 +134,7 @@ def start_silent_taxis(
     events: DataFrame,
     *,
     sink: Sink,
+    late_sink: Sink,
     run: Run,
     silence: timedelta = HOUR,
     step: timedelta = timedelta(minutes=15),
@@ -144,12 +144,14 @@ def start_silent_taxis(
 
     No such silence fits into one ``step``, so a taxi's messages of a step are first condensed into one row.
     That bounds the work for any taxi, however chatty, and delays a report by at most a step.
-    A message that lands more than ``landing_delay`` out of arrival order may come too late to count.
+    A message that lands over ``landing_delay`` out of arrival order may find its step closed. It then goes to the
+    second sink, so every message is either counted or set aside.
     """
     step = min(step, silence)
-    timed = run.with_end(events.select("taxi_id", "arrived_at", "msg_id", "is_start"), "arrived_at")
+    messages = events.select("taxi_id", "arrived_at", "msg_id", "is_start")
     condensed = (
-        timed.withWatermark("arrived_at", interval(landing_delay))
+        run.with_end(messages, "arrived_at")
+        .withWatermark("arrived_at", interval(landing_delay))
         .groupBy("taxi_id", F.window("arrived_at", interval(step)))
         .agg(
             F.min("arrived_at").alias("first"),
@@ -173,7 +175,15 @@ def start_silent_taxis(
         on_timer=_report_silence,
         lag=step,
     )
-    return run.start(reports, sink)
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch):
+            sink(batch.where(F.isnotnull("report")).select("report.*"), batch_id)
+            is_late = window_end_ms("message.arrived_at", step) <= run.watermark_met_ms(batch_id)
+            late_sink(batch.where(is_late).select("message.*"), batch_id)
+
+    both = [reports.select(F.struct("*").alias("report")), messages.select(F.struct("*").alias("message"))]
+    return run.start(stack(both), on_batch)
 
 
 def _note_messages(taxi: KeyContext, row: Row, silence_ms: int) -> None:

@@ -15,10 +15,12 @@ from pyspark.sql.streaming import StreamingQuery
 from curbflow.functions.clock import MILLISECOND, MINUTE, floor_ms, millis
 from curbflow.operators.arrival import ARRIVAL
 from curbflow.operators.combine import stack_labeled
-from curbflow.operators.pairing import BLOCK, in_blocks, pairing_queue
+from curbflow.operators.pairing import BLOCK, crowded_rides, in_blocks
 from curbflow.sources.sinks import Sink
 from curbflow.storage import cached
+from curbflow.streaming.in_step import Progress, is_message, with_progress
 from curbflow.streaming.lateness import has_reached, watermark_ms
+from curbflow.streaming.pairing import queued_feeds
 from curbflow.streaming.run import Run
 
 
@@ -34,39 +36,37 @@ def start_bounded_matching(
 ) -> StreamingQuery:
     """Write every combination of a START and a fare of one ride that arrive at most ``bound`` apart.
 
-    A row is released once both feeds have moved past its bound, and goes to the second sink if it never
-    matched. ``landing_delay`` is how far out of arrival order the rows of one feed may land.
+    A row is released once both feeds have moved past its bound, or are declared up to date, and goes to the second
+    sink if it never matched. ``landing_delay`` is how far out of arrival order the rows of one feed may land.
     """
     recent = run.table("recent_rows")
+    feeds = queued_feeds(
+        events.select("ride_id", "is_start", *ARRIVAL, "event_time"), fares.select("ride_id", *ARRIVAL, "total_fare")
+    )
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            queue = stack_labeled("is_new", {True: batch, False: recent.read(like=batch)})
-            released_ms = watermark_ms(_slower_feed_ms(queue), bound + landing_delay)
+            progress, _ = Progress.saved_with(recent, feeds).after(batch)
+            released_ms = watermark_ms(progress.slowest_ms, bound + landing_delay)
             is_released = has_reached(released_ms, F.unix_millis("arrived_at"))
-            joined = _outer_join(queue.where(F.isnotnull("ride_id")), bound)
-            with cached(joined), cached(_unsettled(joined, queue.columns, is_released)) as unsettled:
+            arrived = batch.where(is_message()).drop("input").withColumn("has_matched", F.lit(False))
+            queue = stack_labeled("is_new", {True: arrived, False: recent.read(like=arrived)})
+            with (
+                cached(crowded_rides(queue)) as crowded,
+                cached(_outer_join(in_blocks(queue, crowded), bound)) as joined,
+                cached(_unsettled(joined, queue.columns, is_released)) as unsettled,
+            ):
                 sink(_outcomes(_new_matches(joined)), batch_id)
                 unmatched_sink(_outcomes(unsettled.where(is_released & ~F.col("has_matched"))), batch_id)
-                recent.replace(unsettled.where(~is_released).select(*batch.columns), batch_id)
-
-    events = events.select("ride_id", "is_start", *ARRIVAL, "event_time")
-    fares = fares.select("ride_id", *ARRIVAL, "total_fare")
-    stream = pairing_queue(events, fares).withColumn("has_matched", F.lit(False))
-    return run.start(run.with_end(stream, "arrived_at"), on_batch, state=recent)
-
+                kept = unsettled.where(~is_released).select(*arrived.columns)
+                recent.replace(kept, batch_id, reached_ms=progress.reached_ms)
 
-def _slower_feed_ms(queue: DataFrame) -> int | None:
-    """The newest arrival of the feed that is behind, or the end of the input. Each feed's newest row is still held."""
-    is_fare = F.col("is_fare")
-    newest = (F.max(F.when(kind, F.unix_millis("arrived_at"))) for kind in (is_fare.isNull(), ~is_fare, is_fare))
-    end_ms, *feeds_ms = queue.agg(*newest).first()
-    return end_ms or (None if None in feeds_ms else min(feeds_ms))
+    return run.start(with_progress(feeds, run), on_batch, state=recent)
 
 
-def _outer_join(queue: DataFrame, bound: timedelta) -> DataFrame:
+def _outer_join(blocks: DataFrame, bound: timedelta) -> DataFrame:
     """The queue's rows side by side as the structs ``start`` and ``paid``."""
-    spread = _in_time_slots(in_blocks(queue), bound)
+    spread = _in_time_slots(blocks, bound)
     row = F.struct(*spread.columns)
     of_starts = spread.where(~F.col("is_fare")).select(row.alias("start"))
     of_fares = spread.where(F.col("is_fare")).select(row.alias("paid"))

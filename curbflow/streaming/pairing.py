@@ -6,46 +6,49 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from curbflow.operators.arrival import delivery_date
-from curbflow.operators.pairing import completed_pairs, pairing_queue, settle, still_waiting
+from curbflow.operators.pairing import completed_pairs, queued, settle, still_waiting
+from curbflow.operators.rides import ends, starts
 from curbflow.sources.sinks import Sink
-from curbflow.sources.versioned import VersionedTable
+from curbflow.sources.versioned import KeyedTable
 from curbflow.storage import cached
+from curbflow.streaming.in_step import advanced_by, held_rows, start_in_step
 from curbflow.streaming.run import Run
 
 
 def start_pairing(events: DataFrame, fares: DataFrame, *, sink: Sink, run: Run) -> StreamingQuery:
-    """Write a pair as soon as its second row arrives. A row waits without limit and is used only once.
+    """Write a pair as soon as both feeds have reached its second row. A row waits without limit and is used once.
 
     Spark's stream join would keep matched rows and multiply repeats. Here the checkpoint holds just the rows
-    that still wait, by day of arrival, and a micro-batch rewrites only the days in which it finds partners.
+    that still wait, and a micro-batch settles and writes only its own rides.
     """
     waiting = _waiting_table(run)
 
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            days = waiting.days_holding(batch, ["ride_id"])
-            with cached(settle(batch.unionByName(waiting.read(days, like=batch)))) as settled:
+    def on_rows(rows: DataFrame, batch_id: int) -> None:
+        queue = rows.drop("input")
+        with cached(waiting.matching(queue, ["ride_id"], like=queue)) as found:
+            with cached(settle(queue.unionByName(found))) as settled:
                 sink(completed_pairs(settled), batch_id)
-                waiting.replace(still_waiting(settled), batch_id, days)
+                waiting.append(still_waiting(settled), batch_id, removed=found.select("ride_id"))
 
-    return run.start(pairing_queue(events, fares), on_batch, state=waiting)
+    return start_in_step(queued_feeds(events, fares), on_rows, run=run, state=waiting)
+
+
+def queued_feeds(events: DataFrame, fares: DataFrame) -> dict[str, DataFrame]:
+    """The two inputs of a pairing queue. ENDs only show how far the ride feed has come."""
+    return {"events": advanced_by(queued(starts(events), "ride"), ends(events)), "fares": queued(fares, "fare")}
 
 
 def waiting_rows(run: Run) -> DataFrame:
-    """The STARTs and fares waiting in a pairing job's checkpoint, which is only read."""
-    return (
-        _waiting_table(run)
-        .read()
-        .select(
-            "ride_id",
-            F.when(F.col("is_fare"), "fare").otherwise("ride").alias("side"),
-            "msg_id",
-            F.coalesce("ride.driver_id", "fare.driver_id").alias("driver_id"),
-            F.unix_millis(F.coalesce("ride.event_time", "fare.start_time")).alias("event_ms"),
-        )
+    """The STARTs and fares in a pairing job's checkpoint that wait for a partner or for the other feed."""
+    unpaired = _waiting_table(run).read().unionByName(held_rows(run).drop("input"))
+    return unpaired.select(
+        "ride_id",
+        F.when(F.col("is_fare"), "fare").otherwise("ride").alias("side"),
+        "msg_id",
+        F.coalesce("ride.driver_id", "fare.driver_id").alias("driver_id"),
+        F.unix_millis(F.coalesce("ride.event_time", "fare.start_time")).alias("event_ms"),
     )
 
 
-def _waiting_table(run: Run) -> VersionedTable:
-    return run.table("waiting", delivery_date())
+def _waiting_table(run: Run) -> KeyedTable:
+    return run.keyed_table("waiting", ["ride_id"])

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from curbflow.functions.clock import NO_DELAY
-from curbflow.operators.arrival import delivery_date
+from curbflow.operators.arrival import ARRIVAL, delivery_date
 from curbflow.operators.combine import stack_labeled
+from curbflow.operators.ordered import TOTAL, in_order
 from curbflow.storage import Folder, scratch_path
 from curbflow.streaming.run import Job, Run
 
@@ -19,14 +22,20 @@ class Replay:
     Watermarks move between micro-batches, so a job that drops late rows gives its original result only if it
     sees the original batches. One pass without a shuffle sorts the rows into a folder per delivery, by
     default per UTC day of arrival. Moving such a folder into the inbox lands it for all feeds at once.
+    Given the ``path`` of an earlier replay, it continues with the deliveries that have not landed yet.
     """
 
-    def __init__(self, *feeds: DataFrame, delivery: Column | None = None) -> None:
+    def __init__(self, *feeds: DataFrame, delivery: Column | None = None, path: str | None = None) -> None:
         spark = feeds[0].sparkSession
-        self._folder = Folder(spark, scratch_path(spark, "replay"))
+        self._folder = Folder(spark, path or scratch_path(spark, "replay"))
         rows = stack_labeled("feed_no", dict(enumerate(feeds)))
         label = delivery_date() if delivery is None else delivery
-        rows.withColumn("delivery", label).write.partitionBy("delivery").parquet(self._folder / "pending")
+        if not self._folder.has("sorted_into"):
+            pending = f"pending-{uuid.uuid4().hex}"
+            rows.withColumn("delivery", label).write.partitionBy("delivery").parquet(self._folder / pending)
+            self._folder.create("sorted_into", pending.encode())
+        self._pending = self._folder.read("sorted_into").decode()
+        self._is_scratch = path is None
         self._no_rows = rows.limit(0)
 
         inbox = spark.readStream.schema(rows.schema).parquet(self._folder.make("inbox"), recursiveFileLookup=True)
@@ -38,23 +47,42 @@ class Replay:
         return self
 
     def __exit__(self, *failure) -> None:
-        self._folder.remove("pending")
-        self._folder.remove("inbox")
+        if self._is_scratch:
+            self._folder.remove("")
+
+    def remaining(self) -> list[str]:
+        """The labels of the deliveries that have yet to land, in order."""
+        return [name.removeprefix("delivery=") for name in self._folder.names(self._pending)]
 
     def land(self, label: str) -> None:
         """Land one delivery. If no row belongs to it, it is an empty file."""
         name = f"delivery={label}"
-        if not self._folder.has(f"pending/{name}"):
-            self._no_rows.write.parquet(self._folder / f"pending/{name}")
-        self._folder.move(f"pending/{name}", f"inbox/{name}")
+        if not self._folder.has(f"{self._pending}/{name}"):
+            self._no_rows.write.parquet(self._folder / f"{self._pending}/{name}")
+        self._folder.move(f"{self._pending}/{name}", f"inbox/{name}")
 
     def land_all(self, *queries: StreamingQuery) -> None:
         """Land the remaining deliveries by rising label, each once the queries have worked off the one before."""
-        for label in [name.removeprefix("delivery=") for name in self._folder.names("pending")] or ["empty"]:
-            self.land(label)
+
+        def catch_up() -> None:
             for query in queries:
                 query.processAllAvailable()
 
+        catch_up()
+        # Without any batch, a job would leave no output to read.
+        for label in self.remaining() or ["empty"] * self._is_scratch:
+            self.land(label)
+            catch_up()
+
+    def play(self, job: Job, run: Run, **arguments) -> None:
+        """Run a job over the remaining deliveries, and then end its input."""
+        query = job(*self.streams, run=run, **arguments)
+        try:
+            self.land_all(query)
+            run.end_input(query.processAllAvailable)
+        finally:
+            query.stop()
+
 
 def replay(job: Job, *feeds: DataFrame, checkpoint: str | None = None, **arguments) -> Run:
     """Run a job over stored feeds, one micro-batch per delivery, and then end its input."""
@@ -62,11 +90,27 @@ def replay(job: Job, *feeds: DataFrame, checkpoint: str | None = None, **argumen
     if run.checkpoint.names():
         raise ValueError(f"a replay starts from the first delivery, so {run.checkpoint.path} must be empty")
     with Replay(*feeds) as history:
-        query = job(*history.streams, run=run, **arguments)
-        try:
-            history.land_all(query)
-            run.end_input()
-            query.processAllAvailable()
-        finally:
-            query.stop()
+        history.play(job, run, **arguments)
+    return run
+
+
+def drain_backlog(job: Job, feed: DataFrame, *, batch_rows: int, checkpoint: str | None = None, **arguments) -> Run:
+    """Run a job over a stored feed in arrival order, ``batch_rows`` at a time, and then end its input.
+
+    The batches are kept in the checkpoint, so calling this again after a stop continues the backlog. Calling it
+    with a feed that has changed since is refused.
+    """
+    if batch_rows < 1:
+        raise ValueError("a batch must hold at least one row")
+    run = Run(feed.sparkSession, checkpoint, every=NO_DELAY)
+    contents = repr(tuple(feed.agg(F.count("*"), F.bit_xor(F.xxhash64(*ARRIVAL))).first())).encode()
+    if not run.checkpoint.has("backlog/contents"):
+        run.checkpoint.create("backlog/contents", contents)
+    if run.checkpoint.read("backlog/contents") != contents:
+        raise ValueError(f"{run.checkpoint.path} belongs to another backlog; new input needs a new checkpoint")
+
+    numbered = in_order(feed, [], ARRIVAL).running(backlog_place=TOTAL(F.lit(1))).rows
+    batch = F.format_string("%019d", F.call_function("div", F.col("backlog_place") - 1, F.lit(batch_rows)))
+    backlog = Replay(numbered, delivery=batch, path=run.checkpoint / "backlog")
+    backlog.play(lambda stream, **given: job(stream.drop("backlog_place"), **given), run, **arguments)
     return run

@@ -2,22 +2,26 @@
 
 from __future__ import annotations
 
+import json
 import os
 import threading
-from collections.abc import Callable, Iterator, Mapping
+import uuid
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from datetime import timedelta
+from datetime import datetime, timedelta
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from curbflow.functions.clock import interval
+from curbflow.functions.clock import NO_DELAY, instant_ms, interval
 from curbflow.sources.sinks import Sink, drain
-from curbflow.sources.versioned import VersionedTable
+from curbflow.sources.versioned import KeyedTable, Rule, VersionedTable
 from curbflow.storage import Folder, scratch_path
 
 Job = Callable[..., StreamingQuery]
+State = VersionedTable | KeyedTable
 
 CHECKPOINT_INTERVAL = timedelta(seconds=10)
 
@@ -52,6 +56,17 @@ _BATCH_SETTINGS = {
 }
 
 _LAUNCHING = threading.Lock()
+_END = "declarations/end"
+# Epoch milliseconds fit into this many bits until the year 2109.
+_CLOCK_BITS = 42
+
+
+class _PlannedBatch(NamedTuple):
+    """What Spark has logged about a micro-batch before running it."""
+
+    time_ms: int
+    watermark_ms: int
+    source_offsets: list[str]
 
 
 class Run:
@@ -70,35 +85,89 @@ class Run:
         self.spark = spark
         self.checkpoint = Folder(spark, checkpoint or scratch_path(spark, "checkpoint"))
         self.every = every
+        self._reads_declarations = False
+        self._marks_batches = False
+
+    def table(self, name: str) -> VersionedTable:
+        """A table in the checkpoint, for a bounded set of rows that the job carries to the next micro-batch."""
+        return VersionedTable(self.spark, self.checkpoint / f"tables/{name}")
+
+    def keyed_table(self, name: str, keys: Sequence[str], rule: Rule = "latest") -> KeyedTable:
+        """A table in the checkpoint, for rows that may pile up and of which a micro-batch touches few."""
+        return KeyedTable(self.spark, self.checkpoint / f"tables/{name}", keys, rule)
 
-    def table(self, name: str, day: Column | None = None) -> VersionedTable:
-        """A table in the checkpoint, for rows that the job carries from one micro-batch to the next."""
-        return VersionedTable(self.spark, self.checkpoint / f"tables/{name}", day)
+    def declarations(self) -> DataFrame:
+        """A stream of the ``time`` up to which an ``input`` is declared complete. At the end, ``input`` is null."""
+        self._reads_declarations = True
+        declared = self.spark.readStream.json(self.checkpoint.make("declarations"), "input string, time_ms long")
+        return declared.select("input", F.timestamp_millis("time_ms").alias("time"))
 
     def with_end(self, stream: DataFrame, time: str) -> DataFrame:
         """Once the input has ended, add a row that is null but for a ``time`` later than every deadline.
 
         Spark moves event time only on data, so without this row the last windows would never close.
         """
-        signal = self.spark.readStream.text(self.checkpoint.make("end"))
-        end = signal.select(F.timestamp_millis(F.lit(END_OF_TIME_MS)).alias(time))
+        end = self.declarations().where(F.isnull("input")).select(F.col("time").alias(time))
         return stream.unionByName(end, allowMissingColumns=True)
 
-    def end_input(self) -> None:
-        """Declare that no more input will ever land, so that the job closes all it holds open."""
-        if not self.checkpoint.has("end/signal"):
-            self.checkpoint.create("end/signal", b"end of input\n")
+    def declare_up_to_date(self, name: str, time: datetime) -> None:
+        """Promise that the job has read all of an idle input that arrived before ``time``, so others need not wait.
+
+        Inputs are named like the job's parameters, such as ``events``, ``fares`` or ``control``.
+        """
+        declaration = json.dumps({"input": name, "time_ms": instant_ms(time)})
+        self.checkpoint.create(f"declarations/{uuid.uuid4().hex}", declaration.encode())
+
+    def end_input(self, catch_up: Callable[[], object]) -> None:
+        """Work off all that has landed, in however many micro-batches, and only then close what the job holds open.
+
+        ``catch_up`` must return once the job has processed what is there. Input that lands later is refused.
+        """
+        catch_up()
+        if not self.checkpoint.has(_END):
+            last_batch = max(map(int, self.checkpoint.names("offsets")), default=-1) + self._reads_declarations
+            self.checkpoint.create(_END, json.dumps({"time_ms": END_OF_TIME_MS, "last_batch": last_batch}).encode())
+            if self._reads_declarations:
+                catch_up()
+
+    def batch_marker(self) -> Column:
+        """A number that is the same throughout a micro-batch, and greater than in every batch finished before.
+
+        It counts the job's starts and then the clock, so a restart on a machine whose clock is behind does no harm.
+        If the clock steps back while the job runs, the job fails, and can simply be started again.
+        """
+        self._marks_batches = True
+        start_no = max(map(int, self.checkpoint.names("starts")), default=0) + 1
+        self.checkpoint.make(f"starts/{start_no}")
+        return F.unix_millis(F.current_timestamp()) + (start_no << _CLOCK_BITS)
+
+    def watermark_met_ms(self, batch_id: int) -> int:
+        """The watermark by which Spark's own operators drop late rows in this micro-batch."""
+        return self._planned(batch_id - 1).watermark_ms if batch_id else 0
 
     def start(
-        self, stream: DataFrame, on_batch: Sink, *, mode: str = "append", state: VersionedTable | None = None
+        self,
+        stream: DataFrame,
+        on_batch: Sink,
+        *,
+        mode: str = "append",
+        state: State | None = None,
+        settings: Mapping[str, str] | None = None,
     ) -> StreamingQuery:
         """Hand each micro-batch of ``stream`` to ``on_batch``.
 
         A job that carries a ``state`` table writes it last. A batch that the table already holds was
         therefore finished just before a failure, and is not applied again.
         """
+        last_time_ms = -1
 
         def handle(batch: DataFrame, batch_id: int) -> None:
+            nonlocal last_time_ms
+            self._refuse_input_after_the_end(batch_id)
+            if self._marks_batches:
+                before_ms, last_time_ms = last_time_ms, self._planned(batch_id).time_ms
+                if last_time_ms <= before_ms:
+                    raise RuntimeError("the clock has stepped back; start the job again")
             if state is not None and state.holds(batch_id):
                 drain(batch)
                 return
@@ -107,31 +176,41 @@ class Run:
 
         # Spark 4.1 cannot cache a batch that is sorted by a column which still has the name it had in the source.
         renamed = stream.toDF(*(f"batch_{name}" for name in stream.columns))
-        return self.launch(renamed.writeStream.outputMode(mode).foreachBatch(handle))
+        return self.launch(renamed.writeStream.outputMode(mode).foreachBatch(handle), settings)
 
-    def launch(self, writer: DataStreamWriter) -> StreamingQuery:
+    def launch(self, writer: DataStreamWriter, settings: Mapping[str, str] | None = None) -> StreamingQuery:
         """Start a stream writer with this checkpoint and pace, leaving the session's settings as they were."""
         pace = {"availableNow": True} if self.every is None else {"processingTime": interval(self.every)}
-        with _LAUNCHING, _settings(self.spark, self._unset_defaults() | _REQUIRED):
+        with _LAUNCHING, _settings(self.spark, self._unset_defaults() | _REQUIRED | dict(settings or {})):
             return writer.trigger(**pace).option("checkpointLocation", self.checkpoint.path).start()
 
+    def _refuse_input_after_the_end(self, batch_id: int) -> None:
+        if self.checkpoint.has(_END) and batch_id > json.loads(self.checkpoint.read(_END))["last_batch"]:
+            if not batch_id or self._planned(batch_id).source_offsets != self._planned(batch_id - 1).source_offsets:
+                raise ValueError(f"the input of {self.checkpoint.path} has ended; new input needs a new checkpoint")
+
+    def _planned(self, batch_id: int) -> _PlannedBatch:
+        _, settings, *offsets = self.checkpoint.read(f"offsets/{batch_id}").decode().splitlines()
+        logged = json.loads(settings)
+        return _PlannedBatch(logged["batchTimestampMs"], logged["batchWatermarkMs"], offsets)
+
     def _unset_defaults(self) -> dict[str, str]:
         defaults = _STATE_DEFAULTS | (_MOUNTED_DISK_DEFAULTS if self.checkpoint.scheme == "file" else {})
         return {key: value for key, value in defaults.items() if self.spark.conf.get(key, None) is None}
 
 
 def run_to_end(job: Job, *streams: DataFrame, **arguments) -> Run:
-    """Run a job over all that its streams hold now, as its whole input, and wait for it to finish.
-
-    The streams must not limit their rate, for the input ends with the first micro-batch.
-    """
-    run = Run(streams[0].sparkSession, every=None)
-    run.end_input()
-    job(*streams, run=run, **arguments).awaitTermination()
+    """Run a job over all that its streams hold now, as its whole input, and wait for it to finish."""
+    run = Run(streams[0].sparkSession, every=NO_DELAY)
+    query = job(*streams, run=run, **arguments)
+    try:
+        run.end_input(query.processAllAvailable)
+    finally:
+        query.stop()
     return run
 
 
-def advance_clock(state: VersionedTable, rows: DataFrame, time_ms: Column | str) -> int | None:
+def advance_clock(state: State, rows: DataFrame, time_ms: Column | str) -> int | None:
     """The greatest time so far: that of these rows, or the one saved with the state if that is later."""
     times = (state.latest().clock_ms, rows.agg(F.max(time_ms)).first()[0])
     return max((time for time in times if time is not None), default=None)

@@ -5,15 +5,16 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from curbflow.functions.clock import DAY, millis, utc_date
+from curbflow.functions.clock import DAY, millis
 from curbflow.functions.numbers import amount
+from curbflow.operators.combine import with_keys
 from curbflow.operators.sessions import as_spans, condense, sessions
 from curbflow.sources.sinks import Sink
-from curbflow.sources.versioned import VersionedTable
+from curbflow.sources.versioned import KeyedTable, read_table
 from curbflow.storage import cached
 from curbflow.streaming.firsts import first_messages
 from curbflow.streaming.lateness import has_reached, watermark_ms
@@ -22,6 +23,9 @@ from curbflow.streaming.windows import PULSE_DISORDER
 
 BURST_TIMEOUT = timedelta(milliseconds=100)
 
+# Stored sessions are looked up by their key and by steps of the clock that are this many gaps long.
+_GAPS_PER_STEP = 64
+
 
 def start_bursts(
     events: DataFrame,
@@ -39,7 +43,7 @@ def start_bursts(
 
 def read_bursts(spark: SparkSession, path: str, timeout: timedelta = BURST_TIMEOUT) -> DataFrame:
     """The bursts in such a table, each with the time at which it timed out."""
-    return _with_timeout(VersionedTable(spark, path).read(), timeout)
+    return _with_timeout(read_table(spark, path), timeout)
 
 
 def start_timed_out_bursts(
@@ -71,7 +75,7 @@ def start_timed_out_bursts(
 def start_shifts(fares: DataFrame, *, path: str, run: Run, max_break: timedelta = timedelta(hours=4)) -> StreamingQuery:
     """Keep a table of each driver's shifts with their rides and earnings, counting each ride's first fare."""
     spans = as_spans(
-        first_messages(fares, "ride_id", "driver_id", "start_time", "tip", "total_fare"),
+        first_messages(fares, "ride_id", "driver_id", "start_time", "tip", "total_fare", run=run),
         ["driver_id"],
         "start_time",
         "ride_cnt",
@@ -105,27 +109,32 @@ def _with_timeout(bursts: DataFrame, timeout: timedelta) -> DataFrame:
 
 
 def _keep_sessions(spans: DataFrame, keys: Sequence[str], gap: timedelta, path: str, run: Run) -> StreamingQuery:
-    """Merge each micro-batch into a table of sessions, kept by the day on which they end.
+    """Merge each micro-batch into a table of sessions.
 
-    No session is ever final, for a late event may extend it or join two. Only the days with a session that the
-    batch can reach are rewritten.
+    No session is ever final, for a late event may extend it or join two. Only the sessions close to a new span
+    of their key are merged and written again.
     """
-    table = VersionedTable(run.spark, path, utc_date(F.col("last_ms")))
+    table = KeyedTable(run.spark, path, ["first_ms", *keys])
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         with cached(condense(batch, keys, gap)) as arrived:
-            days = table.days_of(_in_reach(table.read(like=arrived), arrived, gap))
-            table.replace(sessions(arrived.unionByName(table.read(days, like=arrived)), keys, gap), batch_id, days)
+            if not table.latest().parts:
+                table.append(sessions(arrived, keys, gap), batch_id)
+                return
+            with cached(_in_reach(table, arrived, keys, gap)) as reached:
+                table.append(sessions(arrived.unionByName(reached), keys, gap), batch_id, removed=reached)
 
     return run.start(spans, on_batch, mode="update", state=table)
 
 
-def _in_reach(stored: DataFrame, arrived: DataFrame, gap: timedelta) -> DataFrame:
-    """The stored sessions, of any key, within a gap of the stretch that the new spans cover on some day."""
-    by_day = arrived.groupBy(utc_date(F.col("first_ms"))).agg(
-        (F.min("first_ms") - millis(gap)).alias("from_ms"), (F.max("last_ms") + millis(gap)).alias("to_ms")
-    )
-    stretches = by_day.agg(F.collect_list(F.struct("from_ms", "to_ms"))).scalar()
-    return stored.withColumn("stretches", stretches).where(
-        F.exists("stretches", lambda day: (day.from_ms <= F.col("last_ms")) & (F.col("first_ms") <= day.to_ms))
-    )
+def _in_reach(table: KeyedTable, arrived: DataFrame, keys: Sequence[str], gap: timedelta) -> DataFrame:
+    first_ms, last_ms, gap_ms = F.col("first_ms"), F.col("last_ms"), millis(gap)
+
+    def steps(from_ms: Column, to_ms: Column) -> Column:
+        return F.explode(F.sequence(*(F.floor(edge / (_GAPS_PER_STEP * (gap_ms + 1))) for edge in (from_ms, to_ms))))
+
+    earliest_ms, latest_ms = arrived.agg(F.min(first_ms) - gap_ms, F.max(last_ms) + gap_ms).first()
+    stored = table.matching(arrived, keys, within=(last_ms >= earliest_ms) & (first_ms <= latest_ms))
+    touched = arrived.withColumn("step", steps(first_ms - gap_ms, last_ms + gap_ms))
+    occupied = stored.withColumn("step", steps(first_ms, last_ms))
+    return with_keys(occupied, touched, [*keys, "step"]).drop("step").distinct()

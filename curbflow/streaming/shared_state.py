@@ -17,9 +17,10 @@ from curbflow.functions.numbers import amount
 from curbflow.operators.arrival import ARRIVAL
 from curbflow.operators.combine import stack
 from curbflow.operators.ordered import LATEST, TOTAL, Accumulator, in_order
-from curbflow.operators.rides import starts
+from curbflow.operators.rides import ends, starts
 from curbflow.sources.sinks import Sink
 from curbflow.storage import cached
+from curbflow.streaming.in_step import advanced_by, start_in_step
 from curbflow.streaming.run import Run
 
 # A key's saved state goes ahead of its new rows, as one more change.
@@ -40,26 +41,25 @@ class Handler:
 
 
 def start_shared_state(
-    handlers: Sequence[Handler], key: str, fields: Mapping[str, Accumulator], *, sink: Sink, run: Run
+    inputs: Mapping[str, Handler], key: str, fields: Mapping[str, Accumulator], *, sink: Sink, run: Run
 ) -> StreamingQuery:
-    """Apply the handlers in arrival order; on equal times, in the order in which they are listed."""
-    saved = run.table("shared_state")
+    """Apply the handlers in arrival order, whichever stream lands ahead; on equal times, in the order listed."""
+    saved, handlers = run.keyed_table("shared_state", [key]), list(inputs.values())
 
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
+    def on_rows(rows: DataFrame, batch_id: int) -> None:
+        with cached(saved.matching(rows, [key], like=rows.select(key, *fields))) as earlier:
             ahead = dict(zip(_ORDER, (F.lit(False), F.timestamp_millis(F.lit(0)), F.lit(-1), F.lit(0))))
-            earlier = saved.read(like=batch.select(key, *fields)).withColumns(ahead)
-            changes = stack([batch, earlier])
+            changes = stack([rows, earlier.withColumns(ahead)])
 
             running = {name: accumulator(name) for name, accumulator in fields.items()}
             sink(_emitted(in_order(changes, [key], _ORDER).running(**running).rows, handlers, fields), batch_id)
 
             position = F.struct(*_ORDER)
             final = (accumulator.of_group(F.col(name), position).alias(name) for name, accumulator in fields.items())
-            saved.replace(changes.groupBy(key).agg(*final).dropna("all", subset=list(fields)), batch_id)
+            saved.append(changes.groupBy(key).agg(*final).dropna("all", subset=list(fields)), batch_id)
 
-    stream = stack(_as_changes(handler, number, key) for number, handler in enumerate(handlers))
-    return run.start(stream, on_batch, state=saved)
+    streams = {name: _as_changes(handler, number, key) for number, (name, handler) in enumerate(inputs.items())}
+    return start_in_step(streams, on_rows, run=run, state=saved)
 
 
 def start_driver_tips_so_far(events: DataFrame, fares: DataFrame, *, sink: Sink, run: Run) -> StreamingQuery:
@@ -77,10 +77,10 @@ def start_driver_tips_so_far(events: DataFrame, fares: DataFrame, *, sink: Sink,
     def count_fare(fare: Column) -> dict[str, Column]:
         return {"fare_cnt": F.lit(1), "tip_sum": amount(fare.tip), "last_fare_msg_id": fare.msg_id}
 
-    handlers = [
-        Handler(starts(events).select("driver_id", *ARRIVAL), emit=label_start),
-        Handler(fares, update=count_fare),
-    ]
+    handlers = {
+        "events": Handler(advanced_by(starts(events).select("driver_id", *ARRIVAL), ends(events)), emit=label_start),
+        "fares": Handler(fares, update=count_fare),
+    }
     fields = {"fare_cnt": TOTAL, "tip_sum": TOTAL, "last_fare_msg_id": LATEST}
     return start_shared_state(handlers, "driver_id", fields, sink=sink, run=run)
 

@@ -14,16 +14,17 @@ from curbflow.functions.clock import HOUR, NO_DELAY, ceil_ms
 from curbflow.functions.numbers import amount
 from curbflow.operators import tips
 from curbflow.operators.arrival import delivery_date
+from curbflow.operators.combine import stack
 from curbflow.operators.rides import ride_parts
 from curbflow.operators.tips import DRIVER_WINDOW
 from curbflow.sources.feeds import FARE_EVENTS, FARE_FIELDS
 from curbflow.sources.sinks import Sink, through
-from curbflow.sources.versioned import VersionedTable, adding
+from curbflow.sources.versioned import KeyedTable
 from curbflow.storage import cached
 from curbflow.streaming.firsts import first_arrivals
 from curbflow.streaming.lateness import has_reached, watermark_ms
-from curbflow.streaming.run import Run, advance_clock
-from curbflow.streaming.windows import OpenWindows, closing_windows, window_day
+from curbflow.streaming.run import END_OF_TIME_MS, Run, advance_clock
+from curbflow.streaming.windows import LATE_AT_ONCE, OpenWindows, closing_windows
 
 _TIP_FIELDS = ("driver_id", "start_time", "tip")
 
@@ -34,7 +35,7 @@ def start_closed_totals(
     """Write each driver's total once, when its window closes. Fares for a closed window are dropped."""
     timed = run.with_end(fares.select(*_TIP_FIELDS), "start_time")
     totals = closing_windows(timed, "start_time", length, delay, ["driver_id"], tips.tip_sum())
-    return run.start(totals.select(*DRIVER_WINDOW, "tip_sum"), sink)
+    return run.start(totals.select(*DRIVER_WINDOW, "tip_sum"), sink, settings=LATE_AT_ONCE)
 
 
 def start_closed_winners(
@@ -47,6 +48,48 @@ def start_closed_winners(
     return start_closed_totals(fares, sink=through(tips.winners, sink), run=run, length=length, delay=delay)
 
 
+def start_accounted_winners(
+    fares: DataFrame, *, sink: Sink, record_sink: Sink, run: Run, length: timedelta = HOUR
+) -> StreamingQuery:
+    """Write each window's best-tipped driver when it closes, and a record of what every micro-batch did.
+
+    The record counts a batch's fares, those dropped because their window had closed, the winners and the windows
+    left open. Spark's own windows cannot tell how many rows they drop, so the open totals are a table here.
+    """
+    open_totals = run.table("open_totals")
+    window_end, fare_cnt = F.col("window_end_ms"), F.col("fare_cnt")
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        counts = F.count("msg_id").alias("fare_cnt"), F.unix_millis(F.max("start_time")).alias("newest_ms")
+        with cached(tips.tip_totals(batch, length, *counts)) as arrived:
+            was_closed = has_reached(F.lit(open_totals.latest().clock_ms), window_end)
+            newest_ms = advance_clock(open_totals, arrived, "newest_ms")
+            closes = has_reached(F.lit(newest_ms), window_end)
+            kept = arrived.where(~was_closed & (fare_cnt > 0)).select(*DRIVER_WINDOW, "tip_sum")
+            with_open = kept.unionByName(open_totals.read(like=kept)).groupBy(*DRIVER_WINDOW)
+            with cached(with_open.agg(F.sum("tip_sum").alias("tip_sum"))) as totals:
+                winners, still_open = tips.winners(totals.where(closes)), totals.where(~closes)
+                sink(winners, batch_id)
+                figures = [
+                    arrived.select(fare_cnt, F.when(was_closed, fare_cnt).alias("dropped")),
+                    winners.select("tip_sum"),
+                    still_open.select(window_end).distinct(),
+                ]
+                record = stack(figures).agg(
+                    F.lit(batch_id + 1).alias("batch_no"),
+                    F.lit(newest_ms == END_OF_TIME_MS).alias("is_end"),
+                    F.zeroifnull(F.sum(fare_cnt)).alias("row_cnt"),
+                    F.zeroifnull(F.sum("dropped")).alias("dropped_cnt"),
+                    F.count("tip_sum").alias("published_cnt"),
+                    F.zeroifnull(F.sum("tip_sum")).alias("published_tip_sum"),
+                    F.count(window_end).alias("open_hour_cnt"),
+                )
+                record_sink(record, batch_id)
+                open_totals.replace(still_open, batch_id, clock_ms=newest_ms)
+
+    return run.start(run.with_end(fares.select("msg_id", *_TIP_FIELDS), "start_time"), on_batch, state=open_totals)
+
+
 def start_on_time_totals(
     fares: DataFrame, *, sink: Sink, late_sink: Sink, run: Run, length: timedelta = HOUR
 ) -> StreamingQuery:
@@ -68,7 +111,8 @@ def start_on_time_totals(
             newest_ms = advance_clock(open_totals, batch, time_ms)
             is_closed = has_reached(watermark_ms(newest_ms), F.col("window_last_ms"))
             on_time = batch.where(F.isnotnull("msg_id") & ~is_late).select(*contribution)
-            with cached(adding("window_last_ms", "driver_id")(on_time, open_totals.read(like=on_time))) as totals:
+            with_open = on_time.unionByName(open_totals.read(like=on_time)).groupBy("window_last_ms", "driver_id")
+            with cached(with_open.agg(F.sum("tip_sum").alias("tip_sum"))) as totals:
                 sink(totals.where(is_closed), batch_id)
                 open_totals.replace(totals.where(~is_closed), batch_id, clock_ms=newest_ms)
 
@@ -78,9 +122,9 @@ def start_on_time_totals(
 def start_running_totals(fares: DataFrame, *, path: str, run: Run, length: timedelta = HOUR) -> StreamingQuery:
     """Keep a table of each driver's total per window, adding fares however late and noting their deliveries.
 
-    The table is the job's only state, and a micro-batch rewrites only the days for which it has fares.
+    The table is the job's only state, and a micro-batch writes only the totals for which it has fares.
     """
-    table = VersionedTable(run.spark, path, window_day())
+    table = KeyedTable(run.spark, path, DRIVER_WINDOW)
     sums = [F.sum(name).alias(name) for name in ("tip_sum", "fare_cnt")]
 
     def added(stored: DataFrame, changes: DataFrame) -> DataFrame:
@@ -101,7 +145,8 @@ def start_running_totals(fares: DataFrame, *, path: str, run: Run, length: timed
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         delivered = batch.groupBy(tips.fare_window(length), "driver_id", delivery_date().alias("last_delivery"))
         changes = delivered.agg(tips.tip_sum(), F.count("*").alias("fare_cnt"), F.lit(1).alias("delivery_cnt"))
-        table.merge(changes, batch_id, added)
+        with cached(changes):
+            table.append(added(table.matching(changes, DRIVER_WINDOW, like=changes), changes), batch_id)
 
     return run.start(fares.select("arrived_at", *_TIP_FIELDS), on_batch, state=table)
 
@@ -142,7 +187,8 @@ def start_city_top_drivers(
 ) -> StreamingQuery:
     """Upsert each window's best-tipped drivers on city rides, from each ride's first START and first fare."""
     parts = ride_parts(events, fares, start=[geo.stays_within().alias("in_city")], fare=_TIP_FIELDS)
-    city_fares = first_arrivals(parts, "ride_id").where(F.col("start.in_city") & F.isnotnull("fare")).select("fare.*")
+    rides = first_arrivals(parts, "ride_id", run)
+    city_fares = rides.where(F.col("start.in_city") & F.isnotnull("fare")).select("fare.*")
 
     def total(batch: DataFrame) -> DataFrame:
         totals = tips.tip_totals(batch, length, F.count("*").alias("ride_cnt"))

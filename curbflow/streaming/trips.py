@@ -6,25 +6,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from curbflow.functions.clock import date_of
 from curbflow.operators.rides import last_parts, ride_parts
-from curbflow.sources.versioned import VersionedTable
-from curbflow.storage import cached
+from curbflow.sources.versioned import KeyedTable, read_table
 from curbflow.streaming.run import Run
 
 
 def start_trip_table(events: DataFrame, fares: DataFrame, *, path: str, run: Run) -> StreamingQuery:
     """Merge each delivery into a table of every ride's last START, last END and last fare.
 
-    Rides are kept by the day of their last update, and only days with a ride in the delivery are rewritten.
+    A delivery's parts are appended without reading the table, and the latest of each kind is picked on reading.
     Each part keeps its arrival, so a delivery that comes twice or out of turn changes nothing newer.
     """
-    table = VersionedTable(run.spark, path, date_of(_updated_at()))
+    table = KeyedTable(run.spark, path, ["ride_id"], "greatest")
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        with cached(last_parts(batch)) as changes:
-            days = table.days_holding(changes, ["ride_id"])
-            table.replace(last_parts(changes.unionByName(table.read(days, like=changes))), batch_id, days)
+        table.append(last_parts(batch), batch_id)
 
     timing = ["event_time", "driver_id"]
     parts = ride_parts(events, fares, start=timing, end=timing, fare=["driver_id", "payment_type", "tip", "total_fare"])
@@ -33,20 +29,16 @@ def start_trip_table(events: DataFrame, fares: DataFrame, *, path: str, run: Run
 
 def read_trips(spark: SparkSession, path: str) -> DataFrame:
     """The current rows of a trip table."""
-    return (
-        VersionedTable(spark, path)
-        .read()
-        .select(
-            "ride_id",
-            F.coalesce("start.driver_id", "end.driver_id", "fare.driver_id").alias("driver_id"),
-            F.col("start.event_time").alias("start_time"),
-            F.col("end.event_time").alias("end_time"),
-            "fare.payment_type",
-            "fare.tip",
-            "fare.total_fare",
-            (F.isnotnull("start") & F.isnotnull("end") & F.isnotnull("fare")).alias("is_complete"),
-            _updated_at().alias("updated_at"),
-        )
+    return read_table(spark, path).select(
+        "ride_id",
+        F.coalesce("start.driver_id", "end.driver_id", "fare.driver_id").alias("driver_id"),
+        F.col("start.event_time").alias("start_time"),
+        F.col("end.event_time").alias("end_time"),
+        "fare.payment_type",
+        "fare.tip",
+        "fare.total_fare",
+        (F.isnotnull("start") & F.isnotnull("end") & F.isnotnull("fare")).alias("is_complete"),
+        _updated_at().alias("updated_at"),
     )
 
 

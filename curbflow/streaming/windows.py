@@ -15,17 +15,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from curbflow.functions import geo
-from curbflow.functions.clock import interval, utc_date, window_end_ms
+from curbflow.functions.clock import interval, window_end_ms
 from curbflow.operators.ranking import top_per_group
 from curbflow.operators.rides import cleanse
-from curbflow.operators.skew import join_lookup
 from curbflow.sources.sinks import Sink, UpsertSink
-from curbflow.sources.versioned import adding
 from curbflow.storage import cached
 from curbflow.streaming.run import Run, run_to_end
 
 WATERMARK_TIME = "watermark_time"
 
+# To allow for chains of stateful operators, Spark judges lateness by the watermark of the batch before. A row would
+# then be late or not depending on whether batches follow each other at once, as they do in a backlog.
+LATE_AT_ONCE = {"spark.sql.streaming.statefulOperator.allowMultiple": "false"}
+
 PULSE_WINDOW = timedelta(seconds=5)
 PULSE_DISORDER = timedelta(seconds=20)
 
@@ -50,11 +52,6 @@ def closing_windows(
     return grouped.agg(*aggregates).drop("window")
 
 
-def window_day(window_end: str = "window_end_ms") -> Column:
-    """The day under which a table keeps a window's rows."""
-    return utc_date(F.col(window_end) - 1)
-
-
 @dataclass(frozen=True)
 class OpenWindows:
     """Two aggregations in a row over windows that stay open, which Spark cannot chain on a stream by itself.
@@ -68,18 +65,16 @@ class OpenWindows:
     summarize: Callable[[DataFrame], DataFrame]
 
     def start(self, stream: DataFrame, *, sink: Sink, run: Run) -> StreamingQuery:
-        """Add each micro-batch's sums to a table in the checkpoint, rewriting only the days concerned.
+        """Append each micro-batch's sums to a table in the checkpoint.
 
         The windows that changed are summarized anew and sent to the sink, which should replace rows by window.
         """
-        window = self.keys[0]
-        totals = run.table("totals", window_day(window))
+        totals = run.keyed_table("totals", self.keys, "sum")
 
         def on_batch(batch: DataFrame, batch_id: int) -> None:
             with cached(self.total(batch)) as changes:
-                days = totals.merge(changes, batch_id, adding(*self.keys))
-                of_changed_windows = join_lookup(totals.read(days), changes.select(window).distinct(), [window])
-                sink(self.summarize(of_changed_windows), batch_id)
+                totals.append(changes, batch_id)
+                sink(self.summarize(totals.matching(changes, self.keys[:1])), batch_id)
 
         return run.start(stream, on_batch, mode="update")
 
@@ -94,7 +89,7 @@ class OpenWindows:
 
 def window_sink(spark: SparkSession, path: str | None = None) -> UpsertSink:
     """A table whose rows are replaced window by window."""
-    return UpsertSink(spark, ["window_end_ms"], path, window_day())
+    return UpsertSink(spark, ["window_end_ms"], path)
 
 
 def start_keyed_counts(
@@ -109,7 +104,8 @@ def start_keyed_counts(
 ) -> StreamingQuery:
     """Count each key's events per window, and write a window once an event ``delay`` past its end was seen."""
     keyed = run.with_end(events.where(F.isnotnull(key)).select(key, time), time)
-    return run.start(closing_windows(keyed, time, length, delay, [key], F.count("*").alias("event_cnt")), sink)
+    counts = closing_windows(keyed, time, length, delay, [key], F.count("*").alias("event_cnt"))
+    return run.start(counts, sink, settings=LATE_AT_ONCE)
 
 
 def start_global_counts(

@@ -9,11 +9,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from curbflow.operators.combine import stack_labeled
 from curbflow.operators.skew import join_lookup
 from curbflow.operators.words import not_listed
 from curbflow.sources.sinks import Sink
 from curbflow.storage import cached
 from curbflow.streaming.custom import start_rolling_fold
+from curbflow.streaming.in_step import start_in_step
 from curbflow.streaming.run import Run
 
 # A frequent-items sketch with m slots miscounts by at most this many m-ths of the stream.
@@ -28,23 +30,23 @@ def start_block_list(words: DataFrame, *, sink: Sink, run: Run, blocked: Sequenc
 def start_control_filter(words: DataFrame, control: DataFrame, *, sink: Sink, run: Run) -> StreamingQuery:
     """Write the messages that arrive before the control stream first names their word.
 
-    The blocked words, with the time from which each is blocked, are a table in the checkpoint.
+    A message waits until the control stream has moved past it. If orders are rare, send rows without a word on
+    that stream, or declare it up to date. The blocked words are a table in the checkpoint.
     """
-    blocked = run.table("blocked_words")
-
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            orders = batch.where(F.isnotnull("blocked_at")).select("word", "blocked_at")
-            if not orders.isEmpty():
-                known = orders.unionByName(blocked.read(like=orders))
-                blocked.replace(known.groupBy("word").agg(F.min("blocked_at").alias("blocked_at")), batch_id)
-            messages = batch.where(F.isnull("blocked_at")).drop("blocked_at")
-            checked = join_lookup(messages, blocked.read(like=orders), ["word"], "left")
+    blocked = run.keyed_table("blocked_words", ["word"])
+
+    def on_rows(rows: DataFrame, batch_id: int) -> None:
+        rows = rows.where(F.isnotnull("word"))
+        orders = rows.where(F.col("input") == "control").select("word", F.col("arrived_at").alias("blocked_at"))
+        known = stack_labeled("is_new", {True: orders, False: blocked.matching(rows, ["word"], like=orders)})
+        earliest = known.groupBy("word").agg(F.min("blocked_at").alias("blocked_at"), F.min("is_new").alias("is_new"))
+        with cached(earliest):
+            checked = join_lookup(rows.where(F.col("input") == "words"), earliest, ["word"], "left")
             passing = checked.where(F.isnull("blocked_at") | (F.col("arrived_at") < F.col("blocked_at")))
             sink(passing.select("msg_id", "taxi_id", "word"), batch_id)
+            blocked.append(earliest.where(F.col("is_new")).drop("is_new"), batch_id)
 
-    both = words.unionByName(control.select("word", F.col("arrived_at").alias("blocked_at")), allowMissingColumns=True)
-    return run.start(both.where(F.isnotnull("word")), on_batch)
+    return start_in_step({"control": control, "words": words}, on_rows, run=run, state=blocked)
 
 
 def start_side_output(

@@ -10,6 +10,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import from_arrow_type
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
@@ -38,10 +39,14 @@ def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
 
 def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> None:
     expected = run_sql(sql, data_dir)
-    assert actual.columns == expected.column_names
+    assert actual.dtypes == [(field.name, _type_name(field.type)) for field in expected.schema]
     assert_same_rows(actual, expected)
 
 
+def _type_name(kind: pa.DataType) -> str:
+    return from_arrow_type(kind).simpleString().removesuffix("_ntz")
+
+
 def _plain(column: pa.ChunkedArray) -> pa.ChunkedArray:
     if not pa.types.is_timestamp(column.type):
         return column

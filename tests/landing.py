@@ -3,27 +3,32 @@
 from __future__ import annotations
 
 import itertools
+import os
 from collections.abc import Iterable
 from pathlib import Path
 
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from curbflow.functions.clock import NO_DELAY
+from curbflow.functions.clock import EPOCH, MILLISECOND, NO_DELAY
 from curbflow.sources.feeds import Feed
+from curbflow.sources.versioned import read_table
 from curbflow.streaming.run import Job, Run
 from tests.comparing import as_tuples
 from tests.rows import arrow_table
 
+_FIRST_LANDING_S = 1_700_000_000
 _file_numbers = itertools.count()
 
 
 def land(folder: Path, feed: Feed, rows: Iterable[dict]) -> None:
-    """Put one whole file into a feed's landing folder."""
+    """Put one whole file into a feed's landing folder, a second after the one before."""
     inbox = folder / feed.name
     inbox.mkdir(parents=True, exist_ok=True)
-    name = f"{next(_file_numbers)}.parquet"
+    number = next(_file_numbers)
+    name = f"{number}.parquet"
     pq.write_table(arrow_table(feed, rows), folder / name)
+    os.utime(folder / name, (0, _FIRST_LANDING_S + number))
     (folder / name).rename(inbox / name)
 
 
@@ -60,14 +65,19 @@ class LiveJob:
         self.query.processAllAvailable()
         return self.sink.take()
 
-    def end_input(self) -> list[tuple]:
-        self.run.end_input()
+    def declare(self, name: str, time_ms: int) -> list[tuple]:
+        """Declare an input up to date, and return what the job wrote because of it."""
+        self.run.declare_up_to_date(name, EPOCH + time_ms * MILLISECOND)
         self.query.processAllAvailable()
         return self.sink.take()
 
+    def end_input(self) -> list[tuple]:
+        self.run.end_input(self.query.processAllAvailable)
+        return self.sink.take()
+
     def held(self, table: str) -> int:
         """The number of rows in one of the job's checkpoint tables."""
-        return self.run.table(table).read().count()
+        return read_table(self.run.spark, self.run.checkpoint / f"tables/{table}").count()
 
     def state_rows(self) -> int:
         """The number of rows in Spark's own state store."""

@@ -1,9 +1,10 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from curbflow import cli
-from curbflow.sources.feeds import FARE_EVENTS, RIDE_EVENTS
+from curbflow.sources.feeds import CONTROL_WORDS, FARE_EVENTS, RIDE_EVENTS, WORD_EVENTS
 from tests.comparing import assert_same_rows
 from tests.landing import land
 from tests.rows import DAY_MS, NORTH_POLE, at, fare, start
@@ -18,13 +19,45 @@ def curbflow(spark, monkeypatch):
 def test_a_job_prints_by_default_and_takes_its_parameters(curbflow, tmp_path, capsys):
     land(tmp_path, RIDE_EVENTS, [start(111_111), start(222_222, 0, NORTH_POLE, NORTH_POLE)])
     curbflow("job", "cleanse", "--events", tmp_path / "ride_events", "--box=-1,1,89,90", "--once")
-    printed = capsys.readouterr().out
-    assert "|222222 " in printed and "|111111 " not in printed
+    assert capsys.readouterr().out == "222222,START,2020-01-01T12:00:00Z,0.0,90.0,0.0,90.0,1,0,0\n"
+
+
+def test_every_row_of_a_large_batch_is_printed_as_its_line(curbflow, tmp_path, capsys):
+    land(tmp_path, RIDE_EVENTS, [start(ride_id) for ride_id in range(3000)])
+    land(tmp_path, FARE_EVENTS, [fare(ride_id, driver_id=9) for ride_id in range(3000)])
+    curbflow("job", "pair", "--events", tmp_path / "ride_events", "--fares", tmp_path / "fare_events", "--final")
+    ride = "START,2020-01-01T12:00:00Z,-73.9947,40.750626,-73.9947,40.750626,1,0,0"
+    expected = [f"<{n},{ride} / {n},0,9,2020-01-01T12:00:00Z,CARD,0.0,0.0,0.0>" for n in range(3000)]
+    assert sorted(capsys.readouterr().out.splitlines()) == sorted(expected)
+
+
+def test_a_paced_final_run_reads_every_file_and_then_refuses_more(curbflow, tmp_path, capsys):
+    job = ["job", "hourly-winners", "--fares", tmp_path / "fare_events", "--checkpoint", tmp_path / "checkpoint"]
+    for hour in range(5):
+        land(tmp_path, FARE_EVENTS, [fare(minute=60 * hour, tip=2.35)])
+    curbflow(*job, "--batch-files", 1, "--final")
+    assert capsys.readouterr().out.split() == [f"({at(60 * hour)},0,2.35)" for hour in range(1, 6)]
+
+    land(tmp_path, FARE_EVENTS, [fare(minute=400)])
+    with pytest.raises(StreamingQueryException, match="has ended"):
+        curbflow(*job, "--once")
+
+
+def test_an_idle_input_can_be_declared_up_to_date(curbflow, tmp_path, capsys):
+    land(tmp_path, WORD_EVENTS, [{"msg_id": 1, "arrived_at": at(1), "taxi_id": 2, "word": "go"}])
+    land(tmp_path, CONTROL_WORDS, [])
+    job = ["job", "control-filter", "--words", tmp_path / "word_events", "--control", tmp_path / "control_words"]
+    job += ["--checkpoint", tmp_path / "checkpoint", "--batch-bytes", 1000, "--once"]
+    curbflow(*job)
+    assert capsys.readouterr().out == ""
+    curbflow("up-to-date", tmp_path / "checkpoint", "control", "2020-01-01T12:02:00Z")
+    curbflow(*job)
+    assert capsys.readouterr().out == "(1,2,go)\n"
 
 
 def test_enriched_rides_can_be_written_as_text(curbflow, spark, tmp_path):
     land(tmp_path, RIDE_EVENTS, [start(1)])
-    output = ["--as-text", "--sink", tmp_path / "out", "--sink-format", "text"]
+    output = ["--sink", tmp_path / "out", "--sink-format", "text"]
     curbflow("job", "enrich", "--events", tmp_path / "ride_events", "--once", *output)
     line = "1,START,2020-01-01T12:00:00Z,-73.9947,40.750626,-73.9947,40.750626,1,0,0,startCell=49789, endCell=49789"
     assert_same_rows(spark.read.text(str(tmp_path / "out")).select("value"), [(line,)])

@@ -6,10 +6,18 @@ from pyspark.sql import functions as F
 
 from curbflow.functions import geo
 from curbflow.operators import custom, recipes
-from curbflow.plans.custom import CUSTOM_SETUP_NEAREST_LANDMARK_SQL, custom_map_geohash
+from curbflow.plans.custom import (
+    CUSTOM_SETUP_NEAREST_LANDMARK_SQL,
+    CUSTOM_TWO_STREAM_UNPAID_RIDES_SQL,
+    custom_map_geohash,
+)
 from curbflow.sources.feeds import FARE_EVENTS, KEYED_EVENTS, LANDMARKS, RIDE_EVENTS
+from curbflow.sources.sinks import FolderSink
+from curbflow.streaming.co_process import start_unpaid_rides
 from curbflow.streaming.keyed_process import process_keyed, start_silent_taxis
+from curbflow.streaming.run import run_to_end
 from tests.comparing import assert_matches_sql, assert_same_rows
+from tests.landing import Recorder
 from tests.rows import at, fare, read_rows, received, start, table_of
 
 
@@ -65,12 +73,45 @@ def test_row_level_logic_runs_on_a_stream_too(live):
     assert live.send(RIDE_EVENTS, start(1), start(2, passenger_cnt=3), start(3, passenger_cnt=0)) == [(12, 3)]
 
 
-def test_too_many_landmarks_for_a_task_are_searched_by_a_join(spark, awkward_dir):
+def test_landmarks_can_be_searched_by_a_join(spark, awkward_dir):
     events, landmarks = RIDE_EVENTS.table(spark, awkward_dir), LANDMARKS.table(spark, awkward_dir)
-    labeled = recipes.nearest_landmarks(events, landmarks, max_per_task=3)
+    labeled = recipes.nearest_landmarks_by_join(events, landmarks)
     assert_matches_sql(labeled, CUSTOM_SETUP_NEAREST_LANDMARK_SQL, awkward_dir)
 
 
+def test_the_callers_mapping_runs_with_thousands_of_landmarks(spark, capsys):
+    spots = [{"landmark_id": n, "lon": -74 + n / 10_000, "lat": 40.75} for n in range(2001)]
+    labeled = recipes.nearest_landmarks(table_of(spark, RIDE_EVENTS, [start(1)]), table_of(spark, LANDMARKS, spots))
+    labeled.explain()
+    assert "MapInPandas" in capsys.readouterr().out
+    assert_same_rows(labeled.select("landmark_id"), [(53,)])
+
+
+def test_a_window_of_a_million_distinct_values_is_never_one_value(spark, capsys):
+    crew = F.when(F.col("id") > 2, 7).cast("long").alias("driver_id")
+    fares = spark.range(1_000_004).select(crew, F.col("id").alias("tip"))
+    spreads = recipes.TIP_SPREAD.apply(fares.withColumn("start_time", F.timestamp_millis(F.lit(0))))
+    spreads.explain()
+    assert "collect_list" not in capsys.readouterr().out
+    assert_same_rows(spreads.drop("window_end_ms"), [(None, 3, 1.0, 1.0), (7, 1_000_001, 500_003.0, 250_000.0)])
+
+
+def test_handlers_clear_their_state_whichever_message_comes_first(live):
+    live.start(start_unpaid_rides, RIDE_EVENTS, FARE_EVENTS)
+    ride_1, fare_2, fare_1, ride_2 = start(1, taxi_id=1), fare(2, taxi_id=2), fare(1, taxi_id=1), start(2, taxi_id=2)
+    assert live.send(RIDE_EVENTS, ride_1, ride_2) + live.send(FARE_EVENTS, fare_2) == []
+    assert live.held("key_state") == 2
+    assert live.send(FARE_EVENTS, fare_1) == [("ride", ride_1["msg_id"], 1, 1, "paid", fare_1["msg_id"], 2)]
+    assert live.end_input() == [("fare", fare_2["msg_id"], 2, 2, "paid", ride_2["msg_id"], 2)]
+    assert live.held("key_state") == 0
+
+
+def test_cutting_a_busy_key_into_stretches_changes_nothing(spark, awkward_dir):
+    streams, sink = (feed.stream(spark, awkward_dir) for feed in (RIDE_EVENTS, FARE_EVENTS)), FolderSink(spark)
+    run_to_end(start_unpaid_rides, *streams, sink=sink, stretch_rows=3)
+    assert_matches_sql(sink.read(), CUSTOM_TWO_STREAM_UNPAID_RIDES_SQL, awkward_dir)
+
+
 def test_without_landmarks_pickups_stay_unlabeled(spark):
     labeled = recipes.nearest_landmarks(table_of(spark, RIDE_EVENTS, [start(1)]), table_of(spark, LANDMARKS, []))
     assert_same_rows(labeled.drop("msg_id"), [(1, None, None)])
@@ -126,8 +167,18 @@ def test_two_inputs_share_a_keys_state(live):
 
 
 def test_a_message_in_a_step_that_is_still_open_prevents_a_silence_report(live):
-    live.start(start_silent_taxis, RIDE_EVENTS)
+    live.start(start_silent_taxis, RIDE_EVENTS, late_sink=Recorder())
     assert live.send(RIDE_EVENTS, start(1, arrived_at=at(5)), start(2, arrived_at=at(64))) == []
     assert live.send(RIDE_EVENTS, start(3, arrived_at=at(70), taxi_id=9)) == []
     reports = live.send(RIDE_EVENTS, start(4, arrived_at=at(143), taxi_id=8))
     assert [row[1:] for row in reports] == [(0, at(124), True, 2)]
+
+
+def test_a_message_that_lands_out_of_order_is_counted_or_set_aside(live):
+    late = Recorder()
+    live.start(start_silent_taxis, RIDE_EVENTS, late_sink=late)
+    too_late = start(2, arrived_at=at(14))
+    reports = live.send(RIDE_EVENTS, start(1, arrived_at=at(19)))
+    reports += live.send(RIDE_EVENTS, too_late, start(3, arrived_at=at(15))) + live.end_input()
+    assert [row[-1] for row in reports] == [2]
+    assert [row[2] for row in late.take()] == [too_late["msg_id"]]

@@ -18,7 +18,7 @@ from curbflow.sources.feeds import FARE_EVENTS, FARE_FIELDS, FARE_LINES, RIDE_EV
 from curbflow.sources.lines import RIDE_FORMAT, printed_lines, write_lines
 from curbflow.sources.sinks import FolderSink
 from curbflow.sources.versioned import VersionedTable
-from curbflow.streaming.depot import landed_lines, start_line_intake
+from curbflow.streaming.depot import landed_lines, start_line_intake, start_line_tracing
 from curbflow.streaming.run import Run
 from tests.comparing import as_tuples, assert_same_rows
 from tests.rows import read_rows, table_of
@@ -116,3 +116,15 @@ def test_intake_numbers_lines_in_the_order_in_which_they_landed(spark, tmp_path)
     numbered = sorted(as_tuples(sink.read()))
     assert [row[1:] for row in numbered] == expected
     assert len({row[0] for row in numbered}) == len(expected)
+
+
+def test_lines_are_traced_to_their_files_and_loaded_once_across_restarts(spark, tmp_path):
+    sink, run = FolderSink(spark), Run(spark, every=None)
+    for feed in ("ride", "fare"):
+        (tmp_path / feed).mkdir()
+    for name, content in (("ride/a.txt", "\ufeffone\r\n\rthree\n"), ("fare/a b é%.txt", " x \n\ufeffy")):
+        (tmp_path / name).write_bytes(content.encode())
+        streams = (landed_lines(spark, str(tmp_path / feed)) for feed in ("ride", "fare"))
+        start_line_tracing(*streams, sink=sink, run=run).awaitTermination()
+    of_rides = [("ride", "a.txt", number, line) for number, line in enumerate(["one", "", "three"], 1)]
+    assert_same_rows(sink.read(), [*of_rides, ("fare", "a b é%.txt", 1, " x "), ("fare", "a b é%.txt", 2, "\ufeffy")])

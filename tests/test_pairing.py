@@ -5,8 +5,9 @@ from datetime import timedelta
 
 from pyspark.sql import functions as F
 
-from curbflow.operators.pairing import match_all, pair_once
+from curbflow.operators.pairing import crowded_rides, in_blocks, match_all, pair_once
 from curbflow.sources.feeds import FARE_EVENTS, RIDE_EVENTS
+from curbflow.storage import materialize
 from curbflow.streaming.matching import start_bounded_matching
 from curbflow.streaming.pairing import start_pairing, waiting_rows
 from tests.comparing import assert_same_rows
@@ -20,14 +21,18 @@ def ids(*messages: dict) -> tuple[int, ...]:
 
 def test_pairs_form_in_either_order_and_leave_no_state(live):
     live.start(start_pairing, RIDE_EVENTS, FARE_EVENTS)
-    ride_1, fare_1, fare_2, ride_2 = start(1), fare(1), fare(2), start(2)
-    assert live.send(RIDE_EVENTS, ride_1, end(2)) == []
+    ended, ride_1, fare_1, fare_2, ride_2 = end(2), start(1), fare(1), fare(2), start(2)
+    assert live.send(RIDE_EVENTS, ended, ride_1) == []
     assert_same_rows(waiting_rows(live.run), [(1, "ride", ride_1["msg_id"], 0, at(0))])
-    assert [pair[:2] for pair in live.send(FARE_EVENTS, fare_1, fare_2)] == [ids(ride_1, fare_1)]
+    assert live.send(FARE_EVENTS, fare_1, fare_2) == []
+    assert [pair[:2] for pair in live.send(RIDE_EVENTS, end(9, arrived_at=fare_1["arrived_at"] + 1))] == [
+        ids(ride_1, fare_1)
+    ]
 
     live.stop()
     assert_same_rows(waiting_rows(live.run), [(2, "fare", fare_2["msg_id"], 0, at(0))])
     live.start(start_pairing, RIDE_EVENTS, FARE_EVENTS)
+    assert live.declare("fares", ride_2["arrived_at"]) == []
     assert [pair[:2] for pair in live.send(RIDE_EVENTS, ride_2)] == [ids(ride_2, fare_2)]
     assert waiting_rows(live.run).isEmpty()
 
@@ -66,6 +71,22 @@ def test_heavily_repeated_rides_give_every_combination_once(spark):
     assert_same_rows(per_ride, [(ride, a * b, a * b, a * b) for ride, (a, b) in sizes.items() if b])
 
 
+def test_every_crowded_ride_is_spread_however_many_there_are(spark):
+    rows = spark.range(10_050 * 501).select((F.col("id") % 10_050).alias("ride_id"), F.col("id").alias("msg_id"))
+    queue = rows.withColumn("is_fare", F.lit(False))
+    spread = in_blocks(queue, materialize(crowded_rides(queue)))
+    assert spread.select("ride_id", "ride_lane").distinct().count() == 2 * 10_050
+
+
+def test_bounded_matching_releases_rows_when_a_silent_feed_is_declared_up_to_date(live):
+    unmatched = Recorder()
+    live.start(start_bounded_matching, RIDE_EVENTS, FARE_EVENTS, unmatched_sink=unmatched)
+    live.send(RIDE_EVENTS, start(1, arrived_at=at(0)), end(1, arrived_at=at(200)))
+    live.declare("fares", at(200))
+    assert [row[:2] for row in unmatched.take()] == [(1, "no_fare")]
+    assert live.held("recent_rows") == 0
+
+
 def test_bounded_matching_gives_up_once_both_feeds_have_moved_on(live):
     unmatched = Recorder()
     live.start(start_bounded_matching, RIDE_EVENTS, FARE_EVENTS, unmatched_sink=unmatched, bound=timedelta(hours=1))

@@ -15,7 +15,7 @@ from curbflow.catalog import JOBS
 from curbflow.plans import alerts, custom, files, fleet, geography, models, pairing, pulses, rides, tips, words
 from curbflow.sources.feeds import RIDE_EVENTS, Feed
 from curbflow.sources.sinks import FolderSink, Sink
-from curbflow.sources.versioned import VersionedTable
+from curbflow.sources.versioned import read_table
 from curbflow.streaming.archive import read_archive, start_archive
 from curbflow.streaming.run import Run
 from curbflow.streaming.sessions import read_bursts
@@ -26,10 +26,6 @@ from tests.landing import land
 from tests.rows import DAY_MS, read_rows
 
 
-def read_table(spark: SparkSession, path: str) -> DataFrame:
-    return VersionedTable(spark, path).read()
-
-
 @dataclass(frozen=True)
 class Case:
     sql: str
@@ -51,7 +47,11 @@ CASES = {
     "busy-cells": Case(geography.BUSY_CELLS_SLIDING_SQL),
     "long-ride-alerts": Case(alerts.LONG_RIDE_ALERTS_SQL),
     "missing-events": Case(alerts.MISSING_RIDE_EVENTS_SQL),
-    "silent-taxis": Case(custom.CUSTOM_TIMER_SILENT_TAXIS_SQL),
+    "silent-taxis": Case(custom.CUSTOM_TIMER_SILENT_TAXIS_SQL, None, "late_sink"),
+    "unpaid-rides": Case(custom.CUSTOM_TWO_STREAM_UNPAID_RIDES_SQL),
+    "tip-ledger": Case(tips.TIP_PAYOUT_LEDGER_SQL),
+    "driver-history": Case(fleet.TAXI_DRIVER_HISTORY_SQL, read_table),
+    "driver-count-log": Case(f"SELECT msg_id, driver_id, event_cnt FROM ({rides.RIDE_COUNT_LOG_SQL})"),
     "tips-so-far": Case(custom.CUSTOM_TWO_STREAM_DRIVER_TIPS_SQL),
     "cash-streaks": Case(custom.LIVE_CASH_STREAKS_SQL),
     "shifts": Case(fleet.DRIVER_SHIFTS_SQL, read_table),
@@ -120,8 +120,8 @@ def run_with_failures(spark: SparkSession, name: str, data_dir: str, folder: Pat
                 resume(failing_after_write)
         if day == 2:
             lose_last_commit(folder / "checkpoint")
-            run.end_input()
         resume(losing_cached_rows)
+    run.end_input(resume)
     resume()
     assert_matches_sql(case.read_path(spark, output) if case.read_path else open_sink().read(), case.sql, data_dir)
 

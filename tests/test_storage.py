@@ -2,13 +2,14 @@ from __future__ import annotations
 
 from types import SimpleNamespace
 
+import pyarrow as pa
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from curbflow.sources.feeds import FORMAT_OPTIONS, WORD_EVENTS
 from curbflow.sources.sinks import FolderSink, SnapshotSink
-from curbflow.sources.versioned import VersionedTable, adding, replacing
+from curbflow.sources.versioned import KeyedTable, VersionedTable, read_table
 from curbflow.storage import shared_root
 from curbflow.streaming.run import run_to_end
 from curbflow.streaming.words import start_block_list
@@ -16,19 +17,41 @@ from tests.comparing import assert_same_rows
 
 
 def rows_of(spark, *rows: tuple):
-    return spark.createDataFrame(rows, "day string, key string, total long")
+    return spark.createDataFrame(pa.table(dict(zip(("key", "total"), zip(*rows)))), "key long, total long")
 
 
-def test_a_merge_rewrites_only_its_days_and_counts_once(spark, tmp_path):
-    table = VersionedTable(spark, tmp_path, day=F.col("day"))
-    table.merge(rows_of(spark, ("mon", "a", 1), ("tue", "a", 2), ("tue", None, 3)), 0, adding("day", "key"))
-    monday = table.latest().folders["mon"]
+@pytest.mark.parametrize(("rule", "merged"), [("latest", 4), ("greatest", 10), ("sum", 16)])
+def test_changes_are_appended_and_count_once(spark, tmp_path, rule, merged):
+    table = KeyedTable(spark, tmp_path, ["key"], rule)
+    table.append(rows_of(spark, (1, 1), (2, 5), (None, 2)), 0)
+    (first_part,) = table.latest().parts
     for _ in range(2):
-        table.merge(rows_of(spark, ("tue", "a", 10)), 1, adding("day", "key"))
-    table.merge(rows_of(spark, ("tue", None, 7)), 2, replacing("day", "key"))
+        table.append(rows_of(spark, (None, 10)), 1)
+    table.append(rows_of(spark, (None, 4)), 2)
 
-    assert table.latest().folders["mon"] == monday
-    assert_same_rows(table.read(), [("mon", "a", 1), ("tue", "a", 12), ("tue", None, 7)])
+    assert table.latest().parts[0] == first_part
+    assert_same_rows(read_table(spark, tmp_path), [(1, 1), (2, 5), (None, merged)])
+    assert_same_rows(table.matching(rows_of(spark, (None, 0), (2, 0)), ["key"]), [(2, 5), (None, merged)])
+
+
+def test_small_parts_are_folded_and_removed_keys_stay_removed(spark, tmp_path):
+    table = KeyedTable(spark, tmp_path, ["key"])
+    table.append(spark.range(50_000).select(F.col("id").alias("key"), F.xxhash64("id").alias("total")), 0)
+    (large,) = table.latest().parts
+    for version in range(1, 12):
+        table.append(rows_of(spark, (0, version)), version, removed=rows_of(spark, (0, 0), (version, 0)))
+    assert table.latest().parts[0] == large and len(table.latest().parts) < 7
+    assert_same_rows(table.read().where("key < 12"), [(0, 11)])
+
+
+def test_files_of_an_interrupted_batch_are_not_read(spark, tmp_path):
+    sink = FolderSink(spark, tmp_path)
+    sink(spark.range(1), 0)
+    spark.range(1, 3).write.parquet(str(tmp_path / "batch=1"))
+    assert_same_rows(sink.read(), [(0,)])
+    for _ in range(2):
+        sink(spark.range(1, 4), 1)
+    assert_same_rows(sink.read(), spark.range(4))
 
 
 def test_a_failed_write_leaves_the_previous_table(spark, tmp_path):
@@ -47,6 +70,7 @@ def test_a_writer_removes_only_its_own_outdated_versions(spark, tmp_path):
     for version in range(1, 5):
         table.replace(spark.range(version), version)
     assert sorted(folder.name.split("-")[0] for folder in (tmp_path / "data").iterdir()) == ["0", "3", "4"]
+    assert table.outdated() == [str(*tmp_path.glob("data/0-*")), str(tmp_path / "versions" / f"{0:012d}.json")]
 
 
 @pytest.mark.parametrize("file_format", FORMAT_OPTIONS)

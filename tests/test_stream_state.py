@@ -5,6 +5,8 @@ from __future__ import annotations
 import math
 from datetime import timedelta
 
+from pyspark.sql import functions as F
+
 from curbflow.sources.feeds import KEYED_EVENTS, RIDE_EVENTS
 from curbflow.streaming.counts import start_driver_counts
 from curbflow.streaming.firsts import start_first_events, start_resend_filter
@@ -32,6 +34,22 @@ def test_the_first_to_arrive_passes_rather_than_the_earliest(live):
     assert live.send(KEYED_EVENTS, first, pulse("a", 0)) == []
 
 
+def test_a_restart_with_a_clock_that_is_behind_doubles_no_key(live, monkeypatch):
+    live.start(start_first_events, KEYED_EVENTS)
+    assert len(live.send(KEYED_EVENTS, pulse("a", 0))) == 1
+    live.stop()
+    true_time = F.current_timestamp()
+    monkeypatch.setattr(F, "current_timestamp", lambda: true_time - timedelta(hours=1))
+    live.start(start_first_events, KEYED_EVENTS)
+    assert [row[0] for row in live.send(KEYED_EVENTS, pulse("a", 1), pulse("b", 1))] == ["b"]
+
+
+def test_a_resent_event_keeps_the_sign_of_its_zeros(live):
+    live.start(start_resend_filter, RIDE_EVENTS)
+    (written,) = live.send(RIDE_EVENTS, start(1, pickup=(-0.0, 0.0)), start(1, pickup=(-0.0, 0.0)))
+    assert repr(written[3:5]) == "(-0.0, 0.0)"
+
+
 def test_resends_are_remembered_for_a_day_only(live):
     event = start(1, pickup=(math.nan, None))
     live.start(start_resend_filter, RIDE_EVENTS)

@@ -39,9 +39,10 @@ def test_texts_that_are_no_integers_are_quarantined_or_fail_a_strict_job(spark,
 
 def test_blocking_is_for_good_but_not_retroactive(live):
     live.start(start_control_filter, WORD_EVENTS, CONTROL_WORDS)
-    assert [row[-1] for row in live.send(WORD_EVENTS, typed("stop"))] == ["stop"]
-    assert live.send(CONTROL_WORDS, received(word="stop"), received(word=None)) == []
-    assert [row[-1] for row in live.send(WORD_EVENTS, typed("stop"), typed("Stop"), typed(None))] == ["Stop"]
+    assert live.send(WORD_EVENTS, typed("stop")) == []
+    assert [row[-1] for row in live.send(CONTROL_WORDS, received(word="stop"))] == ["stop"]
+    assert live.send(WORD_EVENTS, typed("stop"), typed("Stop"), typed(None)) == []
+    assert [row[-1] for row in live.send(CONTROL_WORDS, received(word=None))] == ["Stop"]
 
 
 def test_a_senders_text_is_sent_again_whenever_it_grows(live):
