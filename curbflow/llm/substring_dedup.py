@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from curbflow.llm import batches
 from curbflow.llm.anchors import anchor_runs
-from curbflow.llm.batches import Columns, flat_bytes, offsets_of, ranges, run_starts
+from curbflow.llm.batches import Columns, flat_bytes, ranges, run_starts
 from curbflow.llm.documents import KEY, KEY_SCHEMA, attach, keyed_texts, spare_name, text_or_empty
 from curbflow.llm.expressions import let
 from curbflow.llm.suffix_sort import sort_suffixes
@@ -39,6 +39,7 @@ _MIN_FAMILY_BYTES = 2**16
 _SEGMENT_WINDOWS = 2**13
 _SEGMENT_OVERHEAD_BYTES = 256
 _SORTED_AT_ONCE = 2**15
+_REMEMBERED_CUTS = 2**14
 # Anchor lengths, as shares of the window: the first for all text, the others for families that are too large.
 _ANCHOR_SHARES = (0.32, 0.72, 0.92, 1.0)
 _SEGMENT_SCHEMA = f"family long, {KEY_SCHEMA}, start int, content binary"
@@ -151,14 +152,21 @@ def _cut_ranges(batch: pa.RecordBatch, window: int) -> Columns:
 
 
 def _cut_by_anchor(segments: Iterator[pa.RecordBatch], window: int, anchor_length: int) -> Iterator[Columns]:
+    """Each family's segments must come in corpus order. A cut that this task has made before is then not a first."""
+    seen: set[bytes] = set()
     for batch in segments:
         for portion in batches.portions(np.diff(flat_bytes(batch["content"])[1]), _SORTED_AT_ONCE):
             part = batch[portion]
             data, offsets = flat_bytes(part["content"])
             runs = anchor_runs(data, offsets, window, anchor_length)
             source, start, content = _segments(data, offsets, runs.text, runs.start, runs.windows, window)
-            parent = runs.text[source]
-            yield runs.anchor[source], *_keys(part, parent), part["start"].to_numpy()[parent] + start, content
+            firsts = {cut: n for n, cut in reversed(list(enumerate(content))) if cut not in seen}
+            if len(seen) > _REMEMBERED_CUTS:
+                seen.clear()
+            seen.update(firsts)
+            new = np.fromiter(firsts.values(), np.int64)
+            anchor, parent = runs.anchor[source[new]], runs.text[source[new]]
+            yield anchor, *_keys(part, parent), part["start"].to_numpy()[parent] + start[new], list(firsts)
 
 
 def _segments(
@@ -181,7 +189,7 @@ def _bounded_families(
     weight = F.sum(F.octet_length("content") + _SEGMENT_OVERHEAD_BYTES)
     pending, bounded = keep(_first_of_equals(segments)), []
     share = pending.agg(F.zeroifnull(weight)).first()[0] // shuffle_partitions(segments.sparkSession)
-    limit = min(max_family_bytes, max(share // 2, _MIN_FAMILY_BYTES))
+    limit = min(max_family_bytes, max(share, _MIN_FAMILY_BYTES))
     for anchor_length in anchor_lengths:
         large = keep(pending.groupBy("family").agg(weight.alias("weight")).where(F.col("weight") > limit))
         if large.isEmpty():
@@ -189,8 +197,8 @@ def _bounded_families(
         weighed = join_lookup(pending, large, ["family"], "left")
         bounded.append(weighed.where(F.isnull("weight")).drop("weight"))
         recut = partial(_cut_by_anchor, window=window, anchor_length=anchor_length)
-        smaller = batches.map_partitions(weighed.where(F.isnotnull("weight")), recut, _SEGMENT_SCHEMA)
-        pending = keep(_first_of_equals(smaller))
+        in_order = weighed.where(F.isnotnull("weight")).sortWithinPartitions("family", *KEY, "start")
+        pending = keep(_first_of_equals(batches.map_partitions(in_order, recut, _SEGMENT_SCHEMA)))
     return reduce(DataFrame.unionByName, bounded, pending)
 
 
