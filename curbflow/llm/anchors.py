@@ -52,7 +52,7 @@ def anchor_runs(data: np.ndarray, offsets: np.ndarray, window: int, anchor_lengt
 def _anchor_changes(chunk: np.ndarray, base: int, window: int, anchor_length: int) -> tuple[np.ndarray, ...]:
     """The windows at which the anchor moves, where it then stands, and its hash."""
     hashes = _substring_hashes(chunk, anchor_length)
-    place_mask = np.uint64(2 ** len(hashes).bit_length() - 1)
+    place_mask = np.uint64(2 ** (_CHUNK + window).bit_length() - 1)
     smallest = hashes & ~place_mask | np.arange(len(hashes), dtype=np.uint64)
     for step in _doubling_steps(1, window - anchor_length + 1):
         smallest = np.minimum(smallest[:-step], smallest[step:])

@@ -147,8 +147,9 @@ def _merge_touching(spans: DataFrame, keys: list[str]) -> DataFrame:
 def _cut_ranges(batch: pa.RecordBatch, window: int) -> Columns:
     family, start, end = (field.to_numpy() for field in batch["ranges"].flatten().flatten())
     text = np.repeat(np.arange(len(batch)), batches.list_lengths(batch["ranges"]))
-    source, start, content = _segments(*flat_bytes(batch["text"]), text, start, end - start, window)
-    return family[source], *_keys(batch, text[source]), start, content
+    data, offsets = flat_bytes(batch["text"])
+    source, skipped, content = _segments(data, offsets[text] + start, end - start, window, _SEGMENT_WINDOWS)
+    return family[source], *_keys(batch, text[source]), start[source] + skipped, content
 
 
 def _cut_by_anchor(segments: Iterator[pa.RecordBatch], window: int, anchor_length: int) -> Iterator[Columns]:
@@ -159,27 +160,29 @@ def _cut_by_anchor(segments: Iterator[pa.RecordBatch], window: int, anchor_lengt
             part = batch[portion]
             data, offsets = flat_bytes(part["content"])
             runs = anchor_runs(data, offsets, window, anchor_length)
-            source, start, content = _segments(data, offsets, runs.text, runs.start, runs.windows, window)
+            begins = offsets[runs.text] + runs.start
+            source, skipped, content = _segments(data, begins, runs.windows, window, window - anchor_length + 1)
             firsts = {cut: n for n, cut in reversed(list(enumerate(content))) if cut not in seen}
             if len(seen) > _REMEMBERED_CUTS:
                 seen.clear()
             seen.update(firsts)
             new = np.fromiter(firsts.values(), np.int64)
-            anchor, parent = runs.anchor[source[new]], runs.text[source[new]]
-            yield anchor, *_keys(part, parent), part["start"].to_numpy()[parent] + start[new], list(firsts)
+            run, parent = source[new], runs.text[source[new]]
+            start = part["start"].to_numpy()[parent] + runs.start[run] + skipped[new]
+            yield runs.anchor[run], *_keys(part, parent), start, list(firsts)
 
 
 def _segments(
-    data: np.ndarray, offsets: np.ndarray, text: np.ndarray, start: np.ndarray, windows: np.ndarray, window: int
+    data: np.ndarray, begins: np.ndarray, windows: np.ndarray, window: int, most_windows: int
 ) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
-    """Cut ranges of windows into segments of bounded length: the range of each, its start and its bytes."""
-    pieces = -(-windows // _SEGMENT_WINDOWS)
+    """Cut ranges of windows into segments: the range of each, the windows before it there, and its bytes."""
+    pieces = -(-windows // most_windows)
     source = np.repeat(np.arange(len(pieces)), pieces)
-    skipped = ranges(np.zeros_like(pieces), pieces) * _SEGMENT_WINDOWS
-    begins = offsets[text[source]] + start[source] + skipped
-    ends = begins + np.minimum(windows[source] - skipped, _SEGMENT_WINDOWS) + window - 1
+    skipped = ranges(np.zeros_like(pieces), pieces) * most_windows
+    begins = begins[source] + skipped
+    ends = begins + np.minimum(windows[source] - skipped, most_windows) + window - 1
     content = data.tobytes()
-    return source, start[source] + skipped, [content[a:b] for a, b in zip(begins.tolist(), ends.tolist())]
+    return source, skipped, [content[begin:end] for begin, end in zip(begins.tolist(), ends.tolist())]
 
 
 def _bounded_families(

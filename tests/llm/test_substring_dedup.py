@@ -73,7 +73,8 @@ def test_families_that_are_too_large_are_split_without_loss(spark):
         at = chance.randrange(len(common))
         return f"{chance.random()}{common[:at]}{chance.choice('XYZ')}{common[at:]}"
 
-    assert_equals_brute_force(spark, {n: edited() for n in range(300)}, window=40, max_family_bytes=2000)
+    texts = [edited() for _ in range(300)] + ["-" * length for length in range(35, 200, 3)]
+    assert_equals_brute_force(spark, dict(enumerate(texts)), window=40, max_family_bytes=2000)
 
 
 def test_ids_that_are_null_or_repeated_and_characters_that_are_cut(spark):
