@@ -16,10 +16,12 @@ from enum import Enum, auto
 from operator import attrgetter
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from curbflow.llm.batches import Columns, with_computed
+from curbflow.llm.batches import Columns, map_batches, with_computed
 from curbflow.llm.documents import text_or_empty
 from curbflow.llm.html_blocks import Block, Element, split_page
 from curbflow.llm.min_cut import source_side
@@ -42,6 +44,7 @@ class Features(NamedTuple):
     in_boilerplate: float
 
 
+# Log-odds set by hand, for use without labelled pages.
 WEIGHTS = Features(
     bias=-3.0,
     length=2.5,
@@ -77,6 +80,7 @@ _FULL_LENGTH = 400
 _MIN_ARTICLE_SHARE = 0.2
 _MAX_TREE_DISTANCE = 8
 _CAPACITY_UNITS = 100
+_NEWTON_STEPS = 25
 
 
 class _Region(Enum):
@@ -99,6 +103,41 @@ def extract_main_text(pages: DataFrame, weights: Features = WEIGHTS, smoothness:
     return with_computed(pages, extract, [text_or_empty("html")], "text string")
 
 
+def fit_weights(pages: DataFrame, prior: Features = WEIGHTS, prior_strength: float = 1.0) -> Features:
+    """Fit the classifier by logistic regression to pages whose main ``text`` is known, staying near ``prior``.
+
+    Features are rounded to tenths and equal blocks counted, so every page counts and what is collected is bounded.
+    Pages with a null ``text`` teach nothing.
+    """
+
+    def labelled_blocks(batch: pa.RecordBatch) -> Columns:
+        features, labels = [], []
+        for page, text in zip(*(column.to_pylist() for column in batch.columns)):
+            (elements, blocks), content = split_page(page), set(text.split("\n"))
+            features += ([round(float(value), 1) for value in seen] for seen in _features(elements, blocks))
+            labels += (block.text in content for block in blocks)
+        return features, labels
+
+    known = pages.where(F.isnotnull("text")).select(text_or_empty("html"), "text")
+    counted = map_batches(known, labelled_blocks, "features array<double>, is_content boolean")
+    rows = counted.groupBy("features", "is_content").count().collect()
+    seen = np.array([row.features for row in rows]).reshape(-1, len(prior))
+    labels, counts = (np.array([row[name] for row in rows], float) for name in ("is_content", "count"))
+
+    def loss(weights: np.ndarray) -> float:
+        odds = seen @ weights
+        return counts @ (np.logaddexp(0, odds) - labels * odds) + prior_strength * np.sum((weights - prior) ** 2) / 2
+
+    weights = np.array(prior)
+    for _ in range(_NEWTON_STEPS):
+        chances = (1 + np.tanh(seen @ weights / 2)) / 2
+        gradient = seen.T @ (counts * (chances - labels)) + prior_strength * (weights - prior)
+        curvature = (seen.T * counts * chances * (1 - chances)) @ seen + prior_strength * np.eye(len(prior))
+        step = np.linalg.solve(curvature, gradient)
+        weights = min([weights - step / 2**halvings for halvings in range(20)], key=loss)
+    return Features(*weights.tolist())
+
+
 def main_text(page: str, weights: Features = WEIGHTS, smoothness: float = SMOOTHNESS) -> str:
     elements, blocks = split_page(page)
     terminals = [round(_CAPACITY_UNITS * math.sumprod(weights, seen)) for seen in _features(elements, blocks)]

@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from curbflow.llm.main_text import main_text
+from curbflow.llm.main_text import WEIGHTS, fit_weights, main_text
 from curbflow.llm.min_cut import source_side
 from tests.llm.texts import prose
 
@@ -58,6 +58,13 @@ def test_neighbours_decide_for_a_doubtful_block():
     assert "See this" in main_text(page) and "See this" not in main_text(page, smoothness=0)
 
 
+def test_labelled_pages_teach_the_classifier_what_a_site_counts_as_content(spark):
+    page, text = f"<article>{BODY}{LINKS}</article><nav>{LINKS}</nav>", ARTICLE + "\nA link" * 6
+    pages = spark.createDataFrame([(page, text)] * 20 + [(None, ""), (page, None)], "html string, text string")
+    assert main_text(page) != text and main_text(page, fit_weights(pages)) == text
+    assert fit_weights(pages.limit(0)) == WEIGHTS
+
+
 def test_markup_goes_and_references_are_decoded():
     page = """<title>No</title><script>x = "</p>"</script><ARTICLE><!-- <p>no --><p title="a>b">1 < 2 &amp;&#x20;
         <b>bo</b>ld&nbsp;&lt;i&gt;<br>next<style>p{}</style> line</i></div></article"""
