@@ -1,7 +1,10 @@
 """From raw documents to packed training sequences.
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on everything that the stage before it kept. All but the last
-return the columns of the documents.
+return the columns of the documents, extra ones included and unchanged, and an empty table stays empty.
+
+Null and empty texts are dropped by the first stage, pass the next three untouched, and pack as one end id. Of rows
+that repeat both id and text, the second stage keeps one, and the others treat all alike. Null ids come last.
 """
 
 from __future__ import annotations
