@@ -108,13 +108,15 @@ def start_on_time_totals(
             is_late = has_reached(met, time_ms)
             late_sink(batch.where(is_late).withColumn("watermark_ms", met), batch_id)
 
-            newest_ms = advance_clock(open_totals, batch, time_ms)
-            is_closed = has_reached(watermark_ms(newest_ms), F.col("window_last_ms"))
-            on_time = batch.where(F.isnotnull("msg_id") & ~is_late).select(*contribution)
+            on_time = batch.where(~is_late).select(*contribution, time_ms.alias("newest_ms"))
             with_open = on_time.unionByName(open_totals.read(like=on_time)).groupBy("window_last_ms", "driver_id")
-            with cached(with_open.agg(F.sum("tip_sum").alias("tip_sum"))) as totals:
-                sink(totals.where(is_closed), batch_id)
-                open_totals.replace(totals.where(~is_closed), batch_id, clock_ms=newest_ms)
+            totals = with_open.agg(F.sum("tip_sum").alias("tip_sum"), F.max("newest_ms").alias("newest_ms"))
+            with cached(totals):
+                newest_ms = advance_clock(open_totals, totals, "newest_ms")
+                is_closed = has_reached(watermark_ms(newest_ms), F.col("window_last_ms"))
+                sink(totals.where(is_closed).drop("newest_ms"), batch_id)
+                still_open = totals.where(~is_closed & (F.col("newest_ms") < END_OF_TIME_MS))
+                open_totals.replace(still_open, batch_id, clock_ms=newest_ms)
 
     return run.start(run.with_end(fares.select("msg_id", *FARE_FIELDS), "start_time"), on_batch, state=open_totals)
 

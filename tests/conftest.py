@@ -16,8 +16,6 @@ FOR_MANY_SMALL_QUERIES = {
     "spark.driver.memory": "6g",
     "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
     "spark.sql.shuffle.partitions": "4",
-    "spark.sql.codegen.cache.maxEntries": "2000",
-    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 
