@@ -34,7 +34,7 @@ def overlaps(events: DataFrame) -> DataFrame:
 
 
 def driver_periods(rides: DataFrame) -> DataFrame:
-    """Each taxi's runs of consecutive rides with one driver, each valid until the next begins. Cache the rides."""
+    """Each taxi's runs of consecutive rides with one driver, each valid until the next begins."""
     order = ["event_time", "ride_id"]
     ordered = in_order(rides.select("taxi_id", "driver_id", *order), ["taxi_id"], order).running(
         place=TOTAL(F.lit(1)), last_place=TOTAL.overall(F.lit(1)), driver_before=LATEST.before("driver_id")

@@ -7,7 +7,7 @@ import os
 import shutil
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark import StorageLevel
@@ -33,14 +33,26 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{shared_root(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Compute ``rows`` once into a table in the shared folder, for plans that read them several times."""
     spark = rows.sparkSession
-    path = scratch_path(spark, "table")
+    path = path or scratch_path(spark, "table")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def temporary_tables(
+    spark: SparkSession, write: Callable[[DataFrame, str], DataFrame] = materialize
+) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A way to materialize tables that are needed only within the block. Their new folder is removed at its end."""
+    folder = Folder(spark, scratch_path(spark, "scratch"))
+    try:
+        yield lambda rows: write(rows, folder / uuid.uuid4().hex)
+    finally:
+        folder.remove("")
+
+
 class Passes:
     """Materializes the passes of a loop. Each is built from the one before, which is removed once it is written."""
 
@@ -50,10 +62,9 @@ class Passes:
 
     def materialize(self, rows: DataFrame) -> DataFrame:
         self._written += 1
-        path = self._folder / str(self._written)
-        rows.write.parquet(path)
+        written = materialize(rows, self._folder / str(self._written))
         self._folder.remove(str(self._written - 1))
-        return rows.sparkSession.read.schema(rows.schema).parquet(path)
+        return written
 
 
 @contextmanager

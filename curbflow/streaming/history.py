@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -12,7 +12,7 @@ from curbflow.operators.fleet import driver_periods
 from curbflow.operators.rides import starts
 from curbflow.operators.skew import join_lookup
 from curbflow.sources.versioned import KeyedTable
-from curbflow.storage import cached
+from curbflow.storage import temporary_tables
 from curbflow.streaming.run import Run
 
 _RIDE = ["taxi_id", "event_time", "driver_id"]
@@ -27,28 +27,20 @@ def start_driver_history(events: DataFrame, *, path: str, run: Run) -> Streaming
     history = KeyedTable(run.spark, path, ["valid_from", "taxi_id", "first_ride_id"])
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        with (
-            cached(last_per(batch, ["ride_id"], _RIDE)) as arrived,
-            cached(rides.matching(arrived, ["ride_id"], like=arrived)) as replaced,
-            cached(last_per(arrived.unionByName(replaced), ["ride_id"], _RIDE)) as current,
-        ):
-            if not history.holds(batch_id):
-                mend(current, replaced, batch_id)
+        # Each step reads the earlier ones several times, so caching them would make the plans grow exponentially.
+        with temporary_tables(batch.sparkSession) as keep:
+            arrived = keep(last_per(batch, ["ride_id"], _RIDE))
+            replaced = keep(rides.matching(arrived, ["ride_id"], like=arrived))
+            current = keep(last_per(arrived.unionByName(replaced), ["ride_id"], _RIDE))
+            tail, outdated = current, None
+            if history.latest().parts:
+                changed = _first_per_taxi(current.unionByName(replaced), "event_time")
+                outdated = keep(_periods_reaching(history, changed))
+                begins = keep(_first_per_taxi(changed.union(outdated.select("taxi_id", "valid_from")), "since"))
+                tail = keep(without_keys(_rides_since(rides, begins), current, ["ride_id"]).unionByName(current))
+            history.append(driver_periods(tail), batch_id, removed=outdated)
             rides.append(current, batch_id, removed=replaced)
 
-    def mend(current: DataFrame, replaced: DataFrame, batch_id: int) -> None:
-        if not history.latest().parts:
-            history.append(driver_periods(current), batch_id)
-            return
-        changed = current.unionByName(replaced).groupBy("taxi_id").agg(F.min("event_time").alias("since"))
-        with cached(_periods_reaching(history, changed)) as outdated:
-            begins = changed.unionByName(outdated.select("taxi_id", F.col("valid_from").alias("since")))
-            with cached(begins.groupBy("taxi_id").agg(F.min("since").alias("since"))) as begins:
-                stored = rides.matching(begins, ["taxi_id"], within=F.col("event_time") >= _earliest(begins))
-                stored = join_lookup(stored, begins, ["taxi_id"]).where(F.col("event_time") >= F.col("since"))
-                with cached(without_keys(stored.drop("since"), current, ["ride_id"]).unionByName(current)) as tail:
-                    history.append(driver_periods(tail), batch_id, removed=outdated)
-
     return run.start(starts(events).select("ride_id", *ARRIVAL, *_RIDE), on_batch, state=rides)
 
 
@@ -58,5 +50,11 @@ def _periods_reaching(history: KeyedTable, changed: DataFrame) -> DataFrame:
     return periods.where(F.isnull("valid_to") | (F.col("valid_to") >= F.col("since"))).drop("since")
 
 
-def _earliest(begins: DataFrame) -> Column:
-    return F.timestamp_micros(F.lit(begins.agg(F.unix_micros(F.min("since"))).first()[0]).cast("long"))
+def _rides_since(rides: KeyedTable, begins: DataFrame) -> DataFrame:
+    earliest = F.timestamp_micros(F.lit(begins.agg(F.unix_micros(F.min("since"))).first()[0]).cast("long"))
+    stored = rides.matching(begins, ["taxi_id"], within=F.col("event_time") >= earliest)
+    return join_lookup(stored, begins, ["taxi_id"]).where(F.col("event_time") >= F.col("since")).drop("since")
+
+
+def _first_per_taxi(rows: DataFrame, time: str) -> DataFrame:
+    return rows.groupBy("taxi_id").agg(F.min(time).alias("since"))
