@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 import threading
-import uuid
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -14,7 +13,7 @@ from pyspark.sql import functions as F
 from curbflow.llm.documents import spare_name
 from curbflow.llm.expressions import constant
 from curbflow.session import shuffle_partitions
-from curbflow.storage import Folder, scratch_path
+from curbflow.storage import materialize, temporary_tables
 
 Store = Callable[[DataFrame], DataFrame]
 
@@ -25,21 +24,13 @@ _settings_before: dict[SparkSession, list[str]] = {}
 
 def store(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Write ``rows`` to the shared folder, where they outlive any executor, and free the shuffles that made them."""
-    spark = rows.sparkSession
-    path = path or scratch_path(spark, "table")
-    with _freeing_shuffle_files(spark):
-        rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    with _freeing_shuffle_files(rows.sparkSession):
+        return materialize(rows, path)
 
 
-@contextmanager
-def scratch_tables(spark: SparkSession) -> Iterator[Store]:
-    """Like ``store``, for tables that are needed only within the block. Their folder is removed at its end."""
-    folder = Folder(spark, scratch_path(spark, "scratch"))
-    try:
-        yield lambda rows: store(rows, folder / uuid.uuid4().hex)
-    finally:
-        folder.remove("")
+def scratch_tables(spark: SparkSession) -> AbstractContextManager[Store]:
+    """Like ``store``, for tables that are needed only within a block."""
+    return temporary_tables(spark, store)
 
 
 def constant_table(spark: SparkSession, rows: Sequence[dict], schema: str) -> DataFrame:

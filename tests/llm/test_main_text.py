@@ -59,7 +59,7 @@ def test_neighbours_decide_for_a_doubtful_block():
 
 
 def test_labelled_pages_teach_the_classifier_what_a_site_counts_as_content(spark):
-    page, text = f"<article>{BODY}{LINKS}</article><nav>{LINKS}</nav>", ARTICLE + "\nA link" * 6
+    page, text = f"<article>{BODY}{LINKS}</article><nav><a href=/>Home</a></nav>", ARTICLE + "\nA link" * 6
     pages = spark.createDataFrame([(page, text)] * 20 + [(None, ""), (page, None)], "html string, text string")
     assert main_text(page) != text and main_text(page, fit_weights(pages)) == text
     assert fit_weights(pages.limit(0)) == WEIGHTS
