@@ -11,7 +11,7 @@ import pytest
 def started_cases(request: pytest.FixtureRequest, check: Callable[..., None]) -> Iterator[dict[str, Future]]:
     """For a module's fixture: start ``check`` with the parameters of every selected test that uses the fixture."""
     items = [item for item in request.session.items if item.module is request.module]
-    pool = ThreadPoolExecutor(4)
+    pool = ThreadPoolExecutor(7)
     yield {
         item.name: pool.submit(check, **item.callspec.params)
         for item in items

@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 import sys
-from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
 from curbflow.catalog import queries
 from tests.comparing import assert_matches_sql
+from tests.concurrently import started_cases
 
 QUERIES = queries()
 SQL = {name: vars(sys.modules[query.__module__]).get(f"{name.upper()}_SQL") for name, query in QUERIES.items()}
@@ -16,19 +16,15 @@ SQL = {name: vars(sys.modules[query.__module__]).get(f"{name.upper()}_SQL") for
 
 @pytest.fixture(scope="module")
 def comparisons(request, spark, data_root, awkward_dir):
-    """The selected comparisons, run a few at a time because small queries mostly wait."""
     folders = {"sample": str(data_root / "sf0.001"), "awkward": awkward_dir}
 
     def compare(name: str, data: str) -> None:
         assert_matches_sql(QUERIES[name](spark, folders[data]), SQL[name], folders[data])
 
-    selected = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
-    pool = ThreadPoolExecutor(4)
-    yield {(case["name"], case["data"]): pool.submit(compare, **case) for case in selected}
-    pool.shutdown(cancel_futures=True)
+    yield from started_cases(request, compare)
 
 
 @pytest.mark.parametrize("data", ["sample", "awkward"])
 @pytest.mark.parametrize("name", [name for name, sql in SQL.items() if sql])
-def test_query_agrees_with_its_sql(comparisons: dict[tuple, Future], name, data):
-    comparisons[name, data].result()
+def test_query_agrees_with_its_sql(request, comparisons, name, data):
+    comparisons[request.node.name].result()

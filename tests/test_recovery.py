@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from pathlib import Path
 
@@ -22,6 +21,7 @@ from curbflow.streaming.sessions import read_bursts
 from curbflow.streaming.trips import read_trips
 from tests.awkward_data import BEGIN
 from tests.comparing import assert_matches_sql, assert_same_rows
+from tests.concurrently import started_cases
 from tests.landing import land
 from tests.rows import DAY_MS, read_rows
 
@@ -128,16 +128,13 @@ def run_with_failures(spark: SparkSession, name: str, data_dir: str, folder: Pat
 
 @pytest.fixture(scope="module")
 def recoveries(request, spark, awkward_dir, tmp_path_factory):
-    names = [item.callspec.params["name"] for item in request.session.items if "recoveries" in item.fixturenames]
-    pool = ThreadPoolExecutor(4)
-    folders = {name: tmp_path_factory.mktemp(name) for name in names}
-    yield {name: pool.submit(run_with_failures, spark, name, awkward_dir, folders[name]) for name in names}
-    pool.shutdown(cancel_futures=True)
+    root = tmp_path_factory.mktemp("recoveries")
+    yield from started_cases(request, lambda name: run_with_failures(spark, name, awkward_dir, root / name))
 
 
 @pytest.mark.parametrize("name", CASES)
-def test_job_survives_failures_and_restarts(recoveries, name):
-    recoveries[name].result()
+def test_job_survives_failures_and_restarts(request, recoveries, name):
+    recoveries[request.node.name].result()
 
 
 @pytest.mark.parametrize("file_format", ["parquet", "orc", "json", "csv"])
