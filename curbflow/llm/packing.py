@@ -5,6 +5,7 @@ Token ids are stored as ``binary``, four little-endian bytes each, which is how
 
 from __future__ import annotations
 
+import os
 from collections import Counter
 from collections.abc import Callable
 from functools import lru_cache
@@ -90,6 +91,8 @@ def assemble_sequences(placed: DataFrame, window: int = WINDOW, pad_id: int = 0)
 
 @lru_cache(maxsize=1)
 def _encoder(definition: str, word_by_word: bool) -> Callable[[pa.Array], pa.ListArray]:
+    # A task has one core.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()

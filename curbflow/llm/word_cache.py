@@ -11,7 +11,9 @@ import pyarrow.compute as pc
 
 from curbflow.llm.batches import list_array, list_lengths, offsets_of
 
-MAX_CACHE_BYTES = 48 * 2**20
+MAX_CACHE_BYTES = 32 * 2**20
+
+_MAX_CHUNKS = 256
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -28,11 +30,12 @@ class WordCache:
     def __init__(self, encode_words: Callable[[pa.Array], pa.ListArray], max_bytes: int = MAX_CACHE_BYTES) -> None:
         self._encode_words = encode_words
         self._max_bytes = max_bytes
-        self._words = pa.array([], pa.string())
-        self._ids = pa.array([], pa.list_(pa.int32()))
+        self._words = pa.chunked_array([], pa.string())
+        self._ids = pa.chunked_array([], pa.list_(pa.int32()))
 
     def encode(self, texts: pa.ListArray) -> pa.ListArray:
         """The ids of each text, which is given as its list of words."""
+        pa.default_memory_pool().release_unused()
         words = pc.dictionary_encode(texts.flatten())
         ids = self._look_up(words.dictionary.cast(pa.string())).take(words.indices)
         return list_array(ids.flatten(), ids.offsets.to_numpy()[offsets_of(list_lengths(texts))])
@@ -42,8 +45,10 @@ class WordCache:
         known = places.drop_null().to_numpy()
         new = np.delete(np.arange(len(distinct)), known)
         new_words = distinct.take(new)
-        new_ids = self._encode_words(new_words) if len(new) else self._ids[:0]
-        ids = pa.concat_arrays([self._ids.filter(places.is_valid()), new_ids])
-        if self._words.nbytes + self._ids.nbytes < self._max_bytes:
-            self._words, self._ids = pa.concat_arrays([self._words, new_words]), pa.concat_arrays([self._ids, new_ids])
-        return ids.take(np.argsort(np.concatenate([known, new])))
+        ids = self._ids.filter(places.is_valid()).chunks
+        if len(new):
+            ids.append(self._encode_words(new_words))
+            if self._words.nbytes + self._ids.nbytes < self._max_bytes and self._ids.num_chunks < _MAX_CHUNKS:
+                self._words = pa.chunked_array([*self._words.chunks, new_words])
+                self._ids = pa.chunked_array([*self._ids.chunks, ids[-1]])
+        return pa.chunked_array(ids, self._ids.type).combine_chunks().take(np.argsort(np.concatenate([known, new])))
