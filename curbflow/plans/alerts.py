@@ -11,7 +11,7 @@ from curbflow.sources.feeds import RIDE_EVENTS
 from curbflow.sources.sinks import FolderSink
 from curbflow.streaming.alerts import start_expiring_alerts, start_long_ride_alerts, start_missing_event_notices
 from curbflow.streaming.replay import replay
-from curbflow.streaming.run import run_to_end
+from curbflow.streaming.run import run_at_once
 
 
 def long_ride_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +55,7 @@ WHERE duration_ms > 7200000
 def missing_ride_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The notices on rides whose START or END did not arrive within six hours of their first event."""
     sink = FolderSink(spark)
-    run_to_end(start_missing_event_notices, RIDE_EVENTS.stream(spark, data_dir), sink=sink)
+    run_at_once(start_missing_event_notices, RIDE_EVENTS.stream(spark, data_dir), sink=sink)
     return sink.read()
 
 

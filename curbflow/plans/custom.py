@@ -14,7 +14,7 @@ from curbflow.streaming.co_process import start_unpaid_rides
 from curbflow.streaming.custom import start_cash_streaks, start_tip_spreads
 from curbflow.streaming.keyed_process import start_silent_taxis
 from curbflow.streaming.replay import replay
-from curbflow.streaming.run import run_to_end
+from curbflow.streaming.run import run_at_once
 from curbflow.streaming.shared_state import start_driver_tips_so_far
 
 
@@ -73,7 +73,7 @@ FROM runs GROUP BY driver_id"""
 def live_cash_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each driver's longest run of cash fares, kept up to date on the fare stream by a custom combiner."""
     sink = UpsertSink(spark, ["driver_id"])
-    run_to_end(start_cash_streaks, FARE_EVENTS.stream(spark, data_dir), sink=sink)
+    run_at_once(start_cash_streaks, FARE_EVENTS.stream(spark, data_dir), sink=sink)
     return sink.read()
 
 
@@ -102,7 +102,7 @@ def custom_timer_silent_taxis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each time that a taxi sent nothing for over an hour, by custom logic with state and timers."""
     events, sink = RIDE_EVENTS.stream(spark, data_dir), FolderSink(spark)
     # Nobody waits for reports on stored events, so they are condensed in the longest steps possible.
-    run_to_end(start_silent_taxis, events, sink=sink, late_sink=FolderSink(spark), step=HOUR)
+    run_at_once(start_silent_taxis, events, sink=sink, late_sink=FolderSink(spark), step=HOUR)
     return sink.read()
 
 
@@ -116,7 +116,7 @@ def custom_two_stream_driver_tips(spark: SparkSession, data_dir: str) -> DataFra
     """Each START with its driver's tips known by then, by custom handlers for two streams with shared state."""
     sink = FolderSink(spark)
     events, fares = RIDE_EVENTS.stream(spark, data_dir), FARE_EVENTS.stream(spark, data_dir)
-    run_to_end(start_driver_tips_so_far, events, fares, sink=sink)
+    run_at_once(start_driver_tips_so_far, events, fares, sink=sink)
     return sink.read()
 
 
@@ -133,7 +133,7 @@ ASOF LEFT JOIN known k ON s.driver_id = k.driver_id AND s.arrived_at > k.arrived
 def custom_two_stream_unpaid_rides(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each START or fare met its partner before the taxi moved on, by handlers that read and clear state."""
     sink = FolderSink(spark)
-    run_to_end(start_unpaid_rides, RIDE_EVENTS.stream(spark, data_dir), FARE_EVENTS.stream(spark, data_dir), sink=sink)
+    run_at_once(start_unpaid_rides, RIDE_EVENTS.stream(spark, data_dir), FARE_EVENTS.stream(spark, data_dir), sink=sink)
     return sink.read()
 
 

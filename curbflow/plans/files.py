@@ -23,7 +23,7 @@ from curbflow.streaming.cleansing import start_cleansing
 from curbflow.streaming.depot import start_depot_trips, start_fare_load
 from curbflow.streaming.pairing import start_pairing
 from curbflow.streaming.replay import replay
-from curbflow.streaming.run import Run, run_to_end
+from curbflow.streaming.run import Run, run_at_once
 from curbflow.streaming.tips import start_closed_winners
 
 _FIELD_SQL = {
@@ -75,7 +75,7 @@ SCAN_RIDES_SQL = f"SELECT * FROM {_RIDE_LINES}"
 def scan_fares(spark: SparkSession, data_dir: str) -> DataFrame:
     """What became of each fare line when it was streamed into a typed table or a quarantine."""
     table, quarantine = FolderSink(spark), FolderSink(spark)
-    run_to_end(start_fare_load, FARE_LINES.stream(spark, data_dir), sink=table, quarantine_sink=quarantine)
+    run_at_once(start_fare_load, FARE_LINES.stream(spark, data_dir), sink=table, quarantine_sink=quarantine)
     return FARE_FORMAT.outcomes(table.read(), quarantine.read())
 
 
@@ -112,7 +112,7 @@ def depot_files_to_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dated table of the depots' city rides, each with its fare and its grid cells."""
     path = scratch_path(spark, "depot-trips")
     ride_lines, fare_lines = RIDE_LINES.stream(spark, data_dir), FARE_LINES.stream(spark, data_dir)
-    run_to_end(start_depot_trips, ride_lines, fare_lines, path=path, quarantine_sink=FolderSink(spark))
+    run_at_once(start_depot_trips, ride_lines, fare_lines, path=path, quarantine_sink=FolderSink(spark))
     return read_table(spark, path)
 
 
@@ -162,8 +162,8 @@ def printed_results(spark: SparkSession, data_dir: str) -> DataFrame:
     folders = {name: FolderSink(spark, file_format="text") for name in names}
     rides, pairs, winners, alerts = folders.values()
     events, fares = RIDE_EVENTS.stream(spark, data_dir), FARE_EVENTS.stream(spark, data_dir)
-    run_to_end(start_cleansing, events, sink=as_lines(rides, printing.ride_line))
-    run_to_end(start_pairing, events, fares, sink=as_lines(pairs, printing.completed_pair_line))
+    run_at_once(start_cleansing, events, sink=as_lines(rides, printing.ride_line))
+    run_at_once(start_pairing, events, fares, sink=as_lines(pairs, printing.completed_pair_line))
     replay(start_closed_winners, FARE_EVENTS.table(spark, data_dir), sink=as_lines(winners, printing.winner_line))
     replay(start_long_ride_alerts, RIDE_EVENTS.table(spark, data_dir), sink=as_lines(alerts, printing.ride_id_line))
     lines = stack_labeled("job", {name: folder.read().toDF("line") for name, folder in folders.items()})

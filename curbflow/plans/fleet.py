@@ -11,14 +11,14 @@ from curbflow.sources.versioned import read_table
 from curbflow.storage import scratch_path
 from curbflow.streaming.history import start_driver_history
 from curbflow.streaming.replay import replay
-from curbflow.streaming.run import run_to_end
+from curbflow.streaming.run import run_at_once
 from curbflow.streaming.sessions import start_shifts
 
 
 def driver_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each driver's shifts from the fare stream, cut at breaks of over four hours, with rides and earnings."""
     path = scratch_path(spark, "shifts")
-    run_to_end(start_shifts, FARE_EVENTS.stream(spark, data_dir), path=path)
+    run_at_once(start_shifts, FARE_EVENTS.stream(spark, data_dir), path=path)
     return read_table(spark, path)
 
 

@@ -10,7 +10,7 @@ from curbflow.sources.feeds import LANDMARKS, RIDE_EVENTS
 from curbflow.sources.sinks import FolderSink, UpsertSink
 from curbflow.streaming.cleansing import start_enrichment
 from curbflow.streaming.counts import start_cell_counts, start_drivers_per_cell
-from curbflow.streaming.run import run_to_end
+from curbflow.streaming.run import run_at_once
 from curbflow.streaming.windows import start_busy_cells, window_sink
 
 
@@ -52,7 +52,7 @@ FROM ride_events"""
 def cleanse_and_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     """The streamed city events with the grid cells of their pickup and drop-off."""
     sink = FolderSink(spark)
-    run_to_end(start_enrichment, RIDE_EVENTS.stream(spark, data_dir), sink=sink)
+    run_at_once(start_enrichment, RIDE_EVENTS.stream(spark, data_dir), sink=sink)
     return sink.read()
 
 
@@ -62,7 +62,7 @@ CLEANSE_AND_ENRICH_SQL = f"{ENRICH_GRID_CELLS_SQL} WHERE {sql.IN_CITY}"
 def rides_by_start_cell(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live table of city events per pickup cell."""
     sink = UpsertSink(spark, ["start_cell"])
-    run_to_end(start_cell_counts, RIDE_EVENTS.stream(spark, data_dir), sink=sink)
+    run_at_once(start_cell_counts, RIDE_EVENTS.stream(spark, data_dir), sink=sink)
     return sink.read()
 
 
@@ -74,14 +74,14 @@ FROM ride_events WHERE {sql.IN_CITY} GROUP BY ALL"""
 def approx_drivers_per_cell(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live estimate of how many different drivers pick up in each cell."""
     sink = UpsertSink(spark, ["start_cell"])
-    run_to_end(start_drivers_per_cell, RIDE_EVENTS.stream(spark, data_dir), sink=sink)
+    run_at_once(start_drivers_per_cell, RIDE_EVENTS.stream(spark, data_dir), sink=sink)
     return sink.read()
 
 
 def busy_cells_sliding(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every five minutes of the ride stream, the five busiest pickup and drop-off cells of the last fifteen."""
     sink = window_sink(spark)
-    run_to_end(start_busy_cells, RIDE_EVENTS.stream(spark, data_dir), sink=sink)
+    run_at_once(start_busy_cells, RIDE_EVENTS.stream(spark, data_dir), sink=sink)
     return sink.read()
 
 

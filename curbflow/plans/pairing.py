@@ -15,7 +15,7 @@ from curbflow.sources.sinks import FolderSink, discard
 from curbflow.streaming.matching import start_bounded_matching
 from curbflow.streaming.pairing import start_pairing, waiting_rows
 from curbflow.streaming.replay import Replay
-from curbflow.streaming.run import Run, run_to_end
+from curbflow.streaming.run import Run, run_at_once
 
 RESTART_AT = datetime(2025, 5, 8, tzinfo=timezone.utc)
 
@@ -39,7 +39,7 @@ JOIN fare_events f ON f.msg_id = CASE side WHEN 'fare' THEN w.msg_id ELSE partne
 def rides_and_fares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each START with its fare, paired once from two streams."""
     sink = FolderSink(spark)
-    run_to_end(start_pairing, RIDE_EVENTS.stream(spark, data_dir), FARE_EVENTS.stream(spark, data_dir), sink=sink)
+    run_at_once(start_pairing, RIDE_EVENTS.stream(spark, data_dir), FARE_EVENTS.stream(spark, data_dir), sink=sink)
     return sink.read()
 
 
@@ -97,7 +97,7 @@ SELECT r.msg_id AS ride_msg_id, f.msg_id AS fare_msg_id, w.ride_id, total_fare,
 def pending_state_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The STARTs and fares still waiting in the checkpoint of a stopped pairing job."""
     events, fares = RIDE_EVENTS.stream(spark, data_dir), FARE_EVENTS.stream(spark, data_dir)
-    return waiting_rows(run_to_end(start_pairing, events, fares, sink=discard))
+    return waiting_rows(run_at_once(start_pairing, events, fares, sink=discard))
 
 
 PENDING_STATE_REPORT_SQL = f"""{_WALK}
@@ -121,7 +121,7 @@ def rides_and_fares_bounded(spark: SparkSession, data_dir: str) -> DataFrame:
     """The STARTs and fares that arrived within two hours of each other, and those that found no partner."""
     matched, unmatched = FolderSink(spark), FolderSink(spark)
     events, fares = RIDE_EVENTS.stream(spark, data_dir), FARE_EVENTS.stream(spark, data_dir)
-    run_to_end(start_bounded_matching, events, fares, sink=matched, unmatched_sink=unmatched)
+    run_at_once(start_bounded_matching, events, fares, sink=matched, unmatched_sink=unmatched)
     return matched.read().unionByName(unmatched.read())
 
 

@@ -11,7 +11,7 @@ from curbflow.sources.sinks import FolderSink
 from curbflow.storage import materialize, scratch_path
 from curbflow.streaming.firsts import start_first_events
 from curbflow.streaming.replay import replay
-from curbflow.streaming.run import run_to_end
+from curbflow.streaming.run import run_at_once
 from curbflow.streaming.sessions import read_bursts, start_bursts, start_timed_out_bursts
 from curbflow.streaming.windows import start_global_counts, start_keyed_counts, window_sink
 
@@ -27,7 +27,7 @@ FROM {sql.numbered_sessions(events, "event_key", "ts", 100)} GROUP BY event_key,
 def dedup_first(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first event of each key to arrive on the stream."""
     sink = FolderSink(spark)
-    run_to_end(start_first_events, KEYED_EVENTS.stream(spark, data_dir), sink=sink)
+    run_at_once(start_first_events, KEYED_EVENTS.stream(spark, data_dir), sink=sink)
     return sink.read()
 
 
@@ -39,7 +39,7 @@ QUALIFY row_number() OVER (PARTITION BY event_key ORDER BY arrived_at, msg_id) =
 def count_with_timeout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each key's bursts of events, a burst ending after 100 milliseconds without one."""
     path = scratch_path(spark, "bursts")
-    run_to_end(start_bursts, KEYED_EVENTS.stream(spark, data_dir), path=path)
+    run_at_once(start_bursts, KEYED_EVENTS.stream(spark, data_dir), path=path)
     return read_bursts(spark, path)
 
 
@@ -73,7 +73,7 @@ FROM {sql.delivered(_KEYED, "ts")} WHERE seen_ms IS NULL OR seen_ms < window_end
 def tumbling_global(spark: SparkSession, data_dir: str) -> DataFrame:
     """All events and their distinct keys per five seconds, however late they arrived on the stream."""
     sink = window_sink(spark)
-    run_to_end(start_global_counts, KEYED_EVENTS.stream(spark, data_dir), sink=sink)
+    run_at_once(start_global_counts, KEYED_EVENTS.stream(spark, data_dir), sink=sink)
     return sink.read()
 
 

@@ -19,7 +19,7 @@ from curbflow.streaming.cleansing import start_cleansing
 from curbflow.streaming.counts import start_count_log, start_driver_counts
 from curbflow.streaming.firsts import start_resend_filter
 from curbflow.streaming.replay import Replay, replay
-from curbflow.streaming.run import Run, run_to_end
+from curbflow.streaming.run import Run, run_at_once
 from curbflow.streaming.sessions import start_active_counts
 from curbflow.streaming.trips import read_trips, start_trip_table
 
@@ -27,7 +27,7 @@ from curbflow.streaming.trips import read_trips, start_trip_table
 def ride_cleansing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The streamed ride events whose ride both starts and ends in the city."""
     sink = FolderSink(spark)
-    run_to_end(start_cleansing, RIDE_EVENTS.stream(spark, data_dir), sink=sink)
+    run_at_once(start_cleansing, RIDE_EVENTS.stream(spark, data_dir), sink=sink)
     return sink.read()
 
 
@@ -57,7 +57,7 @@ WHERE seen_ms IS NULL OR epoch_ms(event_time) > seen_ms - 86400000"""
 def ride_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live table of each driver's number of events."""
     sink = UpsertSink(spark, ["driver_id"])
-    run_to_end(start_driver_counts, RIDE_EVENTS.stream(spark, data_dir), sink=sink)
+    run_at_once(start_driver_counts, RIDE_EVENTS.stream(spark, data_dir), sink=sink)
     return sink.read()
 
 
@@ -85,7 +85,7 @@ FROM ride_events"""
 def ride_count_expiring(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live event counts of the drivers heard from in the last twelve hours."""
     sink = SnapshotSink(spark)
-    run_to_end(start_active_counts, RIDE_EVENTS.stream(spark, data_dir), sink=sink)
+    run_at_once(start_active_counts, RIDE_EVENTS.stream(spark, data_dir), sink=sink)
     return sink.read()
 
 

@@ -16,7 +16,7 @@ from curbflow.storage import scratch_path
 from curbflow.streaming import tips as jobs
 from curbflow.streaming.ledger import start_tip_ledger
 from curbflow.streaming.replay import drain_backlog, replay
-from curbflow.streaming.run import run_to_end
+from curbflow.streaming.run import run_at_once
 from curbflow.streaming.windows import window_sink
 
 
@@ -121,7 +121,7 @@ FROM ranked WINDOW so_far AS (PARTITION BY window_end_ms ORDER BY first_fare)"""
 def cascaded_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The best driver-hour of each six hours, from hourly totals on the fare stream."""
     sink = window_sink(spark)
-    run_to_end(jobs.start_cascade, FARE_EVENTS.stream(spark, data_dir), sink=sink)
+    run_at_once(jobs.start_cascade, FARE_EVENTS.stream(spark, data_dir), sink=sink)
     return sink.read()
 
 
@@ -138,7 +138,7 @@ def city_hourly_top_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each hour's three best-tipped drivers on city rides, from the ride and fare streams."""
     sink = window_sink(spark)
     events, fares = RIDE_EVENTS.stream(spark, data_dir), FARE_EVENTS.stream(spark, data_dir)
-    run_to_end(jobs.start_city_top_drivers, events, fares, sink=sink)
+    run_at_once(jobs.start_city_top_drivers, events, fares, sink=sink)
     return sink.read()
 
 

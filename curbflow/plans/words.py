@@ -10,7 +10,7 @@ from curbflow.sources.feeds import CONTROL_WORDS, WORD_EVENTS
 from curbflow.sources.sinks import FolderSink, SnapshotSink, UpsertSink
 from curbflow.storage import scratch_path
 from curbflow.streaming import words as jobs
-from curbflow.streaming.run import run_to_end
+from curbflow.streaming.run import run_at_once
 
 
 def filter_prefix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +60,7 @@ FROM word_events"""
 def inline_block_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """The streamed messages whose word is neither ZORP nor VEXU."""
     sink = FolderSink(spark)
-    run_to_end(jobs.start_block_list, WORD_EVENTS.stream(spark, data_dir), sink=sink, blocked=["ZORP", "VEXU"])
+    run_at_once(jobs.start_block_list, WORD_EVENTS.stream(spark, data_dir), sink=sink, blocked=["ZORP", "VEXU"])
     return sink.read()
 
 
@@ -71,7 +71,7 @@ def control_stream_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """The streamed messages that arrived before the control stream blocked their word."""
     sink = FolderSink(spark)
     messages, control = WORD_EVENTS.stream(spark, data_dir), CONTROL_WORDS.stream(spark, data_dir)
-    run_to_end(jobs.start_control_filter, messages, control, sink=sink)
+    run_at_once(jobs.start_control_filter, messages, control, sink=sink)
     return sink.read()
 
 
@@ -84,7 +84,7 @@ WHERE word IS NOT NULL
 def side_output_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """What two sinks hold after one got the word stream unchanged and the other a prefixed copy."""
     main, side = FolderSink(spark), FolderSink(spark)
-    run_to_end(jobs.start_side_output, WORD_EVENTS.stream(spark, data_dir), sink=main, side_sink=side)
+    run_at_once(jobs.start_side_output, WORD_EVENTS.stream(spark, data_dir), sink=main, side_sink=side)
     return stack_labeled("tag", {"main": main.read(), "side": side.read()})
 
 
@@ -96,7 +96,7 @@ UNION ALL SELECT 'side', msg_id, 'sideout-' || coalesce(word, 'null') FROM word_
 def rolling_reduce(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sender's streamed messages, joined in arrival order."""
     sink = UpsertSink(spark, ["taxi_id"])
-    run_to_end(jobs.start_joined_texts, WORD_EVENTS.stream(spark, data_dir), sink=sink)
+    run_at_once(jobs.start_joined_texts, WORD_EVENTS.stream(spark, data_dir), sink=sink)
     return sink.read()
 
 
@@ -109,5 +109,5 @@ FROM word_events WHERE word IS NOT NULL GROUP BY taxi_id"""
 def frequent_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that make up at least half a percent of the stream, with estimated counts."""
     sink = SnapshotSink(spark)
-    run_to_end(jobs.start_frequent_words, WORD_EVENTS.stream(spark, data_dir), sink=sink)
+    run_at_once(jobs.start_frequent_words, WORD_EVENTS.stream(spark, data_dir), sink=sink)
     return sink.read()

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from curbflow.functions.printing import tuple_line
 from curbflow.sources.feeds import format_options
 from curbflow.sources.versioned import KeyedTable, VersionedTable
-from curbflow.storage import Folder, scratch_path
+from curbflow.storage import WITHOUT_SUCCESS_FILE, Folder, scratch_path
 
 Sink = Callable[[DataFrame, int], None]
 Line = Callable[[], Column]
@@ -75,7 +75,7 @@ class FolderSink:
             drain(rows)
             return
         abandoned = self._folder.names(name)
-        rows.write.options(**self._options).save(self._folder / name, self._format, "append")
+        rows.write.options(**self._options, **WITHOUT_SUCCESS_FILE).save(self._folder / name, self._format, "append")
         self._folder.create(f"{marker}-retried" if abandoned else marker, json.dumps(abandoned).encode())
 
     def read(self) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructType
 
 from curbflow.operators.combine import stack_labeled, with_keys
-from curbflow.storage import Folder
+from curbflow.storage import WITHOUT_SUCCESS_FILE, Folder
 
 Rule = Literal["latest", "greatest", "sum"]
 
@@ -92,7 +92,7 @@ class VersionedTable:
             return
         previous, name = self.latest(), f"data/{version}-{uuid.uuid4().hex}"
         self._written_here.add(name)
-        rows.write.parquet(self._folder / name)
+        rows.write.options(**WITHOUT_SUCCESS_FILE).parquet(self._folder / name)
         current = Version(version, rows.schema.json(), [*keep, Part(name, self._folder.size(name), notes)])
         self._folder.create(current.file, json.dumps(asdict(current)).encode())
         self._written_here.add(current.file)
@@ -149,7 +149,9 @@ class KeyedTable:
         That condition must hold for a key's later changes if it holds for an earlier one.
         """
         changes, first = self.changes(like), F.col(keys[0])
-        if within is None and self.latest().parts and isinstance(rows.schema[keys[0]].dataType, IntegralType):
+        if not self.latest().parts:
+            return self._current(changes)
+        if within is None and isinstance(rows.schema[keys[0]].dataType, IntegralType):
             within = first.between(*rows.agg(F.min(first), F.max(first)).first()) | first.isNull()
         return self._current(with_keys(changes if within is None else changes.where(within), rows, keys))
 

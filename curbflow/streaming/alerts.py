@@ -15,13 +15,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from curbflow.functions.clock import NO_DELAY, millis
-from curbflow.operators.combine import stack_labeled
+from curbflow.operators.combine import stack, stack_labeled
 from curbflow.operators.rides import LONG_RIDE, ride_parts
 from curbflow.sources.sinks import Sink
 from curbflow.storage import cached
 from curbflow.streaming.firsts import new_keys
 from curbflow.streaming.lateness import has_reached, watermark_ms
-from curbflow.streaming.run import Run, advance_clock
+from curbflow.streaming.run import Run
 
 # How far out of event-time order ride events normally arrive.
 RIDE_DISORDER = timedelta(seconds=60)
@@ -108,17 +108,20 @@ def _watch_rides(parts: DataFrame, decide: Decide, delay: timedelta, sink: Sink,
     the watermark reaches its ``timer_ms``.
     """
     open_rides = run.keyed_table("open_rides", ["ride_id"])
+    ride_id, timer_ms = F.col("ride_id"), F.col("timer_ms")
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            before_ms = open_rides.latest().clock_ms
-            newest_ms = advance_clock(open_rides, batch, F.unix_millis("time"))
-            watermark, timer_ms = watermark_ms(newest_ms, delay), F.col("timer_ms")
-            arrived = batch.where(F.isnotnull("ride_id")).drop("time")
+            arrived = batch.where(ride_id.isNotNull()).drop("time")
             shape = arrived.withColumn("timer_ms", F.lit(None).cast("long"))
-            timers = open_rides.changes(shape).where(timer_ms.between(watermark_ms(before_ms, delay), watermark))
-            wanted = arrived.select("ride_id").union(timers.select("ride_id"))
-            found = open_rides.matching(wanted, ["ride_id"], like=shape)
+            before_ms = open_rides.latest().clock_ms
+            timers = open_rides.changes(shape).where(timer_ms > watermark_ms(before_ms, delay))
+            newest = F.greatest(F.unix_millis(F.max("time")), F.lit(before_ms))
+            newest_ms, *id_range = stack([batch, timers]).agg(newest, F.min(ride_id), F.max(ride_id)).first()
+
+            watermark = watermark_ms(newest_ms, delay)
+            wanted = stack([arrived, timers.where(timer_ms <= watermark)])
+            found = open_rides.matching(wanted, ["ride_id"], like=shape, within=ride_id.between(*id_range))
             with cached(_merged(stack_labeled("was_open", {False: arrived, True: found}))) as merged:
                 due, kept = decide(merged, watermark)
                 sink(due, batch_id)

@@ -39,7 +39,9 @@ _STATE_DEFAULTS = {
 }
 
 # On a mounted disk, Hadoop's default way of renaming starts several processes for every checkpoint file.
+# Hadoop also keeps a checksum of each file there, so Spark need not write a second one.
 _MOUNTED_DISK_DEFAULTS = {
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
     "spark.sql.streaming.checkpointFileManagerClass": (
         "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
     ),
@@ -125,11 +127,14 @@ class Run:
         """
         catch_up()
         if not self.checkpoint.has(_END):
-            last_batch = max(map(int, self.checkpoint.names("offsets")), default=-1) + self._reads_declarations
-            self.checkpoint.create(_END, json.dumps({"time_ms": END_OF_TIME_MS, "last_batch": last_batch}).encode())
+            self.end_with_batch(max(map(int, self.checkpoint.names("offsets")), default=-1) + self._reads_declarations)
             if self._reads_declarations:
                 catch_up()
 
+    def end_with_batch(self, batch_id: int) -> None:
+        """Declare the end of the input. The job fails if a later micro-batch than this one brings any more."""
+        self.checkpoint.create(_END, json.dumps({"time_ms": END_OF_TIME_MS, "last_batch": batch_id}).encode())
+
     def batch_marker(self) -> Column:
         """A number that is the same throughout a micro-batch, and greater than in every batch finished before.
 
@@ -210,6 +215,14 @@ def run_to_end(job: Job, *streams: DataFrame, **arguments) -> Run:
     return run
 
 
+def run_at_once(job: Job, *streams: DataFrame, **arguments) -> Run:
+    """The same for streams without a pace, whose rows share one micro-batch with the end. Paced ones fail."""
+    run = Run(streams[0].sparkSession, every=None)
+    run.end_with_batch(0)
+    job(*streams, run=run, **arguments).awaitTermination()
+    return run
+
+
 def advance_clock(state: State, rows: DataFrame, time_ms: Column | str) -> int | None:
     """The greatest time so far: that of these rows, or the one saved with the state if that is later."""
     times = (state.latest().clock_ms, rows.agg(F.max(time_ms)).first()[0])

@@ -13,7 +13,7 @@ from curbflow.sources.feeds import FARE_EVENTS, RIDE_EVENTS, Pace
 from curbflow.sources.sinks import FolderSink, discard
 from curbflow.streaming.pairing import waiting_rows
 from curbflow.streaming.replay import drain_backlog
-from curbflow.streaming.run import Run, run_to_end
+from curbflow.streaming.run import Run, run_at_once, run_to_end
 from curbflow.streaming.tips import start_accounted_winners
 from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.concurrently import started_cases
@@ -115,6 +115,17 @@ def test_a_job_without_windows_also_refuses_input_after_its_end(spark, tmp_path)
         job(events, sink=discard, run=Run(spark, checkpoint, every=None)).awaitTermination()
 
 
+def test_a_paced_stream_is_run_to_its_end_and_never_cut_short(spark, tmp_path):
+    for hour in range(3):
+        land(tmp_path, FARE_EVENTS, [fare(minute=60 * hour)])
+    job, sink = JOBS["hourly-winners"].start, FolderSink(spark)
+    fares = FARE_EVENTS.follow(spark, tmp_path / FARE_EVENTS.name, pace=Pace(max_bytes=1))
+    run_to_end(job, fares, sink=sink)
+    assert_same_rows(sink.read(), [(at(60 * hour), 0, 0.0) for hour in (1, 2, 3)])
+    with pytest.raises(StreamingQueryException, match="has ended"):
+        run_at_once(job, fares, sink=discard)
+
+
 def test_a_stopped_backlog_is_continued_and_closes_no_hour_early(spark, tmp_path):
     paid = [fare(minute=minute, tip=1.0) for minute in (0, 10, 20, 70, 30, 80)]
     winners, record = FolderSink(spark), FolderSink(spark)
