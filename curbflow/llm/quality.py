@@ -6,7 +6,7 @@ the Jensen-Shannon distance in bits, which lies between 0 and 1. Judging is one
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 
@@ -20,16 +20,17 @@ from curbflow.llm.tables import scratch_tables
 COMMON_WORDS = 24
 MAX_LANGUAGES = 256
 
-# The character classes are spaces, then these, then all other characters.
-_CLASS_PATTERNS = {
-    "small or caseless letters": r"[a-z\p{Ll}\p{Lo}\p{Lm}\p{M}]+",
+# The character classes are spaces, small or caseless letters, these rarer ones, and all other characters.
+_SMALL_LETTERS = r"[\p{Ll}\p{Lo}\p{Lm}\p{M}]+"
+_RARE_CLASSES = {
     "capitals": r"[\p{Lu}\p{Lt}]+",
     "punctuation and line ends": r"""[.,;:?'"()\s\p{Pd}\p{Pi}\p{Pf}]+""",
     "digits": r"\p{N}+",
 }
-_CLASS_COUNT = len(_CLASS_PATTERNS) + 2
+_CLASS_COUNT = len(_RARE_CLASSES) + 3
 _SYMBOLS = "#*$%&|<>"
 _REPEAT_WINDOW = 8
+_HASHED_PLACES = (0, 2, 5, 7)
 # Each document has this many votes, shared by its words, so that a few long ones cannot shape a reference.
 _VOTES = 10**7
 
@@ -71,7 +72,8 @@ def learn_references(
     """
     texts = docs.select(F.col("lang").cast("string"), text_or_empty().alias("text"))
     texts = texts.where(F.isnotnull("lang") & F.col("text").rlike(r"\S"))
-    shares = texts.select("lang", F.explode_outer(F.array(_class_shares(F.col("text")))).alias("shares"))
+    of_text = let(_rare_characters(F.col("text")), lambda rare: _class_shares(F.col("text"), rare))
+    shares = texts.select("lang", F.explode_outer(F.array(of_text)).alias("shares"))
     medians = F.array(*(F.median(F.round(F.col("shares")[n], 3)) for n in range(_CLASS_COUNT)))
     languages = shares.groupBy("lang").agg(medians.alias("classes"), F.count("*").alias("documents"))
     languages = languages.where(F.col("documents") >= min_documents).orderBy(F.desc("documents"), "lang")
@@ -90,22 +92,26 @@ def judge_quality(docs: DataFrame, references: Sequence[Reference], rules: Rules
     ``word_distance`` are null, and reject nothing, if the text is too short for them or there is no reference.
     Each row is judged by its text alone, whatever its ``lang``.
     """
-    text, listed = text_or_empty(), spare_name("words")
-    words, n_words, n_chars = F.col(listed), F.col("n_words"), F.length(text)
-    char_distance = F.when(n_chars >= rules.min_judged_chars, _char_distance(text, references))
+    text, helpers = text_or_empty(), [spare_name(name) for name in ("words", "rare", "hashes", "measures")]
+    words, rare, hashes, found = map(F.col, helpers)
+    n_words, n_chars = F.col("n_words"), F.length(text)
+    char_distance = F.when(n_chars >= rules.min_judged_chars, _char_distance(_class_shares(text, rare), references))
     word_distance = F.when(F.size(words) >= rules.min_judged_words, _word_distance(words, references))
     measures = {
         "n_words": F.size(words).cast("long"),
         "word_chars": F.length(F.array_join(words, "")).cast("long"),
-        "n_symbols": F.regexp_count(text, F.lit(f"[{_SYMBOLS}]")).cast("long"),
+        "n_symbols": F.regexp_count(rare, F.lit(f"[{_SYMBOLS}]")).cast("long"),
         "n_dup_lines": _duplicate_lines(text).cast("long"),
-        "n_repeat_words": let(words, _repeated_words).cast("long"),
+        "n_repeat_words": _repeated_words(words, hashes),
         "char_distance": char_distance,
         "word_distance": word_distance,
     }
+    together = F.struct(*(value.alias(name) for name, value in measures.items()))
+    measured = docs.drop(*measures)
+    for name, value in zip(helpers, (words_of(text), _rare_characters(text), _window_hashes(words), together)):
+        measured = measured.withColumn(name, value)
     # As the output of a generator, the measures are computed once, however often filters on the verdict use them.
-    once = F.inline(F.array(F.struct(*(value.alias(name) for name, value in measures.items()))))
-    measured = docs.drop(*measures).withColumn(listed, words_of(text)).select("*", once).drop(listed)
+    measured = measured.select("*", F.inline(F.array(found))).drop(*helpers)
 
     base_failed = (n_words < rules.min_words) | (100 * F.col("n_repeat_words") > rules.max_repeat_percent * n_words)
     chars_fit = _within(F.col("char_distance"), rules.max_char_distance, rules.char_noise, n_chars)
@@ -128,7 +134,7 @@ def _within(distance: Column, limit: float, noise: float, items: Column) -> Colu
 
 
 def _word_shares(texts: DataFrame, languages: list[str], common_words: int) -> dict[str, dict[str, float]]:
-    listed = texts.where(F.col("lang").isin(languages)).select("lang", words_of(F.lower("text")).alias("words"))
+    listed = texts.where(F.col("lang").isin(languages)).select("lang", words_of(F.col("text")).alias("words"))
     voting = listed.select("lang", F.ceil(_VOTES / F.size("words")).alias("votes"), "words")
     voted = voting.select("lang", "votes", F.explode_outer("words").alias("word"))
     with scratch_tables(texts.sparkSession) as keep:
@@ -147,34 +153,29 @@ def _most_voted(votes: DataFrame, count: int) -> list[str]:
     return sorted({row.word for row in votes.withColumn("place", place).where(F.col("place") <= count).collect()})
 
 
-def _class_shares(text: Column) -> Column:
-    """Each class is stripped in turn, the most frequent first, so only one pattern has much text to read."""
-    letters, *others = _CLASS_PATTERNS.values()
+def _rare_characters(text: Column) -> Column:
+    """The text without spaces and small letters. A plain range takes out most of them far faster than a category."""
+    return F.regexp_replace(F.regexp_replace(text, "[ a-z]+", ""), _SMALL_LETTERS, "")
 
-    def lengths(unspaced: Column, rest: Column) -> Column:
-        stripped = accumulate(others, lambda left, pattern: F.regexp_replace(left, pattern, ""), initial=rest)
-        return F.array(*map(F.length, (text, unspaced, *stripped)), F.lit(0))
 
-    def shares(left: Column) -> Column:
-        return F.array(*((left[n] - left[n + 1]) / left[0] for n in range(_CLASS_COUNT)))
-
-    def strip(unspaced: Column) -> Column:
-        return let(F.regexp_replace(unspaced, letters, ""), lambda rest: lengths(unspaced, rest))
-
-    return let(let(F.replace(text, F.lit(" ")), strip), shares)
+def _class_shares(text: Column, rare: Column) -> Column:
+    """Each class is counted by how much shorter the text gets without it."""
+    stripped = accumulate(_RARE_CLASSES.values(), lambda left, kind: F.regexp_replace(left, kind, ""), initial=rare)
+    lengths = F.array(*map(F.length, (text, F.replace(text, F.lit(" ")), *stripped)), F.lit(0))
+    return let(lengths, lambda left: F.array(*((left[n] - left[n + 1]) / left[0] for n in range(_CLASS_COUNT))))
 
 
 def _normalized(shares: list[float]) -> list[float]:
     return [share / (sum(shares) or 1) for share in shares]
 
 
-def _char_distance(text: Column, references: Sequence[Reference]) -> Column:
+def _char_distance(class_shares: Column, references: Sequence[Reference]) -> Column:
     known = constant([reference.classes for reference in references], "array<array<double>>")
 
     def nearest(shares: Column) -> Column:
         return F.array_min(F.transform(known, lambda reference: jensen_shannon_distance(shares, reference)))
 
-    return let(_class_shares(text), nearest)
+    return let(class_shares, nearest)
 
 
 def _word_distance(words: Column, references: Sequence[Reference]) -> Column:
@@ -198,8 +199,7 @@ def _word_distance(words: Column, references: Sequence[Reference]) -> Column:
 
         return F.array_min(F.transform(known, distance))
 
-    lowered = F.transform(words, lambda word: F.lower(word))
-    return let(let(F.filter(lowered, lambda word: word.isin(vocabulary)), histogram), nearest)
+    return let(let(F.filter(words, lambda word: word.isin(vocabulary)), histogram), nearest)
 
 
 def _duplicate_lines(text: Column) -> Column:
@@ -207,24 +207,40 @@ def _duplicate_lines(text: Column) -> Column:
     return let(lines, lambda found: F.size(found) - F.size(F.array_distinct(found)))
 
 
-def _repeated_words(words: Column) -> Column:
-    """Sorting puts equal windows side by side. It is skipped if hashes already show that all windows differ."""
-    count = F.size(words) - _REPEAT_WINDOW + 1
-    windows = F.arrays_zip(*(F.slice(words, first + 1, count) for first in range(_REPEAT_WINDOW)))
+def _window_hashes(words: Column) -> Column:
+    starts = F.sequence(F.lit(0), F.size(words) - _REPEAT_WINDOW)
+    hashes = F.transform(starts, lambda start: F.hash(*(words[start + n] for n in _HASHED_PLACES)))
+    return F.when(F.size(words) > _REPEAT_WINDOW, hashes)
 
-    def keyed(window: Column, start: Column) -> Column:
-        return F.struct(F.struct(F.xxhash64(window), window).alias("window"), start.alias("start"))
 
-    def repeated_starts(in_order: Column) -> Column:
-        def has_twin(own: Column, at: Column) -> Column:
-            return own["window"].isin(F.get(in_order, at - 1)["window"], F.get(in_order, at + 1)["window"])
+def _repeated_words(words: Column, hashes: Column) -> Column:
+    """Only the windows that share their cheap hash with another are compared word for word."""
 
-        return F.sort_array(F.filter(in_order, has_twin)["start"])
+    def keyed(value: Column, start: Column) -> Column:
+        return F.shiftleft(value.cast("long"), 32) + start
+
+    def spelled(key: Column) -> Column:
+        start = key.bitwiseAND(2**32 - 1)
+        window = F.concat_ws(" ", *(words[start + n] for n in range(_REPEAT_WINDOW)))
+        return F.struct(window.alias("window"), start.alias("start"))
 
     def covered(found: Column) -> Column:
         steps = F.transform(found, lambda start, at: F.least(F.get(found, at + 1) - start, F.lit(_REPEAT_WINDOW)))
-        return F.aggregate(steps, F.lit(0), lambda a, b: a + b)
+        return F.aggregate(steps, F.lit(0).cast("long"), lambda a, b: a + b)
+
+    suspects = _with_twins(F.transform(hashes, keyed), lambda key: F.shiftright(key, 32))
+    repeated = _with_twins(F.transform(suspects, spelled), lambda own: own["window"])
+    has_suspects = F.size(F.array_distinct(hashes)) < F.size(hashes)
+    return F.when(has_suspects, let(F.sort_array(repeated["start"]), covered)).otherwise(0)
+
+
+def _with_twins(items: Column, lead: Callable[[Column], Column]) -> Column:
+    """The items whose leading part, by which they sort, is also another's."""
+
+    def twinned(in_order: Column) -> Column:
+        def has_twin(own: Column, at: Column) -> Column:
+            return (lead(own) == lead(F.get(in_order, at - 1))) | (lead(own) == lead(F.get(in_order, at + 1)))
+
+        return F.filter(in_order, has_twin)
 
-    all_differ = F.size(F.array_distinct(F.transform(windows, lambda window: F.xxhash64(window)))) == count
-    exact = let(let(F.sort_array(F.transform(windows, keyed)), repeated_starts), covered)
-    return F.when(count < 2, 0).when(all_differ, 0).otherwise(exact)
+    return let(F.sort_array(items), twinned)
