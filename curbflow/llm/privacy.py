@@ -44,13 +44,14 @@ class Policy:
     """What counts as disclosure.
 
     A term co-occurs with an entity in a document if it is among the ``context_terms`` terms on either side. It takes
-    ``min_texts`` different texts to count as evidence. ``protected`` lists further words or phrases to treat as
-    entities, whatever their case. A generalised term keeps ``stem_length`` characters.
+    ``min_texts`` different texts to count as evidence; by default one does, since a word that stands almost nowhere
+    else leads straight to the entity. ``protected`` lists further words or phrases to treat as entities, whatever
+    their case. A generalised term keeps ``stem_length`` characters.
     """
 
     max_disclosure: float = 0.8
     context_terms: int = 8
-    min_texts: int = 2
+    min_texts: int = 1
     stem_length: int = 3
     protected: tuple[str, ...] = ()
 

@@ -37,13 +37,13 @@ def test_a_stage_takes_odd_tables_and_keeps_their_columns(request, results, name
 
 def test_the_decisions_of_every_stage_reach_the_sequences(spark, tmp_path):
     rows = [(n, prose(n, 150, lang), lang) for n, lang in enumerate(list(SYLLABLES) * 10)]
-    own, passage = prose(50, 100), rows[0][1][:400]
-    # The address is made up for the test.
-    planted = {40: "12345", 41: rows[3][1] + " the", 42: f"{own}\n{passage}", 43: prose(51, 80) + " x@example.com"}
+    own, passage, plain = prose(50, 100), rows[0][1][:400], prose(51, 80) + " the an" * 4
+    # The name and the address are made up for the test.
+    planted = {40: "12345", 41: rows[3][1] + " the", 42: f"{own}\n{passage}", 43: f"{plain} Qux x@example.com"}
     rows_planted = [(doc_id, text, None) for doc_id, text in planted.items()]
     documents(spark, rows + rows_planted, "lang string").write.parquet(str(tmp_path / "documents.parquet"))
 
-    expected = {doc_id: text for doc_id, text, _ in rows} | {42: own, 43: prose(51, 80) + " [EMAIL]"}
+    expected = {doc_id: text for doc_id, text, _ in rows} | {42: own, 43: f"{plain} [REMOVED] [EMAIL]"}
     tokenizer = Tokenizer.from_file(tokenizer_file(WORD_TOKENIZER))
     pieces = corpus_pipeline.run(spark, str(tmp_path)).collect()
     assert {piece.doc_id: np.frombuffer(piece.ids, "<u4").tolist() for piece in pieces} == {

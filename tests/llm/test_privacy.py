@@ -34,5 +34,11 @@ def test_terms_that_give_an_entity_away_are_generalised_or_removed(spark):
     }
     texts = [*rewritten, "mail Onceonly at 10.0.0.1 😀", *["mail or call at the market"] * 200]
     rows = [*enumerate(texts), (0, texts[0]), (None, texts[1])]
-    sanitised = sanitise(documents(spark, rows), Policy(protected=("grey fever",)))
+    sanitised = sanitise(documents(spark, rows), Policy(min_texts=2, protected=("grey fever",)))
     assert_same_rows(sanitised, [(doc_id, rewritten.get(text, text)) for doc_id, text in rows])
+
+
+def test_by_default_a_rare_word_beside_an_entity_is_enough(spark):
+    texts = ["call Qux at 10.0.0.1" + " at" * 8 + " Faraway", "Elsewhere at", *["call at"] * 50]
+    found = find_personal_data(documents(spark, enumerate(texts))).selectExpr("doc_id", "inline(spans)")
+    assert_same_rows(found, [(0, "removed", 5, 8), (0, "ip", 12, 20)])
