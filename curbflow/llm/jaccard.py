@@ -36,6 +36,7 @@ from curbflow.llm.components import connected_components
 from curbflow.llm.documents import KEY, KEY_SCHEMA, NULL_ID, attach, key_columns, keyed_texts, spare_name
 from curbflow.llm.shingles import shingle_sets
 from curbflow.llm.tables import Store, scratch_tables, store
+from curbflow.operators.skew import join_lookup
 from curbflow.session import shuffle_partitions
 
 SHINGLE_WORDS = 5
@@ -95,7 +96,7 @@ def _groups(docs: DataFrame, words: int, threshold: float, stripe_rows: int) ->
     with scratch_tables(docs.sparkSession) as keep:
         sets = keep(_incidence(texts, words, column_share=_FIRST_BLOCK_MARGIN * (1 - threshold)))
         distinct = keep(_distinct_sets(sets, bounds))
-        candidates = texts.join(distinct.where("can_link").select("node.*"), KEY, "left_semi").dropDuplicates(KEY)
+        candidates = join_lookup(texts, distinct.where("can_link").select("node.*"), KEY).dropDuplicates(KEY)
         matrix = _incidence(candidates, words).select(F.struct(*KEY).alias("node"), "size", "grams")
         matrix = keep(matrix.withColumn("row", F.monotonically_increasing_id()))
         roots = _multiply(matrix, _blocks(matrix, bounds, stripe_rows, keep), bounds, stripe_rows, keep)
@@ -162,7 +163,7 @@ def _multiply(matrix: DataFrame, blocks: DataFrame, bounds: _Bounds, stripe_rows
     """The component root of each linked node."""
 
     def links(tiles: DataFrame) -> DataFrame:
-        rows = tiles.join(matrix, "row").repartition(shuffle_partitions(matrix.sparkSession), "tile")
+        rows = join_lookup(matrix, keep(tiles), ["row"]).repartition(shuffle_partitions(matrix.sparkSession), "tile")
         schema = f"node struct<{KEY_SCHEMA}>, root struct<{KEY_SCHEMA}>"
         return batches.map_partitions(rows.sortWithinPartitions("tile", "node"), partial(_link, bounds=bounds), schema)
 
