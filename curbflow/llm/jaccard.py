@@ -75,7 +75,8 @@ def near_duplicate_groups(
     """
     groups = _groups(docs, words, threshold, stripe_rows)
     component = F.nullif(F.col("root.id"), F.lit(NULL_ID))
-    return attach(docs, groups.select(*KEY, F.col("size").alias("n_shingles"), component.alias("component_id")))
+    found = attach(docs, groups.select(*KEY, F.col("size").alias("n_shingles"), component.alias("component_id")))
+    return found.withColumn("component_id", F.coalesce("component_id", F.col("doc_id").cast("long")))
 
 
 def drop_near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, threshold: float = THRESHOLD) -> DataFrame:
