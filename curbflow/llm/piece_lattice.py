@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import heapq
+from functools import lru_cache
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
@@ -15,6 +16,8 @@ NEVER = 2**30
 
 # Merging in rounds is quadratic in a word's length, so longer words go through a heap. The result is the same.
 _LONGEST_MERGED_IN_ROUNDS = 48
+_STRETCH_PIECES = 32
+_REMEMBERED_STRETCHES = 64
 _INDEXED_AT_ONCE = 2**18
 
 
@@ -75,9 +78,10 @@ def relax_by_rank(lattice: np.ndarray, words: np.ndarray, ranks: np.ndarray) ->
     A word's path starts as its characters. While some edge spans two neighbouring edges of the path, the one of the
     lowest rank replaces them, on a tie the leftmost. ``ranks[NO_PIECE]`` must be ``NEVER``.
     """
+    words = _cut_where_no_edge_crosses(lattice, words)
     begins, lengths = np.ones(len(lattice), bool), np.diff(words)
     for word in np.flatnonzero(lengths > _LONGEST_MERGED_IN_ROUNDS):
-        begins[words[word] : words[word + 1]] = _merge_by_heap(lattice[words[word] : words[word + 1]], ranks)
+        begins[words[word] : words[word + 1]] = _merge_in_stretches(lattice[words[word] : words[word + 1]], ranks)
 
     short = np.flatnonzero((lengths > 1) & (lengths <= _LONGEST_MERGED_IN_ROUNDS))
     at, word_end = ranges(words[short], lengths[short]), np.repeat(words[short + 1], lengths[short])
@@ -96,17 +100,53 @@ def relax_by_rank(lattice: np.ndarray, words: np.ndarray, ranks: np.ndarray) ->
     return begins
 
 
-def _merge_by_heap(lattice: np.ndarray, ranks: np.ndarray) -> list[bool]:
+def _cut_where_no_edge_crosses(lattice: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """Nothing merges across such a place, so text without spaces mostly falls into short words."""
+    longest = np.ones(len(lattice), np.int32)
+    for length in range(2, lattice.shape[1]):
+        longest[lattice[:, length] != NO_PIECE] = length
+    places = np.arange(len(lattice))
+    is_cut = np.append(True, np.maximum.accumulate(places + longest) == places + 1)
+    is_cut[words] = True
+    return np.flatnonzero(is_cut)
+
+
+def _merge_in_stretches(lattice: np.ndarray, ranks: np.ndarray) -> np.ndarray:
+    """Merge a long word in overlapping stretches, which keeps the heap small. Periodic text repeats its stretches.
+
+    A path is the word's own if any two neighbouring tokens, taken alone, merge into just those two. So a stretch may
+    set out from a token of the one before if it finds that token again. If not, all is redone in longer stretches.
+    """
     size, width = lattice.shape
+
+    @lru_cache(maxsize=_REMEMBERED_STRETCHES)
+    def merged(edges: bytes) -> np.ndarray:
+        return np.array(_merge_by_heap(ranks[np.frombuffer(edges, lattice.dtype).reshape(-1, width)].tolist()))
+
+    begins, stretch = np.ones(size, bool), _STRETCH_PIECES * width
+    start = first_end = 0
+    while True:
+        found = merged(lattice[start : start + stretch].tobytes())
+        bounds = start + np.flatnonzero(np.append(found, True))
+        if start and bounds[1] != first_end:
+            start, stretch = 0, 2 * stretch
+            continue
+        begins[start : start + stretch] = found
+        if bounds[-1] == size:
+            return begins
+        start, first_end = bounds[len(bounds) * 7 // 8 :][:2]
+
+
+def _merge_by_heap(edge_ranks: list[list[int]]) -> list[bool]:
+    size, width = len(edge_ranks), len(edge_ranks[0])
     end_of, before, begins = list(range(1, size + 2)), list(range(-1, size)), [True] * size
-    pair_ranks = ranks[lattice[:-1, 2]].tolist()
-    offers = [(rank, start, start + 2) for start, rank in enumerate(pair_ranks) if rank < NEVER]
+    offers = [(edges[2], start, start + 2) for start, edges in enumerate(edge_ranks[:-1]) if edges[2] < NEVER]
     heapq.heapify(offers)
     while offers:
         _, start, end = heapq.heappop(offers)
         if begins[start] and end_of[end_of[start]] == end:
             begins[end_of[start]], end_of[start], before[end] = False, end, start
             for left, right in ((before[start], end), (start, end_of[end])):
-                if left >= 0 and right <= size and right - left < width and lattice[left, right - left] != NO_PIECE:
-                    heapq.heappush(offers, (int(ranks[lattice[left, right - left]]), left, right))
+                if left >= 0 and right <= size and right - left < width and edge_ranks[left][right - left] < NEVER:
+                    heapq.heappush(offers, (edge_ranks[left][right - left], left, right))
     return begins

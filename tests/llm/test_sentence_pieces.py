@@ -2,7 +2,7 @@ from __future__ import annotations
 
 import random
 from functools import cache
-from itertools import product
+from itertools import pairwise, product
 from pathlib import Path
 
 import pyarrow as pa
@@ -52,6 +52,24 @@ def test_ids_equal_the_librarys_and_decode_to_the_text(make_model, texts):
     assert codec.decode(ids).to_pylist() == [text.replace("▁", " ") for text in texts]
 
 
+@settings(deadline=None, database=None, max_examples=40)
+@given(st.lists(st.tuples(st.sampled_from([*PARTS, "ab", "-=", "inter"]), st.integers(1, 400)), min_size=1, max_size=6))
+def test_long_runs_without_spaces_get_the_librarys_ids(runs):
+    (codec, library), text = both_coders(byte_pair_model), "".join(part * count for part, count in runs)
+    assert codec.encode(pa.array([text])).to_pylist() == library.encode([text])
+
+
+def test_the_end_of_a_long_word_can_decide_its_first_token():
+    # In this made-up vocabulary every pair merges before the one to its left.
+    model, word = ModelProto.FromString(byte_pair_model()), "".join(map(chr, range(0x4E00, 0x4E00 + 1000)))
+    del model.pieces[259:]
+    for place, piece in enumerate(["▁", *word, *map("".join, pairwise(word))]):
+        model.pieces.add(piece=piece, score=place)
+    serialized, texts = model.SerializeToString(), [word, word[:-1], word[1:]]
+    library = SentencePieceProcessor(model_proto=serialized)
+    assert Codec(serialized).encode(pa.array(texts)).to_pylist() == library.encode(texts)
+
+
 def test_odd_ids_decode_to_defined_texts():
     codec, library = both_coders(byte_pair_model)
     the, broken_byte = library.piece_to_id("▁the"), library.piece_to_id("<0xC3>")
@@ -68,7 +86,7 @@ def test_a_model_that_normalizes_text_is_refused():
 
 
 def test_a_table_with_very_long_texts_and_words_makes_the_round_trip(spark):
-    texts = [None, "", " ", prose(1, 60_000, "bb"), prose(2, 40_000).replace(" ", "")]
+    texts = [None, "", " ", prose(1, 60_000, "bb"), prose(2, 40_000).replace(" ", ""), "a" * 300_001]
     path, (_, library) = tokenizer_file(PIECE_MODEL), both_coders(byte_pair_model)
     decoded = decode(encode(documents(spark, enumerate(texts)), path), path)
     assert_same_rows(decoded.select("ids", "decoded"), [(library.encode(text or ""), text or "") for text in texts])
