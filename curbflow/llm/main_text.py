@@ -11,7 +11,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from enum import Enum, auto
 from operator import attrgetter
 from typing import NamedTuple
@@ -44,7 +44,7 @@ class Features(NamedTuple):
     in_boilerplate: float
 
 
-# Log-odds set by hand, for use without labelled pages.
+# Log-odds set by hand, from which fitting starts.
 WEIGHTS = Features(
     bias=-3.0,
     length=2.5,
@@ -60,6 +60,10 @@ WEIGHTS = Features(
     in_boilerplate=-14.0,
 )
 SMOOTHNESS = 1.0
+MAX_TRAINING_PAGES = 1000
+SHRINKAGE = 0.01
+
+_Example = tuple[Features, bool]
 
 # Tags, and words in ids, classes and roles, by which pages commonly mark their parts.
 _BOILERPLATE_TAGS = frozenset("aside dialog footer form header menu nav".split())
@@ -70,6 +74,7 @@ _BOILERPLATE_NAMES = frozenset(
     "replies reply respond search share sharing side sidebar signup social sponsor sponsored subscribe toolbar "
     "topbar widget".split()
 )
+_MARKING_TAGS = _BOILERPLATE_TAGS | {"article", "main"}
 _CONTENT_NAMES = frozenset("article content entry main post story text".split())
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _PROSE_TAGS = _HEADINGS | {"blockquote", "p", "pre"}
@@ -77,6 +82,8 @@ _NOTICE_WORDS = ("©", "all rights reserved", "use cookies", "uses cookies", "pr
 
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _FULL_LENGTH = 400
+# A title counts for this many more characters, so that a short article outweighs the notices around it.
+_TITLE_WORTH = 200
 _MIN_ARTICLE_SHARE = 0.2
 _MAX_TREE_DISTANCE = 8
 _CAPACITY_UNITS = 100
@@ -106,23 +113,73 @@ def extract_main_text(pages: DataFrame, weights: Features = WEIGHTS, smoothness:
 def fit_weights(pages: DataFrame, prior: Features = WEIGHTS, prior_strength: float = 1.0) -> Features:
     """Fit the classifier by logistic regression to pages whose main ``text`` is known, staying near ``prior``.
 
-    Features are rounded to tenths and equal blocks counted, so every page counts and what is collected is bounded.
-    Pages with a null ``text`` teach nothing.
+    Every page counts. Pages with a null ``text`` teach nothing.
     """
+    known = pages.where(F.isnotnull("text")).select(text_or_empty("html"), "text")
+    return _regress(_count_examples(known, _labelled_by_text), prior, prior_strength)
 
-    def labelled_blocks(batch: pa.RecordBatch) -> Columns:
-        features, labels = [], []
-        for page, text in zip(*(column.to_pylist() for column in batch.columns)):
-            (elements, blocks), content = split_page(page), set(text.split("\n"))
-            features += ([round(float(value), 1) for value in seen] for seen in _features(elements, blocks))
-            labels += (block.text in content for block in blocks)
-        return features, labels
 
-    known = pages.where(F.isnotnull("text")).select(text_or_empty("html"), "text")
-    counted = map_batches(known, labelled_blocks, "features array<double>, is_content boolean")
-    rows = counted.groupBy("features", "is_content").count().collect()
-    seen = np.array([row.features for row in rows]).reshape(-1, len(prior))
-    labels, counts = (np.array([row[name] for row in rows], float) for name in ("is_content", "count"))
+def fit_weights_to_markup(
+    pages: DataFrame, max_pages: int = MAX_TRAINING_PAGES, prior: Features = WEIGHTS, shrinkage: float = SHRINKAGE
+) -> Features:
+    """Fit the classifier without labels: pages that mark their article show what it looks like on those that do not.
+
+    The sample holds at most ``max_pages`` distinct pages. It is drawn by hashes of the ``html``, so partitioning and
+    ids do not change it. The pull towards ``prior`` is ``shrinkage`` per block, so that no number of pages of one
+    template can unlearn the other layouts. Null, empty and unmarked pages teach nothing, and leave the ``prior``.
+    """
+    htmls = pages.select(text_or_empty("html").alias("html"))
+    draw = F.pmod(F.xxhash64("html"), F.lit(2**53)) / 2**53
+    drawn = htmls.where(draw * htmls.count() < max_pages).distinct().orderBy(draw).limit(max_pages)
+    examples = _count_examples(drawn, _labelled_by_markup)
+    return _regress(examples, prior, max(shrinkage * examples.total(), 1.0))
+
+
+def main_text(page: str, weights: Features = WEIGHTS, smoothness: float = SMOOTHNESS) -> str:
+    elements, blocks = split_page(page)
+    terminals = [round(_CAPACITY_UNITS * math.sumprod(weights, seen)) for seen in _features(elements, blocks)]
+    edges = [(one, other, round(_CAPACITY_UNITS * smoothness * closeness)) for one, other, closeness in _ties(blocks)]
+    return "\n".join(block.text for block, is_content in zip(blocks, source_side(terminals, edges)) if is_content)
+
+
+def _labelled_by_text(page: str, text: str) -> Iterator[_Example]:
+    (elements, blocks), content = split_page(page), set(text.split("\n"))
+    return zip(_features(elements, blocks), (block.text in content for block in blocks))
+
+
+def _labelled_by_markup(page: str) -> Iterator[_Example]:
+    """The blocks of a page with a marked article as they are, and as they would be if no part were marked.
+
+    Sites differ in what they put into paragraphs, so an unmarked block is shown both as one and as plain text.
+    """
+    elements, blocks = split_page(page)
+    marked = list(_features(elements, blocks))
+    labels = [seen.in_article and seen.in_boilerplate < 0.5 for seen in marked]
+    if not any(labels):
+        return
+    yield from zip(marked, labels)
+    for element in elements:
+        element.tag, element.names = "div" if element.tag in _MARKING_TAGS else element.tag, ""
+    for seen, label in zip(_features(elements, blocks), labels):
+        yield from ((seen._replace(is_prose_element=is_prose), label) for is_prose in (False, True))
+
+
+def _count_examples(pages: DataFrame, examples_of: Callable[..., Iterator[_Example]]) -> Counter[_Example]:
+    """Features are rounded to tenths and equal blocks counted, which bounds what is collected."""
+
+    def rounded(batch: pa.RecordBatch) -> Columns:
+        rows = zip(*(column.to_pylist() for column in batch.columns))
+        found = [example for row in rows for example in examples_of(*row)]
+        return [[round(float(value), 1) for value in seen] for seen, _ in found], [label for _, label in found]
+
+    counted = map_batches(pages, rounded, "seen array<double>, label boolean").groupBy("seen", "label").count()
+    return Counter({(Features(*seen), label): count for seen, label, count in sorted(counted.collect())})
+
+
+def _regress(examples: Counter[_Example], prior: Features, prior_strength: float) -> Features:
+    """Logistic regression by Newton's method, with a penalty on the squared distance from ``prior``."""
+    seen = np.array([features for features, _ in examples]).reshape(-1, len(prior))
+    labels, counts = np.array([label for _, label in examples], float), np.array(list(examples.values()), float)
 
     def loss(weights: np.ndarray) -> float:
         odds = seen @ weights
@@ -138,13 +195,6 @@ def fit_weights(pages: DataFrame, prior: Features = WEIGHTS, prior_strength: flo
     return Features(*weights.tolist())
 
 
-def main_text(page: str, weights: Features = WEIGHTS, smoothness: float = SMOOTHNESS) -> str:
-    elements, blocks = split_page(page)
-    terminals = [round(_CAPACITY_UNITS * math.sumprod(weights, seen)) for seen in _features(elements, blocks)]
-    edges = [(one, other, round(_CAPACITY_UNITS * smoothness * closeness)) for one, other, closeness in _ties(blocks)]
-    return "\n".join(block.text for block, is_content in zip(blocks, source_side(terminals, edges)) if is_content)
-
-
 def _features(elements: list[Element], blocks: list[Block]) -> Iterator[Features]:
     regions = _regions(elements, blocks)
     prose = [
@@ -209,6 +259,8 @@ def _densest(elements: list[Element], blocks: list[Block], prose: list[int]) ->
     scores = Counter({elements[0]: 0})
     for block, size in zip(blocks, prose):
         parent = block.container.parent or block.container
+        if size and block.container.tag == "h1":
+            size += _TITLE_WORTH
         scores[block.container] += 0 if block.container.tag in _PROSE_TAGS else 3 * size
         scores[parent] += 2 * size
         scores[parent.parent or parent] += size

@@ -118,6 +118,7 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def html_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The article of each web page."""
-    extracted = main_text.extract_main_text(read_table(spark, data_dir, "pages"))
+    """The article of each web page, by a classifier that is fitted to the pages which mark theirs."""
+    pages = read_table(spark, data_dir, "pages")
+    extracted = main_text.extract_main_text(pages, main_text.fit_weights_to_markup(pages))
     return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))

@@ -8,11 +8,12 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from curbflow.llm.main_text import WEIGHTS, fit_weights, main_text
+from curbflow.llm.main_text import WEIGHTS, fit_weights, fit_weights_to_markup, main_text
 from curbflow.llm.min_cut import source_side
 from tests.llm.texts import prose
 
 FIRST, SECOND, OTHER = prose(1, 60), prose(2, 48), prose(3, 36)
+NOTICE = "Get the first three months at half the price, and cancel at any time."
 BODY = f"<h1>The title</h1><p>{FIRST}<p>Short.<h2>Part two</h2><ul><li>one<li>two</ul><p>{SECOND}</p>"
 ARTICLE = "\n".join(["The title", FIRST, "Short.", "Part two", "one", "two", SECOND])
 LINKS = "<ul>" + '<li><a href="/x">A link</a></li>' * 6 + "</ul>"
@@ -23,6 +24,7 @@ LAYOUTS = {
     "named parts": f'<div id="topNav">{LINKS}</div><div class="cookie-notice"><p>{OTHER}</div><div class=post>{BODY}'
     f"</div><div class='sidebar'><p>{OTHER}</div>",
     "no hints": f"<div>{LINKS}</div><div><div>{BODY}</div><div>Buy it now</div></div><div>© Someone{LINKS}</div>",
+    "unmarked notices": f"<div><p>{NOTICE}</div><div><div>{BODY}</div></div><div><p>{NOTICE}</div>{LINKS}",
     "a table": f"<table><tr><td>{LINKS}<td>{BODY}<tr><td>All rights reserved.</table>",
     "long comments": f"<article>{BODY}<section id=comments>" + f"<article><p>{OTHER}</article>" * 20,
     "clutter inside": "<article>"
@@ -65,6 +67,29 @@ def test_labelled_pages_teach_the_classifier_what_a_site_counts_as_content(spark
     assert fit_weights(pages.limit(0)) == WEIGHTS
 
 
+def test_a_short_unmarked_article_is_found_by_its_title():
+    assert main_text(f"{LINKS}<div>{NOTICE}</div><div><h1>News</h1><p>None today.</div>") == "News\nNone today."
+
+
+def test_marked_pages_teach_the_classifier_for_unmarked_ones(spark):
+    def page(seed: int, article: str, aside: str) -> str:
+        return f"<div><{article}>{BODY}</{article}></div>{LINKS}<div><{aside}><p>{prose(seed, 72)}</{aside}></div>"
+
+    htmls = [*(page(seed, "article", "aside") for seed in range(30)), page(30, "div", "div"), None, ""]
+    pages = spark.createDataFrame([(html,) for html in htmls], "html string")
+    weights, held_out = fit_weights_to_markup(pages), [page(seed, "div", "div") for seed in range(40, 50)]
+    assert all(main_text(html) != ARTICLE and main_text(html, weights) == ARTICLE for html in held_out)
+    assert fit_weights_to_markup(pages.union(pages).repartition(5)) == weights
+    assert fit_weights_to_markup(pages, max_pages=8) not in (weights, WEIGHTS)
+    assert fit_weights_to_markup(pages.where("html not like '%<article>%'")) == WEIGHTS
+    assert fit_weights_to_markup(pages.limit(0)) == WEIGHTS
+
+
+def test_pages_of_one_template_do_not_unlearn_the_other_layouts(spark, data_root):
+    weights = fit_weights_to_markup(spark.read.parquet(str(data_root / "sf0.1" / "pages.parquet")))
+    assert {name: main_text(page, weights) for name, page in LAYOUTS.items()} == dict.fromkeys(LAYOUTS, ARTICLE)
+
+
 def test_markup_goes_and_references_are_decoded():
     page = """<title>No</title><script>x = "</p>"</script><ARTICLE><!-- <p>no --><p title="a>b">1 < 2 &amp;&#x20;
         <b>bo</b>ld&nbsp;&lt;i&gt;<br>next<style>p{}</style> line</i></div></article"""
