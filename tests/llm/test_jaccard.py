@@ -1,11 +1,13 @@
 from __future__ import annotations
 
 import random
+from functools import partial
 
 import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from curbflow.llm import jaccard
 from curbflow.llm.components import connected_components
 from curbflow.llm.jaccard import drop_near_duplicates, near_duplicate_groups
 from curbflow.llm.shingles import shingle_sets
@@ -53,6 +55,12 @@ def test_no_link_is_lost_when_large_blocks_are_cut_into_stripes(spark):
     assert_equals_brute_force(spark, texts, 3, "0.8", stripe_rows=8)
 
 
+def test_lookups_that_are_too_large_to_broadcast_give_the_same_groups(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "join_lookup", partial(jaccard.join_lookup, max_broadcast_bytes=0))
+    texts = [f"{prose(n % 5, 20 + 20 * (n % 5))} end{n % 40} {n % 3}" for n in range(120)]
+    assert_equals_brute_force(spark, texts, 4, "0.85")
+
+
 def test_one_row_of_each_group_stays(spark):
     text, other = prose(4, 200), prose(5, 200)
     rows = [(5, text), (5, text), (5, other), (7, f"{text} end"), (None, text), (None, "alone"), (8, None), (9, None)]

@@ -1,11 +1,13 @@
 from __future__ import annotations
 
 import random
+from functools import partial
 
 import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from curbflow.llm import substring_dedup
 from curbflow.llm.anchors import anchor_runs
 from curbflow.llm.batches import offsets_of
 from curbflow.llm.substring_dedup import find_repeats, remove_repeats
@@ -77,6 +79,13 @@ def test_families_that_are_too_large_are_split_without_loss(spark):
     assert_equals_brute_force(spark, dict(enumerate(texts)), window=40, max_family_bytes=2000)
 
 
+def test_a_list_of_large_families_need_not_be_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(substring_dedup, "join_lookup", partial(substring_dedup.join_lookup, max_broadcast_bytes=0))
+    common = prose(6, 30)
+    texts = {at: f"{common[:at]}X{common[at:]}" for at in range(0, len(common), 2)}
+    assert_equals_brute_force(spark, texts, window=40, max_family_bytes=8000)
+
+
 def test_ids_that_are_null_or_repeated_and_characters_that_are_cut(spark):
     passage = prose(5, 40)
     rows = [(1, f"é{passage}é"), (1, f"é{passage}é"), (2, f"aũ{passage}èb"), (2, "other"), (None, passage), (3, None)]
