@@ -1,6 +1,6 @@
 """Find personal data and the words that give it away, with built-in functions only.
 
-Patterns find the protected entities. Masking them is not enough if a word nearby, such as a rare name, tells a
+Patterns find the protected entities. Masking them is not enough if another word, such as a rare name, tells a
 reader of the corpus what was masked. Following C-sanitisation (Sanchez and Batet, 2016), a term ``t`` discloses an
 entity ``c`` by the share of the entity's information that it carries::
 
@@ -43,10 +43,12 @@ _SPANS_TYPE = "array<struct<kind: string, start: long, end: long>>"
 class Policy:
     """What counts as disclosure.
 
-    A term co-occurs with an entity in a document if it is among the ``context_terms`` terms on either side. It takes
-    ``min_texts`` different texts to count as evidence; by default one does, since a word that stands almost nowhere
-    else leads straight to the entity. ``protected`` lists further words or phrases to treat as entities, whatever
-    their case. A generalised term keeps ``stem_length`` characters.
+    A term co-occurs with an entity in every document that holds both, however far apart. It takes ``min_texts``
+    different texts to count as evidence; by default one does, since a word that stands almost nowhere else leads
+    straight to the entity. Any long text has rare words by chance, so a term that is nowhere part of the entity or
+    among the ``context_terms`` terms on either side of it also needs ``min_far_texts`` different texts.
+    ``protected`` lists further words or phrases to treat as entities, whatever their case. A generalised term keeps
+    ``stem_length`` characters.
     """
 
     max_disclosure: float = 0.8
@@ -54,6 +56,7 @@ class Policy:
     min_texts: int = 1
     stem_length: int = 3
     protected: tuple[str, ...] = ()
+    min_far_texts: int = 2
 
     def patterns(self) -> dict[str, str]:
         if not self.protected:
@@ -67,9 +70,9 @@ def find_personal_data(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
 
     Matches of one kind are leftmost and never overlap; those of different kinds may. An address needs parts of at
     most 255, a card 12 to 19 digits that pass the Luhn test, and a phone number 9 to 15 digits. A match that fails
-    is dropped whole. A term that discloses an entity near it is marked throughout that document, so a document
-    without an entity, like a null or empty one, has no spans. Repeated rows get the same spans. Copies count in the
-    probabilities, but as one text of evidence.
+    is dropped whole. A term that discloses an entity is marked throughout every document that holds both, so a
+    document without an entity, like a null or empty one, has no spans. Repeated rows get the same spans. Copies count
+    in the probabilities, but as one text of evidence.
     """
     span = F.struct("kind", "start", "end")
     with scratch_tables(docs.sparkSession) as keep:
@@ -101,7 +104,7 @@ def _spans(docs: DataFrame, policy: Policy, keep: Store) -> DataFrame:
     holders = keep(keyed_texts(docs).where(suspect).groupBy(*KEY, "text").agg(F.count("*").alias("copies")))
     mentions = keep(_mentions(holders, policy))
 
-    hidden = _disclosing_terms(docs, mentions, policy, keep)
+    hidden = _disclosing_terms(docs, holders, mentions, policy, keep)
     terms = _matches(holders.join(hidden, KEY, "left_semi"), {"term": f"[{_TERM_CHARACTERS}]+"})
     terms = terms.withColumn("term", F.lower("value")).drop("kind").join(hidden, [*KEY, "term"])
     columns = [*KEY, "kind", "start", "end", "value"]
@@ -169,29 +172,52 @@ def _terms(text: Column) -> Column:
     return F.array_remove(F.split(F.lower(text), f"[^{_TERM_CHARACTERS}]+"), "")
 
 
-def _disclosing_terms(docs: DataFrame, mentions: DataFrame, policy: Policy, keep: Store) -> DataFrame:
-    """Per document, the terms that disclose an entity near them, and the ``kind`` of span that they become."""
+def _disclosing_terms(
+    docs: DataFrame, holders: DataFrame, mentions: DataFrame, policy: Policy, keep: Store
+) -> DataFrame:
+    """Per document, the terms that disclose one of its entities, and the ``kind`` of span that they become."""
     total = F.lit(docs.count())
     stem = F.substring("term", 1, policy.stem_length).alias("stem")
-    in_documents = docs.select(F.explode(F.array_distinct(_terms(text_or_empty()))).alias("term"))
-    terms = keep(in_documents.groupBy("term").agg(F.count("*").alias("with_term")))
+    each_term = F.explode(F.array_distinct(_terms(text_or_empty()))).alias("term")
+    terms = keep(docs.select(each_term).groupBy("term").agg(F.count("*").alias("with_term")))
     # The count of a stem's most frequent term understates the stem's, which errs towards removal.
     stems = terms.groupBy(stem).agg(F.max("with_term").alias("with_stem"))
-    entities = mentions.select(*KEY, "copies", "entity").distinct()
-    entities = entities.groupBy("entity").agg(F.sum("copies").alias("with_entity"))
-    near = mentions.select(*KEY, "copies", "entity", F.explode("context").alias("term")).distinct()
-    pairs = near.groupBy("entity", "term").agg(
-        F.sum("copies").alias("together"), F.count_distinct("variant").alias("texts")
-    )
-    counted = pairs.where(F.col("texts") >= policy.min_texts).select("*", stem).join(terms, "term")
-    counted = counted.join(keep(entities), "entity").join(keep(stems), "stem")
-
+    texts = F.count_distinct("variant")
+    held_terms = keep(holders.select(*KEY, each_term).join(terms, "term"))
+    held_entities = mentions.select(*KEY, "copies", "entity").distinct()
+    entities = keep(held_entities.groupBy("entity").agg(F.sum("copies").alias("with_entity"), texts.alias("spread")))
     allowed = policy.max_disclosure * F.log(total / F.col("with_entity"))
-    disclosed = F.log(F.col("together") / F.greatest("with_term", "together") * total / F.col("with_entity"))
+
+    def discloses(together: Column) -> Column:
+        disclosed = F.log(together / F.greatest("with_term", together) * total / F.col("with_entity"))
+        return (disclosed >= allowed) & (allowed > 0)
+
+    # Two prunings that change no result. A term or entity of a single text pairs only in that text, so unless one
+    # text is evidence at any distance, its near pairs are all that matter. And no pair is commoner than either half.
+    recurs = F.col("spread") >= min(policy.min_far_texts, 2)
+    recurring = keep(held_terms.groupBy("term").agg(texts.alias("spread")).where(recurs).select("term"))
+    anywhere = held_entities.join(entities.where(recurs), "entity").join(held_terms.join(recurring, "term"), KEY)
+    anywhere = anywhere.where(discloses(F.least("with_term", "with_entity")))
+    pair = [*KEY, "copies", "entity", "term"]
+    near = _near_terms(mentions).select(*pair, F.lit(True).alias("is_near"))
+    held = near.unionByName(anywhere.select(*pair, F.lit(False).alias("is_near")))
+    held = keep(held.groupBy(*pair).agg(F.bool_or("is_near").alias("is_near")))
+
+    pairs = held.groupBy("entity", "term").agg(
+        F.sum("copies").alias("together"), texts.alias("texts"), F.bool_or("is_near").alias("is_near")
+    )
+    evident = (F.col("texts") >= policy.min_texts) & (F.col("is_near") | (F.col("texts") >= policy.min_far_texts))
+    counted = pairs.where(evident).join(terms, "term").join(entities, "entity")
+    risky = counted.where(discloses(F.col("together"))).select("*", stem).join(keep(stems), "stem")
     stem_is_safe = (F.col("stem") != F.col("term")) & (F.log(total / F.col("with_stem")) < allowed)
-    risky = counted.where((disclosed >= allowed) & (allowed > 0)).select("entity", "term", stem_is_safe.alias("safe"))
+    risky = risky.select("entity", "term", stem_is_safe.alias("safe"))
     kind = F.when(F.bool_and("safe"), "generalised").otherwise("removed")
-    return keep(near.join(risky, ["entity", "term"]).groupBy(*KEY, "term").agg(kind.alias("kind")))
+    return keep(held.join(risky, ["entity", "term"]).groupBy(*KEY, "term").agg(kind.alias("kind")))
+
+
+def _near_terms(mentions: DataFrame) -> DataFrame:
+    """A row for each mention and each ``term`` in it or in its context."""
+    return mentions.withColumn("term", F.explode(F.concat("context", _terms(F.col("value")))))
 
 
 def _gather(spans: DataFrame, item: Column, name: str) -> DataFrame:

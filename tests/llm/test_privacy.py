@@ -42,3 +42,22 @@ def test_by_default_a_rare_word_beside_an_entity_is_enough(spark):
     texts = ["call Qux at 10.0.0.1" + " at" * 8 + " Faraway", "Elsewhere at", *["call at"] * 50]
     found = find_personal_data(documents(spark, enumerate(texts))).selectExpr("doc_id", "inline(spans)")
     assert_same_rows(found, [(0, "removed", 5, 8), (0, "ip", 12, 20)])
+
+
+def test_a_term_is_scored_and_hidden_however_far_it_is_from_the_entity(spark):
+    far = " at" * 30
+    rewritten = {
+        f"Zorblat{far} z@example.com": f"[REMOVED]{far} [EMAIL]",
+        f"z@example.com{far} Zorblat": f"[EMAIL]{far} [REMOVED]",
+        "Quillex 10.0.0.1": "[REMOVED] [IP]",
+        **{f"Quillex{far * n} 10.0.0.1": f"[REMOVED]{far * n} [IP]" for n in range(1, 10)},
+        f"Marlowe{far} marlowe@example.com": f"[REMOVED]{far} [EMAIL]",
+    }
+    rows = list(enumerate([*rewritten, *["call at"] * 200]))
+    assert_same_rows(sanitise(documents(spark, rows)), [(n, rewritten.get(text, text)) for n, text in rows])
+
+
+def test_one_text_can_be_made_evidence_at_any_distance(spark):
+    docs = documents(spark, enumerate(["10.0.0.1" + " at" * 8 + " Faraway", *["call at"] * 50]))
+    found = find_personal_data(docs, Policy(min_far_texts=1)).selectExpr("doc_id", "inline(spans)")
+    assert_same_rows(found, [(0, "ip", 0, 8), (0, "removed", 33, 40)])
