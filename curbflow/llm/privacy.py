@@ -103,10 +103,10 @@ def _spans(docs: DataFrame, policy: Policy, keep: Store) -> DataFrame:
         suspect = text.rlike(_IN_EVERY_BASE_MATCH) & suspect
     holders = keep(keyed_texts(docs).where(suspect).groupBy(*KEY, "text").agg(F.count("*").alias("copies")))
     mentions = keep(_mentions(holders, policy))
+    placed = keep(_placed_terms(holders, mentions))
 
-    hidden = _disclosing_terms(docs, holders, mentions, policy, keep)
-    terms = _matches(holders.join(hidden, KEY, "left_semi"), {"term": f"[{_TERM_CHARACTERS}]+"})
-    terms = terms.withColumn("term", F.lower("value")).drop("kind").join(hidden, [*KEY, "term"])
+    hidden = _disclosing_terms(docs, holders, mentions, _near_terms(placed, policy.context_terms), policy, keep)
+    terms = placed.join(hidden, [*KEY, "term"])
     columns = [*KEY, "kind", "start", "end", "value"]
     spans = mentions.select(columns).unionByName(terms.select(columns))
     spans = spans.withColumn("order", F.array_position(F.lit(list(KINDS)), F.col("kind")))
@@ -134,16 +134,31 @@ def _matches(texts: DataFrame, patterns: dict[str, str]) -> DataFrame:
 
 
 def _mentions(holders: DataFrame, policy: Policy) -> DataFrame:
-    """The valid matches, each with its ``entity`` in a standard spelling and the terms of its ``context``."""
-    patterns, reach = policy.patterns(), policy.context_terms
-    kind, value = F.col("kind"), F.col("value")
-    gap_terms = _terms(F.regexp_replace("gap", "|".join(patterns.values()), " "))
-    matches = _matches(holders, patterns).withColumn("terms", gap_terms)
-    after = F.lead(F.slice("terms", 1, reach)).over(Window.partitionBy(*KEY, "kind").orderBy("pos"))
-    matches = matches.withColumn("context", F.array_union(F.slice(F.reverse("terms"), 1, reach), after))
+    """The valid matches, each with its ``entity`` in a standard spelling."""
+    patterns, kind, value = policy.patterns(), F.col("kind"), F.col("value")
     valid = F.coalesce(*(F.when(kind == name, _validity(name)(value)) for name in patterns))
     entity = F.when(kind.isin("card", "phone"), _digits(value)).otherwise(F.lower(value))
-    return matches.where(valid).withColumn("entity", entity).drop("pos", "gap", "terms")
+    return _matches(holders, patterns).where(valid).withColumn("entity", entity).drop("pos", "gap")
+
+
+def _placed_terms(holders: DataFrame, mentions: DataFrame) -> DataFrame:
+    """The mentions, and each ``term`` that none of them covers. ``place`` counts those terms up to the row."""
+    terms = _matches(holders, {"term": f"[{_TERM_CHARACTERS}]+"}).where(F.isnotnull("value"))
+    terms = terms.drop("kind", "pos", "gap").withColumn("term", F.lower("value"))
+    so_far = Window.partitionBy(*KEY).orderBy("start", F.asc_nulls_first("term"))
+    rows = terms.unionByName(mentions.drop("kind"), allowMissingColumns=True)
+    rows = rows.withColumn("covered", F.zeroifnull(F.max(F.when(F.isnotnull("entity"), F.col("end"))).over(so_far)))
+    rows = rows.where(F.isnotnull("entity") | (F.col("end") > F.col("covered")))
+    return rows.withColumn("place", F.count("term").over(so_far)).drop("covered")
+
+
+def _near_terms(placed: DataFrame, reach: int) -> DataFrame:
+    """A row for each mention and each ``term`` in it or among the ``reach`` terms on either side."""
+    mentions = placed.where(F.isnotnull("entity")).drop("term")
+    inside = mentions.withColumn("term", F.explode(_terms(F.col("value"))))
+    places = F.slice(F.sequence(F.col("place") - reach, F.col("place") + reach), 2, 2 * reach)
+    terms = placed.where(F.isnotnull("term")).select(*KEY, "place", "term")
+    return inside.unionByName(mentions.withColumn("place", F.explode(places)).join(terms, [*KEY, "place"]))
 
 
 def _validity(kind: str) -> Callable[[Column], Column]:
@@ -173,7 +188,7 @@ def _terms(text: Column) -> Column:
 
 
 def _disclosing_terms(
-    docs: DataFrame, holders: DataFrame, mentions: DataFrame, policy: Policy, keep: Store
+    docs: DataFrame, holders: DataFrame, mentions: DataFrame, near: DataFrame, policy: Policy, keep: Store
 ) -> DataFrame:
     """Per document, the terms that disclose one of its entities, and the ``kind`` of span that they become."""
     total = F.lit(docs.count())
@@ -199,7 +214,7 @@ def _disclosing_terms(
     anywhere = held_entities.join(entities.where(recurs), "entity").join(held_terms.join(recurring, "term"), KEY)
     anywhere = anywhere.where(discloses(F.least("with_term", "with_entity")))
     pair = [*KEY, "copies", "entity", "term"]
-    near = _near_terms(mentions).select(*pair, F.lit(True).alias("is_near"))
+    near = near.select(*pair, F.lit(True).alias("is_near"))
     held = near.unionByName(anywhere.select(*pair, F.lit(False).alias("is_near")))
     held = keep(held.groupBy(*pair).agg(F.bool_or("is_near").alias("is_near")))
 
@@ -215,11 +230,6 @@ def _disclosing_terms(
     return keep(held.join(risky, ["entity", "term"]).groupBy(*KEY, "term").agg(kind.alias("kind")))
 
 
-def _near_terms(mentions: DataFrame) -> DataFrame:
-    """A row for each mention and each ``term`` in it or in its context."""
-    return mentions.withColumn("term", F.explode(F.concat("context", _terms(F.col("value")))))
-
-
 def _gather(spans: DataFrame, item: Column, name: str) -> DataFrame:
     in_order = F.sort_array(F.collect_list(F.struct("start", "order", item.alias("item"))))
     return spans.groupBy(*KEY).agg(in_order["item"].alias(name))

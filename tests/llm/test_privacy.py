@@ -61,3 +61,14 @@ def test_one_text_can_be_made_evidence_at_any_distance(spark):
     docs = documents(spark, enumerate(["10.0.0.1" + " at" * 8 + " Faraway", *["call at"] * 50]))
     found = find_personal_data(docs, Policy(min_far_texts=1)).selectExpr("doc_id", "inline(spans)")
     assert_same_rows(found, [(0, "ip", 0, 8), (0, "removed", 33, 40)])
+
+
+def test_failed_and_neighbouring_matches_do_not_end_the_context(spark):
+    rewritten = {
+        "Zorblat, exp 12/27, card 4111 1111 1111 1111": "[REMOVED], exp 12/27, card [CARD]",
+        "5555 5555 5555 4444 exp 12/27 at at at at Qux Ninth": "[CARD] exp 12/27 at at at at [REMOVED] Ninth",
+        "Beyond Vex" + " at" * 7 + " 10.0.0.1 10.9.9.9": "Beyond [REMOVED]" + " at" * 7 + " [IP] [IP]",
+        "card exp 12/27 at 10.0.0.1": "card exp 12/27 at [IP]",
+    }
+    rows = list(enumerate([*rewritten, *["card exp 12/27 at 10.0.0.1"] * 20, *["card exp 12/27 at"] * 200, "Vex"]))
+    assert_same_rows(sanitise(documents(spark, rows)), [(n, rewritten.get(text, text)) for n, text in rows])
