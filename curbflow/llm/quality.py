@@ -96,7 +96,7 @@ def judge_quality(docs: DataFrame, references: Sequence[Reference], rules: Rules
     words, rare, hashes, found = map(F.col, helpers)
     n_words, n_chars = F.col("n_words"), F.length(text)
     char_distance = F.when(n_chars >= rules.min_judged_chars, _char_distance(_class_shares(text, rare), references))
-    word_distance = F.when(F.size(words) >= rules.min_judged_words, _word_distance(words, references))
+    word_distance = F.when(F.size(words) >= rules.min_judged_words, _word_distance(text, words, references))
     measures = {
         "n_words": F.size(words).cast("long"),
         "word_chars": F.length(F.array_join(words, "")).cast("long"),
@@ -134,7 +134,7 @@ def _within(distance: Column, limit: float, noise: float, items: Column) -> Colu
 
 
 def _word_shares(texts: DataFrame, languages: list[str], common_words: int) -> dict[str, dict[str, float]]:
-    listed = texts.where(F.col("lang").isin(languages)).select("lang", words_of(F.col("text")).alias("words"))
+    listed = texts.where(F.col("lang").isin(languages)).select("lang", words_of(F.lower("text")).alias("words"))
     voting = listed.select("lang", F.ceil(_VOTES / F.size("words")).alias("votes"), "words")
     voted = voting.select("lang", "votes", F.explode_outer("words").alias("word"))
     with scratch_tables(texts.sparkSession) as keep:
@@ -178,8 +178,8 @@ def _char_distance(class_shares: Column, references: Sequence[Reference]) -> Col
     return let(class_shares, nearest)
 
 
-def _word_distance(words: Column, references: Sequence[Reference]) -> Column:
-    """The bins are the common words that the document has, and one for all words that are not common."""
+def _word_distance(text: Column, words: Column, references: Sequence[Reference]) -> Column:
+    """The bins are the common words that the document has, whatever their case, and one for all other words."""
     vocabulary = sorted({word for reference in references for word in reference.words})
     usual = [[reference.words.get(word, 0.0) for word in vocabulary] for reference in references]
     known = constant([[1 - sum(shares), *shares] for shares in usual], "array<array<double>>")
@@ -199,7 +199,7 @@ def _word_distance(words: Column, references: Sequence[Reference]) -> Column:
 
         return F.array_min(F.transform(known, distance))
 
-    return let(let(F.filter(words, lambda word: word.isin(vocabulary)), histogram), nearest)
+    return let(let(F.filter(words_of(F.lower(text)), lambda word: word.isin(vocabulary)), histogram), nearest)
 
 
 def _duplicate_lines(text: Column) -> Column:

@@ -47,3 +47,14 @@ def test_texts_unlike_every_language_go_and_mislabelled_ones_stay(spark):
     assert sorted(reference.language for reference in references) == sorted(SYLLABLES)
     verdicts = judge_quality(docs, references).groupBy("doc_id", "base_failed", "kept").count()
     assert_same_rows(verdicts, [(0, False, True, 182), (1, False, False, 3)])
+
+
+def test_common_words_count_whatever_their_case(spark):
+    texts = [prose(seed, 200, "bb") for seed in range(5)]
+    (small,) = learn_references(documents(spark, [(0, text, "bb") for text in texts], "lang string"))
+    (titled,) = learn_references(documents(spark, [(0, text.title(), "bb") for text in texts], "lang string"))
+    assert titled.words == small.words
+
+    judged = judge_quality(documents(spark, enumerate([texts[0], texts[0].title(), texts[0].upper()])), [small])
+    (distance,) = {row.word_distance for row in judged.collect()}
+    assert distance < 0.2
