@@ -63,20 +63,14 @@ def pack(
     """Add each piece's ``sequence_id`` and its ``offset`` there. Both are gapless from 0, and no piece is cut.
 
     Pieces need ``doc_id``, ``start`` and a ``length`` from 1 to ``window``; other columns are carried along.
-    Lengths are rounded up to ``length_classes`` steps, which costs about half a step of padding per piece, and the
-    plan combines up to ``depth`` of them. Pieces of one class, repeats included, are dealt out in hash order.
+    The plan combines up to ``depth`` of ``length_classes`` steps of length, and fills the room that truly remains by
+    exact length. Pieces of one length, repeats included, are dealt out in hash order.
     """
     piece = spare_name("piece")
     pieces = store(pieces.drop("sequence_id", "offset").withColumn(piece, F.monotonically_increasing_id()))
-    classes = min(length_classes, window)
-    sizes = pieces.select(
-        piece,
-        "length",
-        F.ceil(F.col("length") * classes / window).alias("size"),
-        F.xxhash64("doc_id", "start").alias("lot"),
-    )
+    sizes = pieces.select(piece, "length", F.xxhash64("doc_id", "start").alias("lot"))
     with scratch_tables(pieces.sparkSession) as keep:
-        return pieces.join(store(_places(sizes, piece, classes, depth, keep)), piece).drop(piece)
+        return pieces.join(store(_places(sizes, piece, window, depth, length_classes, keep)), piece).drop(piece)
 
 
 def assemble_sequences(placed: DataFrame, window: int = WINDOW, pad_id: int = 0) -> DataFrame:
@@ -111,37 +105,37 @@ def _encoder(definition: str, word_by_word: bool) -> Callable[[pa.Array], pa.Lis
     return lambda texts: cache.encode(pc.ascii_split_whitespace(texts))
 
 
-def _places(sizes: DataFrame, piece: str, classes: int, depth: int, keep: Store) -> DataFrame:
-    counts = dict(sizes.groupBy(F.when(F.col("size").between(1, classes), F.col("size"))).count().collect())
+def _places(sizes: DataFrame, piece: str, window: int, depth: int, length_classes: int, keep: Store) -> DataFrame:
+    counts = dict(sizes.groupBy(F.when(F.col("length").between(1, window), F.col("length"))).count().collect())
     if None in counts:
         raise ValueError(f"{counts[None]} pieces are empty or longer than the window")
-    histogram = np.array([counts.get(size, 0) for size in range(classes + 1)])
-    schema = "size: long, first_rank: long, pieces: long, first_sequence: long, per_sequence: long"
-    quotas = constant_table(sizes.sparkSession, _quotas(histogram, depth), schema)
+    histogram = np.array([counts.get(length, 0) for length in range(window + 1)])
+    schema = "length: long, first_rank: long, pieces: long, first_sequence: long, per_sequence: long"
+    quotas = keep(constant_table(sizes.sparkSession, _quotas(histogram, depth, length_classes), schema))
 
-    ranked = with_total_before(sizes, ["size", "lot", "length", piece], F.lit(1), "rank", keep)
-    dealt = ranked.join(F.broadcast(quotas), "size").withColumn("turn", F.col("rank") - F.col("first_rank"))
+    ranked = with_total_before(sizes, ["length", "lot", piece], F.lit(1), "rank", keep)
+    dealt = ranked.join(F.broadcast(quotas), "length").withColumn("turn", F.col("rank") - F.col("first_rank"))
     dealt = dealt.where((F.col("turn") >= 0) & (F.col("turn") < F.col("pieces")))
     dealt = dealt.withColumn("sequence_id", F.expr("first_sequence + turn div per_sequence"))
     so_far = F.sum("length").over(Window.partitionBy("sequence_id").orderBy(F.desc("rank")))
     return dealt.select(piece, "sequence_id", (so_far - F.col("length")).alias("offset"))
 
 
-def _quotas(histogram: np.ndarray, depth: int) -> list[dict]:
-    """For each pattern and length, the ranks of the pieces that it takes. There are a few rows per length class."""
+def _quotas(histogram: np.ndarray, depth: int, length_classes: int) -> list[dict]:
+    """For each pattern and length, the ranks of the pieces that it takes. There are a few rows per length."""
     next_rank = Counter(dict(enumerate(batches.offsets_of(histogram).tolist())))
     quotas, sequences = [], 0
-    for lengths, repeats in plan_packing(histogram, depth):
-        for size, count in lengths.items():
+    for lengths, repeats in plan_packing(histogram, depth, length_classes):
+        for length, count in lengths.items():
             quotas.append(
                 {
-                    "size": size,
-                    "first_rank": next_rank[size],
+                    "length": length,
+                    "first_rank": next_rank[length],
                     "pieces": count * repeats,
                     "first_sequence": sequences,
                     "per_sequence": count,
                 }
             )
-            next_rank[size] += count * repeats
+            next_rank[length] += count * repeats
         sequences += repeats
     return quotas

@@ -23,22 +23,22 @@ class Pattern(NamedTuple):
     repeats: int
 
 
-def plan_packing(histogram: np.ndarray, depth: int) -> list[Pattern]:
+def plan_packing(histogram: np.ndarray, depth: int, length_classes: int | None = None) -> list[Pattern]:
     """Place every piece of a histogram, whose last index is the window and whose first entry is zero.
 
     Least squares picks how often to repeat each combination of at most ``depth`` lengths that fills the window.
-    The counts are rounded and held to the pieces that exist. What is left is packed greedily, longest first.
+    Only for that are lengths rounded up to ``length_classes`` steps. The counts are rounded and held to the pieces
+    that exist. What is left goes by exact length, longest first, into the room that remains, then into new sequences.
     """
-    left = histogram.astype(np.int64)
-    combinations = filling_combinations(len(histogram) - 1, depth)
-    combinations = combinations[((left[combinations] > 0) | (combinations == 0)).all(axis=1)]
-    repeats = solve_repeats(combinations, histogram)
-    chosen = np.flatnonzero(repeats >= 0.5)
-    patterns = [
-        _take(left, Counter(filter(None, combinations[n].tolist())), int(repeats[n] + 0.5))
-        for n in chosen[np.argsort(-repeats[chosen], kind="stable")]
-    ]
-    return [pattern for pattern in [*patterns, *_greedy_patterns(left)] if pattern.repeats]
+    left, window = histogram.astype(np.int64), len(histogram) - 1
+    classes = min(length_classes or window, window)
+    class_of = -(-np.arange(window + 1) * classes // window)
+    by_class = np.zeros(classes + 1, np.int64)
+    np.add.at(by_class, class_of, left)
+    # All planned pieces are set aside first, so that no refill takes one that a later pattern needs.
+    planned = [exact for rough in _solved_patterns(by_class, depth) for exact in _exact_patterns(left, rough, class_of)]
+    refilled = [full for pattern in planned for full in _refilled_patterns(left, pattern)]
+    return [*refilled, *_greedy_patterns(left)]
 
 
 def filling_combinations(window: int, depth: int) -> np.ndarray:
@@ -85,14 +85,55 @@ def _least_squares(columns: np.ndarray, target: np.ndarray) -> np.ndarray:
     return np.linalg.solve(columns @ columns.T + _RIDGE * np.eye(len(columns)), columns @ target)
 
 
+def _solved_patterns(histogram: np.ndarray, depth: int) -> Iterator[Pattern]:
+    left = histogram.copy()
+    combinations = filling_combinations(len(histogram) - 1, depth)
+    combinations = combinations[((left[combinations] > 0) | (combinations == 0)).all(axis=1)]
+    repeats = solve_repeats(combinations, histogram)
+    chosen = np.flatnonzero(repeats >= 0.5)
+    for n in chosen[np.argsort(-repeats[chosen], kind="stable")]:
+        yield _take(left, Counter(filter(None, combinations[n].tolist())), int(repeats[n] + 0.5))
+
+
+def _exact_patterns(left: np.ndarray, rough: Pattern, class_of: np.ndarray) -> Iterator[Pattern]:
+    """Give each place in a pattern of length classes to the longest piece of its class."""
+    wanted = rough.repeats
+    while wanted:
+        lengths = Counter()
+        for size, places in rough.lengths.items():
+            for length in np.flatnonzero((class_of == size) & (left > 0))[::-1].tolist():
+                lengths[length] = min(int(left[length]), places)
+                places -= lengths[length]
+        pattern = _take(left, +lengths, wanted)
+        wanted -= pattern.repeats
+        yield pattern
+
+
+def _refilled_patterns(left: np.ndarray, pattern: Pattern) -> Iterator[Pattern]:
+    lengths, wanted = pattern
+    room = len(left) - 1 - sum(lengths.elements())
+    while wanted and (filling := _filling(left, room)):
+        repeats = _take(left, filling, wanted).repeats
+        wanted -= repeats
+        yield Pattern(lengths + filling, repeats)
+    if wanted:
+        yield Pattern(lengths, wanted)
+
+
 def _greedy_patterns(left: np.ndarray) -> Iterator[Pattern]:
     while left.any():
-        room, lengths = len(left) - 1, Counter()
-        for length in np.flatnonzero(left)[::-1].tolist():
-            if length <= room:
-                lengths[length] = min(int(left[length]), room // length)
-                room -= length * lengths[length]
-        yield _take(left, lengths, int(left.max()))
+        yield _take(left, _filling(left, len(left) - 1), int(left.max()))
+
+
+def _filling(left: np.ndarray, room: int) -> Counter[int]:
+    """The pieces that fit into ``room`` when the longest are taken first."""
+    lengths, longest = Counter(), room
+    while len(fitting := np.flatnonzero(left[: longest + 1])):
+        length = int(fitting[-1])
+        lengths[length] = min(int(left[length]), room // length)
+        room -= length * lengths[length]
+        longest = min(room, length - 1)
+    return lengths
 
 
 def _take(left: np.ndarray, lengths: Counter[int], wanted: int) -> Pattern:

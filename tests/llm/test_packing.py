@@ -87,3 +87,23 @@ def test_a_piece_longer_than_the_window_is_refused(spark):
     pieces = spark.range(1).select(F.lit(1).alias("doc_id"), F.lit(0).alias("start"), F.lit(65).alias("length"))
     with pytest.raises(ValueError, match="longer than the window"):
         pack(pieces, 64)
+
+
+@pytest.mark.parametrize(
+    ("lengths", "sequences"), [([20] * 2040, 10), ([1] * 4096, 1), ([2033] * 20 + [30] * 10, 10)], ids=range(3)
+)
+def test_sequences_are_filled_by_exact_length(spark, lengths, sequences):
+    pieces = documents(spark, [(n, "", 0, length) for n, length in enumerate(lengths)], "start long, length long")
+    filled = dict(pack(pieces).groupBy("sequence_id").agg(F.sum("length")).collect())
+    assert sorted(filled) == list(range(sequences))
+    assert max(filled.values()) <= 4096 and sum(filled.values()) == sum(lengths)
+
+
+@settings(deadline=None, database=None)
+@given(st.lists(st.sampled_from([0, 0, 1, 2, 7, 1000, 10**9]), min_size=1, max_size=60), st.integers(1, 12))
+def test_a_plan_over_length_classes_places_every_piece_once(counts, classes):
+    placed = Counter()
+    for lengths, repeats in plan_packing(np.array([0, *counts]), 4, classes):
+        assert repeats > 0 and 0 < sum(lengths.elements()) <= len(counts)
+        placed.update({length: count * repeats for length, count in lengths.items()})
+    assert [placed[length + 1] for length in range(len(counts))] == counts
