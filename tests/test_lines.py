@@ -18,10 +18,11 @@ from curbflow.sources.feeds import FARE_EVENTS, FARE_FIELDS, FARE_LINES, RIDE_EV
 from curbflow.sources.lines import RIDE_FORMAT, printed_lines, write_lines
 from curbflow.sources.sinks import FolderSink
 from curbflow.sources.versioned import VersionedTable
+from curbflow.storage import materialize
 from curbflow.streaming.depot import landed_lines, start_line_intake, start_line_tracing
 from curbflow.streaming.run import Run
 from tests.comparing import as_tuples, assert_same_rows
-from tests.rows import read_rows, table_of
+from tests.rows import fare, read_rows, start, table_of
 
 
 def shortest(value: float) -> str:
@@ -72,6 +73,21 @@ def test_exported_lines_and_files(spark, awkward_dir, tmp_path):
     assert_same_rows(spark.read.text(str(tmp_path / "lines")), [(line, kind) for kind, _, line in expected])
 
 
+def test_an_export_pairs_once_and_stores_no_lines_on_the_way(spark, monkeypatch, capsys):
+    stored = []
+
+    def watched(rows, **options):
+        stored.append(materialize(rows, **options))
+        return stored[-1]
+
+    monkeypatch.setattr("curbflow.sources.lines.materialize", watched)
+    lines = printed_lines(table_of(spark, RIDE_EVENTS, [start(1), start(2)]), table_of(spark, FARE_EVENTS, [fare(1)]))
+    lines.explain()
+    assert "Exchange" not in capsys.readouterr().out
+    assert [name for table in stored for name, kind in table.dtypes if kind == "string"] == ["payment_type"]
+    assert_same_rows(lines.groupBy("kind").count(), [("ride", 2), ("fare", 1), ("pair", 1)])
+
+
 def test_printed_rides_read_back_unchanged(spark, data_root):
     events, fares = (feed.table(spark, str(data_root / "sf0.001")) for feed in (RIDE_EVENTS, FARE_EVENTS))
     lines = printed_lines(events, fares).where(F.col("kind") == "ride")
