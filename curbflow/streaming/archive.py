@@ -10,14 +10,20 @@ from curbflow.functions.clock import date_of
 from curbflow.sources.feeds import RIDE_EVENTS, format_options
 from curbflow.streaming.run import Run
 
+# Plain JSON and CSV take many times the room of Parquet and ORC, which compress themselves. Spark cannot split a
+# gzip file among tasks, so a long day rolls over into further files.
+_GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED", "maxRecordsPerFile": "1000000"}
+_COMPRESSION = {"json": _GZIP, "csv": _GZIP}
+
 
 def start_archive(events: DataFrame, *, path: str, run: Run, file_format: str = "parquet") -> StreamingQuery:
-    """Land every event in the folder of its UTC event date.
+    """Land every event in the folder of its UTC event date. JSON and CSV files are compressed with gzip.
 
     Spark's file sink logs the files of each finished batch, so a restart neither loses nor doubles rows.
     """
+    options = format_options(file_format) | _COMPRESSION.get(file_format, {})
     writer = events.withColumn("event_date", date_of("event_time")).writeStream.partitionBy("event_date")
-    return run.launch(writer.format(file_format).options(path=path, **format_options(file_format)))
+    return run.launch(writer.format(file_format).options(path=path, **options))
 
 
 def read_archive(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
