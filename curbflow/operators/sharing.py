@@ -2,7 +2,8 @@
 
 Rides crowd at stands and at rush hours, so comparing all that are in reach of each other would be quadratic there.
 Rides with the very same route in the same time slot are searched as one *stop*, and a ride that has a very close
-neighbor searches only as far as that one.
+neighbor searches only as far as that one. Rides travel to their tasks by wide *regions* of time and pickup place,
+and only there fan out into the many small tiles on which they meet.
 """
 
 from __future__ import annotations
@@ -10,22 +11,33 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 from datetime import timedelta
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbflow.functions import geo
 from curbflow.functions.clock import millis
-from curbflow.operators.combine import stack_labeled
+from curbflow.operators.combine import stack, stack_labeled
 from curbflow.operators.ordered import GREATEST, LATEST, in_order
 from curbflow.operators.rides import cleanse, first_starts
+from curbflow.operators.tiling import Axis, cover, fan_out, own_tile
 from curbflow.storage import materialize
 
 # Each level searches an eighth as far as the one before. A tile is some reaches wide, so a search meets few.
 _LEVELS = 4
 _ZOOM = 8
-_TILE_REACHES = 6
-_TILE = ["level", "slot", *(f"tile_{name}" for name in geo.COORDINATES)]
+_TILE_REACHES = 3
+
+# Regions are dealt into parts that each fit a task's memory. Those too crowded for that are shuffled by tile.
+_REGION_SLOTS = 8
+_REGION_REACHES = 16
+_PART_RIDES = 50_000
+_MAX_REGION_RIDES = 100_000
+_CROWDED = -1
+
+_PICKUP = ("start_lon", "start_lat")
 _SLACK = 1 + 1e-9
 
 
@@ -51,36 +63,98 @@ def shareable_rides(events: DataFrame, limits: Limits = Limits()) -> DataFrame:
             F.struct(*geo.COORDINATES).alias("route"),
         )
     )
-    chosen = _lowest_in_time(materialize(_nearest_stops(rides, limits)), rides, millis(limits.wait))
+    nearest = materialize(_nearest_stops(rides, limits))
+    looked_up = _lowest_in_time(nearest.where(F.isnull("partner")).drop("partner"), rides, millis(limits.wait))
+    chosen = stack([nearest.where(F.isnotnull("partner")), looked_up])
     best = F.min(F.struct("partner.ride_id", "pickup_km", "dropoff_km", F.col("partner.time_ms") - F.col("time_ms")))
     found = chosen.groupBy("ride_id").agg(best.alias("best")).select("ride_id", "best.*")
     return found.toDF("ride_id", "partner_ride_id", "pickup_km", "dropoff_km", "gap_ms")
 
 
 def _nearest_stops(rides: DataFrame, limits: Limits) -> DataFrame:
-    """For each ride, the nearest stops that hold another ride in time; ``side`` is their slot less the ride's."""
-    stops = rides.groupBy("slot", F.col("route").alias("stop")).agg(
-        F.min("time_ms").alias("first_ms"), F.max("time_ms").alias("last_ms"), F.count("*").alias("ride_cnt")
+    """For each ride, the nearest stops that hold another ride in time; ``side`` is their slot less the ride's.
+
+    Mostly a stop's ride of the lowest id is the ``partner`` there. Only where it is not is the ``stop`` named.
+    """
+    in_time = F.abs(F.col("lowest_ms") - F.col("time_ms")) <= millis(limits.wait)
+    is_settled = F.coalesce(in_time & (F.col("lowest_id") != F.col("ride_id")), F.lit(False))
+    pairs = _stops_in_reach(rides, limits).select(
+        "ride_id",
+        "time_ms",
+        "pickup_km",
+        "dropoff_km",
+        F.when(is_settled, _partner(F.col("lowest_id"), F.col("lowest_ms"))).alias("partner"),
+        *(F.when(~is_settled, F.col(name)).alias(name) for name in ("slot", "side", "stop")),
     )
+    rank = F.rank().over(Window.partitionBy("ride_id").orderBy(F.col("pickup_km") + F.col("dropoff_km")))
+    return pairs.withColumn("rank", rank).where(F.col("rank") == 1).drop("rank")
+
+
+def _stops_in_reach(rides: DataFrame, limits: Limits) -> DataFrame:
+    """Offer each ride in the ``part`` that holds its region, and let it search in every part that it can reach."""
+    regions = _regions(limits)
+    sizes = rides.groupBy(own_tile(regions).alias("region")).count()
+    too_large = F.when(F.col("count") > _MAX_REGION_RIDES, F.col("region"))
+    ride_cnt, crowded = sizes.agg(F.zeroifnull(F.sum("count")), F.collect_list(too_large)).first()
+    part_cnt = max(math.ceil(ride_cnt / _PART_RIDES), rides.sparkSession.sparkContext.defaultParallelism)
+
+    def part_of(region: Column) -> Column:
+        return F.when(region.isin(crowded), _CROWDED).otherwise(F.pmod(F.hash(region), F.lit(part_cnt)))
+
+    part = F.col("part")
+    searches = _with_bound(rides, limits).withColumn("tile", cover(_tiles(limits), F.col("level"))).drop("level")
+    searches = fan_out(searches.withColumn("region", cover(regions)), "region", len(regions))
+    searches = searches.withColumn("part", part_of(F.col("region"))).drop("region")
+    offers = rides.withColumn("part", part_of(own_tile(regions)))
+    gathered = (rows.where(part != _CROWDED).repartitionById(part_cnt, part) for rows in (searches, offers))
+    pairs = _meet_on_tiles(*gathered, limits, "shuffle_hash")
+    if not crowded:
+        return pairs
+    in_crowds = (rows.where(part == _CROWDED) for rows in (searches, offers))
+    return pairs.unionByName(_meet_on_tiles(*in_crowds, limits, "merge"))
+
+
+def _regions(limits: Limits) -> list[Axis]:
+    reaches = {name: _reach(name, limits, F.lit(0)) for name in _PICKUP}
+    in_space = (Axis(F.col("route")[name], reach, reach * _REGION_REACHES) for name, reach in reaches.items())
+    return [Axis(F.col("slot"), 1, _REGION_SLOTS), *in_space]
+
+
+def _tiles(limits: Limits, route: str = "route") -> list[Axis]:
+    widths = {name: _reach(name, limits) * _TILE_REACHES for name in geo.COORDINATES}
+    in_space = (Axis(F.col(route)[name], _radius(name, limits), width) for name, width in widths.items())
+    return [Axis(F.col("slot"), 1, 2), *in_space]
+
+
+def _meet_on_tiles(searches: DataFrame, offers: DataFrame, limits: Limits, join: str) -> DataFrame:
+    """Each search with the stops of its part that are in time, within the limits and within its bound."""
+    stops = offers.groupBy("part", "slot", F.col("route").alias("stop")).agg(
+        F.min("time_ms").alias("first_ms"),
+        F.max("time_ms").alias("last_ms"),
+        F.count("*").alias("ride_cnt"),
+        F.min("ride_id").alias("lowest_id"),
+        F.min_by("time_ms", "ride_id").alias("lowest_ms"),
+    )
+    tiles = _tiles(limits, "stop")
     stops = stops.withColumn("level", F.explode(F.lit(list(range(_LEVELS)))))
-    searches = _with_level(rides, limits).withColumn("side", F.explode(F.lit([-1, 0, 1])))
-    searches = searches.withColumn("slot", F.col("slot") + F.col("side"))
-    for name in geo.COORDINATES:
-        at, own = (F.col(place)[name].cast("double") / _reach(name, limits) for place in ("stop", "route"))
-        stops = stops.withColumn(f"tile_{name}", F.floor(at / _TILE_REACHES))
-        covered = F.sequence(F.floor((own - 1) / _TILE_REACHES), F.floor((own + 1) / _TILE_REACHES))
-        searches = searches.withColumn(f"tile_{name}", F.explode(covered))
+    stops = stops.withColumn("tile", own_tile(tiles, F.col("level"))).drop("level")
+    searches = fan_out(searches.withColumnRenamed("slot", "own_slot"), "tile", len(tiles))
 
+    apart = {name: F.abs(F.col("stop")[name].cast("double") - F.col("route")[name]) for name in geo.COORDINATES}
+    is_near = (degrees <= _radius(name, limits) for name, degrees in apart.items())
     gap_ms = F.greatest(F.col("first_ms") - F.col("time_ms"), F.col("time_ms") - F.col("last_ms"))
     is_alone = (F.col("side") == 0) & (F.col("stop") == F.col("route")) & (F.col("ride_cnt") == 1)
-    pairs = searches.join(stops, _TILE).withColumns(_distances(F.col("stop"), F.col("route")))
-    pairs = pairs.where((gap_ms <= millis(limits.wait)) & ~is_alone & _within(limits))
-    rank = F.rank().over(Window.partitionBy("ride_id").orderBy(F.col("pickup_km") + F.col("dropoff_km")))
-    return pairs.drop(*_TILE[2:], "route").withColumn("rank", rank).where(F.col("rank") == 1)
+    in_bound = F.col("pickup_km") + F.col("dropoff_km") <= F.col("bound_km")
+    pairs = searches.join(stops.hint(join), ["part", "tile"])
+    pairs = pairs.withColumns({"side": F.col("slot") - F.col("own_slot")} | _distances(F.col("stop"), F.col("route")))
+    return pairs.where(reduce(and_, [*is_near, gap_ms <= millis(limits.wait), ~is_alone, _within(limits), in_bound]))
+
 
+def _with_bound(rides: DataFrame, limits: Limits) -> DataFrame:
+    """Add a ``bound_km`` on the partner's sum of distances, and the finest ``level`` that reaches so far.
 
-def _with_level(rides: DataFrame, limits: Limits) -> DataFrame:
-    """Add the finest level that still reaches the ride before this one on a space-filling curve through its slot."""
+    The bound is set by the ride before this one on a space-filling curve through its slot, if that is a candidate.
+    """
     digits = (
         F.pmod(F.floor(F.col("route")[name] / _reach(name, limits, F.lit(level))), F.lit(_ZOOM))
         for level in range(-1, _LEVELS)
@@ -88,9 +162,12 @@ def _with_level(rides: DataFrame, limits: Limits) -> DataFrame:
     )
     on_curve = rides.withColumn("curve", F.reduce(F.array(*digits), F.lit(0).cast("long"), lambda a, b: a * _ZOOM + b))
     paired = in_order(on_curve, ["slot"], ["curve", "ride_id"]).running(neighbor=LATEST.before("route")).rows
-    bound_km = sum(_distances(F.col("neighbor"), F.col("route")).values())
-    reaches = (bound_km <= min(limits.pickup_km, limits.dropoff_km) / _ZOOM**level for level in range(1, _LEVELS))
-    return paired.select(*rides.columns, F.zeroifnull(sum(fits.cast("int") for fits in reaches)).alias("level"))
+    to_neighbor_km = F.when(_within(limits), _SLACK * (F.col("pickup_km") + F.col("dropoff_km")))
+    measured = paired.withColumns(_distances(F.col("neighbor"), F.col("route")))
+    bounded = measured.select(*rides.columns, to_neighbor_km.otherwise(math.inf).alias("bound_km"))
+    least_km = min(limits.pickup_km, limits.dropoff_km)
+    reaches = (F.col("bound_km") <= least_km / _ZOOM**level for level in range(1, _LEVELS))
+    return bounded.withColumn("level", sum(fits.cast("int") for fits in reaches))
 
 
 def _lowest_in_time(searches: DataFrame, rides: DataFrame, wait_ms: int) -> DataFrame:
@@ -108,9 +185,11 @@ def _lowest_in_time(searches: DataFrame, rides: DataFrame, wait_ms: int) -> Data
             "tie": F.when(side != 0, -(2**63)).otherwise(_directed("ride_id")),
         }
     )
-    offering = rides.withColumn("direction", F.explode(both_ways)).select(
+    asked = searches.select("slot", "stop").distinct()
+    at_stops = rides.withColumnRenamed("route", "stop").join(asked, ["slot", "stop"], "left_semi")
+    offering = at_stops.withColumn("direction", F.explode(both_ways)).select(
         "slot",
-        F.col("route").alias("stop"),
+        "stop",
         direction,
         (direction * F.col("time_ms")).alias("along"),
         _directed("ride_id").alias("tie"),
@@ -118,7 +197,12 @@ def _lowest_in_time(searches: DataFrame, rides: DataFrame, wait_ms: int) -> Data
     )
     line = materialize(stack_labeled("is_offer", {False: asking, True: offering}))
     ordered = in_order(line, ["slot", "stop", "direction"], ["along", "tie", "is_offer"])
-    return ordered.running(partner=GREATEST("offer")).rows.where(~F.col("is_offer") & F.isnotnull("partner"))
+    answered = ordered.running(lowest=GREATEST("offer")).rows.where(~F.col("is_offer") & F.isnotnull("lowest"))
+    return answered.select(*searches.columns, _partner(F.col("lowest.ride_id"), F.col("lowest.time_ms")))
+
+
+def _partner(ride_id: Column, time_ms: Column) -> Column:
+    return F.struct(ride_id.alias("ride_id"), time_ms.alias("time_ms")).alias("partner")
 
 
 def _directed(name: str) -> Column:
@@ -140,5 +224,15 @@ def _within(limits: Limits) -> Column:
 def _reach(coordinate: str, limits: Limits, level: Column | str = "level") -> Column:
     """How many degrees a search of this level must cover anywhere in the city."""
     km = limits.pickup_km if coordinate.startswith("start") else limits.dropoff_km
+    return km * _degrees_per_km(coordinate) / F.pow(F.lit(_ZOOM), level)
+
+
+def _radius(coordinate: str, limits: Limits) -> Column:
+    """How many degrees a search with this bound must cover, which is never more than the reach of its level."""
+    return F.least(_reach(coordinate, limits, F.lit(0)), F.col("bound_km") * _degrees_per_km(coordinate))
+
+
+def _degrees_per_km(coordinate: str) -> float:
+    """The most that a kilometer can change a coordinate anywhere in the city."""
     shortening = math.cos(math.radians(geo.CITY.north)) if coordinate.endswith("lon") else 1
-    return _SLACK * km / geo.KM_PER_DEGREE / shortening / F.pow(F.lit(_ZOOM), level)
+    return _SLACK / geo.KM_PER_DEGREE / shortening

@@ -1,13 +1,16 @@
 from __future__ import annotations
 
 import random
+import re
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from curbflow.operators import sharing
 from curbflow.plans.fleet import SHAREABLE_RIDES_SQL, shareable_rides
 from curbflow.sources.feeds import RIDE_EVENTS
+from curbflow.storage import materialize
 from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.rows import PENN_STATION, arrow_table, start, table_of
 
@@ -28,3 +31,39 @@ def test_partners_in_a_crowd_of_every_density_equal_those_of_all_pairs(spark, tm
 def test_many_rides_on_one_route_at_one_instant_are_not_compared_in_pairs(spark):
     partners = sharing.shareable_rides(table_of(spark, RIDE_EVENTS, map(start, range(50_000))))
     assert_same_rows(partners.groupBy("partner_ride_id").agg(F.count("*")), [(0, 49_999), (1, 1)])
+
+
+@pytest.fixture
+def scattered_dir(tmp_path):
+    """2,000 rides on different routes, in fives that lie near each other, over several regions of time and place."""
+    chance = random.Random(1)
+
+    def around(place: tuple, spread: float) -> tuple:
+        return tuple(degrees + chance.uniform(-spread, spread) for degrees in place)
+
+    centers = [(chance.uniform(0, 100), around(PENN_STATION, 0.04), around(PENN_STATION, 0.04)) for _ in range(400)]
+    rides = (
+        start(ride_id, minute + chance.uniform(0, 9), around(pickup, 0.002), around(dropoff, 0.003))
+        for ride_id, (minute, pickup, dropoff) in enumerate(centers * 5)
+    )
+    pq.write_table(arrow_table(RIDE_EVENTS, rides), RIDE_EVENTS.path_in(tmp_path))
+    return str(tmp_path)
+
+
+def test_rides_are_neither_shuffled_per_tile_nor_stored_many_times(spark, scattered_dir, monkeypatch, capsys):
+    stored = []
+
+    def watched(rows):
+        rows.explain()
+        stored.append(materialize(rows))
+        return stored[-1]
+
+    monkeypatch.setattr(sharing, "materialize", watched)
+    assert_matches_sql(shareable_rides(spark, scattered_dir), SHAREABLE_RIDES_SQL, scattered_dir)
+    assert not re.search("Exchange .*tile", capsys.readouterr().out)
+    assert sum(table.count() for table in stored) <= 2 * 2000
+
+
+def test_partners_are_found_across_the_borders_of_crowded_regions(spark, scattered_dir, monkeypatch):
+    monkeypatch.setattr(sharing, "_MAX_REGION_RIDES", 100)
+    assert_matches_sql(shareable_rides(spark, scattered_dir), SHAREABLE_RIDES_SQL, scattered_dir)
