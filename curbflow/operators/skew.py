@@ -35,6 +35,12 @@ def sample_of(rows: DataFrame, value: Column) -> list:
     return [sampled for (sampled,) in rows.select(value).sample(share, seed=0).collect()]
 
 
+def measured_bytes(rows: DataFrame) -> int:
+    """About how much memory a flat table takes."""
+    texts = (F.zeroifnull(F.octet_length(name)) for name, kind in rows.dtypes if kind == "string")
+    return rows.agg(F.zeroifnull(F.sum(sum(texts, F.lit(_BYTES_PER_FIELD * len(rows.columns)))))).first()[0]
+
+
 def join_lookup(
     rows: DataFrame,
     lookup: DataFrame,
@@ -47,9 +53,7 @@ def join_lookup(
     The lookup table is measured, and broadcast if it is small. Otherwise the rows of each crowded key are dealt
     into lanes, and that key's entries are repeated for every lane.
     """
-    texts = (F.zeroifnull(F.octet_length(name)) for name, kind in lookup.dtypes if kind == "string")
-    (size,) = lookup.agg(F.zeroifnull(F.sum(sum(texts, F.lit(_BYTES_PER_FIELD * len(lookup.columns)))))).first()
-    if size <= max_broadcast_bytes:
+    if measured_bytes(lookup) <= max_broadcast_bytes:
         return rows.join(F.broadcast(lookup), list(keys), how)
 
     key_hash = F.xxhash64(*keys)

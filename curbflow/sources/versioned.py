@@ -14,14 +14,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructType
 
 from curbflow.operators.combine import stack_labeled, with_keys
+from curbflow.operators.skew import measured_bytes
 from curbflow.storage import WITHOUT_SUCCESS_FILE, Folder
 
 Rule = Literal["latest", "greatest", "sum"]
 
-_VERSION = "table_version"
-_IS_REMOVED = "table_is_removed"
+# Under the rule ``latest``, these columns tell which write made a change and whether it takes its key out.
+VERSION = "table_version"
+IS_REMOVED = "table_is_removed"
 # A part is folded together with the later ones once they are this many times its size.
 _FOLD_RATIO = 7
+# A table of more bytes is searched by its keys alone first, and up to so many bytes of those found are broadcast.
+_LARGE_BYTES = 32 * 2**20
+_FEW_KEYS_BYTES = 8 * 2**20
 
 
 class Part(NamedTuple):
@@ -138,7 +143,7 @@ class KeyedTable:
         return self._stored.read(like=None if like is None else self._as_changes(like, None, 0))
 
     def read(self, *, like: DataFrame | None = None) -> DataFrame:
-        return self._current(self.changes(like))
+        return self.resolve(self.changes(like))
 
     def matching(
         self, rows: DataFrame, keys: Sequence[str], *, like: DataFrame | None = None, within: Column | None = None
@@ -150,10 +155,20 @@ class KeyedTable:
         """
         changes, first = self.changes(like), F.col(keys[0])
         if not self.latest().parts:
-            return self._current(changes)
+            return self.resolve(changes)
         if within is None and isinstance(rows.schema[keys[0]].dataType, IntegralType):
             within = first.between(*rows.agg(F.min(first), F.max(first)).first()) | first.isNull()
-        return self._current(with_keys(changes if within is None else changes.where(within), rows, keys))
+        changes = changes if within is None else changes.where(within)
+        if sum(part.size for part in self.latest().parts) > _LARGE_BYTES:
+            found = with_keys(changes.select(*keys), rows, keys).distinct()
+            if measured_bytes(found) <= _FEW_KEYS_BYTES:
+                rows = F.broadcast(found)
+        return self.resolve(with_keys(changes, rows, keys))
+
+    def resolve(self, changes: DataFrame) -> DataFrame:
+        """The current rows among some ``changes``. With any change of a key, these must include the later ones."""
+        folded = self._fold(changes) if len(self.latest().parts) > 1 else changes
+        return folded.where(~F.col(IS_REMOVED)).drop(VERSION, IS_REMOVED) if self._rule == "latest" else folded
 
     def append(self, rows: DataFrame, version: int, *, removed: DataFrame | None = None, **notes: Any) -> None:
         """Take out the keys of ``removed``, which needs the rule ``latest``, and then merge ``rows`` in.
@@ -167,7 +182,7 @@ class KeyedTable:
         if kept < len(parts):
             changes = self._fold(changes.unionByName(self._stored.read(parts[kept:])))
         if not kept and self._rule == "latest":
-            changes = changes.where(~F.col(_IS_REMOVED))
+            changes = changes.where(~F.col(IS_REMOVED))
         in_order = changes.sortWithinPartitions(self._keys[0])
         self._stored.replace(in_order, version, parts[:kept], keys=self._keys, rule=self._rule, **notes)
 
@@ -175,20 +190,16 @@ class KeyedTable:
         if self._rule != "latest":
             return rows
         kinds = {False: rows} if removed is None else {False: rows, True: removed}
-        return stack_labeled(_IS_REMOVED, kinds).withColumn(_VERSION, F.lit(version).cast("long"))
+        return stack_labeled(IS_REMOVED, kinds).withColumn(VERSION, F.lit(version).cast("long"))
 
     def _fold(self, changes: DataFrame) -> DataFrame:
         if self._rule == "latest":
-            is_latest = F.col(_VERSION) == F.max(_VERSION).over(Window.partitionBy(*self._keys))
-            return changes.withColumn(_VERSION, F.when(is_latest, F.col(_VERSION))).where(F.isnotnull(_VERSION))
+            is_latest = F.col(VERSION) == F.max(VERSION).over(Window.partitionBy(*self._keys))
+            return changes.withColumn(VERSION, F.when(is_latest, F.col(VERSION))).where(F.isnotnull(VERSION))
         combine = F.max if self._rule == "greatest" else F.sum
         values = (combine(name).alias(name) for name in changes.columns if name not in self._keys)
         return changes.groupBy(*self._keys).agg(*values).select(*changes.columns)
 
-    def _current(self, changes: DataFrame) -> DataFrame:
-        folded = self._fold(changes) if len(self.latest().parts) > 1 else changes
-        return folded.where(~F.col(_IS_REMOVED)).drop(_VERSION, _IS_REMOVED) if self._rule == "latest" else folded
-
 
 def read_table(spark: SparkSession, path: str | os.PathLike[str]) -> DataFrame:
     """Read a table that a job keeps up to date."""

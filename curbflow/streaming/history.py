@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -11,7 +11,7 @@ from curbflow.operators.combine import without_keys
 from curbflow.operators.fleet import driver_periods
 from curbflow.operators.rides import starts
 from curbflow.operators.skew import join_lookup
-from curbflow.sources.versioned import KeyedTable
+from curbflow.sources.versioned import IS_REMOVED, VERSION, KeyedTable
 from curbflow.storage import temporary_tables
 from curbflow.streaming.run import Run
 
@@ -22,6 +22,7 @@ def start_driver_history(events: DataFrame, *, path: str, run: Run) -> Streaming
     """Keep a table of each taxi's periods with one driver, from the last START to arrive of every ride.
 
     A delivery rebuilds a taxi's periods only from the last one that begins before anything it changes.
+    Earlier rides and periods are passed over as they are read, so they never enter a shuffle.
     """
     rides = run.keyed_table("rides", ["ride_id", "taxi_id", "event_time"])
     history = KeyedTable(run.spark, path, ["valid_from", "taxi_id", "first_ride_id"])
@@ -29,31 +30,46 @@ def start_driver_history(events: DataFrame, *, path: str, run: Run) -> Streaming
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         # Each step reads the earlier ones several times, so caching them would make the plans grow exponentially.
         with temporary_tables(batch.sparkSession) as keep:
-            arrived = keep(last_per(batch, ["ride_id"], _RIDE))
-            replaced = keep(rides.matching(arrived, ["ride_id"], like=arrived))
-            current = keep(last_per(arrived.unionByName(replaced), ["ride_id"], _RIDE))
+            replaced = keep(rides.matching(batch, ["ride_id"], like=batch))
+            current = keep(last_per(batch.unionByName(replaced), ["ride_id"], _RIDE))
             tail, outdated = current, None
             if history.latest().parts:
-                changed = _first_per_taxi(current.unionByName(replaced), "event_time")
-                outdated = keep(_periods_reaching(history, changed))
+                changed = keep(_first_per_taxi(current.unionByName(replaced), "event_time"))
+                outdated = keep(_periods_reaching(history, keep(_with_period_start(history, changed))))
                 begins = keep(_first_per_taxi(changed.union(outdated.select("taxi_id", "valid_from")), "since"))
-                tail = keep(without_keys(_rides_since(rides, begins), current, ["ride_id"]).unionByName(current))
+                unchanged = without_keys(_rides_since(rides, begins, like=batch), replaced, ["ride_id"])
+                tail = keep(unchanged).unionByName(current)
             history.append(driver_periods(tail), batch_id, removed=outdated)
             rides.append(current, batch_id, removed=replaced)
 
     return run.start(starts(events).select("ride_id", *ARRIVAL, *_RIDE), on_batch, state=rides)
 
 
+def _with_period_start(history: KeyedTable, changed: DataFrame) -> DataFrame:
+    """For each changed taxi with a history, the ``period_start`` of the period around its first change, if any.
+
+    Periods in force never overlap, so of all that were ever written around that time, it can only be the newest.
+    """
+    written = join_lookup(history.changes().where(~F.col(IS_REMOVED)), changed, ["taxi_id"]).where(_reaches_change())
+    newest = F.max_by("valid_from", F.when(F.col("valid_from") < F.col("since"), F.col(VERSION)))
+    return written.groupBy("taxi_id", "since").agg(newest.alias("period_start"))
+
+
 def _periods_reaching(history: KeyedTable, changed: DataFrame) -> DataFrame:
     """The periods that last until their taxi's first change or beyond it."""
-    periods = join_lookup(history.matching(changed, ["taxi_id"]), changed, ["taxi_id"])
-    return periods.where(F.isnull("valid_to") | (F.col("valid_to") >= F.col("since"))).drop("since")
+    is_recent = F.isnull("period_start") | (F.col("valid_from") >= F.col("period_start"))
+    recent = join_lookup(history.changes(), changed, ["taxi_id"]).where(is_recent).drop("period_start")
+    return history.resolve(recent).where(_reaches_change()).drop("since")
+
+
+def _reaches_change() -> Column:
+    return F.isnull("valid_to") | (F.col("valid_to") >= F.col("since"))
 
 
-def _rides_since(rides: KeyedTable, begins: DataFrame) -> DataFrame:
+def _rides_since(rides: KeyedTable, begins: DataFrame, like: DataFrame) -> DataFrame:
     earliest = F.timestamp_micros(F.lit(begins.agg(F.unix_micros(F.min("since"))).first()[0]).cast("long"))
-    stored = rides.matching(begins, ["taxi_id"], within=F.col("event_time") >= earliest)
-    return join_lookup(stored, begins, ["taxi_id"]).where(F.col("event_time") >= F.col("since")).drop("since")
+    changes = join_lookup(rides.changes(like).where(F.col("event_time") >= earliest), begins, ["taxi_id"])
+    return rides.resolve(changes.where(F.col("event_time") >= F.col("since")).drop("since"))
 
 
 def _first_per_taxi(rows: DataFrame, time: str) -> DataFrame:
