@@ -8,6 +8,7 @@ the rides that they touch or whose time is up, and it writes only those. No ride
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import ExitStack
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -18,8 +19,7 @@ from curbflow.functions.clock import NO_DELAY, millis
 from curbflow.operators.combine import stack, stack_labeled
 from curbflow.operators.rides import LONG_RIDE, ride_parts
 from curbflow.sources.sinks import Sink
-from curbflow.storage import cached
-from curbflow.streaming.firsts import new_keys
+from curbflow.storage import PLAIN_CACHE, cached
 from curbflow.streaming.lateness import has_reached, watermark_ms
 from curbflow.streaming.run import Run
 
@@ -27,6 +27,9 @@ from curbflow.streaming.run import Run
 RIDE_DISORDER = timedelta(seconds=60)
 RIDE_RETENTION = timedelta(hours=6)
 
+# All that the alerts read of an event besides its arrival, so a replay for them need carry no more.
+ALERT_FIELDS = ("ride_id", "is_start", "event_time")
+
 Decide = Callable[[DataFrame, Column], tuple[DataFrame, DataFrame]]
 
 
@@ -43,8 +46,7 @@ def start_long_ride_alerts(
         alerts = timed.where(F.isnotnull("cause")).select("ride_id", _deadline_ms(limit).alias("deadline_ms"), "cause")
         return alerts, timed.where(F.isnull("cause") & _is_incomplete()).withColumn("timer_ms", _deadline_ms(limit))
 
-    parts = _flag_new_rides(_timed_parts(events, "event_time"), events, run)
-    return _watch_rides(parts, decide, delay, sink, run)
+    return _watch_rides(_timed_parts(events, "event_time"), decide, delay, sink, run, flag_new=True)
 
 
 def start_expiring_alerts(
@@ -96,22 +98,27 @@ def start_missing_event_notices(
         )
         return notices, undecided.where(_is_incomplete() & ~is_missing).withColumn("timer_ms", due_ms)
 
-    parts = _flag_new_rides(_timed_parts(events, "arrived_at", "taxi_id"), events, run)
-    return _watch_rides(parts, decide, NO_DELAY, sink, run)
+    return _watch_rides(_timed_parts(events, "arrived_at", "taxi_id"), decide, NO_DELAY, sink, run, flag_new=True)
 
 
-def _watch_rides(parts: DataFrame, decide: Decide, delay: timedelta, sink: Sink, run: Run) -> StreamingQuery:
+def _watch_rides(
+    parts: DataFrame, decide: Decide, delay: timedelta, sink: Sink, run: Run, *, flag_new: bool = False
+) -> StreamingQuery:
     """Merge each micro-batch into the open rides, and let ``decide`` name what to write and what to keep open.
 
     It gets the watermark and one row per ride: the first ``start``, the first ``end``, and a ``flag`` of its own
     that stays set for as long as the ride is kept. A kept ride is presented again when it gets another event or
     the watermark reaches its ``timer_ms``.
+
+    With ``flag_new``, each ride is flagged when it is first seen. One without the flag has therefore been decided
+    and cleared before.
     """
+    seen_rides = run.keyed_table("seen_rides", ["ride_id"])
     open_rides = run.keyed_table("open_rides", ["ride_id"])
     ride_id, timer_ms = F.col("ride_id"), F.col("timer_ms")
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
+        with cached(batch), ExitStack() as caches:
             arrived = batch.where(ride_id.isNotNull()).drop("time")
             shape = arrived.withColumn("timer_ms", F.lit(None).cast("long"))
             before_ms = open_rides.latest().clock_ms
@@ -120,19 +127,33 @@ def _watch_rides(parts: DataFrame, decide: Decide, delay: timedelta, sink: Sink,
             newest_ms, *id_range = stack([batch, timers]).agg(newest, F.min(ride_id), F.max(ride_id)).first()
 
             watermark = watermark_ms(newest_ms, delay)
-            wanted = stack([arrived, timers.where(timer_ms <= watermark)])
-            found = open_rides.matching(wanted, ["ride_id"], like=shape, within=ride_id.between(*id_range))
-            with cached(_merged(stack_labeled("was_open", {False: arrived, True: found}))) as merged:
-                due, kept = decide(merged, watermark)
-                sink(due, batch_id)
-                closed = merged.where(F.col("was_open")).select("ride_id")
-                open_rides.append(kept.select(*shape.columns), batch_id, removed=closed, clock_ms=newest_ms)
-
-    return run.start(run.with_end(parts, "time"), on_batch, mode="update", state=open_rides)
+            in_range, revisited = ride_id.between(*id_range), arrived
+            first_seen = ride_id, F.lit(batch_id).cast("long").alias("first_batch")
+            if flag_new:
+                # An interrupted attempt at this batch may have noted its rides already.
+                earlier = in_range & (F.col("first_batch") < batch_id)
+                known = seen_rides.matching(arrived, ["ride_id"], like=arrived.select(*first_seen), within=earlier)
+                revisited = caches.enter_context(cached(known))
+                arrived = stack([arrived, revisited])
+
+            wanted = stack([revisited, timers.where(timer_ms <= watermark)])
+            found = open_rides.matching(wanted, ["ride_id"], like=shape, within=in_range)
+            merged = caches.enter_context(cached(_merged(stack_labeled("was_open", {False: arrived, True: found}))))
+            if flag_new:
+                is_new = F.isnull("first_batch") & ~F.col("was_open")
+                seen_rides.append(merged.where(is_new).select(*first_seen), batch_id)
+                merged = merged.withColumn("flag", F.col("flag") | is_new)
+
+            due, kept = decide(merged, watermark)
+            sink(due, batch_id)
+            closed = merged.where(F.col("was_open")).select("ride_id")
+            open_rides.append(kept.select(*shape.columns), batch_id, removed=closed, clock_ms=newest_ms)
+
+    return run.start(run.with_end(parts, "time"), on_batch, mode="update", state=open_rides, settings=PLAIN_CACHE)
 
 
 def _merged(parts: DataFrame) -> DataFrame:
-    firsts = (F.min(name).alias(name) for name in ("start", "end"))
+    firsts = (F.min(name).alias(name) for name in ("start", "end", "first_batch") if name in parts.columns)
     return parts.groupBy("ride_id").agg(*firsts, *(F.bool_or(name).alias(name) for name in ("flag", "was_open")))
 
 
@@ -141,12 +162,6 @@ def _timed_parts(events: DataFrame, clock: str, field: str = "event_time") -> Da
     return parts.withColumns({"time": F.coalesce("start", "end")[clock], "flag": F.lit(False)})
 
 
-def _flag_new_rides(parts: DataFrame, events: DataFrame, run: Run) -> DataFrame:
-    """Flag each ride when it is first seen. One without the flag has therefore been decided and cleared before."""
-    new_rides = new_keys(events, ["ride_id"], run).withColumn("flag", F.lit(True))
-    return parts.unionByName(new_rides, allowMissingColumns=True)
-
-
 def _is_incomplete() -> Column:
     return F.isnull("start") | F.isnull("end")
 

@@ -72,7 +72,9 @@ def with_progress(inputs: Mapping[str, DataFrame], run: Run) -> DataFrame:
     return stack([stack_labeled("input", inputs), run.declarations().toDF("input", "arrived_at")])
 
 
-def start_in_step(inputs: Mapping[str, DataFrame], on_rows: Sink, *, run: Run, state: State) -> StreamingQuery:
+def start_in_step(
+    inputs: Mapping[str, DataFrame], on_rows: Sink, *, run: Run, state: State, settings: Mapping[str, str] | None = None
+) -> StreamingQuery:
     """Hand ``on_rows`` the messages whose turn has come, with their ``input``. It must write ``state`` last.
 
     Held rows are written once, by the batch that brings them, and let go when the last of them has had its turn.
@@ -91,10 +93,11 @@ def start_in_step(inputs: Mapping[str, DataFrame], on_rows: Sink, *, run: Run, s
                 for part in held.latest().parts
                 if any(time_ms > now.passed_ms(name) for name, time_ms in part.notes["newest_ms"].items())
             ]
-            ahead = messages.where(~now.has_passed())
+            any_ahead = any(time_ms > now.passed_ms(name) for name, time_ms in newest_ms.items())
+            ahead = messages.where(~now.has_passed()) if any_ahead else messages.limit(0)
             held.replace(ahead, batch_id, needed, reached_ms=now.reached_ms, newest_ms=newest_ms)
 
-    return run.start(with_progress(inputs, run), on_batch, state=held)
+    return run.start(with_progress(inputs, run), on_batch, state=held, settings=settings)
 
 
 def held_rows(run: Run, like: DataFrame | None = None) -> DataFrame:

@@ -10,7 +10,7 @@ from curbflow.operators.pairing import completed_pairs, queued, settle, still_wa
 from curbflow.operators.rides import ends, starts
 from curbflow.sources.sinks import Sink
 from curbflow.sources.versioned import KeyedTable
-from curbflow.storage import cached
+from curbflow.storage import PLAIN_CACHE, cached
 from curbflow.streaming.in_step import advanced_by, held_rows, start_in_step
 from curbflow.streaming.run import Run
 
@@ -26,11 +26,11 @@ def start_pairing(events: DataFrame, fares: DataFrame, *, sink: Sink, run: Run)
     def on_rows(rows: DataFrame, batch_id: int) -> None:
         queue = rows.drop("input")
         with cached(waiting.matching(queue, ["ride_id"], like=queue)) as found:
-            with cached(settle(queue.unionByName(found))) as settled:
+            with cached(settle(queue.unionByName(found)).where(F.col("completes") | F.col("waits"))) as settled:
                 sink(completed_pairs(settled), batch_id)
                 waiting.append(still_waiting(settled), batch_id, removed=found.select("ride_id"))
 
-    return start_in_step(queued_feeds(events, fares), on_rows, run=run, state=waiting)
+    return start_in_step(queued_feeds(events, fares), on_rows, run=run, state=waiting, settings=PLAIN_CACHE)
 
 
 def queued_feeds(events: DataFrame, fares: DataFrame) -> dict[str, DataFrame]:

@@ -26,14 +26,14 @@ from curbflow.streaming.lateness import has_reached, watermark_ms
 from curbflow.streaming.run import END_OF_TIME_MS, Run, advance_clock
 from curbflow.streaming.windows import LATE_AT_ONCE, OpenWindows, closing_windows
 
-_TIP_FIELDS = ("driver_id", "start_time", "tip")
+TIP_FIELDS = ("driver_id", "start_time", "tip")
 
 
 def start_closed_totals(
     fares: DataFrame, *, sink: Sink, run: Run, length: timedelta = HOUR, delay: timedelta = NO_DELAY
 ) -> StreamingQuery:
     """Write each driver's total once, when its window closes. Fares for a closed window are dropped."""
-    timed = run.with_end(fares.select(*_TIP_FIELDS), "start_time")
+    timed = run.with_end(fares.select(*TIP_FIELDS), "start_time")
     totals = closing_windows(timed, "start_time", length, delay, ["driver_id"], tips.tip_sum())
     return run.start(totals.select(*DRIVER_WINDOW, "tip_sum"), sink, settings=LATE_AT_ONCE)
 
@@ -87,7 +87,7 @@ def start_accounted_winners(
                 record_sink(record, batch_id)
                 open_totals.replace(still_open, batch_id, clock_ms=newest_ms)
 
-    return run.start(run.with_end(fares.select("msg_id", *_TIP_FIELDS), "start_time"), on_batch, state=open_totals)
+    return run.start(run.with_end(fares.select("msg_id", *TIP_FIELDS), "start_time"), on_batch, state=open_totals)
 
 
 def start_on_time_totals(
@@ -150,12 +150,12 @@ def start_running_totals(fares: DataFrame, *, path: str, run: Run, length: timed
         with cached(changes):
             table.append(added(table.matching(changes, DRIVER_WINDOW, like=changes), changes), batch_id)
 
-    return run.start(fares.select("arrived_at", *_TIP_FIELDS), on_batch, state=table)
+    return run.start(fares.select("arrived_at", *TIP_FIELDS), on_batch, state=table)
 
 
 def start_revised_winners(fares: DataFrame, *, sink: Sink, run: Run, length: timedelta = HOUR) -> StreamingQuery:
     """Upsert each window's best-tipped driver, revising it when late fares arrive."""
-    return _winners_job(length).start(fares.select(*_TIP_FIELDS), sink=sink, run=run)
+    return _winners_job(length).start(fares.select(*TIP_FIELDS), sink=sink, run=run)
 
 
 def final_winners(spark: SparkSession, fares_path: str, mode: str, length: timedelta = HOUR) -> DataFrame:
@@ -163,7 +163,7 @@ def final_winners(spark: SparkSession, fares_path: str, mode: str, length: timed
     readers = {"batch": FARE_EVENTS.read, "stream": FARE_EVENTS.follow}
     if mode not in readers:
         raise ValueError(f"the mode must be batch or stream, not {mode!r}")
-    return _winners_job(length).result(readers[mode](spark, fares_path).select(*_TIP_FIELDS))
+    return _winners_job(length).result(readers[mode](spark, fares_path).select(*TIP_FIELDS))
 
 
 def _winners_job(length: timedelta) -> OpenWindows:
@@ -181,14 +181,14 @@ def start_cascade(
         return tips.tip_totals(batch, inner).withColumn("outer_end_ms", ceil_ms(F.col("window_end_ms"), outer))
 
     windows = OpenWindows(total, ["outer_end_ms", *DRIVER_WINDOW], partial(tips.best_driver_hours, length=outer))
-    return windows.start(fares.select(*_TIP_FIELDS), sink=sink, run=run)
+    return windows.start(fares.select(*TIP_FIELDS), sink=sink, run=run)
 
 
 def start_city_top_drivers(
     events: DataFrame, fares: DataFrame, *, sink: Sink, run: Run, length: timedelta = HOUR, count: int = 3
 ) -> StreamingQuery:
     """Upsert each window's best-tipped drivers on city rides, from each ride's first START and first fare."""
-    parts = ride_parts(events, fares, start=[geo.stays_within().alias("in_city")], fare=_TIP_FIELDS)
+    parts = ride_parts(events, fares, start=[geo.stays_within().alias("in_city")], fare=TIP_FIELDS)
     rides = first_arrivals(parts, "ride_id", run)
     city_fares = rides.where(F.col("start.in_city") & F.isnotnull("fare")).select("fare.*")
 
